@@ -1,0 +1,79 @@
+"""Jobs that bring a live table up to date by replaying a stored table through its stream.
+
+This backfills the stream's state and its table. Files that later land in the same folder are picked
+up by the next run, or by the same stream started with an interval.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+from demandcast.operators.attributes import flag_members
+from demandcast.operators.pairs import ITEM_AND_STORE
+from demandcast.periods import DEFAULT_SCHEDULE, Period, Schedule
+from demandcast.sources.schemas import SALES_COLUMNS, TABLES
+from demandcast.sources.stored_table import StoredTable
+from demandcast.sources.tables import Tables
+from demandcast.sources.versions import current_paths
+from demandcast.streaming import live_tables
+from demandcast.streaming.runner import StreamFolder, read_arrivals
+from demandcast.workspace import output_path
+
+_BATCHES = 3
+
+
+def stream_ingest_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = DEFAULT_SCHEDULE
+) -> DataFrame:
+    """Load feed lines as they arrive, keeping the latest version of each cell in whatever order they come."""
+    folder = StreamFolder(spark, output_path(spark, output_dir, "stream_ingest_feed"))
+    feed = _replay(Tables(spark, data_dir), "sales_feed", folder)
+    return live_tables.keep_latest_cells(feed, schedule.history, folder).final().select(*SALES_COLUMNS, "line_id")
+
+
+def stream_distinct_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the list of pairs with history current, and show which of them are still forecast."""
+    tables = Tables(spark, data_dir)
+    folder = StreamFolder(spark, output_path(spark, output_dir, "stream_distinct_pairs"))
+    pairs = live_tables.keep_pairs(_replay(tables, "daily_sales", folder), folder).final()
+    return flag_members(pairs, tables["horizon"], ITEM_AND_STORE, "in_horizon")
+
+
+def stream_family_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the daily totals of each item family current as sales arrive."""
+    tables = Tables(spark, data_dir)
+    folder = StreamFolder(spark, output_path(spark, output_dir, "stream_family_daily_sales"))
+    return live_tables.keep_family_totals(_replay(tables, "daily_sales", folder), tables["products"], folder).final()
+
+
+def stream_forecast_mean_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = DEFAULT_SCHEDULE.recent
+) -> DataFrame:
+    """Refresh the mean-log baseline forecast as sales arrive."""
+    tables = Tables(spark, data_dir)
+    folder = StreamFolder(spark, output_path(spark, output_dir, "stream_forecast_mean_log"))
+    sales = _replay(tables, "daily_sales", folder)
+    return live_tables.keep_mean_log_forecast(sales, tables["horizon"], period, folder).final()
+
+
+def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Monitor each stored forecast's daily error as the actual sales arrive."""
+    tables = Tables(spark, data_dir)
+    folder = StreamFolder(spark, output_path(spark, output_dir, "stream_forecast_error"))
+    sales = _replay(tables, "daily_sales", folder)
+    return live_tables.keep_forecast_errors(sales, tables.forecasts(), tables["products"], folder).final()
+
+
+def _replay(tables: Tables, name: str, folder: StreamFolder) -> DataFrame:
+    """All rows of a table, unchanged, as a stream of several batches.
+
+    They are copied to the landing folder only once, so a resumed stream finds the same files.
+    """
+    rows, landing = tables[name], folder.locate("landing")
+    files_per_batch = math.ceil(rows.rdd.getNumPartitions() / _BATCHES) or 1
+    if not StoredTable(folder.spark, landing).exists():
+        StoredTable(folder.spark, landing).replace(rows.repartition(files_per_batch * _BATCHES))
+    [files] = current_paths(folder.spark, landing)
+    return read_arrivals(folder.spark, files, TABLES[name], files_per_batch)

@@ -54,6 +54,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif isinstance(default, Period):
         default = default.first, default.last
         form = {"type": date.fromisoformat, "default": default, "nargs": 2, "metavar": ("FIRST_DAY", "LAST_DAY")}
+    elif isinstance(default, bool):
+        form = {"default": default, "action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):
         form = {"default": default, "nargs": len(default)}
     else:

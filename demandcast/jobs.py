@@ -20,7 +20,7 @@ from demandcast.plans import (
     profiles,
     trees,
 )
-from demandcast.streaming import replays
+from demandcast.streaming import catch_up
 
 _MODULES = (
     ingest,
@@ -34,7 +34,7 @@ _MODULES = (
     neighbours,
     trees,
     delivery,
-    replays,
+    catch_up,
 )
 
 # The public functions that a job module defines are its jobs.

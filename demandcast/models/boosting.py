@@ -6,12 +6,12 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import weighted_mean
@@ -22,18 +22,23 @@ LABEL = "log_sales"
 _MISSING_NUMBER = -1.0
 _NUMERIC_BINS = 64
 # A tree level is one short job, so tasks must be worth starting, yet small enough to be cached.
-_MIN_ROWS_PER_TASK = 100_000
+_MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to boost. A depth of 5 allows 32 leaves; ``patience`` is in rounds without validation gain."""
+    """How to boost. A depth of 5 allows 32 leaves; ``patience`` is in rounds without validation gain.
+
+    MLlib can neither wait out a patience nor resume an ensemble. A model that tends to stop early
+    therefore sets ``trial_rounds``: all ``rounds`` are trained only if it has not stopped by then.
+    """
 
     rounds: int
     depth: int = 5
     rate: float = 0.1
     patience: int = 10
+    trial_rounds: int | None = None
     min_leaf_weight: float = 20.0
     seed: int = 0
 
@@ -50,28 +55,32 @@ class Inputs:
     indicators: tuple[str, ...] = ()
     numbers: tuple[str, ...] = ()
 
+    @property
+    def names(self) -> tuple[str, ...]:
+        """All feature columns."""
+        return (*self.categories, *self.indicators, *self.numbers)
+
     def prepared(self) -> dict[str, Column]:
         """Each feature without nulls, as text or as a double."""
-        texts = {
-            f"{name}_input": F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("null"))
-            for name in (*self.categories, *self.indicators)
-        }
-        numbers = {f"{name}_input": F.coalesce(F.col(name).cast("double"), F.lit(_MISSING_NUMBER)) for name in self.numbers}
-        return texts | numbers
+        values = [*map(_as_text, self.categories + self.indicators), *map(_as_number, self.numbers)]
+        return dict(zip(_suffixed(self.names, "input"), values))
 
     def encoder(self) -> Pipeline:
         """The stages that turn the prepared features into one vector."""
-        texts = (*self.categories, *self.indicators)
+
+        def step(names: Sequence[str], source: str, target: str) -> dict[str, list[str]]:
+            return {"inputCols": _suffixed(names, source), "outputCols": _suffixed(names, target)}
+
         stages = []
-        if texts:
-            stages.append(
-                StringIndexer(inputCols=_suffixed(texts, "input"), outputCols=_suffixed(texts, "index"), handleInvalid="keep")
-            )
+        if texts := self.categories + self.indicators:
+            stages.append(StringIndexer(**step(texts, "input", "index"), handleInvalid="keep"))
         if self.indicators:
-            stages.append(
-                OneHotEncoder(inputCols=_suffixed(self.indicators, "index"), outputCols=_suffixed(self.indicators, "flags"))
-            )
-        slots = _suffixed(self.categories, "index") + _suffixed(self.numbers, "input") + _suffixed(self.indicators, "flags")
+            stages.append(OneHotEncoder(**step(self.indicators, "index", "flags")))
+        slots = [
+            *_suffixed(self.categories, "index"),
+            *_suffixed(self.numbers, "input"),
+            *_suffixed(self.indicators, "flags"),
+        ]
         return Pipeline(stages=[*stages, VectorAssembler(inputCols=slots, outputCol="features")])
 
 
@@ -112,12 +121,12 @@ def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation:
     """Learn ``log_sales`` from all ``train`` rows under squared loss, weighted by ``weight``.
 
     With ``validation`` rows, boosting stops after ``patience`` rounds without a lower error on them,
-    and the ensemble keeps the trees up to the best round.
+    and the ensemble keeps the trees up to the best round. Without training rows it predicts no sales.
     """
     examples = _merge_equal_rows(train, inputs)
     n_examples, total_weight = examples.agg(F.count("*"), F.sum("weight")).first()
     if not n_examples:
-        raise ValueError("there are no rows to train on")
+        return fit_trees(_one_unsold_cell(train.sparkSession, inputs), inputs, replace(boosting, rounds=1), validation)
     encoder = inputs.encoder().fit(examples)
     # Each category has one more value, for what training never saw.
     widest = max(_category_sizes(encoder).values(), default=0) + 1
@@ -136,7 +145,7 @@ def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation:
         minWeightFractionPerNode=min(boosting.min_leaf_weight / total_weight, 0.25),
         seed=boosting.seed,
     )
-    if validation is None:
+    if validation is None or validation.isEmpty():
         return FittedTrees(inputs, encoder, learner.fit(vectors))
     held_out = encoder.transform(validation.withColumns(inputs.prepared())).select("features", LABEL, "weight")
     return FittedTrees(inputs, encoder, *_fit_until_no_gain(learner, vectors, held_out, boosting))
@@ -156,10 +165,14 @@ def until_no_gain(errors: Sequence[float], patience: int) -> tuple[float, ...]:
 def _fit_until_no_gain(
     learner: GBTRegressor, vectors: DataFrame, held_out: DataFrame, boosting: Boosting
 ) -> tuple[GBTRegressionModel, tuple[float, ...]]:
-    ensemble = learner.fit(vectors)
-    curve = [math.sqrt(loss) for loss in ensemble.evaluateEachIteration(held_out, "squared")]
-    errors = until_no_gain(curve, boosting.patience)
-    return _first_trees(ensemble, errors.index(min(errors)) + 1), errors
+    for budget in filter(None, (boosting.trial_rounds, boosting.rounds)):
+        ensemble = learner.setMaxIter(min(budget, boosting.rounds)).fit(vectors)
+        curve = [math.sqrt(loss) for loss in ensemble.evaluateEachIteration(held_out, "squared")]
+        errors = until_no_gain(curve, boosting.patience)
+        best_round = errors.index(min(errors)) + 1
+        if len(errors) in (best_round + boosting.patience, boosting.rounds):
+            break
+    return _first_trees(ensemble, best_round), errors
 
 
 def _merge_equal_rows(train: DataFrame, inputs: Inputs) -> DataFrame:
@@ -179,7 +192,8 @@ def _spread_over_tasks(encoded: DataFrame, inputs: Inputs, n_rows: int) -> DataF
     cores = encoded.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 2)
     keys = list(inputs.prepared())
-    return checkpoint(encoded.repartition(n_tasks, *keys).sortWithinPartitions(keys).select("features", LABEL, "weight"))
+    spread = encoded.repartition(n_tasks, *keys).sortWithinPartitions(keys)
+    return checkpoint(spread.select("features", LABEL, "weight"))
 
 
 def _first_trees(ensemble: GBTRegressionModel, count: int) -> GBTRegressionModel:
@@ -196,5 +210,19 @@ def _category_sizes(encoder: PipelineModel) -> dict[str, int]:
     return {name: len(labels) for stage in indexers for name, labels in zip(stage.getInputCols(), stage.labelsArray)}
 
 
+def _one_unsold_cell(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    unknown = dict.fromkeys(inputs.names, F.lit(None))
+    return spark.range(1).withColumns({**unknown, LABEL: F.lit(0.0), "weight": F.lit(1.0)})
+
+
+def _as_text(name: str) -> Column:
+    """Real values get a prefix, so that none of them can equal the text that stands for null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("null"))
+
+
+def _as_number(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("double"), F.lit(_MISSING_NUMBER))
+
+
 def _suffixed(names: Sequence[str], suffix: str) -> list[str]:
     return [f"{name}_{suffix}" for name in names]

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import calendar_columns
 from demandcast.models.boosting import Boosting, FittedTrees, Inputs, fit_trees
-from demandcast.operators.attributes import ATTRIBUTES, CALENDAR_ATTRIBUTES
+from demandcast.operators.attributes import ATTRIBUTES
 from demandcast.operators.encoding import CODED_PRODUCT_COLUMNS, CODED_STORE_COLUMNS, code_name, label_encode
 from demandcast.operators.history import HistoryFeatures, mean_encodings
 from demandcast.periods import ONE_WEEK_BLOCKS
 from demandcast.sources.schemas import CELL
+from demandcast.workspace import broadcast_if_small
 
 # What identifies, labels and weighs a training row.
 EXAMPLE_COLUMNS = (*CELL, "log_sales", "weight")
@@ -36,9 +37,9 @@ class TreeModel:
     rather than as categories, with text replaced by its codes and nulls by 0.
     """
 
-    attributes: tuple[str, ...]
     boosting: Boosting
     history: HistoryFeatures = field(default_factory=HistoryFeatures)
+    attributes: tuple[str, ...] = ("onpromotion", *ATTRIBUTES)
     zero_filled: bool = False
     ordinal: bool = False
 
@@ -48,11 +49,16 @@ class TreeModel:
         coded = (*CODED_PRODUCT_COLUMNS, *CODED_STORE_COLUMNS) if self.ordinal else ()
         return tuple(code_name(name) if name in coded else name for name in self.attributes)
 
+    def without(self, *attributes: str) -> TreeModel:
+        """This model with some attributes left out; the others keep their order."""
+        return replace(self, attributes=tuple(name for name in self.attributes if name not in attributes))
+
     def dimensions(self, products: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The item and store tables in the form that this model's attributes come from."""
         if not self.ordinal:
             return products, stores
-        return label_encode(products, CODED_PRODUCT_COLUMNS), label_encode(stores, CODED_STORE_COLUMNS)
+        coded = label_encode(products, CODED_PRODUCT_COLUMNS), label_encode(stores, CODED_STORE_COLUMNS)
+        return tuple(map(broadcast_if_small, coded))
 
     def feature_table(self, rows: DataFrame, keep: Sequence[str] = EXAMPLE_COLUMNS) -> DataFrame:
         """``keep`` and this model's features, out of rows that have their attributes and history."""
@@ -69,22 +75,20 @@ class TreeModel:
         return fit_trees(train, Inputs(categories=categories, numbers=numbers), self.boosting, validation)
 
 
-_ALL_ATTRIBUTES = ("onpromotion", *ATTRIBUTES)
-
-UNPROMOTED_MODEL = TreeModel(ATTRIBUTES, Boosting(rounds=100))
-ATTRIBUTE_MODEL = TreeModel(_ALL_ATTRIBUTES, Boosting(rounds=200))
+ATTRIBUTE_MODEL = TreeModel(Boosting(rounds=200))
+UNPROMOTED_MODEL = TreeModel(Boosting(rounds=100)).without("onpromotion")
 LAG_MODEL = TreeModel(
-    ("onpromotion", *CALENDAR_ATTRIBUTES, "class", "cluster", "state"),
     Boosting(rounds=150),
     HistoryFeatures(SEVEN_LAGS, mean_encodings([BY_PROMOTED_PAIR])),
-)
-FINAL_LAG_MODEL = TreeModel(LAG_MODEL.attributes, Boosting(rounds=100), LAG_MODEL.history)
+).without("perishable", "family", "city", "type")
+FINAL_LAG_MODEL = replace(LAG_MODEL, boosting=Boosting(rounds=100))
 ENCODED_MODEL = TreeModel(
-    _ALL_ATTRIBUTES, Boosting(rounds=150), HistoryFeatures(THREE_LAGS, TWO_WEEK_MEANS + ONE_WEEK_MEANS), zero_filled=True
+    Boosting(rounds=150),
+    HistoryFeatures(THREE_LAGS, TWO_WEEK_MEANS + ONE_WEEK_MEANS),
+    zero_filled=True,
 )
 ORDINAL_MODEL = TreeModel(
-    _ALL_ATTRIBUTES,
-    Boosting(rounds=150, depth=6, rate=0.3),
+    Boosting(rounds=150, depth=6, rate=0.3, trial_rounds=50),
     HistoryFeatures(SEVEN_LAGS, TWO_WEEK_MEANS),
     zero_filled=True,
     ordinal=True,

@@ -8,7 +8,7 @@ missing cells arise where that array is read.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.arrays import array_literal
+from demandcast.functions.checks import require
 from demandcast.periods import Period
 from demandcast.sources.schemas import PAIR, SALES_COLUMNS
 
@@ -80,7 +81,7 @@ def grid_pairs(sales: DataFrame, max_listed_stores: int = MAX_LISTED_STORES) ->
 def daily_records(
     sales: DataFrame, days: TradingDays, values: Sequence[str], pairs: DataFrame | None = None
 ) -> DataFrame:
-    """One row per pair, whose ``records`` hold a struct of ``values``, or null, for each trading day.
+    """One row per pair, whose ``records`` hold the ``position`` and ``values`` of each recorded day, in order.
 
     The result has the given ``pairs``, or else those that occur in ``sales``. Copies of a row merge
     before the shuffle, so a group never exceeds the number of days, however often a cell repeats.
@@ -90,11 +91,26 @@ def daily_records(
     rows = rows.withColumn("wanted", F.lit(pairs is None))
     if pairs is not None:
         rows = rows.unionByName(pairs.select(*PAIR, F.lit(True).alias("wanted")), allowMissingColumns=True)
-    grouped = rows.groupBy(PAIR).agg(
+    # Joins push this filter down anyway. Stated here, it is the same for all readers, who then share the shuffle.
+    keyed = rows.where(F.col("store_nbr").isNotNull() & F.col("item_nbr").isNotNull())
+    grouped = keyed.groupBy(PAIR).agg(
         F.sort_array(F.collect_set("record")).alias("records"), F.bool_or("wanted").alias("wanted")
     )
-    checked = grouped.where(F.col("wanted") & _require_one_record_a_day(F.col("records")))
-    return checked.select(*PAIR, _fill_gaps(F.col("records"), len(days.days)).alias("records"))
+    return grouped.where(F.col("wanted") & _require_one_record_a_day(F.col("records"))).drop("wanted")
+
+
+def fill_gaps(records: Column, days: TradingDays, entry: Callable[[Column], Column], absent: Column) -> Column:
+    """An array with the ``entry`` of each trading day's record, or ``absent`` where it has none.
+
+    The work grows with the records, not with the days: each gap is filled in one piece.
+    """
+
+    def gap_before(index: Column, position: Column | int) -> Column:
+        previous = F.coalesce(F.get(records, index - 1)["position"], F.lit(-1))
+        return F.array_repeat(absent, position - previous - 1)
+
+    runs = F.transform(records, lambda record, i: F.array(gap_before(i, record["position"]), F.array(entry(record))))
+    return F.concat(F.flatten(F.flatten(runs)), gap_before(F.size(records), len(days.days)))
 
 
 def densify(sales: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
@@ -102,30 +118,15 @@ def densify(sales: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
 
     Added rows have no id. Absent or null sales are 0, and absent or null promotions are false.
     """
-    days = TradingDays.of(sales)
-    values = ["id", "unit_sales", "onpromotion"]
+    days, values = TradingDays.of(sales), ["id", "unit_sales", "onpromotion"]
     series = daily_records(sales, days, values, grid_pairs(sales) if pairs is None else pairs)
+    series = series.withColumn("records", fill_gaps(F.col("records"), days, lambda record: record, F.lit(None)))
     cells = series.select(*PAIR, F.posexplode("records").alias("position", "record"))
-    cells = cells.withColumns({"date": F.get(days.as_array(), "position")} | {v: F.col("record")[v] for v in values})
+    cells = cells.select(*PAIR, F.get(days.as_array(), "position").alias("date"), "record.*")
     return cells.select(SALES_COLUMNS).fillna({"unit_sales": 0.0, "onpromotion": False})
 
 
 def _require_one_record_a_day(records: Column) -> Column:
     unambiguous = F.size(F.array_distinct(records["position"])) == F.size(records)
     message = F.format_string("store %d and item %d have differing sales rows on one date", *PAIR)
-    return F.when(unambiguous, True).otherwise(F.raise_error(message))
-
-
-def _fill_gaps(records: Column, length: int) -> Column:
-    """Spread records, sorted by position, over an array of ``length`` with nulls in between."""
-
-    def next_free(index: Column) -> Column:
-        return F.coalesce(F.get(records, index - 1)["position"] + 1, F.lit(0))
-
-    def nulls(count: Column) -> Column:
-        return F.array_repeat(F.lit(None), count)
-
-    padded = F.transform(
-        records, lambda record, index: F.concat(nulls(record["position"] - next_free(index)), F.array(record))
-    )
-    return F.concat(F.flatten(padded), nulls(length - next_free(F.size(records))))
+    return require(unambiguous, message)

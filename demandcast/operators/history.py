@@ -13,8 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.arrays import array_sum
-from demandcast.operators.panel import LOGS, SERIES_COLUMNS, Panel, totals_by_promotion, within
+from demandcast.operators.panel import LOGS, SERIES_COLUMNS, Panel, totals_by_promotion, totals_of
 from demandcast.operators.reshape import text_values
 from demandcast.periods import TWO_WEEK_BLOCKS, Blocks, Period
 from demandcast.sources.schemas import PAIR
@@ -79,9 +78,15 @@ class HistoryFeatures:
 
         No feature reads a day after ``cutoff``, which keeps a fold's validation sales out of them.
         """
-        tables = _MeanTables(panel, self.means, lambda blocks: [days.until(cutoff) for days in blocks.histories(anchor)])
+
+        def histories(blocks: Blocks) -> list[Period]:
+            return [blocks.history(anchor, block).until(cutoff) for block in blocks.touching(anchor, period)]
+
+        tables = _MeanTables(panel, self.means, histories)
         cells = panel.unroll(tables.join_shared(tables.series()), panel.span(period))
-        return self._look_up(cells, panel, lambda blocks: blocks.number(anchor), cutoff)
+        return self._look_up(
+            cells, panel, lambda blocks: blocks.number(anchor) - blocks.touching(anchor, period).start, cutoff
+        )
 
     def for_future(self, rows: DataFrame, panel: Panel, anchor: date) -> DataFrame:
         """``rows`` to forecast with their features. Means cover the last days up to ``anchor``."""
@@ -90,7 +95,7 @@ class HistoryFeatures:
         return self._look_up(tables.join_shared(rows.join(own, PAIR, "left")), panel, lambda _: F.lit(0), anchor)
 
     def _look_up(
-        self, rows: DataFrame, panel: Panel, block_of: Callable[[Blocks], Column], cutoff: date | None
+        self, rows: DataFrame, panel: Panel, history_of: Callable[[Blocks], Column], cutoff: date | None
     ) -> DataFrame:
         features = {}
         for lag in self.lags:
@@ -98,8 +103,8 @@ class HistoryFeatures:
             value = panel.log_sales_on(day)
             features[lag_name(lag)] = value if cutoff is None else F.when(day <= cutoff, value)
         for mean in self.means:
-            block = block_of(mean.blocks)
-            slot = 2 * block + F.col("onpromotion").cast("int") if mean.by_promotion else block
+            history = history_of(mean.blocks)
+            slot = 2 * history + F.col("onpromotion").cast("int") if mean.by_promotion else history
             features[mean.name] = F.get(mean.name, slot)
         kept = [name for name in rows.columns if name not in features and name not in SERIES_COLUMNS]
         return rows.select(*kept, *(value.alias(name) for name, value in features.items()))
@@ -118,7 +123,7 @@ def means_by_attribute(panel: Panel, period: Period, attributes: Sequence[str])
 
 @dataclass(frozen=True)
 class _MeanTables:
-    """Computes each encoding as an array with a slot per block, or two if split by promotion."""
+    """Computes each encoding as an array with a slot per history, or two if split by promotion."""
 
     panel: Panel
     means: Sequence[MeanEncoding]
@@ -150,11 +155,10 @@ class _MeanTables:
         spans = self.panel.spans(self.histories(mean.blocks))
         if mean.by_promotion:
             return F.flatten(F.transform(spans, totals_by_promotion))
-        return F.transform(
-            spans, lambda span: F.struct(span["length"].alias("n_cells"), array_sum(within(LOGS, span)).alias("total"))
-        )
+        return F.transform(spans, totals_of)
 
     def _pooled(self, mean: MeanEncoding) -> Column:
         n_slots = len(self.histories(mean.blocks)) * (2 if mean.by_promotion else 1)
-        slots = (F.get(mean.name, index) for index in range(n_slots))
-        return F.array(*(F.try_divide(F.sum(slot["total"]), F.sum(slot["n_cells"])) for slot in slots))
+        slots = (f"{mean.name}[{index}]" for index in range(n_slots))
+        ratios = ", ".join(f"try_divide(sum({slot}.total), sum({slot}.n_cells))" for slot in slots)
+        return F.expr(f"array({ratios})").cast("array<double>")

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.arrays import array_literal, array_sum
-from demandcast.functions.target import non_negative
 from demandcast.operators.attributes import add_attributes
-from demandcast.operators.grid import SPAN_TYPE, TradingDays, daily_records, grid_pairs
+from demandcast.operators.grid import SPAN_TYPE, TradingDays, daily_records, fill_gaps, grid_pairs
 from demandcast.periods import Period
 from demandcast.sources.schemas import PAIR
 from demandcast.workspace import checkpoint
@@ -38,10 +37,15 @@ class Panel:
         """The series of ``pairs``, or else of the pairs that occur in ``sales``."""
         days = TradingDays.of(sales)
         records = daily_records(sales, days, ["unit_sales", "onpromotion"], pairs)
-        units = F.transform("records", lambda record: F.coalesce(non_negative(record["unit_sales"]), F.lit(0.0)))
-        promotions = F.transform("records", lambda record: F.coalesce(record["onpromotion"], F.lit(False)))
-        series = records.select(*PAIR, units.alias(UNITS), promotions.alias(PROMOTIONS))
-        return cls(series.withColumn(LOGS, F.transform(UNITS, lambda sold: F.log1p(sold))), days)
+        entries = fill_gaps(
+            F.col("records"),
+            days,
+            entry=lambda sale: _entry(sale["unit_sales"], sale["onpromotion"]),
+            absent=_entry(F.lit(0.0), F.lit(False)),
+        )
+        # As a generator's output the arrays are built once. Catalyst would copy a plain column's
+        # expression into any lambda that reads it, and so build them again for every element.
+        return cls(records.select(*PAIR, F.inline(F.transform(F.array(entries), _unzipped))), days)
 
     @classmethod
     def grid(cls, sales: DataFrame, period: Period | None = None) -> Panel:
@@ -84,18 +88,36 @@ def within(series: Column | str, span: Column) -> Column:
     return F.slice(series, span["start"] + 1, span["length"])
 
 
+def totals_of(span: Column) -> Column:
+    """``n_cells`` and the ``total`` log sales of a series in ``span``."""
+    return F.struct(span["length"].alias("n_cells"), array_sum(within(LOGS, span)).alias("total"))
+
+
 def totals_by_promotion(span: Column) -> Column:
-    """``n_cells`` and the ``total`` log sales of a series in ``span``: first regular, then promoted."""
+    """The same totals as an array of two: for the regular days, then for the promoted ones."""
+    n_promoted = F.array_size(F.array_remove(within(PROMOTIONS, span), False))
 
-    def totals(promoted: bool) -> Column:
-        promotions = within(PROMOTIONS, span)
-        logs = F.zip_with(within(LOGS, span), promotions, lambda log, flag: F.when(flag == promoted, log).otherwise(0.0))
-        n_cells = F.array_size(F.array_remove(promotions, not promoted))
-        return F.struct(n_cells.alias("n_cells"), array_sum(logs).alias("total"))
+    def totals(promoted: bool, n_cells: Column) -> Column:
+        def share(log_sales: Column, flag: Column) -> Column:
+            return F.when(flag == promoted, log_sales).otherwise(0.0)
 
-    return F.array(totals(False), totals(True))
+        total = array_sum(F.zip_with(within(LOGS, span), within(PROMOTIONS, span), share))
+        return F.struct(n_cells.alias("n_cells"), total.alias("total"))
+
+    split = F.array(totals(False, span["length"] - n_promoted), totals(True, n_promoted))
+    never_promoted = F.array(totals_of(span), F.struct(F.lit(0).alias("n_cells"), F.lit(0.0).alias("total")))
+    return F.when(n_promoted > 0, split).otherwise(never_promoted)
 
 
 def for_promotion(by_promotion: Column | str) -> Column:
     """Pick from a (regular, promoted) array by the row's ``onpromotion``."""
     return F.get(by_promotion, F.col("onpromotion").cast("int"))
+
+
+def _entry(unit_sales: Column, onpromotion: Column) -> Column:
+    units = F.when(unit_sales > 0, unit_sales).otherwise(0.0)
+    return F.struct(units.alias(UNITS), F.log1p(units).alias(LOGS), onpromotion.eqNullSafe(True).alias(PROMOTIONS))
+
+
+def _unzipped(entries: Column) -> Column:
+    return F.struct(*(entries[name].alias(name) for name in SERIES_COLUMNS))

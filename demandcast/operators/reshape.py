@@ -23,7 +23,8 @@ def stack(parts: Mapping[str | int, DataFrame], label: str) -> DataFrame:
 
 def text_values(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep``, ``column_name`` and ``value`` (as text) for every non-null value in ``columns``."""
-    entries = (F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in columns)
+    texts = {name: F.col(name).cast("string") for name in columns}
+    entries = (F.struct(F.lit(name).alias("column_name"), text.alias("value")) for name, text in texts.items())
     return table.select(*keep, F.inline(F.array(*entries))).where(F.col("value").isNotNull())
 
 

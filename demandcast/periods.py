@@ -122,10 +122,14 @@ class Blocks:
         """All days that lie in a block."""
         return Period.ending(anchor, self.days * self.count)
 
-    def histories(self, anchor: date) -> list[Period]:
-        """The history of each block, by block number."""
-        ends = (anchor - timedelta(days=(block + 1) * self.days + self.gap) for block in range(self.count))
-        return [Period.ending(end, self.history_days) for end in ends]
+    def touching(self, anchor: date, period: Period) -> range:
+        """The numbers of the blocks that share a day with ``period``."""
+        newest, oldest = ((anchor - day).days // self.days for day in (period.last, period.first))
+        return range(max(newest, 0), min(oldest + 1, self.count))
+
+    def history(self, anchor: date, block: int) -> Period:
+        """The days that the rows of ``block`` may learn from."""
+        return Period.ending(anchor - timedelta(days=(block + 1) * self.days + self.gap), self.history_days)
 
     def number(self, anchor: date, column: str = "date") -> Column:
         """The block that a date lies in, or null outside all blocks."""

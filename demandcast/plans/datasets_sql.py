@@ -1,6 +1,6 @@
 """What the dataset jobs return, in DuckDB SQL."""
 
-from demandcast.plans.sql_fragments import ATTRIBUTES, CALENDAR, CATALOGUED, DAY_INDEX, SALES, grid
+from demandcast.plans.sql_fragments import ATTRIBUTES, CALENDAR, CATALOGUED, DAY_INDEX, LONG_FOLDS, SALES, grid
 
 DENSIFY_GRID = f"SELECT * EXCLUDE (units, log_sales) FROM {grid()}"
 
@@ -43,12 +43,7 @@ SELECT 'history' AS source, * FROM daily_sales UNION ALL BY NAME SELECT 'horizon
 
 ASSIGN_FOLDS = f"""
 SELECT fold, CASE WHEN date <= train_end THEN 'train' ELSE 'validation' END AS role, sale.*
-FROM {SALES} sale
-JOIN (VALUES
-    (1, DATE '2017-05-16', DATE '2017-06-30', DATE '2017-07-15'),
-    (2, DATE '2017-06-01', DATE '2017-07-15', DATE '2017-07-31'),
-    (3, DATE '2017-06-16', DATE '2017-07-31', DATE '2017-08-15')
-) AS folds(fold, train_start, train_end, validation_end) ON date BETWEEN train_start AND validation_end
+FROM {SALES} sale JOIN {LONG_FOLDS} ON date BETWEEN train_start AND validation_end
 """
 
 EXTRACT_VALIDATION_FOLDS = f"""

@@ -38,6 +38,19 @@ def one_week_block_means(spark: SparkSession, data_dir: str, schedule: Schedule
     return _block_means(Tables(spark, data_dir), ONE_WEEK_MEANS, schedule)
 
 
+def attribute_block_means(spark: SparkSession, data_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
+    """Encode every catalogued cell by the previous block's mean log sales of each of its attributes.
+
+    These coarse means are known even for an item or a store that has no recent sales of its own.
+    """
+    tables = Tables(spark, data_dir)
+    keys = (*ITEM_ATTRIBUTES, *STORE_ATTRIBUTES, "store_nbr", "onpromotion")
+    features = HistoryFeatures(means=mean_encodings([key] for key in keys))
+    panel = Panel.grid(tables.sales(schedule.modelling)).with_attributes(tables["products"], tables["stores"])
+    cells = features.for_cells(panel.checkpointed(), TWO_WEEK_BLOCKS.span(schedule.as_of), schedule.as_of)
+    return cells.select(*CELL, "log_sales", *features.names)
+
+
 def block_history_features(spark: SparkSession, data_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """Give the cells of each two-week block a mean and seven lags from only the 22 days before it.
 

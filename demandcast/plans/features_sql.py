@@ -31,7 +31,7 @@ _ATTRIBUTE_PERIODS = (
     (4, "train", "2017-06-16", "2017-07-31"),
     (4, "validation", "2017-08-01", "2017-08-15"),
 )
-_COMPARED = ("class", "perishable", "family", "city", "type", "cluster", "state", "store_nbr", "item_nbr", "onpromotion")
+_COARSE_KEYS = ("class", "perishable", "family", "city", "type", "cluster", "state", "store_nbr", "onpromotion")
 
 
 def _block_means(days: int, prefix: str) -> str:
@@ -48,6 +48,11 @@ TWO_WEEK_BLOCK_MEANS = _block_means(14, "")
 
 ONE_WEEK_BLOCK_MEANS = _block_means(7, "week1_")
 
+ATTRIBUTE_BLOCK_MEANS = f"""{_CATALOGUED_GRID}
+SELECT {_CELL}, log_sales, {means([[name] for name in _COARSE_KEYS], two_weeks_earlier(14))}
+FROM history cell WHERE date >= '2017-04-26'
+"""
+
 BLOCK_HISTORY_FEATURES = f"""{_WHOLE_GRID}
 SELECT * RENAME (mean_unit_sales_by_store_nbr_item_nbr_onpromotion AS unit_sales_mean)
 FROM (
@@ -79,7 +84,7 @@ ATTRIBUTE_MEAN_TABLE = _CATALOGUED_GRID + "UNION ALL".join(
         avg(log_sales) AS mean_log_sales
     FROM history WHERE {name} IS NOT NULL GROUP BY {name}
     """
-    for name in _COMPARED
+    for name in (*_COARSE_KEYS, "item_nbr")
 )
 
 FEATURES_ATTRIBUTE_MODEL = "UNION ALL".join(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.functions.dates import day_index
 from demandcast.periods import DEFAULT_SCHEDULE, Period, Schedule
-from demandcast.sources.csv_files import read_csv, write_csv
+from demandcast.sources.csv_files import read_cell_csv, write_csv
 from demandcast.sources.feed import merge_feed, rejected_lines, valid_lines
 from demandcast.sources.sales_table import SalesTable
 from demandcast.sources.schemas import HORIZON, SALES, SALES_COLUMNS
@@ -15,21 +15,25 @@ from demandcast.sources.tables import Tables
 from demandcast.workspace import output_path
 
 
-def load_sales_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_sales_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, header: bool = True, day_numbers: bool = False
+) -> DataFrame:
     """Load a folder of sales CSV files into the processed ``daily_sales`` table, and return that.
 
     Repeats count once and an unknown promotion is false. A malformed line fails the job and leaves
     the earlier table as it was. Later jobs read the table when given ``output_dir`` as their input.
     """
     table = SalesTable(spark, output_path(spark, output_dir, "daily_sales"))
-    table.replace(read_csv(spark, data_dir, SALES))
+    table.replace(read_cell_csv(spark, data_dir, SALES, header=header, day_numbers=day_numbers))
     return table.read().select(*SALES_COLUMNS, "day_index")
 
 
-def load_horizon_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_horizon_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, header: bool = True, day_numbers: bool = False
+) -> DataFrame:
     """Load a folder of CSV files of rows to forecast into the ``horizon`` table, with day numbers."""
-    horizon = read_csv(spark, data_dir, HORIZON).withColumn("day_index", day_index("date"))
-    return store(horizon, output_path(spark, output_dir, "horizon"))
+    horizon = read_cell_csv(spark, data_dir, HORIZON, header=header, day_numbers=day_numbers)
+    return store(horizon.withColumn("day_index", day_index("date")), output_path(spark, output_dir, "horizon"))
 
 
 def prepare_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

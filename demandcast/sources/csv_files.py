@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
+from demandcast.functions.checks import require
+from demandcast.functions.dates import date_of_index
+from demandcast.sources.schemas import CELL
 from demandcast.sources.versions import VersionedFolder, current_paths
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled, no other character is special, and nothing is trimmed.
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # Text may span lines, which keeps Spark from splitting a file, so only tables with text read this
 # way. With a null marker that no text equals, an empty field is null and a quoted one is "".
-_TEXT_OPTIONS = {"multiLine": True, "nullValue": "\x00￿"}
+_TEXT_OPTIONS = {"multiLine": True, "nullValue": "\x00\uffff"}
 
 
 def write_csv(
@@ -20,7 +32,8 @@ def write_csv(
 ) -> None:
     """Publish ``rows`` at ``path`` as CSV files with a header, in place of the earlier version."""
     output = VersionedFolder(rows.sparkSession, path)
-    previous, folder = output.current(), output.new_folder()
+    previous = output.current()
+    folder = previous.next_folder()
     writer = rows.write.options(header=True, compression="gzip" if compressed else "none", **_DIALECT)
     writer.partitionBy(*partition_by).csv(output.locate(folder))
     output.commit(previous, [folder], notes)
@@ -38,6 +51,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, header
     return reader.options(enforceSchema=False, dateFormat="yyyy-MM-dd").csv(current_paths(spark, path))
 
 
+def read_cell_csv(spark: SparkSession, path: str, schema: str, *, header: bool, day_numbers: bool) -> DataFrame:
+    """Read sales or rows to forecast, whose ``date`` field holds ISO dates or else ``day_numbers``.
+
+    A line without an id, date, store or item is malformed. Units of NaN are taken as missing.
+    """
+    columns = StructType.fromDDL(schema)
+    if day_numbers:
+        columns = StructType([StructField("date", IntegerType()) if c.name == "date" else c for c in columns])
+    rows = read_csv(spark, path, columns, header=header)
+    identified = reduce(and_, (F.col(name).isNotNull() for name in ("id", *CELL)))
+    rows = rows.where(require(identified, F.lit(f"a line in {path} lacks its id, date, store or item")))
+    if "unit_sales" in rows.columns:
+        rows = rows.withColumn("unit_sales", F.nanvl("unit_sales", F.lit(None)))
+    return rows.withColumn("date", date_of_index("date")) if day_numbers else rows
+
+
 def read_csv_inferred(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> DataFrame:
     """Read CSV with inferred types. ``text_columns`` stay text even if they look like numbers."""
     inferred = _reader(spark).csv(current_paths(spark, path), inferSchema=True).schema
@@ -52,5 +81,5 @@ def read_indicator_csv(spark: SparkSession, path: str, key: str) -> DataFrame:
     return read_csv(spark, path, StructType(columns))
 
 
-def _reader(spark: SparkSession, *, header: bool = True, has_text: bool = True):
+def _reader(spark: SparkSession, *, header: bool = True, has_text: bool = True) -> DataFrameReader:
     return spark.read.options(header=header, mode="FAILFAST", **_DIALECT, **(_TEXT_OPTIONS if has_text else {}))

@@ -42,25 +42,27 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self.version(), self._write(rows), rows, notes)
+        previous = self.version()
+        self._commit(previous, self._write(previous, rows), rows, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows``; their folders come last in the new version."""
         previous = self.version()
-        self._commit(previous, previous.folders + self._write(rows), rows, notes)
+        self._commit(previous, previous.folders + self._write(previous, rows), rows, notes)
 
     def replace_partitions(self, rows: DataFrame, **notes) -> None:
         """Replace the partitions that occur in ``rows`` and keep the files of all others."""
         if self._partition_by is None:
             raise ValueError(f"{self._output.path} is not partitioned")
         previous = self.version()
-        written = self._write(rows)
+        written = self._write(previous, rows)
         replaced = {_partition_of(folder) for folder in written}
         kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
         self._commit(previous, kept + written, rows, notes)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = self._output.new_folder()
+    def _write(self, previous: Version, rows: DataFrame) -> list[str]:
+        # Named like a partition, so that one scan can take its months from several writes.
+        folder = f"write={previous.next_folder()}"
         if self._partition_by is None:
             rows.write.parquet(self._output.locate(folder))
             return [folder]

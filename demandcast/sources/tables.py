@@ -27,18 +27,19 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """All rows of a table as they are stored, repeats included."""
-        if name == "daily_sales":
-            return self.sales()
-        stored = StoredTable(self._spark, posixpath.join(self._folder, name))
-        return stored.read().select(StructType.fromDDL(TABLES[name]).names) if stored.exists() else self._parquet(name)
+        if path := self.parquet_path(name):
+            return self._spark.read.schema(TABLES[name]).parquet(path)
+        stored = SalesTable if name == "daily_sales" else StoredTable
+        rows = stored(self._spark, posixpath.join(self._folder, name)).read()
+        return rows.select(StructType.fromDDL(TABLES[name]).names)
 
     def sales(self, period: Period | None = None) -> DataFrame:
         """The daily sales, repeats included. ``period`` is pushed down to the scan."""
-        stored = SalesTable(self._spark, posixpath.join(self._folder, "daily_sales"))
-        if stored.exists():
-            return stored.read(period).select(SALES_COLUMNS)
-        sales = self._parquet("daily_sales")
-        return sales if period is None else sales.where(period.contains())
+        if period is None:
+            return self["daily_sales"]
+        if self.parquet_path("daily_sales"):
+            return self["daily_sales"].where(period.contains())
+        return SalesTable(self._spark, posixpath.join(self._folder, "daily_sales")).read(period).select(SALES_COLUMNS)
 
     def forecasts(self) -> DataFrame:
         """The stored forecasts, one row per run and id."""
@@ -49,5 +50,7 @@ class Tables:
         run = self["stored_forecasts"].where(F.col("run_name") == run_name)
         return run.select("id", "unit_sales").dropDuplicates(["id"])
 
-    def _parquet(self, name: str) -> DataFrame:
-        return self._spark.read.schema(TABLES[name]).parquet(posixpath.join(self._folder, f"{name}.parquet"))
+    def parquet_path(self, name: str) -> str | None:
+        """Where a table's plain Parquet is, or ``None`` if the loading jobs have stored the table."""
+        stored = posixpath.join(self._folder, name)
+        return None if StoredTable(self._spark, stored).exists() else f"{stored}.parquet"

@@ -4,7 +4,7 @@ Spark's overwrite mode deletes the old files before the new ones are complete, s
 midway leaves neither. Here each write goes to a new folder, and counts only once a small manifest
 names it::
 
-    <path>/write=<id>/part-...
+    <path>/v00000001-<id>/part-...
     <path>/_versions/00000001.json
 
 Readers follow the newest manifest. Nothing is ever deleted, and an output has one writer at a time.
@@ -31,6 +31,10 @@ class Version:
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    def next_folder(self) -> str:
+        """A folder name for the following version that no other write has used, not even a failed one."""
+        return f"v{self.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+
 
 class VersionedFolder:
     """The versions of one output, on any file system that Hadoop supports."""
@@ -63,11 +67,6 @@ class VersionedFolder:
         finally:
             stream.close()
 
-    @staticmethod
-    def new_folder() -> str:
-        """A folder name that no other write has used, not even one that failed."""
-        return f"write=w{uuid.uuid4().hex}"
-
     def commit(self, previous: Version, folders: Iterable[str], notes: dict) -> None:
         """Make ``folders`` the version after ``previous``; fail if another writer got there first."""
         version = Version(previous.number + 1, list(folders), notes)

@@ -1,7 +1,6 @@
-"""Jobs that bring a live table up to date by replaying a stored table through its stream.
+"""Jobs that run a stream over all input that has arrived so far, and return its table.
 
-This backfills the stream's state and its table. Files that later land in the same folder are picked
-up by the next run, or by the same stream started with an interval.
+Run again with the same ``output_dir``, a job resumes and takes in only the files that are new.
 """
 
 from __future__ import annotations
@@ -14,14 +13,13 @@ from demandcast.operators.attributes import flag_members
 from demandcast.operators.pairs import ITEM_AND_STORE
 from demandcast.periods import DEFAULT_SCHEDULE, Period, Schedule
 from demandcast.sources.schemas import SALES_COLUMNS, TABLES
-from demandcast.sources.stored_table import StoredTable
 from demandcast.sources.tables import Tables
-from demandcast.sources.versions import current_paths
 from demandcast.streaming import live_tables
 from demandcast.streaming.runner import StreamFolder, read_arrivals
 from demandcast.workspace import output_path
 
 _BATCHES = 3
+_MAX_FILES_PER_BATCH = 10_000
 
 
 def stream_ingest_feed(
@@ -29,7 +27,7 @@ def stream_ingest_feed(
 ) -> DataFrame:
     """Load feed lines as they arrive, keeping the latest version of each cell in whatever order they come."""
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_ingest_feed"))
-    feed = _replay(Tables(spark, data_dir), "sales_feed", folder)
+    feed = _arrivals(Tables(spark, data_dir), "sales_feed", folder)
     return live_tables.keep_latest_cells(feed, schedule.history, folder).final().select(*SALES_COLUMNS, "line_id")
 
 
@@ -37,7 +35,7 @@ def stream_distinct_pairs(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep the list of pairs with history current, and show which of them are still forecast."""
     tables = Tables(spark, data_dir)
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_distinct_pairs"))
-    pairs = live_tables.keep_pairs(_replay(tables, "daily_sales", folder), folder).final()
+    pairs = live_tables.keep_pairs(_arrivals(tables, "daily_sales", folder), folder).final()
     return flag_members(pairs, tables["horizon"], ITEM_AND_STORE, "in_horizon")
 
 
@@ -45,7 +43,7 @@ def stream_family_daily_sales(spark: SparkSession, data_dir: str, output_dir: st
     """Keep the daily totals of each item family current as sales arrive."""
     tables = Tables(spark, data_dir)
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_family_daily_sales"))
-    return live_tables.keep_family_totals(_replay(tables, "daily_sales", folder), tables["products"], folder).final()
+    return live_tables.keep_family_totals(_arrivals(tables, "daily_sales", folder), tables["products"], folder).final()
 
 
 def stream_forecast_mean_log(
@@ -54,7 +52,7 @@ def stream_forecast_mean_log(
     """Refresh the mean-log baseline forecast as sales arrive."""
     tables = Tables(spark, data_dir)
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_forecast_mean_log"))
-    sales = _replay(tables, "daily_sales", folder)
+    sales = _arrivals(tables, "daily_sales", folder)
     return live_tables.keep_mean_log_forecast(sales, tables["horizon"], period, folder).final()
 
 
@@ -62,18 +60,20 @@ def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str |
     """Monitor each stored forecast's daily error as the actual sales arrive."""
     tables = Tables(spark, data_dir)
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_forecast_error"))
-    sales = _replay(tables, "daily_sales", folder)
+    sales = _arrivals(tables, "daily_sales", folder)
     return live_tables.keep_forecast_errors(sales, tables.forecasts(), tables["products"], folder).final()
 
 
-def _replay(tables: Tables, name: str, folder: StreamFolder) -> DataFrame:
+def _arrivals(tables: Tables, name: str, folder: StreamFolder) -> DataFrame:
     """All rows of a table, unchanged, as a stream of several batches.
 
-    They are copied to the landing folder only once, so a resumed stream finds the same files.
+    A folder of Parquet files is read where it is. A stream can neither divide a file nor follow a
+    stored table's versions, so those are first copied to ``landing`` in parts. Copying them again
+    is harmless, as every stream here counts a repeated row once.
     """
-    rows, landing = tables[name], folder.locate("landing")
-    files_per_batch = math.ceil(rows.rdd.getNumPartitions() / _BATCHES) or 1
-    if not StoredTable(folder.spark, landing).exists():
-        StoredTable(folder.spark, landing).replace(rows.repartition(files_per_batch * _BATCHES))
-    [files] = current_paths(folder.spark, landing)
-    return read_arrivals(folder.spark, files, TABLES[name], files_per_batch)
+    rows, path = tables[name], tables.parquet_path(name)
+    if path is None or len(rows.inputFiles()) < _BATCHES:
+        path = folder.locate("landing")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _BATCHES)).parquet(path, mode="append")
+    n_files = len(folder.spark.read.schema(TABLES[name]).parquet(path).inputFiles())
+    return read_arrivals(folder.spark, path, TABLES[name], min(math.ceil(n_files / _BATCHES), _MAX_FILES_PER_BATCH))

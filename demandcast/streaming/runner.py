@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from demandcast.workspace import is_local
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # No row is too late to count, so state is never evicted. RocksDB keeps it on disk instead of the
 # heap, and its changelog makes a batch's checkpoint as small as that batch's changes.
@@ -45,7 +47,11 @@ class StreamFolder:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume the stream. State settings that the session has made take precedence."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Spark never merges state partitions, and its default of 200 is meant for a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _default_settings(self.spark, settings):
             return writer.option("checkpointLocation", self.locate("progress")).trigger(**trigger).start()
 
 

@@ -17,6 +17,11 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_JOBS = 4
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -25,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="demandcast-"))
     return configured or context.getCheckpointDir()

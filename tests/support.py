@@ -3,15 +3,30 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.sources.schemas import TABLES
+from demandcast.sources.versions import VersionedFolder
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def sample_folder(scale: str) -> str:
@@ -29,6 +44,53 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+    """Write every input table to ``folder``; those not in ``tables`` are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in TABLES:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
+def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
+    """Write one Parquet file with the schema of an input table."""
+    columns = [column.split() for column in TABLES[table].split(",")]
+    schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in columns])
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Make settings that the shared session leaves at their defaults, for one block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def stop_at_commit(output: str, version: int, *, after: bool = False) -> AbstractContextManager:
+    """Interrupt the job just before, or just after, it commits a version of the named output."""
+    commit = VersionedFolder.commit
+
+    def interrupted(folder, previous, *contents):
+        stops = Path(folder.path).name == output and previous.number + 1 == version
+        if after or not stops:
+            commit(folder, previous, *contents)
+        if stops:
+            raise InterruptedError
+
+    return patch.object(VersionedFolder, "commit", interrupted)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan that Spark ends up running for ``frame``."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in ``folder``."""
     connection = duckdb.connect(config={"temp_directory": ""})

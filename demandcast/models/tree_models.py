@@ -8,7 +8,6 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.dates import calendar_columns
 from demandcast.models.boosting import Boosting, FittedTrees, Inputs, fit_trees
 from demandcast.operators.attributes import ATTRIBUTES
 from demandcast.operators.encoding import CODED_PRODUCT_COLUMNS, CODED_STORE_COLUMNS, code_name, label_encode
@@ -58,14 +57,13 @@ class TreeModel:
         if not self.ordinal:
             return products, stores
         coded = label_encode(products, CODED_PRODUCT_COLUMNS), label_encode(stores, CODED_STORE_COLUMNS)
-        return tuple(map(broadcast_if_small, coded))
+        return tuple(broadcast_if_small(table.fillna(0)) for table in coded)
 
     def feature_table(self, rows: DataFrame, keep: Sequence[str] = EXAMPLE_COLUMNS) -> DataFrame:
         """``keep`` and this model's features, out of rows that have their attributes and history."""
-        table = rows.withColumns(calendar_columns()).select(*keep, *self.attribute_columns, *self.history.names)
+        table = rows.select(*keep, *self.attribute_columns, *self.history.names)
         if self.ordinal:
             table = table.withColumns({name: F.col(name).cast("int") for name in self.attribute_columns})
-            table = table.fillna(0, self.attribute_columns)
         return table.fillna(0.0, self.history.names) if self.zero_filled else table
 
     def fit(self, train: DataFrame, validation: DataFrame | None = None) -> FittedTrees:

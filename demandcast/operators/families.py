@@ -15,20 +15,23 @@ from demandcast.operators.grid import TradingDays
 from demandcast.sources.schemas import CELL
 from demandcast.sources.stored_table import StoredTable
 
-_TOTAL_KEY = ["date", "family"]
-
 
 def distinct_cells(sales: DataFrame) -> DataFrame:
-    """Each cell once, with its units. Works on a stream too."""
+    """Each cell once, with its units."""
     return sales.select(*CELL, "unit_sales").dropDuplicates(CELL)
 
 
 def family_totals(cells: DataFrame, products: DataFrame) -> DataFrame:
-    """Units by date and family, returns included. Works on a stream too.
+    """Units by date and family, returns included.
 
     Items without a family are totalled under null, so that their dates are not lost.
     """
-    return _add_up(cells.join(products.select("item_nbr", "family"), "item_nbr", "left"))
+    return add_up(cells.join(products.select("item_nbr", "family"), "item_nbr", "left"))
+
+
+def add_up(totals: DataFrame) -> DataFrame:
+    """Sum ``unit_sales`` by date and family."""
+    return totals.groupBy("date", "family").agg(F.sum("unit_sales").alias("unit_sales"))
 
 
 def fill_totals(totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def fill_totals(totals: DataFrame, products: DataFrame) -> DataFrame:
     named = F.col("family").isNotNull()
     every_day = F.explode(TradingDays.of(totals).as_array())
     zeros = products.select("family").where(named).distinct().withColumns({"date": every_day, "unit_sales": F.lit(0.0)})
-    return _add_up(totals.where(named).unionByName(zeros))
+    return add_up(totals.where(named).unionByName(zeros))
 
 
 def pivot_totals(totals: DataFrame, families: Sequence[Level]) -> DataFrame:
@@ -86,9 +89,4 @@ class RunningTotals:
         if totals.number and included == len(folders):
             return
         added = family_totals(self._ledger.read(folders[included:]), self._products)
-        updated = _add_up(self._totals.read().unionByName(added)) if totals.number else added
-        self._totals.replace(updated, ledger_folders=len(folders))
-
-
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(_TOTAL_KEY).agg(F.sum("unit_sales").alias("unit_sales"))
+        self._totals.replace(add_up(self._totals.including(added)), ledger_folders=len(folders))

@@ -5,13 +5,14 @@ Rows are always paired by id, never by position.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.metrics import weighted_log_error
+from demandcast.functions.metrics import weighted_log_error, weighted_mean
 from demandcast.functions.target import non_negative
 from demandcast.operators.attributes import add_weights
-from demandcast.sources.schemas import CELL
 
 
 def deliverable(units: Column) -> Column:
@@ -48,26 +49,36 @@ def check_runs(runs: DataFrame, template: DataFrame) -> DataFrame:
     )
 
 
-def match_actuals(forecasts: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Give forecast rows the ``date``, ``actual`` units and item ``weight`` of the sale with their id.
+def within_reach(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The non-null sales in the id range of ``forecasts``, which a scan uses to skip most of the history."""
+    lowest, highest = forecasts.agg(F.min("id"), F.max("id")).first()
+    return sales.where(F.col("id").between(lowest or 0, highest or 0) & F.col("unit_sales").isNotNull())
+
+
+def match_actuals(forecasts: DataFrame, cells: DataFrame, products: DataFrame) -> DataFrame:
+    """Give forecast rows the ``date``, ``actual`` units and item ``weight`` of the cell with their id.
 
-    Rows without a non-null sale of a known item drop out. ``sales`` may repeat rows, and may be a
-    stream. A forecast covers few days, so its id range is pushed down to skip most of the history.
+    Rows without a cell of a known item drop out.
     """
-    lowest, highest = forecasts.agg(F.min("id"), F.max("id")).first()
-    in_range = sales.where(F.col("id").between(F.lit(lowest), F.lit(highest)) & F.col("unit_sales").isNotNull())
-    actuals = in_range.select("id", *CELL, F.col("unit_sales").alias("actual")).dropDuplicates(CELL)
-    return add_weights(actuals, products).select("id", "date", "actual", "weight").join(forecasts, "id")
+    actuals = add_weights(cells, products).select("id", "date", F.col("unit_sales").alias("actual"), "weight")
+    return actuals.join(forecasts, "id")
 
 
-def score_runs(runs: DataFrame, sales: DataFrame, products: DataFrame, *, by_date: bool = False) -> DataFrame:
-    """``n_rows``, ``total_weight`` and the weighted log ``error`` of each run, optionally per date.
+def score_runs(runs: DataFrame, cells: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n_rows``, ``total_weight`` and the weighted log ``error`` by ``keys``: ``run_name``, ``date`` or both.
 
-    ``runs`` has one row per ``run_name`` and id.
+    Neither ``runs`` nor ``cells`` may repeat a row. Null forecasts and null sales are not scored.
     """
-    scored = match_actuals(runs, sales, products).where(F.col("unit_sales").isNotNull())
-    return scored.groupBy(["run_name", "date"] if by_date else ["run_name"]).agg(
+    scored = match_actuals(runs, cells, products).dropna(subset=["actual", "unit_sales"])
+    return scored.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         F.sum("weight").alias("total_weight"),
         weighted_log_error(F.col("actual"), F.col("unit_sales"), F.col("weight")).alias("error"),
     )
+
+
+def pool_scores(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine the scores of separate rows into the score that they would have had together."""
+    error = F.sqrt(weighted_mean(F.col("error") ** 2, F.col("total_weight")))
+    totals = (F.sum(name).alias(name) for name in ("n_rows", "total_weight"))
+    return scores.groupBy(*keys).agg(*totals, error.alias("error"))

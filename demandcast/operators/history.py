@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.dates import calendar_columns
 from demandcast.operators.panel import LOGS, SERIES_COLUMNS, Panel, totals_by_promotion, totals_of
 from demandcast.operators.reshape import text_values
 from demandcast.periods import TWO_WEEK_BLOCKS, Blocks, Period
@@ -74,40 +75,46 @@ class HistoryFeatures:
         return [*map(lag_name, self.lags), *(mean.name for mean in self.means)]
 
     def for_cells(self, panel: Panel, period: Period, anchor: date, cutoff: date | None = None) -> DataFrame:
-        """The panel's cells in ``period`` with their features. Blocks count back from ``anchor``.
+        """The panel's cells in ``period`` with their calendar columns and these features.
 
-        No feature reads a day after ``cutoff``, which keeps a fold's validation sales out of them.
+        Blocks count back from ``anchor``. No feature reads a day after ``cutoff``, which keeps a
+        fold's validation sales out of them.
         """
 
         def histories(blocks: Blocks) -> list[Period]:
             return [blocks.history(anchor, block).until(cutoff) for block in blocks.touching(anchor, period)]
 
+        def history_index(blocks: Blocks) -> Column:
+            return blocks.number(anchor) - blocks.touching(anchor, period).start
+
         tables = _MeanTables(panel, self.means, histories)
-        cells = panel.unroll(tables.join_shared(tables.series()), panel.span(period))
-        return self._look_up(
-            cells, panel, lambda blocks: blocks.number(anchor) - blocks.touching(anchor, period).start, cutoff
-        )
+        indices = self._indices(panel, cutoff, history_index)
+        cells = panel.unroll(tables.join_shared(tables.series()), panel.span(period), calendar_columns() | indices)
+        return self._look_up(cells)
 
     def for_future(self, rows: DataFrame, panel: Panel, anchor: date) -> DataFrame:
-        """``rows`` to forecast with their features. Means cover the last days up to ``anchor``."""
+        """``rows`` to forecast with the same columns added. Means cover the last days up to ``anchor``."""
         tables = _MeanTables(panel, self.means, lambda blocks: [Period.ending(anchor, blocks.scoring_days)])
         own = tables.series().select(*PAIR, LOGS, *(mean.name for mean in self.means if mean.per_series))
-        return self._look_up(tables.join_shared(rows.join(own, PAIR, "left")), panel, lambda _: F.lit(0), anchor)
-
-    def _look_up(
-        self, rows: DataFrame, panel: Panel, history_of: Callable[[Blocks], Column], cutoff: date | None
-    ) -> DataFrame:
-        features = {}
-        for lag in self.lags:
-            day = F.date_sub("date", lag)
-            value = panel.log_sales_on(day)
-            features[lag_name(lag)] = value if cutoff is None else F.when(day <= cutoff, value)
+        indices = self._indices(panel, anchor, lambda _: F.lit(0))
+        return self._look_up(tables.join_shared(rows.join(own, PAIR, "left")).withColumns(calendar_columns() | indices))
+
+    def _indices(
+        self, panel: Panel, cutoff: date | None, history_index: Callable[[Blocks], Column]
+    ) -> dict[str, Column]:
+        """Where in its array each feature is found, which depends on a row's date alone."""
+        known = panel.days.until(cutoff)
+        places = [known.position(F.date_sub("date", lag)) for lag in self.lags]
+        places += [history_index(mean.blocks) for mean in self.means]
+        return dict(zip(map(_index_name, self.names), places))
+
+    def _look_up(self, rows: DataFrame) -> DataFrame:
+        features = {name: F.get(LOGS, _index_name(name)) for name in map(lag_name, self.lags)}
         for mean in self.means:
-            history = history_of(mean.blocks)
+            history = F.col(_index_name(mean.name))
             slot = 2 * history + F.col("onpromotion").cast("int") if mean.by_promotion else history
             features[mean.name] = F.get(mean.name, slot)
-        kept = [name for name in rows.columns if name not in features and name not in SERIES_COLUMNS]
-        return rows.select(*kept, *(value.alias(name) for name, value in features.items()))
+        return rows.withColumns(features).drop(*SERIES_COLUMNS, *map(_index_name, self.names))
 
 
 def means_by_attribute(panel: Panel, period: Period, attributes: Sequence[str]) -> DataFrame:
@@ -162,3 +169,7 @@ class _MeanTables:
         slots = (f"{mean.name}[{index}]" for index in range(n_slots))
         ratios = ", ".join(f"try_divide(sum({slot}.total), sum({slot}.n_cells))" for slot in slots)
         return F.expr(f"array({ratios})").cast("array<double>")
+
+
+def _index_name(feature: str) -> str:
+    return f"{feature}_index"

@@ -6,7 +6,7 @@ and means are joined once per pair rather than once per cell, and cells are unro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.arrays import array_literal, array_sum
 from demandcast.operators.attributes import add_attributes
 from demandcast.operators.grid import SPAN_TYPE, TradingDays, daily_records, fill_gaps, grid_pairs
+from demandcast.operators.reshape import small_table
 from demandcast.periods import Period
 from demandcast.sources.schemas import PAIR
 from demandcast.workspace import checkpoint
@@ -68,19 +69,20 @@ class Panel:
         """The ``start`` and ``length`` of one period within the series."""
         return self.spans([period])[0]
 
-    def unroll(self, series: DataFrame, span: Column) -> DataFrame:
-        """One row per row of ``series`` and day of ``span``: adds date, log_sales and onpromotion.
+    def unroll(self, series: DataFrame, span: Column, by_date: Mapping[str, Column] | None = None) -> DataFrame:
+        """One row per row of ``series`` and day of ``span``, with date, log_sales and onpromotion.
 
-        The arrays stay available for lookups. Drop them before a shuffle or a write.
+        ``by_date`` adds columns that depend on the date alone. They are computed once per day, not
+        once per cell. The arrays stay available for lookups; drop them before a shuffle or a write.
         """
-        days = series.select("*", F.posexplode(within(self.days.as_array(), span)).alias("offset", "date"))
-        position = span["start"] + F.col("offset")
-        values = {"log_sales": F.get(LOGS, position), "onpromotion": F.get(PROMOTIONS, position)}
-        return days.withColumns(values).drop("offset")
-
-    def log_sales_on(self, day: Column) -> Column:
-        """A series' log sales on a date, or null if that is no trading day."""
-        return F.get(LOGS, self.days.position(day))
+        cells = series.select("*", F.inline(within(self._day_table(by_date or {}), span)))
+        values = {"log_sales": F.get(LOGS, "position"), "onpromotion": F.get(PROMOTIONS, "position")}
+        return cells.withColumns(values).drop("position")
+
+    def _day_table(self, by_date: Mapping[str, Column]) -> Column:
+        days = small_table(self.series.sparkSession, enumerate(self.days.days), "position int, date date")
+        days = days.withColumns(by_date)
+        return array_literal((day.asDict() for day in sorted(days.collect())), days.schema.simpleString())
 
 
 def within(series: Column | str, span: Column) -> Column:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from demandcast.models import blend
 from demandcast.operators.correlation import correlate_series
-from demandcast.operators.forecasts import check_runs, complete, deliverable, match_actuals, score_runs
+from demandcast.operators.forecasts import check_runs, complete, deliverable, match_actuals, score_runs, within_reach
 from demandcast.operators.ordering import number_as_stored
 from demandcast.operators.reshape import small_table
 from demandcast.sources import forecast_files
 from demandcast.sources.csv_files import write_csv
+from demandcast.sources.schemas import CELL
 from demandcast.sources.tables import Tables
-from demandcast.workspace import broadcast_if_small, checkpoint, output_path
+from demandcast.workspace import checkpoint, output_path
 
 
 def validate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def complete_forecast(spark: SparkSession, data_dir: str, run: str = "gamma") ->
 def score_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each stored forecast against the recorded sales with the weighted log error."""
     tables = Tables(spark, data_dir)
-    return score_runs(tables.forecasts(), tables.sales(), tables["products"])
+    cells = within_reach(tables.sales(), tables["stored_forecasts"]).dropDuplicates(CELL)
+    return score_runs(tables.forecasts(), cells, tables["products"], ["run_name"])
 
 
 def forecast_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def fit_blend_weight(spark: SparkSession, data_dir: str, runs: tuple[str, str] =
     """Find the share of the first run, to a thousandth, at which a blend best fits the recorded sales."""
     tables = Tables(spark, data_dir)
     paired = checkpoint(blend.side_by_side(*map(tables.forecast, runs)).where("both"))
-    fit = blend.fit_share(match_actuals(paired, tables.sales(), tables["products"]))
+    cells = within_reach(tables.sales(), paired).dropDuplicates(CELL)
+    fit = blend.fit_share(match_actuals(paired, cells, tables["products"]))
     schema = "n_rows bigint, default_error double, best_share double, best_error double"
     return small_table(spark, [astuple(fit)], schema)
 
@@ -84,7 +87,8 @@ def restore_forecast_units(
 def export_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every run as a sorted gzip file with four decimals, and return the rows as they were written."""
     tables, path = Tables(spark, data_dir), output_path(spark, output_dir, "exported_forecasts")
-    forecast_files.write_runs(tables.forecasts().withColumn("unit_sales", deliverable(F.col("unit_sales"))), path, 4)
+    folders = forecast_files.run_folders(tables["stored_forecasts"])
+    runs = tables.forecasts().withColumn("unit_sales", deliverable(F.col("unit_sales"))).join(folders, "run_name")
+    forecast_files.write_runs(runs, path, decimals=4)
     written = number_as_stored(forecast_files.read_runs(spark, path), chunk=F.col("file"), within=["run"])
-    names = broadcast_if_small(forecast_files.run_folders(tables["stored_forecasts"]))
-    return written.join(names, "run").select("run_name", "id", "unit_sales", "position")
+    return written.join(folders, "run").select("run_name", "id", "unit_sales", "position")

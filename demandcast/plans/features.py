@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandcast.models import tree_models
 from demandcast.models.tree_models import BY_PROMOTED_PAIR, ONE_WEEK_MEANS, SEVEN_LAGS, TWO_WEEK_MEANS, TreeModel
 from demandcast.models.workflow import ModelData, attribute_examples
-from demandcast.operators.attributes import ATTRIBUTES, ITEM_ATTRIBUTES, STORE_ATTRIBUTES, enrich
+from demandcast.operators.attributes import ATTRIBUTES, ITEM_ATTRIBUTES, STORE_ATTRIBUTES, add_attributes
 from demandcast.operators.history import HistoryFeatures, MeanEncoding, lag_name, mean_encodings, means_by_attribute
 from demandcast.operators.panel import Panel
 from demandcast.operators.reshape import stack
@@ -72,7 +72,7 @@ def block_history_features(spark: SparkSession, data_dir: str, schedule: Schedul
 def fold_validation_features(spark: SparkSession, data_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """Build each fold's validation lags and means from only what was known when its training ended."""
     features = HistoryFeatures(SEVEN_LAGS, TWO_WEEK_MEANS)
-    panel = Panel.grid(Tables(spark, data_dir).sales(schedule.modelling))
+    panel = Panel.grid(Tables(spark, data_dir).sales(schedule.modelling)).checkpointed()
     by_fold = {
         fold.number: features.for_cells(panel, fold.validation, schedule.as_of, cutoff=fold.train.last)
         for fold in schedule.long_folds
@@ -84,7 +84,7 @@ def mean_encode(spark: SparkSession, data_dir: str, schedule: Schedule = DEFAULT
     """Encode each row to forecast by the last 22 days' mean log sales of its promotion, store and item."""
     tables = Tables(spark, data_dir)
     features = HistoryFeatures(means=mean_encodings([["onpromotion"], ["store_nbr"]]) + TWO_WEEK_MEANS)
-    rows = features.for_future(tables["horizon"], _latest_days(tables, schedule), schedule.as_of)
+    rows = features.for_future(tables["horizon"], _latest_days(tables, schedule).checkpointed(), schedule.as_of)
     return rows.select("id", *features.names)
 
 
@@ -94,7 +94,7 @@ def horizon_features(spark: SparkSession, data_dir: str, schedule: Schedule = DE
     dimensions = tables["products"], tables["stores"]
     features = HistoryFeatures(SEVEN_LAGS, TWO_WEEK_MEANS + ONE_WEEK_MEANS)
     panel = _latest_days(tables, schedule).with_attributes(*dimensions)
-    rows = features.for_future(enrich(tables["horizon"], *dimensions), panel, schedule.as_of)
+    rows = features.for_future(add_attributes(tables["horizon"], *dimensions), panel, schedule.as_of)
     return rows.select("id", "onpromotion", *ATTRIBUTES, *features.names)
 
 

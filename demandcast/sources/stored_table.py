@@ -40,6 +40,10 @@ class StoredTable:
         reader = self._spark.read.schema(schema).option("basePath", self._output.path)
         return reader.parquet(*paths).select(*schema.names)
 
+    def including(self, rows: DataFrame) -> DataFrame:
+        """``rows`` together with the table's own, if it has been written."""
+        return rows.unionByName(self.read()) if self.exists() else rows
+
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
         previous = self.version()

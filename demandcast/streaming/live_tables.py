@@ -1,12 +1,12 @@
 """Stored tables that a stream keeps current.
 
 None has a watermark: a row counts however late it comes, and a repeat counts once in any batch.
-Each write is atomic and can be repeated, so the batch that Spark replays after a stop does no harm.
+Each write is atomic, and the batch that Spark replays after a stop changes nothing a second time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.models.baselines import forecast_baseline, mean_log
-from demandcast.operators.families import distinct_cells, family_totals, fill_totals
-from demandcast.operators.forecasts import score_runs
+from demandcast.operators.families import add_up, family_totals, fill_totals
+from demandcast.operators.forecasts import pool_scores, score_runs, within_reach
 from demandcast.operators.pairs import ITEM_AND_STORE
 from demandcast.periods import Period
 from demandcast.sources.feed import merge_feed
 from demandcast.sources.sales_table import SalesTable
-from demandcast.sources.schemas import PAIR
+from demandcast.sources.schemas import CELL, PAIR
 from demandcast.sources.stored_table import StoredTable
-from demandcast.streaming.runner import StreamFolder
+from demandcast.streaming.runner import StreamFolder, computed_once, first_arrivals
 from demandcast.workspace import checkpoint
 
 
@@ -49,21 +49,30 @@ def keep_latest_cells(feed: DataFrame, accepted: Period, folder: StreamFolder) -
 
 def keep_pairs(sales: DataFrame, folder: StreamFolder) -> LiveTable:
     """Append each pair to ``pairs`` when it is first seen."""
-    first_seen, path = sales.select(ITEM_AND_STORE).dropDuplicates(), folder.locate("pairs")
-    query = folder.start(first_seen.writeStream.format("parquet").option("path", path))
-    return LiveTable(query, lambda: folder.spark.read.schema(first_seen.schema).parquet(path))
+    table = StoredTable(folder.spark, folder.locate("pairs"))
+    return LiveTable(_apply_once(sales.select(ITEM_AND_STORE), PAIR, folder, table, table.append), table.read)
 
 
 def keep_family_totals(sales: DataFrame, products: DataFrame, folder: StreamFolder) -> LiveTable:
-    """Keep the units of every date and family in ``totals``."""
-    totals = family_totals(distinct_cells(sales), products)
-    return _keep_snapshot(totals, folder, "totals", lambda current: fill_totals(checkpoint(current), products))
+    """Add the units of each new cell to its date and family in ``totals``."""
+    table = StoredTable(folder.spark, folder.locate("totals"))
+
+    def add(cells: DataFrame, **notes) -> None:
+        table.replace(add_up(table.including(family_totals(cells, products))), **notes)
+
+    query = _apply_once(sales.select(*CELL, "unit_sales"), CELL, folder, table, add)
+    return LiveTable(query, lambda: fill_totals(table.read(), products))
 
 
 def keep_forecast_errors(sales: DataFrame, runs: DataFrame, products: DataFrame, folder: StreamFolder) -> LiveTable:
-    """Keep the weighted log error of every run and sales date in ``errors``."""
-    errors = score_runs(checkpoint(runs), sales, products, by_date=True)
-    return _keep_snapshot(errors, folder, "errors", lambda current: current.drop("total_weight"))
+    """Score each new cell against all ``runs``, and keep their errors by sales date in ``errors``."""
+    table, runs, keys = StoredTable(folder.spark, folder.locate("errors")), checkpoint(runs), ["run_name", "date"]
+
+    def add(cells: DataFrame, **notes) -> None:
+        table.replace(pool_scores(table.including(score_runs(runs, cells, products, keys)), keys), **notes)
+
+    query = _apply_once(within_reach(sales, runs).select("id", *CELL, "unit_sales"), CELL, folder, table, add)
+    return LiveTable(query, lambda: table.read().drop("total_weight"))
 
 
 def keep_mean_log_forecast(sales: DataFrame, horizon: DataFrame, period: Period, folder: StreamFolder) -> LiveTable:
@@ -72,20 +81,29 @@ def keep_mean_log_forecast(sales: DataFrame, horizon: DataFrame, period: Period,
     The state holds each pair's distinct records, at most one per day of the period. A new trading
     day changes the mean of every pair, so each batch refits them all from that state.
     """
+    table = StoredTable(folder.spark, folder.locate("forecast"))
     record = F.struct("date", "unit_sales", "onpromotion")
     recorded = sales.where(period.contains()).groupBy(PAIR).agg(F.collect_set(record).alias("records"))
 
-    def refit(current: DataFrame) -> DataFrame:
-        cells = checkpoint(current).select(*PAIR, F.inline("records"))
-        return forecast_baseline(mean_log, cells, horizon).select("id", "unit_sales")
+    def refit(state: DataFrame, _: int) -> None:
+        with computed_once(state):
+            cells = state.select(*PAIR, F.inline("records"))
+            table.replace(forecast_baseline(mean_log, cells, horizon).select("id", "unit_sales"))
 
-    return _keep_snapshot(recorded, folder, "forecast", refit)
+    return LiveTable(folder.start(recorded.writeStream.outputMode("complete").foreachBatch(refit)), table.read)
+
+
+def _apply_once(
+    stream: DataFrame, key: Sequence[str], folder: StreamFolder, table: StoredTable, write: Callable[..., None]
+) -> StreamingQuery:
+    """Hand each key's first arrival to ``write``, which commits to ``table`` with the notes it is given.
+
+    The notes name the batch, so one that is replayed after its commit is not applied again.
+    """
 
+    def apply(arrivals: DataFrame, batch: int) -> None:
+        with computed_once(arrivals):
+            if batch > table.version().notes.get("batch", -1):
+                write(arrivals, batch=batch)
 
-def _keep_snapshot(
-    aggregate: DataFrame, folder: StreamFolder, name: str, finish: Callable[[DataFrame], DataFrame]
-) -> LiveTable:
-    """After each batch, replace a table by what ``finish`` makes of the whole streaming aggregate."""
-    table = StoredTable(folder.spark, folder.locate(name))
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(finish(rows)))
-    return LiveTable(folder.start(writer), table.read)
+    return folder.start(first_arrivals(stream, key).writeStream.outputMode("update").foreachBatch(apply))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from demandcast.workspace import is_local
@@ -28,6 +29,31 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``key`` once, in the batch that first brings it. Write the result in update mode.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a key to one task. An aggregation merges
+    them before the shuffle. An updated key is new if all its rows carry the time of one batch.
+    """
+    values = [F.first(name).alias(name) for name in stream.columns if name not in key]
+    one_batch = F.min("batch_time") == F.max("batch_time")
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(one_batch.alias("new"), *values)
+    return seen.where("new").select(stream.columns)
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[None]:
+    """Compute all of a batch and cache it for the block.
+
+    Only computing a partition commits its state, and the block may read the batch in part or not at all.
+    """
+    try:
+        batch.persist().count()
+        yield
+    finally:
+        batch.unpersist()
+
+
 @dataclass(frozen=True)
 class StreamFolder:
     """Where a stream keeps its tables and its progress. Starting again in the same folder resumes it.

@@ -13,7 +13,6 @@ WITHOUT_CHECKPOINTS = [
     "features_encoded_model",
     "features_attribute_model",
     "horizon_features",
-    "mean_encode",
     "rolling_backtest",
     "daily_coverage",
     "holiday_overlay",
@@ -37,7 +36,7 @@ def test_no_product_join_forced_broadcast_or_python(spark, sample, name):
 @pytest.mark.parametrize("name", ["densify_grid", "add_lags", "one_week_block_means", "features_encoded_model"])
 def test_the_sales_are_shuffled_once_and_the_grid_never(spark, sample, name):
     plan = plan_of(JOBS[name](spark, sample))
-    after_unrolling, _ = plan.split("Generate posexplode")
+    after_unrolling, _ = plan.split("Generate", maxsplit=1)
     assert plan.count("partial_collect_set") == 1
     assert "Exchange" not in after_unrolling
 

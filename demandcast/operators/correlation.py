@@ -40,8 +40,8 @@ def correlate_series(rows: DataFrame, key: str, series: str, value: str) -> Data
     # Sums of squares lose precision far from zero, so each series is shifted by a typical value.
     centres = values.groupBy("series").agg(F.percentile_approx("value", 0.5, 100).alias("centre"))
     entry = F.struct("series", "value", (F.col("value") - F.col("centre")).alias("shifted"))
-    centred = values.join(broadcast_if_small(centres), "series", "left")
-    by_key = centred.groupBy("key").agg(F.collect_set(entry).alias("entries"))
+    centred = values.join(broadcast_if_small(centres), "series", "left").withColumn("entry", entry)
+    by_key = centred.groupBy("key").agg(F.collect_set("entry").alias("entries"))
     partial = by_key.select("entries").mapInArrow(_batch_moments, _MOMENTS_SCHEMA)
     moments = partial.groupBy("a", "b").agg(*(combine(name).alias(name) for name, combine in _MOMENTS.items()))
     return moments.select("a", "b", F.col("n").cast("bigint"), _pearson().alias("correlation"), "dot_product")

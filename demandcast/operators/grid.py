@@ -8,7 +8,7 @@ missing cells arise where that array is read.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -103,8 +103,8 @@ def daily_records(
     return grouped.where(F.col("wanted") & _require_one_record_a_day(F.col("records"))).drop("wanted")
 
 
-def fill_gaps(records: Column, days: TradingDays, entry: Callable[[Column], Column], absent: Column) -> Column:
-    """An array with the ``entry`` of each trading day's record, or ``absent`` where it has none.
+def fill_gaps(records: Column, days: TradingDays, absent: Column) -> Column:
+    """An array with each trading day's record, or ``absent`` where it has none.
 
     The work grows with the records, not with the days: each gap is filled in one piece.
     """
@@ -113,7 +113,7 @@ def fill_gaps(records: Column, days: TradingDays, entry: Callable[[Column], Colu
         previous = F.coalesce(F.get(records, index - 1)["position"], F.lit(-1))
         return F.array_repeat(absent, position - previous - 1)
 
-    runs = F.transform(records, lambda record, i: F.array(gap_before(i, record["position"]), F.array(entry(record))))
+    runs = F.transform(records, lambda record, i: F.array(gap_before(i, record["position"]), F.array(record)))
     return F.concat(F.flatten(F.flatten(runs)), gap_before(F.size(records), len(days.days)))
 
 
@@ -124,7 +124,7 @@ def densify(sales: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """
     days, values = TradingDays.of(sales), ["id", "unit_sales", "onpromotion"]
     series = daily_records(sales, days, values, grid_pairs(sales) if pairs is None else pairs)
-    series = series.withColumn("records", fill_gaps(F.col("records"), days, lambda record: record, F.lit(None)))
+    series = series.withColumn("records", fill_gaps(F.col("records"), days, F.lit(None)))
     cells = series.select(*PAIR, F.posexplode("records").alias("position", "record"))
     cells = cells.select(*PAIR, F.get(days.as_array(), "position").alias("date"), "record.*")
     return cells.select(SALES_COLUMNS).fillna({"unit_sales": 0.0, "onpromotion": False})

@@ -51,17 +51,13 @@ def pair_statistics(sales: DataFrame) -> DataFrame:
 
     Copies merge before the shuffle, which leaves a pair at most one value per day.
     """
-    recorded = F.collect_set(F.when(F.col("unit_sales").isNotNull(), F.struct("date", "unit_sales")))
-    values = F.col("values")
-    return (
-        sales.groupBy(ITEM_AND_STORE)
-        .agg(recorded["unit_sales"].alias("values"))
-        .select(
-            *ITEM_AND_STORE,
-            F.size(values).cast("bigint").alias("n_days"),
-            array_mean(values).alias("mean_sales"),
-            array_median(values).alias("median_sales"),
-        )
+    sold = sales.withColumn("sale", F.when(F.col("unit_sales").isNotNull(), F.struct("date", "unit_sales")))
+    by_pair = sold.groupBy(ITEM_AND_STORE).agg(F.collect_set("sale")["unit_sales"].alias("units"))
+    return by_pair.select(
+        *ITEM_AND_STORE,
+        F.size("units").cast("bigint").alias("n_days"),
+        array_mean(F.col("units")).alias("mean_sales"),
+        array_median(F.col("units")).alias("median_sales"),
     )
 
 

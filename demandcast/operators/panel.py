@@ -37,16 +37,14 @@ class Panel:
     def of(cls, sales: DataFrame, pairs: DataFrame | None = None) -> Panel:
         """The series of ``pairs``, or else of the pairs that occur in ``sales``."""
         days = TradingDays.of(sales)
-        records = daily_records(sales, days, ["unit_sales", "onpromotion"], pairs)
-        entries = fill_gaps(
-            F.col("records"),
-            days,
-            entry=lambda sale: _entry(sale["unit_sales"], sale["onpromotion"]),
-            absent=_entry(F.lit(0.0), F.lit(False)),
-        )
+        cleaned = sales.withColumns(_entry(F.col("unit_sales"), F.col("onpromotion")))
+        no_sale = {"position": F.lit(None), **_entry(F.lit(0.0), F.lit(False))}
+        filled = fill_gaps(F.col("records"), days, absent=_struct(no_sale))
+        records = daily_records(cleaned, days, SERIES_COLUMNS, pairs).withColumn("records", filled)
+        arrays = _struct({name: F.col("records")[name] for name in SERIES_COLUMNS})
         # As a generator's output the arrays are built once. Catalyst would copy a plain column's
         # expression into any lambda that reads it, and so build them again for every element.
-        return cls(records.select(*PAIR, F.inline(F.transform(F.array(entries), _unzipped))), days)
+        return cls(records.select(*PAIR, F.inline(F.array(arrays))), days)
 
     @classmethod
     def grid(cls, sales: DataFrame, period: Period | None = None) -> Panel:
@@ -116,10 +114,10 @@ def for_promotion(by_promotion: Column | str) -> Column:
     return F.get(by_promotion, F.col("onpromotion").cast("int"))
 
 
-def _entry(unit_sales: Column, onpromotion: Column) -> Column:
+def _entry(unit_sales: Column, onpromotion: Column) -> dict[str, Column]:
     units = F.when(unit_sales > 0, unit_sales).otherwise(0.0)
-    return F.struct(units.alias(UNITS), F.log1p(units).alias(LOGS), onpromotion.eqNullSafe(True).alias(PROMOTIONS))
+    return {UNITS: units, LOGS: F.log1p(units), PROMOTIONS: onpromotion.eqNullSafe(True)}
 
 
-def _unzipped(entries: Column) -> Column:
-    return F.struct(*(entries[name].alias(name) for name in SERIES_COLUMNS))
+def _struct(fields: Mapping[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

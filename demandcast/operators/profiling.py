@@ -78,16 +78,11 @@ def count_flaws(sales: DataFrame, horizon: DataFrame, products: DataFrame, store
 
 def estimate_monthly_counts(sales: DataFrame) -> DataFrame:
     """Each month's rows, and estimates of its distinct items, pairs and cells. Only sketches are shuffled."""
-
-    def distinct(columns: Sequence[str]) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
-
-    return sales.groupBy(month_start("date").alias("month_start")).agg(
-        F.count("*").alias("n_rows"),
-        distinct(["item_nbr"]).alias("n_items"),
-        distinct(PAIR).alias("n_pairs"),
-        distinct(CELL).alias("n_cells"),
-    )
+    counted = {"n_items": ["item_nbr"], "n_pairs": PAIR, "n_cells": CELL}
+    # In a projection of its own the hashing is compiled; inside a sketch's aggregate it is not.
+    hashes = sales.withColumns({name: F.xxhash64(*columns) for name, columns in counted.items()})
+    estimates = (F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_BITS)).alias(name) for name in counted)
+    return hashes.groupBy(month_start("date").alias("month_start")).agg(F.count("*").alias("n_rows"), *estimates)
 
 
 def estimate_medians(sales: DataFrame, keys: Sequence[str]) -> DataFrame:

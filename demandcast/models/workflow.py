@@ -1,67 +1,119 @@
-"""From the input tables to a tree model's feature tables, fits and forecasts."""
+"""From the input tables to a tree model's feature tables, backtests and forecasts."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.target import to_units
+from demandcast.models.boosting import FittedTrees
 from demandcast.models.tree_models import EXAMPLE_COLUMNS, TreeModel
 from demandcast.operators.attributes import add_attributes
-from demandcast.operators.folds import separate_grids
+from demandcast.operators.folds import mark_periods, period_cells
 from demandcast.operators.forecasts import complete
 from demandcast.operators.panel import Panel
-from demandcast.periods import Fold, Period, Schedule, span_of
+from demandcast.periods import TRAIN, VALIDATION, Fold, Period, Schedule, span_of
 from demandcast.sources.tables import Tables
+from demandcast.workspace import checkpoint, map_concurrently
 
 
 @dataclass(frozen=True)
-class ModelData:
-    """The grid of the modelling window, with the attributes that ``model`` needs."""
+class FoldFit:
+    """The trees of one fold, and the validation table that stopped them."""
+
+    trees: FittedTrees
+    validation: DataFrame
+
+    def predictions(self) -> DataFrame:
+        """Each validation cell with its ``prediction``, and the fold's best ``rounds`` and ``error``."""
+        outcome = {"rounds": F.lit(self.trees.rounds), "error": F.lit(self.trees.error).cast("double")}
+        return self.trees.predict(self.validation).select(*EXAMPLE_COLUMNS, "prediction").withColumns(outcome)
+
+
+@dataclass(frozen=True)
+class ModelData(ABC):
+    """The series of known items and stores with the attributes that ``model`` needs, and its folds."""
 
     model: TreeModel
-    schedule: Schedule
     panel: Panel
-    products: DataFrame
-    stores: DataFrame
+    folds: list[Fold]
 
-    @classmethod
-    def load(cls, tables: Tables, model: TreeModel, schedule: Schedule) -> ModelData:
-        """Plan the grid of known items and stores."""
-        products, stores = model.dimensions(tables["products"], tables["stores"])
-        panel = Panel.grid(tables.sales(schedule.modelling)).with_attributes(products, stores)
-        return cls(model, schedule, panel, products, stores)
+    @abstractmethod
+    def fold_examples(self, fold: Fold, role: str) -> DataFrame:
+        """The feature table of a fold's training or validation cells."""
 
-    def checkpointed(self) -> ModelData:
+    def checkpointed(self) -> Self:
         """Compute the series once, for work that builds several feature tables."""
         return replace(self, panel=self.panel.checkpointed())
 
+    def fit_folds(self, folds: list[Fold] | None = None) -> dict[int, FoldFit]:
+        """Fit the given folds, or else all of them, side by side."""
+        data = self.checkpointed()
+
+        def fit(fold: Fold) -> tuple[int, FoldFit]:
+            validation = checkpoint(data.fold_examples(fold, VALIDATION))
+            return fold.number, FoldFit(self.model.fit(data.fold_examples(fold, TRAIN), validation), validation)
+
+        return dict(map_concurrently(self.panel.series.sparkSession, fit, folds or self.folds))
+
+
+@dataclass(frozen=True)
+class SharedGrid(ModelData):
+    """For models with lags and means: all periods lie on the one grid of the modelling window."""
+
+    schedule: Schedule
+    dimensions: tuple[DataFrame, DataFrame]
+
+    @classmethod
+    def load(cls, tables: Tables, model: TreeModel, schedule: Schedule) -> SharedGrid:
+        """Plan the series of the modelling window."""
+        dimensions = model.dimensions(tables["products"], tables["stores"])
+        panel = Panel.grid(tables.sales(schedule.modelling)).with_attributes(*dimensions)
+        return cls(model, panel, schedule.long_folds, schedule, dimensions)
+
     def examples(self, period: Period, cutoff: date | None = None) -> DataFrame:
         """The feature table of the cells in ``period``, reading no sales after ``cutoff``."""
         return self.model.feature_table(self.model.history.for_cells(self.panel, period, self.schedule.as_of, cutoff))
 
-    def fold_examples(self, fold: Fold) -> tuple[DataFrame, DataFrame]:
-        """A fold's training and validation tables, both built from what was known when training ended."""
-        return self.examples(fold.train, fold.train.last), self.examples(fold.validation, fold.train.last)
+    def fold_examples(self, fold: Fold, role: str) -> DataFrame:
+        """Both tables of a fold are built from what was known when its training ended."""
+        return self.examples(fold.roles[role], cutoff=fold.train.last)
 
     def forecast(self, horizon: DataFrame) -> DataFrame:
         """Refit on the latest weeks, and give each horizon id its ``unit_sales``.
 
         Rows of unknown items or stores are not ``modelled`` and get 0.
         """
-        fitted = self.model.fit(self.examples(self.schedule.refit))
-        known = add_attributes(horizon, self.products, self.stores)
-        future = self.model.feature_table(self.model.history.for_future(known, self.panel, self.schedule.as_of), ["id"])
+        data = self.checkpointed()
+        trees = self.model.fit(data.examples(self.schedule.refit))
+        known = add_attributes(horizon, *self.dimensions)
+        future = self.model.feature_table(self.model.history.for_future(known, data.panel, self.schedule.as_of), ["id"])
         units = to_units(F.col("prediction")).alias("unit_sales")
-        modelled = fitted.predict(future).select("id", units, F.lit(True).alias("modelled"))
+        modelled = trees.predict(future).select("id", units, F.lit(True).alias("modelled"))
         return complete(horizon, modelled).fillna({"modelled": False})
 
 
-def attribute_examples(tables: Tables, model: TreeModel, folds: list[Fold]) -> DataFrame:
-    """The feature table of a model without history, by ``fold`` and ``role``; each period has its own grid."""
-    sales = tables.sales(span_of(folds))
-    panel = Panel.grid(sales).with_attributes(*model.dimensions(tables["products"], tables["stores"]))
-    return model.feature_table(separate_grids(panel, sales, folds), ["fold", "role", *EXAMPLE_COLUMNS])
+@dataclass(frozen=True)
+class SeparateGrids(ModelData):
+    """For models of attributes alone: each period has the grid of its own dates, stores and items."""
+
+    @classmethod
+    def load(cls, tables: Tables, model: TreeModel, schedule: Schedule) -> SeparateGrids:
+        """Plan the series of all the folds."""
+        folds = schedule.attribute_folds
+        sales = tables.sales(span_of(folds))
+        panel = Panel.grid(sales).with_attributes(*model.dimensions(tables["products"], tables["stores"]))
+        return cls(model, mark_periods(panel, sales, folds), folds)
+
+    def examples(self) -> DataFrame:
+        """The feature tables of all periods, by ``fold`` and ``role``."""
+        return self.model.feature_table(period_cells(self.panel, self.folds), ["fold", "role", *EXAMPLE_COLUMNS])
+
+    def fold_examples(self, fold: Fold, role: str) -> DataFrame:
+        """Spark applies this filter before the cells are unrolled."""
+        return self.examples().where((F.col("fold") == fold.number) & (F.col("role") == role))

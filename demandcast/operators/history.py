@@ -97,7 +97,9 @@ class HistoryFeatures:
         tables = _MeanTables(panel, self.means, lambda blocks: [Period.ending(anchor, blocks.scoring_days)])
         own = tables.series().select(*PAIR, LOGS, *(mean.name for mean in self.means if mean.per_series))
         indices = self._indices(panel, anchor, lambda _: F.lit(0))
-        return self._look_up(tables.join_shared(rows.join(own, PAIR, "left")).withColumns(calendar_columns() | indices))
+        # The series are joined last, so that no shuffle carries a copy of them for every row.
+        joined = tables.join_shared(rows).join(own, PAIR, "left")
+        return self._look_up(joined.withColumns(calendar_columns() | indices))
 
     def _indices(
         self, panel: Panel, cutoff: date | None, history_index: Callable[[Blocks], Column]

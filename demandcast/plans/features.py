@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from demandcast.models import tree_models
 from demandcast.models.tree_models import BY_PROMOTED_PAIR, ONE_WEEK_MEANS, SEVEN_LAGS, TWO_WEEK_MEANS, TreeModel
-from demandcast.models.workflow import ModelData, attribute_examples
+from demandcast.models.workflow import SeparateGrids, SharedGrid
 from demandcast.operators.attributes import ATTRIBUTES, ITEM_ATTRIBUTES, STORE_ATTRIBUTES, add_attributes
 from demandcast.operators.history import HistoryFeatures, MeanEncoding, lag_name, mean_encodings, means_by_attribute
 from demandcast.operators.panel import Panel
@@ -109,7 +109,7 @@ def attribute_mean_table(spark: SparkSession, data_dir: str, schedule: Schedule
 
 def features_attribute_model(spark: SparkSession, data_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """Build the attribute model's training and validation tables, filling in each period by itself."""
-    return attribute_examples(Tables(spark, data_dir), tree_models.ATTRIBUTE_MODEL, schedule.attribute_folds)
+    return SeparateGrids.load(Tables(spark, data_dir), tree_models.ATTRIBUTE_MODEL, schedule).examples()
 
 
 def features_lag_model(spark: SparkSession, data_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
@@ -143,4 +143,4 @@ def _latest_days(tables: Tables, schedule: Schedule) -> Panel:
 
 
 def _training_table(tables: Tables, model: TreeModel, schedule: Schedule) -> DataFrame:
-    return ModelData.load(tables, model, schedule).examples(span_of(schedule.long_folds))
+    return SharedGrid.load(tables, model, schedule).examples(span_of(schedule.long_folds))

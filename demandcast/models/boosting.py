@@ -21,6 +21,8 @@ LABEL = "log_sales"
 # MLlib takes no nulls. All numeric features are at least 0, so a tree can tell this value apart.
 _MISSING_NUMBER = -1.0
 _NUMERIC_BINS = 64
+# However few the rows, a leaf need not hold more than this share of them.
+_MAX_LEAF_MINIMUM = 0.25
 # A tree level is one short job, so tasks must be worth starting, yet small enough to be cached.
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -39,7 +41,7 @@ class Boosting:
     rate: float = 0.1
     patience: int = 10
     trial_rounds: int | None = None
-    min_leaf_weight: float = 20.0
+    min_leaf_rows: int = 20
     seed: int = 0
 
 
@@ -124,7 +126,7 @@ def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation:
     and the ensemble keeps the trees up to the best round. Without training rows it predicts no sales.
     """
     examples = _merge_equal_rows(train, inputs)
-    n_examples, total_weight = examples.agg(F.count("*"), F.sum("weight")).first()
+    n_examples, n_rows = examples.agg(F.count("*"), F.sum("n_rows")).first()
     if not n_examples:
         return fit_trees(_one_unsold_cell(train.sparkSession, inputs), inputs, replace(boosting, rounds=1), validation)
     encoder = inputs.encoder().fit(examples)
@@ -142,7 +144,8 @@ def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation:
         # MLlib fits each tree to twice the residual, the gradient of its squared loss.
         stepSize=boosting.rate / 2,
         maxBins=max(_NUMERIC_BINS, widest),
-        minWeightFractionPerNode=min(boosting.min_leaf_weight / total_weight, 0.25),
+        # A merged row stands for many, so the smallest leaf is stated as a share of the weight.
+        minWeightFractionPerNode=min(boosting.min_leaf_rows / n_rows, _MAX_LEAF_MINIMUM),
         seed=boosting.seed,
     )
     if validation is None or validation.isEmpty():
@@ -182,8 +185,11 @@ def _merge_equal_rows(train: DataFrame, inputs: Inputs) -> DataFrame:
     rereads these rows, and for a model of attributes alone their number no longer grows with sales.
     """
     prepared = inputs.prepared()
-    label = weighted_mean(F.col(LABEL), F.col("weight"))
-    merged = train.withColumns(prepared).groupBy(*prepared).agg(label.alias(LABEL), F.sum("weight").alias("weight"))
+    merged = train.withColumns(prepared).groupBy(*prepared).agg(
+        weighted_mean(F.col(LABEL), F.col("weight")).alias(LABEL),
+        F.sum("weight").alias("weight"),
+        F.count("*").alias("n_rows"),
+    )
     return checkpoint(merged)
 
 

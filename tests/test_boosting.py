@@ -34,22 +34,29 @@ def test_boosting_stops_when_its_patience_runs_out(errors, kept):
 def test_a_leaf_predicts_the_weighted_mean_and_null_is_a_value_of_its_own(spark, inputs):
     rows = [("null", 1.0, 0.0, 3.0), ("null", 1.0, 4.0, 1.0), (None, 1.0, 5.0, 1.0), (None, None, 9.0, 1.0)]
     train = spark.createDataFrame(rows, SCHEMA)
-    fit = fit_trees(train, inputs, Boosting(rounds=1, min_leaf_weight=0))
+    fit = fit_trees(train, inputs, Boosting(rounds=1, min_leaf_rows=0))
     assert predictions(fit, train) == pytest.approx([1, 1, 5, 9])
     assert fit.split_counts() == {"kind": 1, "size": 1}
     assert np.isfinite(predictions(fit, spark.createDataFrame([("never seen", 1e9, 0.0, 1.0)], SCHEMA))).all()
 
 
+@pytest.mark.parametrize(("n_rare", "expected"), [(19, 1.9), (21, 10.0)])
+def test_a_leaf_needs_enough_rows_however_they_are_weighted(spark, n_rare, expected):
+    rows = [("rare", 0.0, 10.0, 1e-3)] * n_rare + [("usual", 0.0, 0.0, 1e-3)] * (100 - n_rare)
+    train = spark.createDataFrame(rows, SCHEMA)
+    assert predictions(fit_trees(train, CATEGORY, Boosting(rounds=1)), train)[0] == pytest.approx(expected)
+
+
 def test_each_later_tree_closes_the_rate_of_the_remaining_error(spark):
     rows = [(kind, size, base + size, 1.0) for kind, base in (("a", 0.0), ("b", 10.0)) for size in (0.0, 2.0)]
     train = spark.createDataFrame(rows, SCHEMA)
-    fit = fit_trees(train, CATEGORY, Boosting(rounds=2, depth=1, rate=0.1, min_leaf_weight=0))
+    fit = fit_trees(train, CATEGORY, Boosting(rounds=2, depth=1, rate=0.1, min_leaf_rows=0))
     assert predictions(fit, train) == pytest.approx([0.9, 1.1, 10.9, 11.1])
 
 
 def test_early_stopping_keeps_the_best_round_with_or_without_a_trial(spark):
     train, validation = noisy(spark, 1), noisy(spark, 2)
-    settings = {"rounds": 14, "depth": 2, "rate": 1.0, "patience": 2, "min_leaf_weight": 0}
+    settings = {"rounds": 14, "depth": 2, "rate": 1.0, "patience": 2, "min_leaf_rows": 0}
     fit = fit_trees(train, CATEGORY, Boosting(**settings), validation)
     assert 1 < fit.rounds == np.argmin(fit.errors) + 1 == len(fit.errors) - 2 < 10
     assert score_cells(fit.predict(validation)).first().error == pytest.approx(fit.error)

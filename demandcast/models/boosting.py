@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees on MLlib, with weights, category handling and early stopping."""
+"""Gradient-boosted regression trees on MLlib, with row weights and early stopping."""
 
 from __future__ import annotations
 
@@ -8,32 +8,33 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.metrics import weighted_mean
+from demandcast.models.tree_inputs import Inputs
 from demandcast.workspace import checkpoint
 
 LABEL = "log_sales"
-# MLlib takes no nulls. All numeric features are at least 0, so a tree can tell this value apart.
-_MISSING_NUMBER = -1.0
 _NUMERIC_BINS = 64
 # However few the rows, a leaf need not hold more than this share of them.
 _MAX_LEAF_MINIMUM = 0.25
 # A tree level is one short job, so tasks must be worth starting, yet small enough to be cached.
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
+# Tables with more distinct rows than this seldom overfit early, so a trial would be wasted on them.
+_MAX_TRIAL_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
 class Boosting:
     """How to boost. A depth of 5 allows 32 leaves; ``patience`` is in rounds without validation gain.
 
-    MLlib can neither wait out a patience nor resume an ensemble. A model that tends to stop early
-    therefore sets ``trial_rounds``: all ``rounds`` are trained only if it has not stopped by then.
+    MLlib can neither wait out a patience nor resume a fit, so the stop is found on the validation
+    errors of a finished fit. A model that tends to stop early sets ``trial_rounds``: all ``rounds``
+    are then trained only if it has not stopped within those.
     """
 
     rounds: int
@@ -45,47 +46,6 @@ class Boosting:
     seed: int = 0
 
 
-@dataclass(frozen=True)
-class Inputs:
-    """The feature columns, by how trees treat them.
-
-    A split can take any subset of a *category*, a single value of an *indicator* column, and a
-    threshold of a *number*. Nulls and values unseen in training are allowed in all three.
-    """
-
-    categories: tuple[str, ...] = ()
-    indicators: tuple[str, ...] = ()
-    numbers: tuple[str, ...] = ()
-
-    @property
-    def names(self) -> tuple[str, ...]:
-        """All feature columns."""
-        return (*self.categories, *self.indicators, *self.numbers)
-
-    def prepared(self) -> dict[str, Column]:
-        """Each feature without nulls, as text or as a double."""
-        values = [*map(_as_text, self.categories + self.indicators), *map(_as_number, self.numbers)]
-        return dict(zip(_suffixed(self.names, "input"), values))
-
-    def encoder(self) -> Pipeline:
-        """The stages that turn the prepared features into one vector."""
-
-        def step(names: Sequence[str], source: str, target: str) -> dict[str, list[str]]:
-            return {"inputCols": _suffixed(names, source), "outputCols": _suffixed(names, target)}
-
-        stages = []
-        if texts := self.categories + self.indicators:
-            stages.append(StringIndexer(**step(texts, "input", "index"), handleInvalid="keep"))
-        if self.indicators:
-            stages.append(OneHotEncoder(**step(self.indicators, "index", "flags")))
-        slots = [
-            *_suffixed(self.categories, "index"),
-            *_suffixed(self.numbers, "input"),
-            *_suffixed(self.indicators, "flags"),
-        ]
-        return Pipeline(stages=[*stages, VectorAssembler(inputCols=slots, outputCol="features")])
-
-
 @dataclass(frozen=True)
 class FittedTrees:
     """A trained ensemble. ``errors`` is the validation error after each round, up to the stop."""
@@ -112,18 +72,16 @@ class FittedTrees:
 
     def split_counts(self) -> dict[str, int]:
         """For each feature, the number of nodes that split on it."""
-        sizes = _category_sizes(self.encoder)
-        slots = [*self.inputs.categories, *self.inputs.numbers]
-        slots += [name for name in self.inputs.indicators for _ in range(sizes[f"{name}_input"])]
+        slots = self.inputs.slots(self.encoder)
         splits = Counter(slots[int(slot)] for slot in re.findall(r"If \(feature (\d+) ", self.ensemble.toDebugString))
-        return {name: splits[name] for name in slots}
+        return {name: splits[name] for name in self.inputs.names}
 
 
 def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation: DataFrame | None = None) -> FittedTrees:
     """Learn ``log_sales`` from all ``train`` rows under squared loss, weighted by ``weight``.
 
     With ``validation`` rows, boosting stops after ``patience`` rounds without a lower error on them,
-    and the ensemble keeps the trees up to the best round. Without training rows it predicts no sales.
+    and the ensemble is that of the best round. Without training rows it predicts no sales.
     """
     examples = _merge_equal_rows(train, inputs)
     n_examples, n_rows = examples.agg(F.count("*"), F.sum("n_rows")).first()
@@ -131,11 +89,10 @@ def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation:
         return fit_trees(_one_unsold_cell(train.sparkSession, inputs), inputs, replace(boosting, rounds=1), validation)
     encoder = inputs.encoder().fit(examples)
     # Each category has one more value, for what training never saw.
-    widest = max(_category_sizes(encoder).values(), default=0) + 1
+    widest = max(inputs.sizes(encoder).values(), default=0) + 1
     if n_examples < widest:
         # MLlib wants a row per category value. Doubling every row changes no split and no leaf.
         examples = examples.unionByName(examples)
-    vectors = _spread_over_tasks(encoder.transform(examples), inputs, n_examples)
     learner = GBTRegressor(
         labelCol=LABEL,
         weightCol="weight",
@@ -148,9 +105,12 @@ def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation:
         minWeightFractionPerNode=min(boosting.min_leaf_rows / n_rows, _MAX_LEAF_MINIMUM),
         seed=boosting.seed,
     )
+    vectors = _spread_over_tasks(encoder.transform(examples), inputs, n_examples)
     if validation is None or validation.isEmpty():
         return FittedTrees(inputs, encoder, learner.fit(vectors))
     held_out = encoder.transform(validation.withColumns(inputs.prepared())).select("features", LABEL, "weight")
+    if n_examples > _MAX_TRIAL_ROWS:
+        boosting = replace(boosting, trial_rounds=None)
     return FittedTrees(inputs, encoder, *_fit_until_no_gain(learner, vectors, held_out, boosting))
 
 
@@ -165,19 +125,6 @@ def until_no_gain(errors: Sequence[float], patience: int) -> tuple[float, ...]:
     return tuple(errors)
 
 
-def _fit_until_no_gain(
-    learner: GBTRegressor, vectors: DataFrame, held_out: DataFrame, boosting: Boosting
-) -> tuple[GBTRegressionModel, tuple[float, ...]]:
-    for budget in filter(None, (boosting.trial_rounds, boosting.rounds)):
-        ensemble = learner.setMaxIter(min(budget, boosting.rounds)).fit(vectors)
-        curve = [math.sqrt(loss) for loss in ensemble.evaluateEachIteration(held_out, "squared")]
-        errors = until_no_gain(curve, boosting.patience)
-        best_round = errors.index(min(errors)) + 1
-        if len(errors) in (best_round + boosting.patience, boosting.rounds):
-            break
-    return _first_trees(ensemble, best_round), errors
-
-
 def _merge_equal_rows(train: DataFrame, inputs: Inputs) -> DataFrame:
     """One row per distinct feature vector, with the total weight and the weighted mean label.
 
@@ -185,12 +132,9 @@ def _merge_equal_rows(train: DataFrame, inputs: Inputs) -> DataFrame:
     rereads these rows, and for a model of attributes alone their number no longer grows with sales.
     """
     prepared = inputs.prepared()
-    merged = train.withColumns(prepared).groupBy(*prepared).agg(
-        weighted_mean(F.col(LABEL), F.col("weight")).alias(LABEL),
-        F.sum("weight").alias("weight"),
-        F.count("*").alias("n_rows"),
-    )
-    return checkpoint(merged)
+    by_vector = train.withColumns(prepared).groupBy(*prepared)
+    label = weighted_mean(F.col(LABEL), F.col("weight"))
+    return checkpoint(by_vector.agg(label.alias(LABEL), F.sum("weight").alias("weight"), F.count("*").alias("n_rows")))
 
 
 def _spread_over_tasks(encoded: DataFrame, inputs: Inputs, n_rows: int) -> DataFrame:
@@ -202,6 +146,20 @@ def _spread_over_tasks(encoded: DataFrame, inputs: Inputs, n_rows: int) -> DataF
     return checkpoint(spread.select("features", LABEL, "weight"))
 
 
+def _fit_until_no_gain(
+    learner: GBTRegressor, vectors: DataFrame, held_out: DataFrame, boosting: Boosting
+) -> tuple[GBTRegressionModel, tuple[float, ...]]:
+    """The ensemble of the best round, and the error of every round up to the stop."""
+    for budget in filter(None, (boosting.trial_rounds, boosting.rounds)):
+        ensemble = learner.setMaxIter(min(budget, boosting.rounds)).fit(vectors)
+        curve = [math.sqrt(loss) for loss in ensemble.evaluateEachIteration(held_out, "squared")]
+        errors = until_no_gain(curve, boosting.patience)
+        best_round = errors.index(min(errors)) + 1
+        if len(errors) in (best_round + boosting.patience, boosting.rounds):
+            break
+    return _first_trees(ensemble, best_round), errors
+
+
 def _first_trees(ensemble: GBTRegressionModel, count: int) -> GBTRegressionModel:
     """The ensemble cut after ``count`` trees, through a public constructor that PySpark does not wrap."""
     whole = ensemble._java_obj
@@ -211,24 +169,6 @@ def _first_trees(ensemble: GBTRegressionModel, count: int) -> GBTRegressionModel
     )
 
 
-def _category_sizes(encoder: PipelineModel) -> dict[str, int]:
-    indexers = [stage for stage in encoder.stages if isinstance(stage, StringIndexerModel)]
-    return {name: len(labels) for stage in indexers for name, labels in zip(stage.getInputCols(), stage.labelsArray)}
-
-
 def _one_unsold_cell(spark: SparkSession, inputs: Inputs) -> DataFrame:
     unknown = dict.fromkeys(inputs.names, F.lit(None))
     return spark.range(1).withColumns({**unknown, LABEL: F.lit(0.0), "weight": F.lit(1.0)})
-
-
-def _as_text(name: str) -> Column:
-    """Real values get a prefix, so that none of them can equal the text that stands for null."""
-    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("null"))
-
-
-def _as_number(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("double"), F.lit(_MISSING_NUMBER))
-
-
-def _suffixed(names: Sequence[str], suffix: str) -> list[str]:
-    return [f"{name}_{suffix}" for name in names]

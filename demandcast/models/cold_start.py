@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.target import to_log, to_units
 from demandcast.models.baselines import forecast_baseline, promo_mean_log
-from demandcast.models.boosting import LABEL, Boosting, Inputs, fit_trees
+from demandcast.models.boosting import LABEL, Boosting, fit_trees
+from demandcast.models.tree_inputs import Inputs
 from demandcast.operators.attributes import add_attributes
 from demandcast.operators.encoding import PRODUCT_INDICATORS, STORE_INDICATORS
 from demandcast.operators.ordering import split_in_order

@@ -8,7 +8,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.models.boosting import Boosting, FittedTrees, Inputs, fit_trees
+from demandcast.models.boosting import Boosting, FittedTrees, fit_trees
+from demandcast.models.tree_inputs import Inputs
 from demandcast.operators.attributes import ATTRIBUTES
 from demandcast.operators.encoding import CODED_PRODUCT_COLUMNS, CODED_STORE_COLUMNS, code_name, label_encode
 from demandcast.operators.history import HistoryFeatures, mean_encodings
@@ -86,7 +87,7 @@ ENCODED_MODEL = TreeModel(
     zero_filled=True,
 )
 ORDINAL_MODEL = TreeModel(
-    Boosting(rounds=150, depth=6, rate=0.3, trial_rounds=50),
+    Boosting(rounds=150, depth=6, rate=0.3, trial_rounds=80),
     HistoryFeatures(SEVEN_LAGS, TWO_WEEK_MEANS),
     zero_filled=True,
     ordinal=True,

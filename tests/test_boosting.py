@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from demandcast.models.boosting import Boosting, Inputs, fit_trees, until_no_gain
+from demandcast.models.boosting import Boosting, fit_trees, until_no_gain
+from demandcast.models.tree_inputs import Inputs
 from demandcast.operators.folds import score_cells
 
 SCHEMA = "kind string, size double, log_sales double, weight double"

@@ -21,7 +21,8 @@ from demandcast.periods import Period
 from demandcast.sources.schemas import PAIR, SALES_COLUMNS
 
 SPAN_TYPE = "struct<start: int, length: int>"
-MAX_LISTED_STORES = 20_000
+# Also bounds how many pairs a task makes out of each item that it reads.
+MAX_LISTED_STORES = 256
 _TILES_PER_SIDE = 64
 
 
@@ -72,14 +73,17 @@ def grid_pairs(sales: DataFrame, max_listed_stores: int = MAX_LISTED_STORES) ->
     listed = [row.store_nbr for row in stores.limit(max_listed_stores + 1).collect()]
     if len(listed) <= max_listed_stores:
         return items.select(F.explode(array_literal(sorted(listed), "bigint")).alias("store_nbr"), "item_nbr")
+    tile = ["store_tile", "item_tile"]
 
     def tiled(keys: DataFrame, own_tile: str, other_tile: str) -> DataFrame:
         own = F.pmod(F.hash(*keys.columns), F.lit(_TILES_PER_SIDE))
         every = F.explode(array_literal(range(_TILES_PER_SIDE), "int"))
-        return keys.select("*", own.alias(own_tile), every.alias(other_tile))
+        copies = keys.select("*", own.alias(own_tile), every.alias(other_tile))
+        # The keys are few beside their pairs, so their size must not decide the number of tasks.
+        return copies.repartition(sales.sparkSession.sparkContext.defaultParallelism, *tile)
 
     store_tiles = tiled(stores, "store_tile", "item_tile").hint("merge")
-    return store_tiles.join(tiled(items, "item_tile", "store_tile"), ["store_tile", "item_tile"]).select(PAIR)
+    return store_tiles.join(tiled(items, "item_tile", "store_tile"), tile).select(PAIR)
 
 
 def daily_records(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Starting a stream briefly changes the session's settings, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -77,7 +80,7 @@ class StreamFolder:
         if is_local(self.spark):
             # Spark never merges state partitions, and its default of 200 is meant for a cluster.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _default_settings(self.spark, settings):
+        with _STARTING, _default_settings(self.spark, settings):
             return writer.option("checkpointLocation", self.locate("progress")).trigger(**trigger).start()
 
 

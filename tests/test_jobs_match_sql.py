@@ -21,10 +21,20 @@ def _statements() -> dict[str, str]:
 
 
 STATEMENTS = _statements()
+STREAMS = [name for name in STATEMENTS if name.startswith("stream_")]
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, request, name, tables):
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in STREAMS])
+def test_batch_job_matches_its_statement(spark, sample, awkward, empty, name):
+    def compare(folder):
+        assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
+
+    map_concurrently(spark, compare, [sample, awkward, empty])
+
+
+@pytest.mark.parametrize("tables", ["sample", "empty"])
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_matches_its_statement(spark, request, name, tables):
+    """The awkward tables are streamed, with restarts, in ``test_streaming``."""
     folder = request.getfixturevalue(tables)
     assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)

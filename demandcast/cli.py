@@ -1,4 +1,4 @@
-"""The command line: ``python -m demandcast <job> --input <folder> [--output <folder>] [options]``."""
+"""The command line: ``python -m demandcast <job> --input <folder> [options]``."""
 
 from __future__ import annotations
 
@@ -22,29 +22,29 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("--input", required=True, help="folder that holds the input")
-        command.add_argument("--output", help="folder for the job's outputs and its whole result")
+        command.add_argument("--input", dest="data_dir", required=True, help="folder that holds the input")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.default not in (parameter.empty, None):
+            if parameter.name == "output_dir":
+                command.add_argument("--output", dest="output_dir", required=True, help="folder for what it writes")
+            elif parameter.default is not parameter.empty:
                 _add_option(command, parameter.name, parameter.default)
+        command.add_argument("--result", metavar="TABLE", help="also store all returned rows as a table at this path")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, store its result under ``<output>/results/<job>`` and print the first rows."""
+    """Run one job and print the first rows that it returns."""
     options = vars(build_parser().parse_args(arguments))
-    name, data_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
+    name, result_path = options.pop("job"), options.pop("result")
     if "period" in options:
         options["period"] = Period(*options["period"])
     if "as_of" in options:
         options["schedule"] = Schedule(options.pop("as_of"))
-    if "output_dir" in inspect.signature(JOBS[name]).parameters:
-        options["output_dir"] = output_dir
 
     spark = SparkSession.builder.appName(f"demandcast {name}").getOrCreate()
-    result = JOBS[name](spark, data_dir, **options)
-    if output_dir is not None:
-        result = store(result, output_path(spark, output_dir, f"results/{name}"))
+    result = JOBS[name](spark, **options)
+    if result_path:
+        result = store(result, result_path)
     result.show()
 
 

@@ -56,6 +56,7 @@ class RunningTotals:
     A ledger, partitioned by month, holds every cell that has been counted. A batch adds only cells
     that the ledger lacks, so a repeat in a later batch, or a batch merged twice, counts once. The
     totals note how much of the ledger they include, so a stop between the two writes loses nothing.
+    A cell stays under the family that its item had when it was counted.
     """
 
     def __init__(self, path: str, products: DataFrame):

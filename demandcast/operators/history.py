@@ -116,7 +116,8 @@ class HistoryFeatures:
             history = F.col(_index_name(mean.name))
             slot = 2 * history + F.col("onpromotion").cast("int") if mean.by_promotion else history
             features[mean.name] = F.get(mean.name, slot)
-        return rows.withColumns(features).drop(*SERIES_COLUMNS, *map(_index_name, self.names))
+        kept = rows.drop(*SERIES_COLUMNS, *self.names, *map(_index_name, self.names)).columns
+        return rows.select(*kept, *(value.alias(name) for name, value in features.items()))
 
 
 def means_by_attribute(panel: Panel, period: Period, attributes: Sequence[str]) -> DataFrame:

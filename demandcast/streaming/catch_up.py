@@ -68,11 +68,11 @@ def _arrivals(tables: Tables, name: str, folder: StreamFolder) -> DataFrame:
     """All rows of a table, unchanged, as a stream of several batches.
 
     A folder of Parquet files is read where it is. A stream can neither divide a file nor follow a
-    stored table's versions, so those are first copied to ``landing`` in parts. Copying them again
-    is harmless, as every stream here counts a repeated row once.
+    stored table's versions, so those are first copied to ``landing`` in parts. A stream that began
+    there stays there; copying again is harmless, as every stream here counts a repeated row once.
     """
     rows, path = tables[name], tables.parquet_path(name)
-    if path is None or len(rows.inputFiles()) < _BATCHES:
+    if path is None or len(rows.inputFiles()) < _BATCHES or folder.holds("landing"):
         path = folder.locate("landing")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _BATCHES)).parquet(path, mode="append")
     n_files = len(folder.spark.read.schema(TABLES[name]).parquet(path).inputFiles())

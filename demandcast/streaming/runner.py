@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from demandcast.sources.versions import VersionedFolder
 from demandcast.workspace import is_local
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -28,7 +29,8 @@ _STARTING = threading.Lock()
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a file that is dated a week before the newest one it has read.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "100000d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
@@ -73,6 +75,10 @@ class StreamFolder:
         """The path of one of the stream's tables."""
         return posixpath.join(self.path, name)
 
+    def holds(self, name: str) -> bool:
+        """Whether anything has been written under ``name``."""
+        return bool(VersionedFolder(self.spark, self.path).children(name))
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume the stream. State settings that the session has made take precedence."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -10,23 +10,22 @@ from tests.support import august, rows_of, write_tables
 
 
 @pytest.fixture
-def folders(tmp_path):
+def tables(tmp_path):
     sales = [(1, august(1), 1, 10, 3.0, False), (2, august(20), 1, 10, 8.0, False)]
-    tables = write_tables(tmp_path / "input", {"daily_sales": sales, "horizon": [(7, august(25), 1, 10, False)]})
-    return ["--input", tables, "--output", str(tmp_path)]
+    return write_tables(tmp_path / "input", {"daily_sales": sales, "horizon": [(7, august(25), 1, 10, False)]})
 
 
 def test_every_job_is_listed():
     assert all(name in build_parser().format_help() for name in JOBS)
 
 
-def test_the_main_job_takes_folders_and_dates(spark, tmp_path, folders):
+def test_the_main_job_takes_folders_and_dates(spark, tmp_path, tables):
     for dates, units in (([], 3), (["--period", "2017-08-16", "2017-08-24"], 8)):
-        main(["forecast_promo_mean_log", *folders, *dates])
+        main(["forecast_promo_mean_log", "--input", tables, "--output", str(tmp_path), *dates])
         assert rows_of(read_forecast(spark, str(tmp_path / "forecast_promo_mean_log"))) == [(7, pytest.approx(units))]
 
 
-def test_all_windows_follow_the_last_day_of_sales(spark, tmp_path, folders):
-    main(["extract_validation_folds", *folders, "--as-of", "2017-09-15"])
-    result = StoredTable(spark, str(tmp_path / "results" / "extract_validation_folds")).read()
-    assert rows_of(result.select("id", "fold")) == [(1, 1), (2, 2)]
+def test_all_windows_follow_the_last_day_of_sales(spark, tmp_path, tables):
+    result = str(tmp_path / "folds")
+    main(["extract_validation_folds", "--input", tables, "--as-of", "2017-09-15", "--result", result])
+    assert rows_of(StoredTable(spark, result).read().select("id", "fold")) == [(1, 1), (2, 2)]

@@ -1,5 +1,6 @@
 """Streams survive stops, late files and repeats."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from demandcast.streaming.runner import StreamFolder, read_arrivals
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, august, rows_of, stop_at_commit, write_rows
 
+YEARS_AGO = 10**9
 # Each stream, and the table that arrives in it.
 STREAMS = {
     "stream_ingest_feed": "sales_feed",
@@ -46,6 +48,7 @@ def test_a_restarted_stream_takes_in_late_and_repeated_rows(spark, awkward, tmp_
     assert finished_batches(tmp_path, name) == 3
 
     write_rows(landing / "late.parquet", table, late + early[::2])
+    os.utime(landing / "late.parquet", (YEARS_AGO, YEARS_AGO))
     run_and_compare(spark, name, data_dir, tmp_path)
     assert finished_batches(tmp_path, name) == 4
 

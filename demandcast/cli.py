@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 from demandcast.jobs import JOBS
 from demandcast.periods import Period, Schedule
 from demandcast.sources.stored_table import store
-from demandcast.workspace import output_path
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import month_start
-from demandcast.operators.attributes import flag_members
 from demandcast.operators.ordering import number_rows
 from demandcast.operators.reshape import stack, text_values
 from demandcast.sources.schemas import CELL, PAIR
@@ -57,9 +56,9 @@ def count_flaws(sales: DataFrame, horizon: DataFrame, products: DataFrame, store
     """``check_name`` and ``n_found`` for each flaw that filling and joining would silently hide."""
 
     def run(prefix: str, rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
-        rows = flag_members(rows, products, ["item_nbr"], "known_item")
-        rows = flag_members(rows, stores, ["store_nbr"], "known_store")
-        unknown = {"unknown_item": F.count_if(~F.col("known_item")), "unknown_store": F.count_if(~F.col("known_store"))}
+        rows = rows.join(products.select("item_nbr", F.lit(True).alias("item")), "item_nbr", "left")
+        rows = rows.join(stores.select("store_nbr", F.lit(True).alias("store")), "store_nbr", "left")
+        unknown = {f"unknown_{listed}": F.count_if(F.col(listed).isNull()) for listed in ("item", "store")}
         found = rows.agg(
             *(F.coalesce(count, F.lit(0)).alias(f"{prefix}_{name}") for name, count in {**checks, **unknown}.items())
         )

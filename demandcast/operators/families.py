@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.arrays import array_literal
-from demandcast.functions.dates import month_start
 from demandcast.operators.encoding import Level
 from demandcast.operators.grid import TradingDays
+from demandcast.operators.running import RunningAggregate
 from demandcast.sources.schemas import CELL
-from demandcast.sources.stored_table import StoredTable
 
 
 def distinct_cells(sales: DataFrame) -> DataFrame:
@@ -50,44 +48,19 @@ def pivot_totals(totals: DataFrame, families: Sequence[Level]) -> DataFrame:
     return named.groupBy("date").pivot("wide_name", names).sum("unit_sales").fillna(0.0)
 
 
-class RunningTotals:
-    """Stored family totals that take in the sales batch by batch, however those are divided.
-
-    A ledger, partitioned by month, holds every cell that has been counted. A batch adds only cells
-    that the ledger lacks, so a repeat in a later batch, or a batch merged twice, counts once. The
-    totals note how much of the ledger they include, so a stop between the two writes loses nothing.
-    A cell stays under the family that its item had when it was counted.
-    """
+class RunningTotals(RunningAggregate):
+    """Family totals in ``<path>/totals``. A cell stays under the family that its item had when it was counted."""
 
     def __init__(self, path: str, products: DataFrame):
-        spark = products.sparkSession
+        super().__init__(products.sparkSession, path, "totals")
         self._products = products
-        self._ledger = StoredTable(spark, posixpath.join(path, "counted_cells"), partition_by="month")
-        self._totals = StoredTable(spark, posixpath.join(path, "totals"))
 
-    def merge(self, name: str, batch: DataFrame) -> None:
-        """Count a batch of sales, unless one called ``name`` has been counted before."""
-        merged = self._ledger.version().notes.get("batches", [])
-        if name not in merged:
-            self._ledger.append(self._uncounted(batch), batches=[*merged, name])
-        self._catch_up()
+    def summarise(self, cells: DataFrame) -> DataFrame:
+        return family_totals(cells, self._products)
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return add_up(summaries)
 
     def read(self) -> DataFrame:
         """The totals of all merged batches, filled in with zeros."""
-        self._catch_up()
-        return fill_totals(self._totals.read(), self._products)
-
-    def _uncounted(self, batch: DataFrame) -> DataFrame:
-        cells = distinct_cells(batch).withColumn("month", month_start("date"))
-        if not self._ledger.exists():
-            return cells
-        months = sorted({day.replace(day=1) for day in TradingDays.of(batch).days})
-        return cells.join(self._ledger.read().where(F.col("month").isin(months)), CELL, "left_anti")
-
-    def _catch_up(self) -> None:
-        folders, totals = self._ledger.version().folders, self._totals.version()
-        included = totals.notes.get("ledger_folders", 0)
-        if totals.number and included == len(folders):
-            return
-        added = family_totals(self._ledger.read(folders[included:]), self._products)
-        self._totals.replace(add_up(self._totals.including(added)), ledger_folders=len(folders))
+        return fill_totals(super().read(), self._products)

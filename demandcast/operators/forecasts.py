@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.metrics import weighted_log_error, weighted_mean
 from demandcast.functions.target import non_negative
 from demandcast.operators.attributes import add_weights
+from demandcast.operators.running import RunningAggregate
 
 
 def deliverable(units: Column) -> Column:
@@ -82,3 +83,20 @@ def pool_scores(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     error = F.sqrt(weighted_mean(F.col("error") ** 2, F.col("total_weight")))
     totals = (F.sum(name).alias(name) for name in ("n_rows", "total_weight"))
     return scores.groupBy(*keys).agg(*totals, error.alias("error"))
+
+
+class RunningErrors(RunningAggregate):
+    """The scores of forecast ``runs`` by sales date, in ``<path>/errors``."""
+
+    _KEYS = ("run_name", "date")
+
+    def __init__(self, path: str, runs: DataFrame, products: DataFrame):
+        super().__init__(runs.sparkSession, path, "errors")
+        self._runs = runs
+        self._products = products
+
+    def summarise(self, cells: DataFrame) -> DataFrame:
+        return score_runs(self._runs, cells, self._products, self._KEYS)
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return pool_scores(summaries, self._KEYS)

@@ -30,6 +30,13 @@ class StoredTable:
         """Whether any write has completed."""
         return self.version().number > 0
 
+    def partitions(self) -> dict[str, list[str]]:
+        """The current folders of a partitioned table, by their partition's value as text."""
+        by_value = {}
+        for folder in self.version().folders:
+            by_value.setdefault(_partition_of(folder), []).append(folder)
+        return by_value
+
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or those in some of the current version's folders."""
         version = self.version()
@@ -64,6 +71,12 @@ class StoredTable:
         kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
         self._commit(previous, kept + written, rows, notes)
 
+    def roll_back(self, folders: Sequence[str]) -> None:
+        """Make the ``folders`` of an earlier version the table again, unless they still are."""
+        previous = self.version()
+        if previous.folders != list(folders):
+            self._output.commit(previous, folders, previous.notes)
+
     def _write(self, previous: Version, rows: DataFrame) -> list[str]:
         # Named like a partition, so that one scan can take its months from several writes.
         folder = f"write={previous.next_folder()}"
@@ -81,7 +94,7 @@ class StoredTable:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("/")[2]
+    return folder.rpartition("=")[2]
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

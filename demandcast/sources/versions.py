@@ -41,8 +41,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def locate(self, name: str) -> str:
@@ -63,7 +62,7 @@ class VersionedFolder:
             return Version()
         stream = self._files.open(self._manifest(manifests[-1]))
         try:
-            return Version(**json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+            return Version(**json.loads(stream.readAllBytes()))
         finally:
             stream.close()
 

@@ -2,11 +2,13 @@
 
 None has a watermark: a row counts however late it comes, and a repeat counts once in any batch.
 Each write is atomic, and the batch that Spark replays after a stop changes nothing a second time.
+Spark's state holds at most a row per pair. What must be remembered of every cell goes to a stored
+ledger instead, so that state does not grow with the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.models.baselines import forecast_baseline, mean_log
-from demandcast.operators.families import add_up, family_totals, fill_totals
-from demandcast.operators.forecasts import pool_scores, score_runs, within_reach
+from demandcast.operators.families import RunningTotals
+from demandcast.operators.forecasts import RunningErrors, within_reach
 from demandcast.operators.pairs import ITEM_AND_STORE
+from demandcast.operators.running import RunningAggregate
 from demandcast.periods import Period
 from demandcast.sources.feed import merge_feed
 from demandcast.sources.sales_table import SalesTable
-from demandcast.sources.schemas import CELL, PAIR
+from demandcast.sources.schemas import PAIR
 from demandcast.sources.stored_table import StoredTable
 from demandcast.streaming.runner import StreamFolder, computed_once, first_arrivals
 from demandcast.workspace import checkpoint
@@ -50,29 +53,26 @@ def keep_latest_cells(feed: DataFrame, accepted: Period, folder: StreamFolder) -
 def keep_pairs(sales: DataFrame, folder: StreamFolder) -> LiveTable:
     """Append each pair to ``pairs`` when it is first seen."""
     table = StoredTable(folder.spark, folder.locate("pairs"))
-    return LiveTable(_apply_once(sales.select(ITEM_AND_STORE), PAIR, folder, table, table.append), table.read)
 
+    def append(pairs: DataFrame, batch: int) -> None:
+        with computed_once(pairs):
+            # The commit names its batch, so one that is replayed afterwards is not appended again.
+            if batch > table.version().notes.get("batch", -1):
+                table.append(pairs, batch=batch)
 
-def keep_family_totals(sales: DataFrame, products: DataFrame, folder: StreamFolder) -> LiveTable:
-    """Add the units of each new cell to its date and family in ``totals``."""
-    table = StoredTable(folder.spark, folder.locate("totals"))
+    new_pairs = first_arrivals(sales, ITEM_AND_STORE)
+    return LiveTable(folder.start(new_pairs.writeStream.outputMode("update").foreachBatch(append)), table.read)
 
-    def add(cells: DataFrame, **notes) -> None:
-        table.replace(add_up(table.including(family_totals(cells, products))), **notes)
 
-    query = _apply_once(sales.select(*CELL, "unit_sales"), CELL, folder, table, add)
-    return LiveTable(query, lambda: fill_totals(table.read(), products))
+def keep_family_totals(sales: DataFrame, products: DataFrame, folder: StreamFolder) -> LiveTable:
+    """Add the units of each new cell to its date and family in ``totals``."""
+    return _keep_aggregate(sales, RunningTotals(folder.path, products), folder)
 
 
 def keep_forecast_errors(sales: DataFrame, runs: DataFrame, products: DataFrame, folder: StreamFolder) -> LiveTable:
     """Score each new cell against all ``runs``, and keep their errors by sales date in ``errors``."""
-    table, runs, keys = StoredTable(folder.spark, folder.locate("errors")), checkpoint(runs), ["run_name", "date"]
-
-    def add(cells: DataFrame, **notes) -> None:
-        table.replace(pool_scores(table.including(score_runs(runs, cells, products, keys)), keys), **notes)
-
-    query = _apply_once(within_reach(sales, runs).select("id", *CELL, "unit_sales"), CELL, folder, table, add)
-    return LiveTable(query, lambda: table.read().drop("total_weight"))
+    runs = checkpoint(runs)
+    return _keep_aggregate(within_reach(sales, runs), RunningErrors(folder.path, runs, products), folder)
 
 
 def keep_mean_log_forecast(sales: DataFrame, horizon: DataFrame, period: Period, folder: StreamFolder) -> LiveTable:
@@ -93,17 +93,7 @@ def keep_mean_log_forecast(sales: DataFrame, horizon: DataFrame, period: Period,
     return LiveTable(folder.start(recorded.writeStream.outputMode("complete").foreachBatch(refit)), table.read)
 
 
-def _apply_once(
-    stream: DataFrame, key: Sequence[str], folder: StreamFolder, table: StoredTable, write: Callable[..., None]
-) -> StreamingQuery:
-    """Hand each key's first arrival to ``write``, which commits to ``table`` with the notes it is given.
-
-    The notes name the batch, so one that is replayed after its commit is not applied again.
-    """
-
-    def apply(arrivals: DataFrame, batch: int) -> None:
-        with computed_once(arrivals):
-            if batch > table.version().notes.get("batch", -1):
-                write(arrivals, batch=batch)
-
-    return folder.start(first_arrivals(stream, key).writeStream.outputMode("update").foreachBatch(apply))
+def _keep_aggregate(sales: DataFrame, aggregate: RunningAggregate, folder: StreamFolder) -> LiveTable:
+    """Batches need no names: the ledger already holds every cell of one that is replayed."""
+    writer = sales.writeStream.foreachBatch(lambda batch, _: aggregate.merge(None, batch))
+    return LiveTable(folder.start(writer), aggregate.read)

@@ -40,10 +40,9 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     On a stream, ``dropDuplicates`` shuffles every copy of a key to one task. An aggregation merges
     them before the shuffle. An updated key is new if all its rows carry the time of one batch.
     """
-    values = [F.first(name).alias(name) for name in stream.columns if name not in key]
     one_batch = F.min("batch_time") == F.max("batch_time")
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(one_batch.alias("new"), *values)
-    return seen.where("new").select(stream.columns)
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(one_batch.alias("new"))
+    return seen.where("new").select(*key)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -69,3 +70,8 @@ def map_concurrently(spark: SparkSession, work: Callable, items: Iterable) -> li
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable) -> list:
+    """The results of independent ``steps``, whose Spark jobs run side by side."""
+    return map_concurrently(spark, call, steps)

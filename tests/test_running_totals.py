@@ -7,6 +7,8 @@ from demandcast.functions.checks import require
 from demandcast.operators.families import RunningTotals
 from demandcast.plans.families import family_daily_sales
 from demandcast.plans.families_sql import FAMILY_DAILY_SALES
+from demandcast.sources.schemas import SALES
+from demandcast.sources.stored_table import StoredTable
 from demandcast.sources.tables import Tables
 from tests.support import assert_matches_sql, august, rows_of, stop_at_commit, write_tables
 
@@ -48,3 +50,22 @@ def test_a_rerun_skips_finished_batches_and_adds_late_rows(spark, tmp_path):
     assert run(on_time) == [(august(2), "Bread", 3.0)]
     assert set(output.rglob("*")) == files
     assert run(on_time, late) == [(august(2), "Bread", 7.0)]
+
+
+def test_the_marks_of_an_unfinished_batch_hide_no_cell_from_other_batches(spark, awkward, tmp_path):
+    tables = Tables(spark, awkward)
+    totals = RunningTotals(str(tmp_path), tables["products"])
+    with stop_at_commit("totals", version=1), pytest.raises(InterruptedError):
+        totals.merge("all", tables.sales())
+    for condition in ("month(date) = 8", "month(date) <> 8"):
+        totals.merge(None, tables.sales().where(condition))
+    assert_matches_sql(totals.read(), FAMILY_DAILY_SALES, awkward)
+
+
+def test_one_ledger_row_tells_all_days_of_a_month_apart(spark, awkward, tmp_path):
+    sales = spark.createDataFrame([(day, august(day), 1, 10, float(day), None) for day in range(1, 32)], SALES)
+    totals = RunningTotals(str(tmp_path), Tables(spark, awkward)["products"])
+    for condition in ("id % 2 = 1", "true"):
+        totals.merge(None, sales.where(condition))
+    assert rows_of(totals.read().where("unit_sales <> 0")) == [(august(day), "Bread", day) for day in range(1, 32)]
+    assert StoredTable(spark, str(tmp_path / "counted_cells")).read().count() == 1

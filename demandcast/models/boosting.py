@@ -142,7 +142,8 @@ def _spread_over_tasks(encoded: DataFrame, inputs: Inputs, n_rows: int) -> DataF
     cores = encoded.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 2)
     keys = list(inputs.prepared())
-    spread = encoded.repartition(n_tasks, *keys).sortWithinPartitions(keys)
+    # The means come last and decide most splits. Rows sorted by them take like paths through a tree.
+    spread = encoded.repartition(n_tasks, *keys).sortWithinPartitions(keys[::-1])
     return checkpoint(spread.select("features", LABEL, "weight"))
 
 

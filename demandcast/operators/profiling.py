@@ -19,21 +19,25 @@ _QUANTILE_ACCURACY = 1000
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column, and the span of the date columns."""
-
-    def profile(name: str, data_type: str) -> Column:
-        day = F.col(name) if data_type == "date" else F.lit(None).cast("date")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(name)).alias("n_null"),
-            F.count_distinct(name).alias("n_distinct"),
+    """Rows, nulls and exact distinct values of every column, and the span of the date columns.
+
+    Each column is scanned by itself. Several distinct counts in one aggregate would copy every row
+    once per column, at the full width of the table.
+    """
+
+    def profile(name: str, data_type: str) -> DataFrame:
+        value, rows = F.col("value"), F.col("count")
+        day = value if data_type == "date" else F.lit(None).cast("date")
+        frequencies = table.groupBy(F.col(name).alias("value")).count()
+        return frequencies.agg(
+            F.zeroifnull(F.sum(rows)).alias("n_rows"),
+            F.zeroifnull(F.sum(F.when(value.isNull(), rows))).alias("n_null"),
+            F.count(value).alias("n_distinct"),
             F.min(day).alias("min_date"),
             F.max(day).alias("max_date"),
         )
 
-    profiles = F.array(*(profile(name, data_type) for name, data_type in table.dtypes))
-    return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return stack({name: profile(name, data_type) for name, data_type in table.dtypes}, "column_name")
 
 
 def count_values(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from demandcast.sources import forecast_files
 from demandcast.sources.csv_files import write_csv
 from demandcast.sources.schemas import CELL
 from demandcast.sources.tables import Tables
-from demandcast.workspace import checkpoint, output_path
+from demandcast.workspace import checkpoint, map_concurrently, output_path
 
 
 def validate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +66,15 @@ def blend_forecasts(
     An id without a value in both is never taken as 0. It goes to ``blend_rejected_ids`` instead.
     """
     tables = Tables(spark, data_dir)
-    paths = [output_path(spark, output_dir, name) for name in ("blend_first", "blend_second")]
-    for run, path in zip(runs, paths):
+
+    def delivered(member: tuple[str, str]) -> DataFrame:
+        run, name = member
+        path = output_path(spark, output_dir, name)
         forecast_files.write_forecast(tables.forecast(run), path)
-    paired = checkpoint(blend.side_by_side(*(forecast_files.read_forecast(spark, path) for path in paths)))
+        return forecast_files.read_forecast(spark, path)
+
+    members = map_concurrently(spark, delivered, zip(runs, ("blend_first", "blend_second")))
+    paired = checkpoint(blend.side_by_side(*members))
     write_csv(paired.where(~F.col("both")).drop("both"), output_path(spark, output_dir, "blend_rejected_ids"))
     blended = paired.where("both").select("id", blend.blended(share).alias("unit_sales"))
     return forecast_files.write_forecast(blended, output_path(spark, output_dir, "blend"), decimals=3)

@@ -1,15 +1,17 @@
-"""Stacking tables and turning columns into rows."""
+"""Stacking tables, merging copies and turning columns into rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcast.functions.arrays import array_literal
+from demandcast.functions.checks import require
 
 
 def stack(parts: Mapping[str | int, DataFrame], label: str) -> DataFrame:
@@ -21,6 +23,15 @@ def stack(parts: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
 
 
+def one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merge copies of a row. A null in ``key``, or two differing rows with one key, fails the job."""
+    whole = F.struct(*rows.columns)
+    merged = rows.groupBy(*key).agg(F.min(whole).alias("row"), (F.min(whole) == F.max(whole)).alias("alike"))
+    sound = reduce(and_, (F.col(name).isNotNull() for name in key), F.col("alike"))
+    message = F.concat(F.lit(f"missing or ambiguous {', '.join(key)}: "), F.to_json("row"))
+    return merged.where(require(sound, message)).select("row.*")
+
+
 def text_values(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep``, ``column_name`` and ``value`` (as text) for every non-null value in ``columns``."""
     texts = {name: F.col(name).cast("string") for name in columns}

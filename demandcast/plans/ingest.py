@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.functions.dates import day_index
+from demandcast.operators.reshape import one_row_per_key
 from demandcast.periods import DEFAULT_SCHEDULE, Period, Schedule
-from demandcast.sources.csv_files import read_cell_csv, write_csv
+from demandcast.sources.csv_files import read_cell_csv, read_csv_by_name, write_csv
 from demandcast.sources.feed import merge_feed, rejected_lines, valid_lines
+from demandcast.sources.forecast_files import read_forecast
 from demandcast.sources.sales_table import SalesTable
-from demandcast.sources.schemas import HORIZON, SALES, SALES_COLUMNS
+from demandcast.sources.schemas import HORIZON, PLAIN_TABLE_KEYS, SALES, SALES_COLUMNS, TABLES
 from demandcast.sources.stored_table import StoredTable, store
 from demandcast.sources.tables import Tables
 from demandcast.workspace import output_path
@@ -36,6 +39,34 @@ def load_horizon_files(
     return store(horizon.withColumn("day_index", day_index("date")), output_path(spark, output_dir, "horizon"))
 
 
+def load_table_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "products"
+) -> DataFrame:
+    """Load CSV files of products, stores, store_transactions, holidays, oil_prices or forecast_template.
+
+    Columns are found by their names in the header. Two differing rows with one key fail the job,
+    since every later join would double the rows that match them.
+    """
+    if table not in PLAIN_TABLE_KEYS:
+        raise ValueError(f"table must be one of {', '.join(PLAIN_TABLE_KEYS)}, not {table}")
+    rows, key = read_csv_by_name(spark, data_dir, TABLES[table]), PLAIN_TABLE_KEYS[table]
+    return store(one_row_per_key(rows, key) if key else rows, output_path(spark, output_dir, table))
+
+
+def load_forecast_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str = "latest"
+) -> DataFrame:
+    """Add a received forecast, or one that a job wrote, to ``stored_forecasts`` to be checked, scored or blended.
+
+    It takes the place of an earlier run of the same name. The other runs are not rewritten.
+    """
+    runs = StoredTable(spark, output_path(spark, output_dir, "stored_forecasts"), partition_by="run_name")
+    forecast = one_row_per_key(read_forecast(spark, data_dir), ["id"])
+    units = F.nanvl("unit_sales", F.lit(None)).alias("unit_sales")
+    runs.replace_partitions(forecast.select("id", F.lit(run).alias("run_name"), units))
+    return runs.read().where(F.col("run_name") == run)
+
+
 def prepare_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver the raw sales as CSV files, and load those into the processed sales table."""
     files = output_path(spark, output_dir, "sales_files")

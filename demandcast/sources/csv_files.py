@@ -67,6 +67,15 @@ def read_cell_csv(spark: SparkSession, path: str, schema: str, *, header: bool,
     return rows.withColumn("date", date_of_index("date")) if day_numbers else rows
 
 
+def read_csv_by_name(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the columns of ``schema`` wherever the header has them. The files' other columns are ignored."""
+    wanted, header = StructType.fromDDL(schema), _header(spark, path)
+    if missing := [name for name in wanted.names if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    columns = [wanted[name] if name in wanted.names else StructField(name, StringType()) for name in header]
+    return read_csv(spark, path, StructType(columns)).select(wanted.names)
+
+
 def read_csv_inferred(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> DataFrame:
     """Read CSV with inferred types. ``text_columns`` stay text even if they look like numbers."""
     inferred = _reader(spark).csv(current_paths(spark, path), inferSchema=True).schema
@@ -76,10 +85,13 @@ def read_csv_inferred(spark: SparkSession, path: str, text_columns: Collection[s
 
 def read_indicator_csv(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Read a one-hot table with the schema that its header implies: all but ``key`` is boolean."""
-    names = _reader(spark).csv(current_paths(spark, path)).columns
-    columns = [StructField(name, LongType() if name == key else BooleanType()) for name in names]
+    columns = [StructField(name, LongType() if name == key else BooleanType()) for name in _header(spark, path)]
     return read_csv(spark, path, StructType(columns))
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    return _reader(spark).csv(current_paths(spark, path)).columns
+
+
 def _reader(spark: SparkSession, *, header: bool = True, has_text: bool = True) -> DataFrameReader:
     return spark.read.options(header=header, mode="FAILFAST", **_DIALECT, **(_TEXT_OPTIONS if has_text else {}))

@@ -26,3 +26,13 @@ TABLES = {
     "forecast_template": FORECAST,
     "stored_forecasts": "id bigint, run_name string, unit_sales double",
 }
+
+# The tables that are stored just as they are received, each with the key that joins rely on, if any.
+PLAIN_TABLE_KEYS = {
+    "products": ["item_nbr"],
+    "stores": ["store_nbr"],
+    "store_transactions": ["date", "store_nbr"],
+    "holidays": [],
+    "oil_prices": ["date"],
+    "forecast_template": ["id"],
+}

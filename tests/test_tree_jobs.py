@@ -13,7 +13,7 @@ from demandcast.plans import trees
 from demandcast.plans.baselines_sql import FORECAST_MEAN_LOG, FORECAST_PROMO_MEAN_LOG
 from demandcast.plans.datasets_sql import SPLIT_KNOWN_UNKNOWN
 from demandcast.plans.features_sql import FEATURES_ATTRIBUTE_MODEL
-from demandcast.plans.sql_fragments import CATALOGUED, ERROR, LONG_FOLDS, grid
+from demandcast.plans.sql_fragments import CATALOGUED, ERROR, LONG_FOLDS, SHORT_FOLDS, grid
 from demandcast.sources.forecast_files import read_forecast
 from demandcast.sources.stored_table import StoredTable
 from tests.support import assert_matches_sql, connect, rows_of
@@ -154,6 +154,26 @@ def test_the_ensemble_blends_its_stored_members(spark, awkward, tmp_path):
     assert all(final == pytest.approx(0.4 * baseline + 0.6 * tree) for _, baseline, tree, final in result.collect())
 
 
+def test_the_blend_is_backtested_beside_its_members(spark, sample):
+    result = trees.backtest_ensemble(spark, sample)
+    baseline = f"""
+        WITH cells AS (
+            SELECT *, avg(log_sales) FILTER (date <= train_end) OVER (PARTITION BY fold, store_nbr, item_nbr) prediction
+            FROM {grid()} {CATALOGUED} JOIN {SHORT_FOLDS} ON date BETWEEN train_start AND validation_end
+        )
+        SELECT fold, count(*) AS n_cells, {ERROR} AS baseline_error FROM cells WHERE date > train_end GROUP BY fold
+    """
+    assert_matches_sql(result.select("fold", "n_cells", "baseline_error"), baseline, sample)
+    for fold, constant in zip(result.orderBy("fold").collect(), errors_of_the_training_mean(sample, SHARED_GRID)):
+        assert fold.tree_error < 0.9 * constant
+        assert fold.best_error <= min(fold.baseline_error, fold.tree_error, fold.blend_error) + 1e-12
+        assert 0 <= fold.best_share <= 1
+
+
+def test_folds_without_cells_have_no_blend(spark, empty):
+    assert rows_of(trees.backtest_ensemble(spark, empty)) == [(fold, 0, *[None] * 5) for fold in (1, 2, 3)]
+
+
 @pytest.mark.parametrize(
     "job",
     [trees.backtest_trees_attributes, trees.backtest_trees_ordinal, trees.forecast_cold_start, trees.forecast_ensemble],

@@ -24,6 +24,8 @@ SPAN_TYPE = "struct<start: int, length: int>"
 # Also bounds how many pairs a task makes out of each item that it reads.
 MAX_LISTED_STORES = 256
 _TILES_PER_SIDE = 64
+# A mistyped year can stretch the calendar over centuries. The days are then searched instead of indexed.
+_MAX_INDEXED_DAYS = 20_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,8 @@ class TradingDays:
         if not self.days:
             return F.lit(None).cast("int")
         first = self.days[0]
+        if (self.days[-1] - first).days > _MAX_INDEXED_DAYS:
+            return (F.nullifzero(F.array_position(self.as_array(), day)) - 1).cast("int")
         by_offset = {(trading_day - first).days: position for position, trading_day in enumerate(self.days)}
         positions = array_literal(map(by_offset.get, range(max(by_offset) + 1)), "int")
         return F.get(positions, F.datediff(day, F.lit(first)))

@@ -18,6 +18,7 @@ from demandcast.operators.panel import LOGS, SERIES_COLUMNS, Panel, totals_by_pr
 from demandcast.operators.reshape import text_values
 from demandcast.periods import TWO_WEEK_BLOCKS, Blocks, Period
 from demandcast.sources.schemas import PAIR
+from demandcast.workspace import measured
 
 
 def lag_name(days: int) -> str:
@@ -141,37 +142,69 @@ class _MeanTables:
 
     def series(self) -> DataFrame:
         """The panel's series with the means that each can compute alone."""
-        own = {
-            mean.name: F.transform(self._totals(mean), lambda slot: F.try_divide(slot["total"], slot["n_cells"]))
-            for mean in self.means
-            if mean.per_series
-        }
+        own = {mean.name: _ratios(self._totals(mean)) for mean in self.means if mean.per_series}
         return self.panel.series.withColumns(own)
 
     def join_shared(self, rows: DataFrame) -> DataFrame:
-        """Add the means that span several series, with one aggregation per list of keys."""
+        """Add the means that span several series.
+
+        An item has at most one series per store, so its means are simply joined. One value of a
+        coarser key may cover most of the series, so those means come from a table of known size.
+        """
         shared = [mean for mean in self.means if not mean.per_series]
-        for keys in dict.fromkeys(mean.series_keys for mean in shared):
-            means = [mean for mean in shared if mean.series_keys == keys]
-            totals = self.panel.series.select(*keys, *(self._totals(mean).alias(mean.name) for mean in means))
-            table = totals.groupBy(*keys).agg(*(self._pooled(mean).alias(mean.name) for mean in means))
-            if keys:
-                rows = rows.join(table, list(keys), "left")
+        if of_items := [mean for mean in shared if "item_nbr" in mean.keys]:
+            rows = self._join_pooled(rows, self._series_totals(of_items), of_items)
+        if coarse := [mean for mean in shared if mean not in of_items]:
+            finest = self._pool(self._series_totals(coarse), _keys_of(coarse), coarse)
+            rows = self._join_pooled(rows, measured(finest), coarse)
+        return rows
+
+    def _join_pooled(self, rows: DataFrame, totals: DataFrame, means: Sequence[MeanEncoding]) -> DataFrame:
+        for keys in dict.fromkeys(mean.series_keys for mean in means):
+            keyed = [mean for mean in means if mean.series_keys == keys]
+            ratios = (_ratios(F.col(self._totals_name(mean))).alias(mean.name) for mean in keyed)
+            table = self._pool(totals, keys, keyed).select(*keys, *ratios)
+            if not keys:
+                rows = rows.withColumns({mean.name: table.select(mean.name).scalar() for mean in keyed})
             else:
-                rows = rows.withColumns({mean.name: table.select(mean.name).scalar() for mean in means})
+                # After a shuffle of its own, a table that proves large lets Spark split the frequent keys.
+                rows = rows.join(table if "item_nbr" in keys else table.hint("rebalance"), list(keys), "left")
         return rows
 
+    def _series_totals(self, means: Sequence[MeanEncoding]) -> DataFrame:
+        return self.panel.series.withColumns({name: self._totals(mean) for name, mean in self._kinds(means).items()})
+
+    def _pool(self, totals: DataFrame, keys: Sequence[str], means: Sequence[MeanEncoding]) -> DataFrame:
+        """Add up the arrays of totals by ``keys``, slot by slot."""
+
+        def pooled(name: str, mean: MeanEncoding) -> Column:
+            n_slots = len(self.histories(mean.blocks)) * (2 if mean.by_promotion else 1)
+            sums = (f"struct(sum({name}[{slot}].n_cells), sum({name}[{slot}].total))" for slot in range(n_slots))
+            return F.expr(f"array({', '.join(sums)})").cast("array<struct<n_cells: bigint, total: double>>")
+
+        return totals.groupBy(*keys).agg(*(pooled(name, mean).alias(name) for name, mean in self._kinds(means).items()))
+
     def _totals(self, mean: MeanEncoding) -> Column:
         spans = self.panel.spans(self.histories(mean.blocks))
         if mean.by_promotion:
             return F.flatten(F.transform(spans, totals_by_promotion))
         return F.transform(spans, totals_of)
 
-    def _pooled(self, mean: MeanEncoding) -> Column:
-        n_slots = len(self.histories(mean.blocks)) * (2 if mean.by_promotion else 1)
-        slots = (f"{mean.name}[{index}]" for index in range(n_slots))
-        ratios = ", ".join(f"try_divide(sum({slot}.total), sum({slot}.n_cells))" for slot in slots)
-        return F.expr(f"array({ratios})").cast("array<double>")
+    def _totals_name(self, mean: MeanEncoding) -> str:
+        """Means that differ only in the series that they pool share one column of totals."""
+        kinds = [(other.blocks, other.by_promotion) for other in self.means]
+        return f"totals_{kinds.index((mean.blocks, mean.by_promotion))}"
+
+    def _kinds(self, means: Sequence[MeanEncoding]) -> dict[str, MeanEncoding]:
+        return {self._totals_name(mean): mean for mean in means}
+
+
+def _keys_of(means: Sequence[MeanEncoding]) -> list[str]:
+    return list(dict.fromkeys(key for mean in means for key in mean.series_keys))
+
+
+def _ratios(totals: Column) -> Column:
+    return F.transform(totals, lambda slot: F.try_divide(slot["total"], slot["n_cells"]))
 
 
 def _index_name(feature: str) -> str:

@@ -18,7 +18,7 @@ from demandcast.operators.grid import SPAN_TYPE, TradingDays, daily_records, fil
 from demandcast.operators.reshape import small_table
 from demandcast.periods import Period
 from demandcast.sources.schemas import PAIR
-from demandcast.workspace import checkpoint
+from demandcast.workspace import checkpoint, run_concurrently
 
 UNITS, LOGS, PROMOTIONS = SERIES_COLUMNS = ("daily_units", "daily_log_sales", "daily_promotions")
 
@@ -36,7 +36,17 @@ class Panel:
     @classmethod
     def of(cls, sales: DataFrame, pairs: DataFrame | None = None) -> Panel:
         """The series of ``pairs``, or else of the pairs that occur in ``sales``."""
-        days = TradingDays.of(sales)
+        return cls._along(TradingDays.of(sales), sales, pairs)
+
+    @classmethod
+    def grid(cls, sales: DataFrame, period: Period | None = None) -> Panel:
+        """The series of every store with every item in ``sales``, optionally cut to ``period``."""
+        kept = sales if period is None else sales.where(period.contains())
+        days, pairs = run_concurrently(sales.sparkSession, lambda: TradingDays.of(kept), lambda: grid_pairs(sales))
+        return cls._along(days, kept, pairs)
+
+    @classmethod
+    def _along(cls, days: TradingDays, sales: DataFrame, pairs: DataFrame | None) -> Panel:
         cleaned = sales.withColumns(_entry(F.col("unit_sales"), F.col("onpromotion")))
         no_sale = {"position": F.lit(None), **_entry(F.lit(0.0), F.lit(False))}
         filled = fill_gaps(F.col("records"), days, absent=_struct(no_sale))
@@ -46,11 +56,6 @@ class Panel:
         # expression into any lambda that reads it, and so build them again for every element.
         return cls(records.select(*PAIR, F.inline(F.array(arrays))), days)
 
-    @classmethod
-    def grid(cls, sales: DataFrame, period: Period | None = None) -> Panel:
-        """The series of every store with every item in ``sales``, optionally cut to ``period``."""
-        return cls.of(sales if period is None else sales.where(period.contains()), grid_pairs(sales))
-
     def with_attributes(self, products: DataFrame, stores: DataFrame | None = None) -> Panel:
         """Add item and store attributes; pairs of unknown items or stores drop out."""
         return replace(self, series=add_attributes(self.series, products, stores))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -38,8 +39,8 @@ class Period:
         """The half-month that holds ``day``: days 1 to 15, or day 16 to the end of the month."""
         if day.day <= 15:
             return cls(day.replace(day=1), day.replace(day=15))
-        next_month = (day.replace(day=28) + timedelta(days=4)).replace(day=1)
-        return cls(day.replace(day=16), next_month - ONE_DAY)
+        _, n_days = calendar.monthrange(day.year, day.month)
+        return cls(day.replace(day=16), day.replace(day=n_days))
 
     @classmethod
     def half_months_ending(cls, last: date, count: int) -> Period:

@@ -100,7 +100,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     panel = Panel.grid(tables.sales()).with_attributes(tables["products"])
     traded = sorted({Period.half_month(day) for day in panel.days.days})
-    folds = [Fold.validating(number, period, train_half_months=1) for number, period in enumerate(traded)]
+    folds = [Fold.validating(number, period, train_half_months=1) for number, period in enumerate(traded[1:], 1)]
     cells = backtest_baselines({"prediction": mean_log}, panel, [fold for fold in folds if fold.train in traded])
     start = F.get(array_literal((period.first for period in traded), "date"), "fold")
     return score_cells(cells, "fold").select(start.alias("period_start"), "n_cells", "error")

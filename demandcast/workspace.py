@@ -55,6 +55,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Write an aggregate to the shared folder and read it back, so that a join is planned on its true size.
+
+    Joined directly, it is judged by the partial sums of all tasks, and Spark cannot split the skewed
+    keys of the other side. As a table it is broadcast below the size threshold, and skew is split above it.
+    """
+    path = output_path(lookup.sparkSession, None, "lookup")
+    lookup.write.parquet(path)
+    return lookup.sparkSession.read.schema(lookup.schema).parquet(path)
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a narrow lookup table, and mark it for broadcast only if it has at most ``max_rows``."""
     lookup = checkpoint(lookup)

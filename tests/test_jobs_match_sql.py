@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from datetime import date
 
 import pytest
 
 from demandcast.jobs import JOBS
 from demandcast.workspace import map_concurrently
-from tests.support import assert_matches_sql
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, write_tables
 
 
 def _statements() -> dict[str, str]:
@@ -39,3 +41,11 @@ def test_stream_matches_its_statement(spark, request, name, tables):
     """The awkward tables are streamed, with restarts, in ``test_streaming``."""
     folder = request.getfixturevalue(tables)
     assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
+
+
+@pytest.mark.parametrize("name", ["densify_horizon_pairs", "rolling_backtest", "family_daily_sales"])
+def test_mistyped_years_are_days_like_any_other(spark, tmp_path, name):
+    tables = awkward_tables()
+    strays = [(-1, date(1017, 8, 1), 1, 10, 2.0, None), (-2, date.max, 1, 10, 3.0, True)]
+    folder = write_tables(tmp_path, tables | {"daily_sales": [*tables["daily_sales"], *strays]})
+    assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)

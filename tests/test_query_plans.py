@@ -1,10 +1,16 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.jobs import JOBS
+from demandcast.operators.history import HistoryFeatures, mean_encodings
+from demandcast.operators.panel import Panel
+from demandcast.periods import DEFAULT_SCHEDULE
+from demandcast.sources.tables import Tables
 from demandcast.workspace import broadcast_if_small
 from tests.support import plan_of, session_settings
 
@@ -60,3 +66,13 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark):
         joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
         assert ("Broadcast" in plan_of(joined)) == expected
         assert joined.count() == 10
+
+
+def test_a_frequent_key_of_a_coarse_mean_is_split_over_tasks(spark, sample):
+    tables, schedule = Tables(spark, sample), DEFAULT_SCHEDULE
+    panel = Panel.grid(tables.sales(schedule.modelling))
+    panel = replace(panel, series=panel.series.withColumn("chain", F.lit(1)).repartition(8)).checkpointed()
+    cells = HistoryFeatures(means=mean_encodings([["chain"]])).for_cells(panel, schedule.recent, schedule.as_of)
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with session_settings(spark, {f"spark.sql.adaptive.{size}": "1k" for size in sizes}):
+        assert "skew=true" in plan_of(cells)

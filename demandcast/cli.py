@@ -11,12 +11,9 @@ from pyspark.sql import SparkSession
 
 from demandcast.jobs import JOBS
 from demandcast.periods import Period, Schedule
+from demandcast.session import job_session
 from demandcast.sources.stored_table import store
 
-# A job runs unattended, so it serves no web page. Noting the Python line behind every expression
-# would cost several calls into the JVM each, which adds up over a wide feature table.
-SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each job, with an option for each of its parameters."""
@@ -44,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "as_of" in options:
         options["schedule"] = Schedule(options.pop("as_of"))
 
-    spark = SparkSession.builder.appName(f"demandcast {name}").config(map=SESSION_SETTINGS).getOrCreate()
+    spark = job_session(SparkSession.builder.appName(f"demandcast {name}"))
     result = JOBS[name](spark, **options)
     if result_path:
         result = store(result, result_path)

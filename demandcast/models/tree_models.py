@@ -15,7 +15,7 @@ from demandcast.operators.encoding import CODED_PRODUCT_COLUMNS, CODED_STORE_COL
 from demandcast.operators.history import HistoryFeatures, mean_encodings
 from demandcast.periods import ONE_WEEK_BLOCKS
 from demandcast.sources.schemas import CELL
-from demandcast.workspace import broadcast_if_small
+from demandcast.workspace import broadcast_if_small, run_concurrently
 
 # What identifies, labels and weighs a training row.
 EXAMPLE_COLUMNS = (*CELL, "log_sales", "weight")
@@ -57,8 +57,12 @@ class TreeModel:
         """The item and store tables in the form that this model's attributes come from."""
         if not self.ordinal:
             return products, stores
-        coded = label_encode(products, CODED_PRODUCT_COLUMNS), label_encode(stores, CODED_STORE_COLUMNS)
-        return tuple(broadcast_if_small(table.fillna(0)) for table in coded)
+        coded_products, coded_stores = run_concurrently(
+            products.sparkSession,
+            lambda: broadcast_if_small(label_encode(products, CODED_PRODUCT_COLUMNS).fillna(0)),
+            lambda: broadcast_if_small(label_encode(stores, CODED_STORE_COLUMNS).fillna(0)),
+        )
+        return coded_products, coded_stores
 
     def feature_table(self, rows: DataFrame, keep: Sequence[str] = EXAMPLE_COLUMNS) -> DataFrame:
         """``keep`` and this model's features, out of rows that have their attributes and history."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from demandcast.periods import Period
 from demandcast.sources.sales_table import SalesTable
 from demandcast.sources.stored_table import StoredTable
+from demandcast.workspace import run_concurrently
 
 _IDENTIFIER = "[0-9]{1,18}"
 # The fields of a line in their order, each with the text that it may hold.
@@ -66,8 +67,8 @@ def merge_feed(feed: DataFrame, accepted: Period, sales: SalesTable, quarantine:
     rejected = rejected_lines(feed, accepted)
     if quarantine.exists():
         rejected = rejected.join(quarantine.read(), ["line_id", "file_name"], "left_anti")
-    quarantine.append(rejected)
-    sales.upsert(valid_lines(feed, accepted))
+    valid = valid_lines(feed, accepted)
+    run_concurrently(feed.sparkSession, lambda: quarantine.append(rejected), lambda: sales.upsert(valid))
 
 
 def _fields() -> dict[str, Column]:

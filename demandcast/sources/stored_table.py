@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from demandcast.sources.versions import Version, VersionedFolder
 
+MAX_APPENDS = 100
+
 
 class StoredTable:
     """A versioned Parquet table, optionally partitioned by one column.
@@ -57,9 +59,12 @@ class StoredTable:
         self._commit(previous, self._write(previous, rows), rows, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows``; their folders come last in the new version."""
+        """Add ``rows``. Once many appends have piled up, the table is rewritten as one, to keep its files few."""
         previous = self.version()
-        self._commit(previous, previous.folders + self._write(previous, rows), rows, notes)
+        if len({folder.partition("/")[0] for folder in previous.folders}) >= MAX_APPENDS:
+            self.replace(self.including(rows), **notes)
+        else:
+            self._commit(previous, previous.folders + self._write(previous, rows), rows, notes)
 
     def replace_partitions(self, rows: DataFrame, **notes) -> None:
         """Replace the partitions that occur in ``rows`` and keep the files of all others."""

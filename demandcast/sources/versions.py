@@ -57,10 +57,11 @@ class VersionedFolder:
 
     def current(self) -> Version:
         """The newest complete version."""
-        manifests = [name for name in self.children(_MANIFESTS) if name.endswith(".json")]
+        # Hadoop sorts the matches, so only one of a long-running stream's many manifests is looked at here.
+        manifests = self._files.globStatus(self._manifest("*.json"))
         if not manifests:
             return Version()
-        stream = self._files.open(self._manifest(manifests[-1]))
+        stream = self._files.open(manifests[-1].getPath())
         try:
             return Version(**json.loads(stream.readAllBytes()))
         finally:

@@ -87,3 +87,13 @@ class TestMergingTheFeed:
         lines = (1, 16, "3,2017-06-01,1,10,5,True"), (2, 16, "3;2017")
         assert self.merge(*lines) == self.merge(*lines) == [(1, 1.0, False), (2, 2.0, True), (3, 5.0, True)]
         assert rows_of(self.quarantine.read()) == [(2, "drop.csv", "3;2017", "field_count")]
+
+
+def test_many_appends_are_gathered_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("demandcast.sources.stored_table.MAX_APPENDS", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for batch in range(11):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch=batch)
+        assert len(table.version().folders) <= 3
+    assert rows_of(table.read()) == [(batch,) for batch in range(11)]
+    assert table.version().notes["batch"] == 10

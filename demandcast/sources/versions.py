@@ -48,6 +48,10 @@ class VersionedFolder:
         """The full path of a folder or file inside this output."""
         return posixpath.join(self.path, name)
 
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def children(self, folder: str) -> list[str]:
         """The sorted names inside a folder of this output, if it exists."""
         path = self._hadoop_path(self.locate(folder))

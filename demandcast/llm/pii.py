@@ -29,8 +29,8 @@ _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 class Sanitiser:
     """Terms with a disclosure of ``generalise_at`` become their class, and from ``remove_at`` they are removed.
 
-    A term occurs with an entity if it is within ``context_chars`` of it. It must do so in ``min_contexts`` different
-    surroundings, since a single sighting, however often it is copied, is no evidence.
+    A term occurs with an entity if it is within ``context_chars`` of it. It must do so in ``min_contexts`` documents
+    and as many different surroundings, since a single sighting, however often it is copied, is no evidence.
     """
 
     kinds: Sequence[Kind] = BASE_KINDS
@@ -91,7 +91,7 @@ class Sanitiser:
         pairs = sightings.groupBy("entity", "term").agg(
             F.count_distinct(*KEY).alias("together"), F.count_distinct("context").alias("contexts")
         )
-        pairs = staged(pairs.where(F.col("contexts") >= self.min_contexts), "pairs")
+        pairs = staged(pairs.where(F.least("together", "contexts") >= self.min_contexts), "pairs")
         suspects = lookup(pairs.select("term").distinct(), "suspects")
         postings = texts.select(*KEY, _each_term(F.lower("text"))).join(suspects, "term", "left_semi")
         postings = staged(postings, "postings")

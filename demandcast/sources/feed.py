@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from demandcast.periods import Period
 from demandcast.sources.sales_table import SalesTable
 from demandcast.sources.stored_table import StoredTable
-from demandcast.workspace import run_concurrently
+from demandcast.workspace import checkpoint, run_concurrently
 
+_LINE = ["line_id", "file_name"]
 _IDENTIFIER = "[0-9]{1,18}"
 # The fields of a line in their order, each with the text that it may hold.
 _FIELD_PATTERNS = {
@@ -64,11 +65,16 @@ def merge_feed(feed: DataFrame, accepted: Period, sales: SalesTable, quarantine:
     Both writes are atomic and ignore what they already hold, so after a stop the same lines can
     simply be merged again.
     """
-    rejected = rejected_lines(feed, accepted)
-    if quarantine.exists():
-        rejected = rejected.join(quarantine.read(), ["line_id", "file_name"], "left_anti")
-    valid = valid_lines(feed, accepted)
-    run_concurrently(feed.sparkSession, lambda: quarantine.append(rejected), lambda: sales.upsert(valid))
+
+    def set_aside() -> None:
+        rejected = rejected_lines(feed, accepted).dropDuplicates(_LINE)
+        if quarantine.exists():
+            rejected = checkpoint(rejected.join(quarantine.read(), _LINE, "left_anti"))
+            if rejected.isEmpty():
+                return
+        quarantine.append(rejected)
+
+    run_concurrently(feed.sparkSession, set_aside, lambda: sales.upsert(valid_lines(feed, accepted)))
 
 
 def _fields() -> dict[str, Column]:

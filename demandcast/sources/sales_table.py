@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from demandcast.functions.dates import date_of_index, day_index, month_start
 from demandcast.periods import Period
 from demandcast.sources.schemas import CELL, PAIR, SALES_COLUMNS
 from demandcast.sources.stored_table import StoredTable
+from demandcast.workspace import broadcast_if_small
 
+_STORED_CELL = ["day_index", *PAIR]
 # The feed line that a row came from, most significant part first; null for rows loaded in bulk.
 _ARRIVAL = {"received_at": "timestamp_ntz", "line_id": "bigint"}
 
@@ -30,28 +34,42 @@ class SalesTable:
         self._table.replace(_stored_form(sales.dropDuplicates(CELL).withColumns(no_line)))
 
     def upsert(self, lines: DataFrame) -> None:
-        """Merge parsed feed lines, rewriting only the months that they touch.
+        """Merge parsed feed lines, rewriting only the months that they change.
 
-        Each cell keeps its latest line, and remembers which one that was. So merging lines again,
-        or out of order, leads to the same table.
+        Each cell keeps its latest line, and remembers which one that was. So merging lines again, or out of
+        order, leads to the same table. Only the cells that the lines name are ranked.
         """
-        candidates = _stored_form(lines)
-        if self.exists():
-            months = [row.month for row in candidates.select("month").distinct().collect()]
-            candidates = candidates.unionByName(self._table.read().where(F.col("month").isin(months)))
-        latest_first = Window.partitionBy("day_index", *PAIR).orderBy(*map(F.desc_nulls_last, _ARRIVAL))
-        ranked = candidates.withColumn("age", F.row_number().over(latest_first))
-        self._table.replace_partitions(ranked.where(F.col("age") == 1).drop("age"))
-
-    def read(self, period: Period | None = None) -> DataFrame:
-        """The sales with their dates restored. With ``period``, only its months are opened."""
-        rows = self._table.read()
+        incoming = _latest(_stored_form(lines))
+        if not self.exists():
+            self._table.replace(incoming)
+            return
+        incoming = broadcast_if_small(incoming)
+        named = self._in_months_of(incoming).join(incoming, _STORED_CELL, "left_semi")
+        contest = named.withColumn("new", F.lit(False)).unionByName(incoming.withColumn("new", F.lit(True)))
+        changes = broadcast_if_small(_latest(contest, "new").where("new").drop("new"))
+        if not changes.isEmpty():
+            untouched = self._in_months_of(changes).join(changes, _STORED_CELL, "left_anti")
+            self._table.replace_partitions(changes.hint("rebalance", "month").unionByName(untouched), rebalance=False)
+
+    def read(self, period: Period | None = None, folders: Sequence[str] | None = None) -> DataFrame:
+        """The sales with their dates restored. With ``period`` or ``folders``, only those are opened."""
+        rows = self._table.read(folders)
         if period is not None:
             first, last = F.lit(period.first), F.lit(period.last)
             rows = rows.where(F.col("month").between(month_start(first), last))
             rows = rows.where(F.col("day_index").between(day_index(first), day_index(last)))
         return rows.withColumn("date", date_of_index("day_index")).select(*SALES_COLUMNS, "day_index", *_ARRIVAL)
 
+    def _in_months_of(self, rows: DataFrame) -> DataFrame:
+        months = [row.month for row in rows.select("month").distinct().collect()]
+        return self._table.read().where(F.col("month").isin(months))
+
+
+def _latest(rows: DataFrame, *ties: str) -> DataFrame:
+    """Each cell's row that arrived last, and of those the first by ``ties``."""
+    latest_first = Window.partitionBy(_STORED_CELL).orderBy(*map(F.desc_nulls_last, _ARRIVAL), *ties)
+    return rows.withColumn("age", F.row_number().over(latest_first)).where(F.col("age") == 1).drop("age")
+
 
 def _stored_form(sales: DataFrame) -> DataFrame:
     return sales.fillna({"onpromotion": False}).select(

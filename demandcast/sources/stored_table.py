@@ -66,12 +66,15 @@ class StoredTable:
         else:
             self._commit(previous, previous.folders + self._write(previous, rows), rows, notes)
 
-    def replace_partitions(self, rows: DataFrame, **notes) -> None:
-        """Replace the partitions that occur in ``rows`` and keep the files of all others."""
+    def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True, **notes) -> None:
+        """Replace the partitions that occur in ``rows`` and keep the files of all others.
+
+        Rows that come from the table's own files are evenly divided already, and need no ``rebalance``.
+        """
         if self._partition_by is None:
             raise ValueError(f"{self._output.path} is not partitioned")
         previous = self.version()
-        written = self._write(previous, rows)
+        written = self._write(previous, rows, rebalance)
         replaced = {_partition_of(folder) for folder in written}
         kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
         self._commit(previous, kept + written, rows, notes)
@@ -82,14 +85,14 @@ class StoredTable:
         if previous.folders != list(folders):
             self._output.commit(previous, folders, previous.notes)
 
-    def _write(self, previous: Version, rows: DataFrame) -> list[str]:
+    def _write(self, previous: Version, rows: DataFrame, rebalance: bool = True) -> list[str]:
         # Named like a partition, so that one scan can take its months from several writes.
         folder = f"write={previous.next_folder()}"
         if self._partition_by is None:
             rows.write.parquet(self._output.locate(folder))
             return [folder]
         # Rebalancing gives files of even size: it merges small partitions and splits large ones.
-        balanced = rows.hint("rebalance", self._partition_by)
+        balanced = rows.hint("rebalance", self._partition_by) if rebalance else rows
         balanced.write.partitionBy(self._partition_by).parquet(self._output.locate(folder))
         names = self._output.children(folder)
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self._partition_by}=")]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward_tables import awkward_tables
 from tests.support import sample_folder, write_tables
@@ -47,3 +47,16 @@ def awkward(tmp_path_factory):
 def empty(tmp_path_factory):
     """Every table, without any rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans

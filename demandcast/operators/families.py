@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.arrays import array_literal
 from demandcast.operators.encoding import Level
 from demandcast.operators.grid import TradingDays
 from demandcast.operators.running import RunningAggregate
+from demandcast.periods import Period
 from demandcast.sources.schemas import CELL
+from demandcast.sources.stored_table import StoredTable
+from demandcast.workspace import checkpoint, map_concurrently, run_concurrently
 
 
 def distinct_cells(sales: DataFrame) -> DataFrame:
@@ -48,6 +52,54 @@ def pivot_totals(totals: DataFrame, families: Sequence[Level]) -> DataFrame:
     return named.groupBy("date").pivot("wide_name", names).sum("unit_sales").fillna(0.0)
 
 
+def correlate_families(totals: DataFrame) -> DataFrame:
+    """``n_days`` and Pearson's ``correlation`` for every two families of filled-in totals; null if one is constant."""
+    a, b = (totals.select("date", F.col("family").alias(f"family_{s}"), F.col("unit_sales").alias(s)) for s in "ab")
+    spread = F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b"))
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    coefficient = F.when(both_vary, F.try_divide(F.regr_sxy("a", "b"), spread))
+    clipped = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
+    pairs = a.join(b, "date").groupBy("family_a", "family_b")
+    return pairs.agg(F.count("*").alias("n_days"), clipped.alias("correlation"))
+
+
+def refresh_totals(table: StoredTable, sales: Callable[[Period | None], DataFrame], products: DataFrame) -> DataFrame:
+    """Bring a stored table of totals up to date, a quarter at a time, and return it filled in with zeros.
+
+    Each commit replaces the dates of one quarter and notes a checksum of the sales and families behind them. So a
+    rerun or a resumed run redoes just the quarters whose input differs. Quarters are totalled side by side.
+    """
+    spark, quarter = products.sparkSession, F.trunc("date", "quarter").cast("string")
+    quarters = sales(None).groupBy(quarter).agg(F.min("date"), F.max("date"), _checksum(*CELL, "unit_sales"))
+    catalogue = products.agg(_checksum("item_nbr", "family"))
+    quarters, [families] = run_concurrently(spark, quarters.collect, catalogue.first)
+    periods = {name: Period(first, last) for name, first, last, _ in quarters}
+    wanted = {name: f"sales {checksum}, families {families}" for name, _, _, checksum in quarters}
+
+    stored = table.version().notes.get("quarters")
+    done = {name: checksum for name, checksum in (stored or {}).items() if name in wanted}
+    if stored is None and not wanted or stored and stored != done:
+        no_rows = family_totals(sales(None).limit(0), products)
+        table.replace(table.including(no_rows).where(quarter.isin(list(done))), quarters=done)
+    committing = threading.Lock()
+
+    def merge(name: str) -> None:
+        totals = checkpoint(family_totals(distinct_cells(sales(periods[name])), products))
+        with committing:
+            merged = totals.unionByName(table.read().where(quarter != name)) if table.exists() else totals
+            table.replace(merged.hint("rebalance"), quarters=done | {name: wanted[name]})
+            done[name] = wanted[name]
+
+    map_concurrently(spark, merge, [name for name in sorted(wanted) if done.get(name) != wanted[name]])
+    return fill_totals(table.read(), products)
+
+
+def _checksum(*columns: str) -> Column:
+    """The number of rows, and their hashes combined both by exclusive or and, as repeats would cancel, by addition."""
+    row_hash = F.xxhash64(*columns)
+    return F.concat_ws("/", F.count("*"), F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40)))
+
+
 class RunningTotals(RunningAggregate):
     """Family totals in ``<path>/totals``. A cell stays under the family that its item had when it was counted."""
 

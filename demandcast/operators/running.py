@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.dates import month_start
 from demandcast.sources.schemas import CELL, PAIR
 from demandcast.sources.stored_table import StoredTable
-from demandcast.workspace import checkpoint, run_concurrently
+from demandcast.workspace import checkpoint
 
 _PAIR_MONTH = ["month", *PAIR]
 
@@ -39,13 +39,9 @@ class RunningAggregate(ABC):
     def combine(self, summaries: DataFrame) -> DataFrame:
         """The aggregate that the stacked summaries of separate cells have together."""
 
-    def merge(self, name: str | None, batch: DataFrame) -> None:
-        """Count a batch of sales. One whose ``name`` has been merged before is skipped unread."""
-        progress = self._table.version().notes
-        merged = progress.get("batches", [])
-        if name in merged:
-            return
-        self._ledger.roll_back(progress.get("ledger", []))
+    def merge(self, batch: DataFrame) -> None:
+        """Count a batch of sales. One that adds nothing writes nothing."""
+        self._ledger.roll_back(self._table.version().notes.get("ledger", []))
 
         batch = batch.withColumn("month", month_start("date"))
         cells, marks = batch.dropDuplicates(["month", *CELL]), batch.select(*_PAIR_MONTH, _day_bit().alias("days"))
@@ -53,14 +49,11 @@ class RunningAggregate(ABC):
             unset = F.coalesce("days", F.lit(0)).bitwiseAND(_day_bit()) == 0
             cells, marks = cells.join(counted, _PAIR_MONTH, "left").where(unset), marks.unionByName(counted)
 
-        ledger = marks.groupBy(_PAIR_MONTH).agg(F.bit_or("days").alias("days"))
-        updated, _ = run_concurrently(
-            batch.sparkSession,
-            lambda: checkpoint(self.combine(self._table.including(self.summarise(cells)))),
-            lambda: self._ledger.replace_partitions(ledger),
-        )
-        batches = merged if name is None else [*merged, name]
-        self._table.replace(updated, ledger=self._ledger.version().folders, batches=batches)
+        added = checkpoint(self.summarise(cells))
+        if self._table.exists() and added.isEmpty():
+            return
+        self._ledger.replace_partitions(marks.groupBy(_PAIR_MONTH).agg(F.bit_or("days").alias("days")))
+        self._table.replace(self.combine(self._table.including(added)), ledger=self._ledger.version().folders)
 
     def read(self) -> DataFrame:
         """The aggregate of all merged batches."""

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.arrays import array_literal
-from demandcast.operators.correlation import correlate_series
 from demandcast.operators.encoding import levels
-from demandcast.operators.families import RunningTotals, distinct_cells, family_totals, fill_totals, pivot_totals
-from demandcast.periods import Period
-from demandcast.sources.stored_table import store
+from demandcast.operators.families import (
+    correlate_families,
+    distinct_cells,
+    family_totals,
+    fill_totals,
+    pivot_totals,
+    refresh_totals,
+)
+from demandcast.sources.stored_table import StoredTable, store
 from demandcast.sources.tables import Tables
 from demandcast.workspace import checkpoint, output_path
 
@@ -18,19 +23,12 @@ from demandcast.workspace import checkpoint, output_path
 def family_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Total the whole history by day and family, a quarter at a time, resuming where a run stopped.
 
-    A batch is named by its days and its row count, so a quarter that has since gained late rows is
-    merged again, which adds just those. A failed batch fails the job before any total is returned.
+    A rerun totals again the quarters that have since been corrected or gained late rows. A failed batch
+    fails the job before any total is returned.
     """
     tables = Tables(spark, data_dir)
-    totals = RunningTotals(output_path(spark, output_dir, "family_daily_sales"), tables["products"])
-    quarters = tables.sales().groupBy(F.trunc("date", "quarter")).agg(F.min("date"), F.max("date"), F.count("*"))
-    batches = {
-        f"{first} to {last}, {n_rows} rows": tables.sales(Period(first, last))
-        for _, first, last, n_rows in sorted(quarters.collect())
-    }
-    for name, batch in (batches or {"no rows": tables.sales()}).items():
-        totals.merge(name, batch)
-    return totals.read()
+    totals = StoredTable(spark, output_path(spark, output_dir, "family_daily_sales"))
+    return refresh_totals(totals, tables.sales, tables["products"])
 
 
 def family_sales_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,9 +44,7 @@ def family_sales_pivot(spark: SparkSession, data_dir: str, output_dir: str | Non
 def family_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the daily totals of every two families, to find those that sell together."""
     tables = Tables(spark, data_dir)
-    totals = fill_totals(checkpoint(_totals(tables)), tables["products"])
-    compared = correlate_series(totals, key="date", series="family", value="unit_sales")
-    return compared.drop("dot_product").toDF("family_a", "family_b", "n_days", "correlation")
+    return correlate_families(fill_totals(checkpoint(_totals(tables)), tables["products"]))
 
 
 def _totals(tables: Tables) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from demandcast.periods import Period
 from demandcast.sources.sales_table import SalesTable
 from demandcast.sources.schemas import SALES_COLUMNS, TABLES
 from demandcast.sources.stored_table import StoredTable
+from demandcast.sources.versions import VersionedFolder
 
 
 class Tables:
@@ -27,10 +29,20 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """All rows of a table as they are stored, repeats included."""
+        return self.read(name)
+
+    def parts(self, name: str) -> list[str]:
+        """Names for the parts of a lone file or a stored table. A part that changes gets a new name."""
+        if path := self.parquet_path(name):
+            return [f"{path}, {VersionedFolder(self._spark, path).file_stamp()}"]
+        return StoredTable(self._spark, posixpath.join(self._folder, name)).version().folders
+
+    def read(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some ``parts`` of a stored one."""
         if path := self.parquet_path(name):
             return self._spark.read.schema(TABLES[name]).parquet(path)
         stored = SalesTable if name == "daily_sales" else StoredTable
-        rows = stored(self._spark, posixpath.join(self._folder, name)).read()
+        rows = stored(self._spark, posixpath.join(self._folder, name)).read(folders=parts)
         return rows.select(StructType.fromDDL(TABLES[name]).names)
 
     def sales(self, period: Period | None = None) -> DataFrame:
@@ -54,3 +66,8 @@ class Tables:
         """Where a table's plain Parquet is, or ``None`` if the loading jobs have stored the table."""
         stored = posixpath.join(self._folder, name)
         return None if StoredTable(self._spark, stored).exists() else f"{stored}.parquet"
+
+    def parquet_folder(self, name: str) -> str | None:
+        """Where a table is, if it is a folder of plain Parquet files."""
+        path = self.parquet_path(name)
+        return path if path and not VersionedFolder(self._spark, path).file_stamp() else None

@@ -59,6 +59,14 @@ class VersionedFolder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 
+    def file_stamp(self) -> str | None:
+        """The length and time of last change of a plain file at this path, if there is one."""
+        path = self._hadoop_path(self.path)
+        if not self._files.isFile(path):
+            return None
+        status = self._files.getFileStatus(path)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
     def current(self) -> Version:
         """The newest complete version."""
         # Hadoop sorts the matches, so only one of a long-running stream's many manifests is looked at here.

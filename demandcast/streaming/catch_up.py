@@ -1,33 +1,29 @@
 """Jobs that run a stream over all input that has arrived so far, and return its table.
 
-Run again with the same ``output_dir``, a job resumes and takes in only the files that are new.
+Run again with the same ``output_dir``, a job resumes and takes in only the files or stored versions that are new.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.operators.attributes import flag_members
 from demandcast.operators.pairs import ITEM_AND_STORE
 from demandcast.periods import DEFAULT_SCHEDULE, Period, Schedule
-from demandcast.sources.schemas import SALES_COLUMNS, TABLES
+from demandcast.sources.schemas import SALES_COLUMNS
 from demandcast.sources.tables import Tables
 from demandcast.streaming import live_tables
-from demandcast.streaming.runner import StreamFolder, read_arrivals
+from demandcast.streaming.arrivals import table_arrivals
+from demandcast.streaming.runner import StreamFolder
 from demandcast.workspace import output_path
 
-_BATCHES = 3
-_MAX_FILES_PER_BATCH = 10_000
-
 
 def stream_ingest_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Load feed lines as they arrive, keeping the latest version of each cell in whatever order they come."""
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_ingest_feed"))
-    feed = _arrivals(Tables(spark, data_dir), "sales_feed", folder)
+    feed = table_arrivals(Tables(spark, data_dir), "sales_feed", folder)
     return live_tables.keep_latest_cells(feed, schedule.history, folder).final().select(*SALES_COLUMNS, "line_id")
 
 
@@ -35,7 +31,7 @@ def stream_distinct_pairs(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep the list of pairs with history current, and show which of them are still forecast."""
     tables = Tables(spark, data_dir)
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_distinct_pairs"))
-    pairs = live_tables.keep_pairs(_arrivals(tables, "daily_sales", folder), folder).final()
+    pairs = live_tables.keep_pairs(table_arrivals(tables, "daily_sales", folder), folder).final()
     return flag_members(pairs, tables["horizon"], ITEM_AND_STORE, "in_horizon")
 
 
@@ -43,7 +39,8 @@ def stream_family_daily_sales(spark: SparkSession, data_dir: str, output_dir: st
     """Keep the daily totals of each item family current as sales arrive."""
     tables = Tables(spark, data_dir)
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_family_daily_sales"))
-    return live_tables.keep_family_totals(_arrivals(tables, "daily_sales", folder), tables["products"], folder).final()
+    sales = table_arrivals(tables, "daily_sales", folder)
+    return live_tables.keep_family_totals(sales, tables["products"], folder).final()
 
 
 def stream_forecast_mean_log(
@@ -52,7 +49,7 @@ def stream_forecast_mean_log(
     """Refresh the mean-log baseline forecast as sales arrive."""
     tables = Tables(spark, data_dir)
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_forecast_mean_log"))
-    sales = _arrivals(tables, "daily_sales", folder)
+    sales = table_arrivals(tables, "daily_sales", folder)
     return live_tables.keep_mean_log_forecast(sales, tables["horizon"], period, folder).final()
 
 
@@ -60,21 +57,6 @@ def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str |
     """Monitor each stored forecast's daily error as the actual sales arrive."""
     tables = Tables(spark, data_dir)
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_forecast_error"))
-    sales = _arrivals(tables, "daily_sales", folder)
+    sales = table_arrivals(tables, "daily_sales", folder)
     errors = live_tables.keep_forecast_errors(sales, tables.forecasts(), tables["products"], folder).final()
     return errors.drop("total_weight")
-
-
-def _arrivals(tables: Tables, name: str, folder: StreamFolder) -> DataFrame:
-    """All rows of a table, unchanged, as a stream of several batches.
-
-    A folder of Parquet files is read where it is. A stream can neither divide a file nor follow a
-    stored table's versions, so those are first copied to ``landing`` in parts. A stream that began
-    there stays there; copying again is harmless, as every stream here counts a repeated row once.
-    """
-    rows, path = tables[name], tables.parquet_path(name)
-    if path is None or len(rows.inputFiles()) < _BATCHES or folder.holds("landing"):
-        path = folder.locate("landing")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _BATCHES)).parquet(path, mode="append")
-    n_files = len(folder.spark.read.schema(TABLES[name]).parquet(path).inputFiles())
-    return read_arrivals(folder.spark, path, TABLES[name], min(math.ceil(n_files / _BATCHES), _MAX_FILES_PER_BATCH))

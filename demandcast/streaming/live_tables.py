@@ -1,7 +1,7 @@
 """Stored tables that a stream keeps current.
 
 None has a watermark: a row counts however late it comes, and a repeat counts once in any batch.
-Each write is atomic, and the batch that Spark replays after a stop changes nothing a second time.
+Each write is atomic, and a batch that changes nothing, such as one replayed after a stop, writes nothing.
 Spark's state holds at most a row per pair. What must be remembered of every cell goes to a stored
 ledger instead, so that state does not grow with the history.
 """
@@ -55,9 +55,9 @@ def keep_pairs(sales: DataFrame, folder: StreamFolder) -> LiveTable:
     table = StoredTable(folder.spark, folder.locate("pairs"))
 
     def append(pairs: DataFrame, batch: int) -> None:
-        with computed_once(pairs):
+        with computed_once(pairs) as n_pairs:
             # The commit names its batch, so one that is replayed afterwards is not appended again.
-            if batch > table.version().notes.get("batch", -1):
+            if not table.exists() or n_pairs and batch > table.version().notes["batch"]:
                 table.append(pairs, batch=batch)
 
     new_pairs = first_arrivals(sales, ITEM_AND_STORE)
@@ -79,7 +79,7 @@ def keep_mean_log_forecast(sales: DataFrame, horizon: DataFrame, period: Period,
     """Keep the mean-log baseline, fitted on the sales of ``period`` so far, in ``forecast``.
 
     The state holds each pair's distinct records, at most one per day of the period. A new trading
-    day changes the mean of every pair, so each batch refits them all from that state.
+    day changes the mean of every pair, so each batch that adds a record refits them all from that state.
     """
     table = StoredTable(folder.spark, folder.locate("forecast"))
     record = F.struct("date", "unit_sales", "onpromotion")
@@ -88,12 +88,12 @@ def keep_mean_log_forecast(sales: DataFrame, horizon: DataFrame, period: Period,
     def refit(state: DataFrame, _: int) -> None:
         with computed_once(state):
             cells = state.select(*PAIR, F.inline("records"))
-            table.replace(forecast_baseline(mean_log, cells, horizon).select("id", "unit_sales"))
+            if (n_cells := cells.count()) != table.version().notes.get("n_cells"):
+                table.replace(forecast_baseline(mean_log, cells, horizon).select("id", "unit_sales"), n_cells=n_cells)
 
     return LiveTable(folder.start(recorded.writeStream.outputMode("complete").foreachBatch(refit)), table.read)
 
 
 def _keep_aggregate(sales: DataFrame, aggregate: RunningAggregate, folder: StreamFolder) -> LiveTable:
-    """Batches need no names: the ledger already holds every cell of one that is replayed."""
-    writer = sales.writeStream.foreachBatch(lambda batch, _: aggregate.merge(None, batch))
+    writer = sales.writeStream.foreachBatch(lambda batch, _: aggregate.merge(batch))
     return LiveTable(folder.start(writer), aggregate.read)

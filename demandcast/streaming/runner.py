@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from demandcast.sources.versions import VersionedFolder
 from demandcast.workspace import is_local
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -46,14 +45,13 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def computed_once(batch: DataFrame) -> Iterator[None]:
-    """Compute all of a batch and cache it for the block.
+def computed_once(batch: DataFrame) -> Iterator[int]:
+    """Compute all of a batch, cache it for the block, and give its number of rows.
 
     Only computing a partition commits its state, and the block may read the batch in part or not at all.
     """
     try:
-        batch.persist().count()
-        yield
+        yield batch.persist().count()
     finally:
         batch.unpersist()
 
@@ -74,10 +72,6 @@ class StreamFolder:
         """The path of one of the stream's tables."""
         return posixpath.join(self.path, name)
 
-    def holds(self, name: str) -> bool:
-        """Whether anything has been written under ``name``."""
-        return bool(VersionedFolder(self.spark, self.path).children(name))
-
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume the stream. State settings that the session has made take precedence."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,5 +1,7 @@
 """Family totals that are merged batch by batch."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from demandcast.functions.checks import require
 from demandcast.operators.families import RunningTotals
 from demandcast.plans.families import family_daily_sales
 from demandcast.plans.families_sql import FAMILY_DAILY_SALES
+from demandcast.plans.ingest import upsert_sales_feed
 from demandcast.sources.schemas import SALES
-from demandcast.sources.stored_table import StoredTable
+from demandcast.sources.stored_table import StoredTable, store
 from demandcast.sources.tables import Tables
 from tests.support import assert_matches_sql, august, rows_of, stop_at_commit, write_tables
 
@@ -17,7 +20,7 @@ def test_batches_may_split_dates_and_overlap(spark, awkward, tmp_path):
     tables = Tables(spark, awkward)
     totals = RunningTotals(str(tmp_path), tables["products"])
     for condition in ("hash(id) > 0", "false", "store_nbr = 1", "hash(id) <= 0"):
-        totals.merge(condition, tables.sales().where(condition))
+        totals.merge(tables.sales().where(condition))
     assert_matches_sql(totals.read(), FAMILY_DAILY_SALES, awkward)
 
 
@@ -25,14 +28,14 @@ def test_a_failed_batch_raises_and_can_be_merged_later(spark, awkward, tmp_path)
     tables = Tables(spark, awkward)
     totals = RunningTotals(str(tmp_path), tables["products"])
     with pytest.raises(Exception, match="unreadable"):
-        totals.merge("all", tables.sales().where(require(F.col("store_nbr") != 2, F.lit("unreadable"))))
-    totals.merge("all", tables.sales())
+        totals.merge(tables.sales().where(require(F.col("store_nbr") != 2, F.lit("unreadable"))))
+    totals.merge(tables.sales())
     assert_matches_sql(totals.read(), FAMILY_DAILY_SALES, awkward)
 
 
-@pytest.mark.parametrize("output", ["counted_cells", "totals"])
-def test_a_stopped_job_resumes_without_counting_twice(spark, sample, tmp_path, output):
-    with stop_at_commit(output, version=2), pytest.raises(InterruptedError):
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_stopped_job_resumes_without_counting_twice(spark, sample, tmp_path, after_commit):
+    with stop_at_commit("family_daily_sales", version=2, after=after_commit), pytest.raises(InterruptedError):
         family_daily_sales(spark, sample, str(tmp_path))
     assert_matches_sql(family_daily_sales(spark, sample, str(tmp_path)), FAMILY_DAILY_SALES, sample)
 
@@ -50,15 +53,31 @@ def test_a_rerun_skips_finished_batches_and_adds_late_rows(spark, tmp_path):
     assert run(on_time) == [(august(2), "Bread", 3.0)]
     assert set(output.rglob("*")) == files
     assert run(on_time, late) == [(august(2), "Bread", 7.0)]
+    assert run() == []
+
+
+def test_a_rerun_follows_corrected_sales_and_families(spark, sample, tmp_path):
+    folder, output = tmp_path / "input", tmp_path / "output"
+    folder.mkdir()
+    for name in "daily_sales", "sales_feed", "products":
+        (folder / f"{name}.parquet").symlink_to(f"{sample}/{name}.parquet")
+    renamed = Tables(spark, sample)["products"].withColumn("family", F.upper("family"))
+    before = rows_of(family_daily_sales(spark, str(folder), str(output)))
+    for change in partial(upsert_sales_feed, spark, sample, str(folder)), partial(store, renamed, f"{folder}/products"):
+        change()
+        after = rows_of(family_daily_sales(spark, str(folder), str(output)))
+        assert after == list(map(pytest.approx, rows_of(family_daily_sales(spark, str(folder))))) != before
+        before = after
+    assert not list(output.rglob("counted_cells"))
 
 
 def test_the_marks_of_an_unfinished_batch_hide_no_cell_from_other_batches(spark, awkward, tmp_path):
     tables = Tables(spark, awkward)
     totals = RunningTotals(str(tmp_path), tables["products"])
     with stop_at_commit("totals", version=1), pytest.raises(InterruptedError):
-        totals.merge("all", tables.sales())
+        totals.merge(tables.sales())
     for condition in ("month(date) = 8", "month(date) <> 8"):
-        totals.merge(None, tables.sales().where(condition))
+        totals.merge(tables.sales().where(condition))
     assert_matches_sql(totals.read(), FAMILY_DAILY_SALES, awkward)
 
 
@@ -66,6 +85,6 @@ def test_one_ledger_row_tells_all_days_of_a_month_apart(spark, awkward, tmp_path
     sales = spark.createDataFrame([(day, august(day), 1, 10, float(day), None) for day in range(1, 32)], SALES)
     totals = RunningTotals(str(tmp_path), Tables(spark, awkward)["products"])
     for condition in ("id % 2 = 1", "true"):
-        totals.merge(None, sales.where(condition))
+        totals.merge(sales.where(condition))
     assert rows_of(totals.read().where("unit_sales <> 0")) == [(august(day), "Bread", day) for day in range(1, 32)]
     assert StoredTable(spark, str(tmp_path / "counted_cells")).read().count() == 1

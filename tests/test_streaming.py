@@ -5,11 +5,14 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.jobs import JOBS
+from demandcast.sources.sales_table import SalesTable
 from demandcast.sources.schemas import SALES
 from demandcast.sources.stored_table import StoredTable
 from demandcast.sources.tables import Tables
+from demandcast.sources.versions import current_paths
 from demandcast.streaming import catch_up_sql, live_tables
 from demandcast.streaming.runner import StreamFolder, read_arrivals
 from tests.awkward_tables import awkward_tables
@@ -24,6 +27,7 @@ STREAMS = {
     "stream_forecast_mean_log": "daily_sales",
     "stream_forecast_error": "daily_sales",
 }
+OUTPUTS = dict(zip(STREAMS, ["daily_sales", "pairs", "totals", "forecast", "errors"]))
 
 
 def run_and_compare(spark, name, data_dir, output_dir):
@@ -31,6 +35,12 @@ def run_and_compare(spark, name, data_dir, output_dir):
     assert_matches_sql(result, getattr(catch_up_sql, name.upper()), str(data_dir))
 
 
+def store_input(spark, data_dir: Path, name: str):
+    table = (SalesTable if name == "daily_sales" else StoredTable)(spark, str(data_dir / name))
+    table.replace(Tables(spark, str(data_dir))[name])
+    return table
+
+
 def finished_batches(output_dir: Path, name: str) -> int:
     return len(list((output_dir / name / "progress" / "commits").glob("[0-9]*")))
 
@@ -53,19 +63,42 @@ def test_a_restarted_stream_takes_in_late_and_repeated_rows(spark, awkward, tmp_
     assert finished_batches(tmp_path, name) == 4
 
 
-@pytest.mark.parametrize("after_commit", [False, True])
-@pytest.mark.parametrize(
-    ("name", "output"), [("stream_ingest_feed", "daily_sales"), ("stream_family_daily_sales", "totals")]
-)
-def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, awkward, tmp_path, name, output, after_commit):
-    with stop_at_commit(output, version=2, after=after_commit), pytest.raises(Exception, match="InterruptedError"):
-        JOBS[name](spark, awkward, str(tmp_path))
-    run_and_compare(spark, name, awkward, tmp_path)
+@pytest.mark.parametrize("stored", [False, True])
+@pytest.mark.parametrize(("name", "output"), OUTPUTS.items())
+def test_stops_in_a_row_double_nothing_and_a_rerun_does_nothing(spark, awkward, tmp_path, name, output, stored):
+    data_dir, output_dir = shutil.copytree(awkward, tmp_path / "input"), tmp_path / "output"
+    if stored:
+        store_input(spark, data_dir, STREAMS[name])
+    for table, after_commit in ("landing", False), (output, False), (output, False), (output, True):
+        with stop_at_commit(table, version=1, after=after_commit), pytest.raises(Exception) as stop:
+            JOBS[name](spark, str(data_dir), str(output_dir))
+        assert "InterruptedError" in stop.exconly()
+    run_and_compare(spark, name, data_dir, output_dir)
+
+    files = set(output_dir.rglob("*.parquet")), finished_batches(output_dir, name)
+    run_and_compare(spark, name, data_dir, output_dir)
+    assert (set(output_dir.rglob("*.parquet")), finished_batches(output_dir, name)) == files
     if name == "stream_ingest_feed":
-        quarantine = StoredTable(spark, str(tmp_path / name / "quarantine"))
+        quarantine = StoredTable(spark, str(output_dir / name / "quarantine"))
         assert rows_of(quarantine.read()) == rows_of(JOBS["quarantine_feed_lines"](spark, awkward))
 
 
+@pytest.mark.parametrize("name", ["stream_distinct_pairs", "stream_family_daily_sales", "stream_forecast_mean_log"])
+def test_only_changed_months_land_and_a_batch_without_news_writes_nothing(spark, awkward, tmp_path, name):
+    data_dir = shutil.copytree(awkward, tmp_path / "input")
+    sales = store_input(spark, data_dir, "daily_sales")
+    run_and_compare(spark, name, data_dir, tmp_path)
+    table, batches = StoredTable(spark, str(tmp_path / name / OUTPUTS[name])), finished_batches(tmp_path, name)
+    version, july = table.version(), sales.read().where("trunc(date, 'month') = '2017-07-01'")
+
+    sales.upsert(july.limit(1).withColumn("line_id", F.lit(1).cast("bigint")))
+    run_and_compare(spark, name, data_dir, tmp_path)
+    _, landed = current_paths(spark, str(tmp_path / name / "landing"))
+    assert spark.read.parquet(landed).count() == july.count()
+    assert finished_batches(tmp_path, name) > batches
+    assert table.version() == version
+
+
 def test_a_running_stream_keeps_its_table_current(spark, awkward, tmp_path):
     landing, settings = tmp_path / "landing", spark.conf.getAll
     landing.mkdir()

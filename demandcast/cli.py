@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -15,26 +15,30 @@ from demandcast.session import job_session
 from demandcast.sources.stored_table import store
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A subcommand for each job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="demandcast", description="Retail demand analytics and forecasting on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--input", dest="data_dir", required=True, help="folder that holds the input")
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name == "output_dir":
                 command.add_argument("--output", dest="output_dir", required=True, help="folder for what it writes")
-            elif parameter.default is not parameter.empty:
+            elif parameter.name == "exclude":
+                command.add_argument("--exclude", nargs="*", default=parameter.default, help="features to leave out")
+            elif parameter.default is parameter.empty:
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", required=True)
+            else:
                 _add_option(command, parameter.name, parameter.default)
         command.add_argument("--result", metavar="TABLE", help="also store all returned rows as a table at this path")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows that it returns."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    """Run one of ``jobs`` and print the first rows that it returns."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_path = options.pop("job"), options.pop("result")
     if "period" in options:
         options["period"] = Period(*options["period"])
@@ -42,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["schedule"] = Schedule(options.pop("as_of"))
 
     spark = job_session(SparkSession.builder.appName(f"demandcast {name}"))
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if result_path:
         result = store(result, result_path)
     result.show()

@@ -8,43 +8,47 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.metrics import weighted_mean
+from demandcast.functions.metrics import weighted_mean, weighted_rmse
 from demandcast.models.tree_inputs import Inputs
 from demandcast.workspace import checkpoint
 
 LABEL = "log_sales"
-_NUMERIC_BINS = 64
-# However few the rows, a leaf need not hold more than this share of them.
-_MAX_LEAF_MINIMUM = 0.25
+_RESIDUALS = ("features", f"{LABEL} - prediction AS {LABEL}", "weight")
+_MLLIB = "org.apache.spark.ml.regression"
+# MLlib has one setting for both: a category with more values than this also gives the numbers finer thresholds.
+_LEAST_BINS = 128
 # A tree level is one short job, so tasks must be worth starting, yet small enough to be cached.
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
-# Tables with more distinct rows than this seldom overfit early, so a trial would be wasted on them.
-_MAX_TRIAL_ROWS = 2_000_000
+# Residuals are computed from the trees since their last checkpoint, so this bounds the cost of a round.
+_CHECKPOINT_ROUNDS = 10
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to boost. A depth of 5 allows 32 leaves; ``patience`` is in rounds without validation gain.
-
-    MLlib can neither wait out a patience nor resume a fit, so the stop is found on the validation
-    errors of a finished fit. A model that tends to stop early sets ``trial_rounds``: all ``rounds``
-    are then trained only if it has not stopped within those.
-    """
+    """How to boost. A depth of 5 allows 32 leaves; ``patience`` is in rounds without validation gain."""
 
     rounds: int
     depth: int = 5
     rate: float = 0.1
     patience: int = 10
-    trial_rounds: int | None = None
     min_leaf_rows: int = 20
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.rounds, self.patience) < 1:
+            raise ValueError("rounds and patience must be at least 1")
+
+    def goes_on(self, errors: Sequence[float]) -> bool:
+        """Whether another round follows those with these validation errors. Only a strictly lower one is a gain."""
+        return not errors or len(errors) < min(best_round(errors) + self.patience, self.rounds)
+
 
 @dataclass(frozen=True)
 class FittedTrees:
@@ -93,36 +97,30 @@ def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation:
     if n_examples < widest:
         # MLlib wants a row per category value. Doubling every row changes no split and no leaf.
         examples = examples.unionByName(examples)
-    learner = GBTRegressor(
-        labelCol=LABEL,
-        weightCol="weight",
-        maxIter=boosting.rounds,
-        maxDepth=boosting.depth,
-        # MLlib fits each tree to twice the residual, the gradient of its squared loss.
-        stepSize=boosting.rate / 2,
-        maxBins=max(_NUMERIC_BINS, widest),
-        # A merged row stands for many, so the smallest leaf is stated as a share of the weight.
-        minWeightFractionPerNode=min(boosting.min_leaf_rows / n_rows, _MAX_LEAF_MINIMUM),
-        seed=boosting.seed,
-    )
+    # A merged row stands for many, so the smallest leaf is stated as a share of the weight. MLlib takes only shares
+    # below a half; with more than that no split is possible.
+    leaf_share = boosting.min_leaf_rows / n_rows
+    growth = {
+        "labelCol": LABEL,
+        "weightCol": "weight",
+        "maxDepth": boosting.depth if leaf_share <= 0.5 else 0,
+        "maxBins": max(_LEAST_BINS, widest),
+        "minWeightFractionPerNode": min(leaf_share, math.nextafter(0.5, 0)),
+        "seed": boosting.seed,
+    }
     vectors = _spread_over_tasks(encoder.transform(examples), inputs, n_examples)
-    if validation is None or validation.isEmpty():
+    if validation is None or not (n_held_out := validation.count()):
+        # MLlib fits each tree to twice the residual, the gradient of its squared loss.
+        learner = GBTRegressor(maxIter=boosting.rounds, stepSize=boosting.rate / 2, **growth)
         return FittedTrees(inputs, encoder, learner.fit(vectors))
-    held_out = encoder.transform(validation.withColumns(inputs.prepared())).select("features", LABEL, "weight")
-    if n_examples > _MAX_TRIAL_ROWS:
-        boosting = replace(boosting, trial_rounds=None)
-    return FittedTrees(inputs, encoder, *_fit_until_no_gain(learner, vectors, held_out, boosting))
+    held_out = _spread_over_tasks(encoder.transform(validation.withColumns(inputs.prepared())), inputs, n_held_out)
+    ensemble, errors = _fit_until_no_gain(DecisionTreeRegressor(**growth), vectors, held_out, boosting)
+    return FittedTrees(inputs, encoder, ensemble, errors)
 
 
-def until_no_gain(errors: Sequence[float], patience: int) -> tuple[float, ...]:
-    """``errors`` up to the round that completes ``patience`` rounds without a strictly lower minimum."""
-    best = 0
-    for index, error in enumerate(errors):
-        if error < errors[best]:
-            best = index
-        if index - best == patience:
-            return tuple(errors[: index + 1])
-    return tuple(errors)
+def best_round(errors: Sequence[float]) -> int:
+    """The first round, from 1, with the lowest error."""
+    return errors.index(min(errors)) + 1
 
 
 def _merge_equal_rows(train: DataFrame, inputs: Inputs) -> DataFrame:
@@ -148,26 +146,34 @@ def _spread_over_tasks(encoded: DataFrame, inputs: Inputs, n_rows: int) -> DataF
 
 
 def _fit_until_no_gain(
-    learner: GBTRegressor, vectors: DataFrame, held_out: DataFrame, boosting: Boosting
+    learner: DecisionTreeRegressor, vectors: DataFrame, held_out: DataFrame, boosting: Boosting
 ) -> tuple[GBTRegressionModel, tuple[float, ...]]:
-    """The ensemble of the best round, and the error of every round up to the stop."""
-    for budget in filter(None, (boosting.trial_rounds, boosting.rounds)):
-        ensemble = learner.setMaxIter(min(budget, boosting.rounds)).fit(vectors)
-        curve = [math.sqrt(loss) for loss in ensemble.evaluateEachIteration(held_out, "squared")]
-        errors = until_no_gain(curve, boosting.patience)
-        best_round = errors.index(min(errors)) + 1
-        if len(errors) in (best_round + boosting.patience, boosting.rounds):
-            break
-    return _first_trees(ensemble, best_round), errors
-
-
-def _first_trees(ensemble: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The ensemble cut after ``count`` trees, through a public constructor that PySpark does not wrap."""
-    whole = ensemble._java_obj
-    constructor = "org.apache.spark.ml.regression.GBTRegressionModel"
-    return GBTRegressionModel(
-        ensemble._new_java_obj(constructor, ensemble.uid, whole.trees()[:count], whole.treeWeights()[:count])
-    )
+    """The ensemble of the best round, and the error of every round up to the stop.
+
+    MLlib's booster cannot wait out a patience, so its trees are grown here one at a time, each on the residuals
+    of those before. As there, the first has full weight.
+    """
+    weights = [1.0, *[boosting.rate] * (boosting.rounds - 1)]
+    trees, errors = [], []
+    saved, n_saved = (vectors, held_out), 0
+    while boosting.goes_on(errors):
+        if len(trees) - n_saved == _CHECKPOINT_ROUNDS:
+            saved, n_saved = (checkpoint(vectors), checkpoint(held_out)), len(trees)
+            vectors = saved[0]
+        trees.append(learner.fit(vectors))
+        latest = _ensemble(trees[n_saved:], weights[n_saved:])
+        vectors, held_out = (latest.transform(rows).selectExpr(*_RESIDUALS) for rows in saved)
+        errors.append(held_out.agg(weighted_rmse(F.col(LABEL), F.lit(0.0), F.col("weight"))).first()[0])
+    return _ensemble(trees[: best_round(errors)], weights), tuple(errors)
+
+
+def _ensemble(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
+    """The trees under their leading ``weights``, through a public constructor that PySpark does not wrap."""
+    first, jvm = trees[0], SparkContext._jvm
+    tree_class = getattr(jvm, f"{_MLLIB}.DecisionTreeRegressionModel")
+    members = first._new_java_array([tree._java_obj for tree in trees], tree_class)
+    factors = first._new_java_array([float(weight) for weight in weights[: len(trees)]], jvm.double)
+    return GBTRegressionModel(getattr(jvm, f"{_MLLIB}.GBTRegressionModel")(first.uid, members, factors))
 
 
 def _one_unsold_cell(spark: SparkSession, inputs: Inputs) -> DataFrame:

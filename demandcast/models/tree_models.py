@@ -27,6 +27,8 @@ BY_PROMOTED_PAIR = ("store_nbr", "item_nbr", "onpromotion")
 MEAN_KEYS = (("item_nbr",), ("store_nbr", "item_nbr"), BY_PROMOTED_PAIR)
 TWO_WEEK_MEANS = mean_encodings(MEAN_KEYS)
 ONE_WEEK_MEANS = mean_encodings(MEAN_KEYS, ONE_WEEK_BLOCKS)
+# Largely implied by an item's class and a store's cluster and state.
+MINOR_ATTRIBUTES = ("perishable", "family", "city", "type")
 
 
 @dataclass(frozen=True)
@@ -49,18 +51,36 @@ class TreeModel:
         coded = (*CODED_PRODUCT_COLUMNS, *CODED_STORE_COLUMNS) if self.ordinal else ()
         return tuple(code_name(name) if name in coded else name for name in self.attributes)
 
-    def without(self, *attributes: str) -> TreeModel:
-        """This model with some attributes left out; the others keep their order."""
-        return replace(self, attributes=tuple(name for name in self.attributes if name not in attributes))
-
-    def dimensions(self, products: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    @property
+    def inputs(self) -> Inputs:
+        """The feature table's columns, by how the trees treat them."""
+        if self.ordinal:
+            return Inputs(numbers=(*self.attribute_columns, *self.history.names))
+        return Inputs(categories=self.attribute_columns, numbers=tuple(self.history.names))
+
+    def without(self, *features: str) -> TreeModel:
+        """This model with some attributes, lags or means left out; the others keep their order."""
+        own = {*self.attributes, *self.history.names}
+        if not set(features) < own:
+            raise ValueError(f"only some of these features can be left out: {sorted(own)}")
+        attributes = tuple(name for name in self.attributes if name not in features)
+        return replace(self, attributes=attributes, history=self.history.without(features))
+
+    def adjusted(self, rounds: int, exclude: Sequence[str] = ()) -> TreeModel:
+        """This model with another number of rounds, and without the features to ``exclude``."""
+        return replace(self.without(*exclude), boosting=replace(self.boosting, rounds=rounds))
+
+    def dimensions(
+        self, products: DataFrame, stores: DataFrame, coded_like: tuple[DataFrame, DataFrame] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The item and store tables in the form that this model's attributes come from."""
         if not self.ordinal:
             return products, stores
+        known_products, known_stores = coded_like or (products, stores)
         coded_products, coded_stores = run_concurrently(
             products.sparkSession,
-            lambda: broadcast_if_small(label_encode(products, CODED_PRODUCT_COLUMNS).fillna(0)),
-            lambda: broadcast_if_small(label_encode(stores, CODED_STORE_COLUMNS).fillna(0)),
+            lambda: broadcast_if_small(label_encode(products, CODED_PRODUCT_COLUMNS, known_products).fillna(0)),
+            lambda: broadcast_if_small(label_encode(stores, CODED_STORE_COLUMNS, known_stores).fillna(0)),
         )
         return coded_products, coded_stores
 
@@ -73,9 +93,7 @@ class TreeModel:
 
     def fit(self, train: DataFrame, validation: DataFrame | None = None) -> FittedTrees:
         """Train on a feature table, stopping early if one for ``validation`` is given."""
-        categories = () if self.ordinal else self.attribute_columns
-        numbers = (*(self.attribute_columns if self.ordinal else ()), *self.history.names)
-        return fit_trees(train, Inputs(categories=categories, numbers=numbers), self.boosting, validation)
+        return fit_trees(train, self.inputs, self.boosting, validation)
 
 
 ATTRIBUTE_MODEL = TreeModel(Boosting(rounds=200))
@@ -83,15 +101,15 @@ UNPROMOTED_MODEL = TreeModel(Boosting(rounds=100)).without("onpromotion")
 LAG_MODEL = TreeModel(
     Boosting(rounds=150),
     HistoryFeatures(SEVEN_LAGS, mean_encodings([BY_PROMOTED_PAIR])),
-).without("perishable", "family", "city", "type")
-FINAL_LAG_MODEL = replace(LAG_MODEL, boosting=Boosting(rounds=100))
+).without(*MINOR_ATTRIBUTES)
+FINAL_LAG_MODEL = LAG_MODEL.adjusted(rounds=100)
 ENCODED_MODEL = TreeModel(
     Boosting(rounds=150),
     HistoryFeatures(THREE_LAGS, TWO_WEEK_MEANS + ONE_WEEK_MEANS),
     zero_filled=True,
 )
 ORDINAL_MODEL = TreeModel(
-    Boosting(rounds=150, depth=6, rate=0.3, trial_rounds=80),
+    Boosting(rounds=150, depth=6, rate=0.3),
     HistoryFeatures(SEVEN_LAGS, TWO_WEEK_MEANS),
     zero_filled=True,
     ordinal=True,

@@ -16,7 +16,7 @@ from demandcast.models.tree_models import EXAMPLE_COLUMNS, TreeModel
 from demandcast.operators.attributes import add_attributes
 from demandcast.operators.folds import mark_periods, period_cells
 from demandcast.operators.forecasts import complete
-from demandcast.operators.panel import Panel
+from demandcast.operators.panel import UNITS, Panel
 from demandcast.periods import TRAIN, VALIDATION, Fold, Period, Schedule, span_of
 from demandcast.sources.tables import Tables
 from demandcast.workspace import checkpoint, map_concurrently
@@ -48,8 +48,8 @@ class ModelData(ABC):
         """The feature table of a fold's training or validation cells."""
 
     def checkpointed(self) -> Self:
-        """Compute the series once, for work that builds several feature tables."""
-        return replace(self, panel=self.panel.checkpointed())
+        """Compute the log sales and promotions once, for work that builds several feature tables."""
+        return replace(self, panel=replace(self.panel, series=checkpoint(self.panel.series.drop(UNITS))))
 
     def fit_folds(self, folds: list[Fold] | None = None) -> dict[int, FoldFit]:
         """Fit the given folds, or else all of them, side by side."""
@@ -70,10 +70,18 @@ class SharedGrid(ModelData):
     dimensions: tuple[DataFrame, DataFrame]
 
     @classmethod
-    def load(cls, tables: Tables, model: TreeModel, schedule: Schedule) -> SharedGrid:
-        """Plan the series of the modelling window."""
-        dimensions = model.dimensions(tables["products"], tables["stores"])
-        panel = Panel.grid(tables.sales(schedule.modelling)).with_attributes(*dimensions)
+    def load(
+        cls,
+        tables: Tables,
+        model: TreeModel,
+        schedule: Schedule,
+        cells: Period | None = None,
+        coded_like: tuple[DataFrame, DataFrame] | None = None,
+    ) -> SharedGrid:
+        """Plan the series of the modelling window, or of just the days that ``cells`` and future rows read."""
+        dimensions = model.dimensions(tables["products"], tables["stores"], coded_like)
+        days = cells and model.history.days_read(cells, schedule.as_of)
+        panel = Panel.grid(tables.sales(schedule.modelling), days).with_attributes(*dimensions)
         return cls(model, panel, schedule.long_folds, schedule, dimensions)
 
     def examples(self, period: Period, cutoff: date | None = None) -> DataFrame:
@@ -84,17 +92,19 @@ class SharedGrid(ModelData):
         """Both tables of a fold are built from what was known when its training ended."""
         return self.examples(fold.roles[role], cutoff=fold.train.last)
 
-    def forecast(self, horizon: DataFrame) -> DataFrame:
-        """Refit on the latest weeks, and give each horizon id its ``unit_sales``.
+    def refit(self) -> FittedTrees:
+        """Train all of the model's rounds on the latest three half-months."""
+        return self.model.fit(self.examples(self.schedule.refit))
 
-        Rows of unknown items or stores are not ``modelled`` and get 0.
-        """
-        data = self.checkpointed()
-        trees = self.model.fit(data.examples(self.schedule.refit))
+    def future_examples(self, horizon: DataFrame) -> DataFrame:
+        """The ``id`` and features of the horizon rows of known items and stores."""
         known = add_attributes(horizon, *self.dimensions)
-        future = self.model.feature_table(self.model.history.for_future(known, data.panel, self.schedule.as_of), ["id"])
+        return self.model.feature_table(self.model.history.for_future(known, self.panel, self.schedule.as_of), ["id"])
+
+    def forecast(self, trees: FittedTrees, horizon: DataFrame) -> DataFrame:
+        """Each horizon id with its ``unit_sales``. Rows of unknown items or stores are not ``modelled`` and get 0."""
         units = to_units(F.col("prediction")).alias("unit_sales")
-        modelled = trees.predict(future).select("id", units, F.lit(True).alias("modelled"))
+        modelled = trees.predict(self.future_examples(horizon)).select("id", units, F.lit(True).alias("modelled"))
         return complete(horizon, modelled).fillna({"modelled": False})
 
 

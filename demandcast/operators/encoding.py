@@ -30,9 +30,13 @@ def code_name(column: str) -> str:
     return f"{column}_code"
 
 
-def label_encode(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each column by codes that number its distinct values from 0, ascending. Nulls stay."""
-    values = stack({name: table.select(name).where(F.col(name).isNotNull()) for name in columns}, "_column")
+def label_encode(table: DataFrame, columns: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Replace each column by codes that number its distinct values from 0, ascending. Nulls stay.
+
+    With ``like``, the codes are those of that table, and values that it lacks become null.
+    """
+    known = table if like is None else like
+    values = stack({name: known.select(name).where(F.col(name).isNotNull()) for name in columns}, "_column")
     numbered = number_rows(values.distinct(), columns, within=["_column"])
     encoded = table
     for name in columns:

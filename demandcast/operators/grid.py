@@ -42,9 +42,9 @@ class TradingDays:
         """Find the trading days with one scan of the date column."""
         return cls(tuple(sorted(row.date for row in sales.select("date").distinct().collect())))
 
-    def until(self, cutoff: date | None) -> TradingDays:
-        """The axis without the days after ``cutoff``; the others keep their positions."""
-        return self if cutoff is None else TradingDays(self.days[: bisect_right(self.days, cutoff)])
+    def within(self, period: Period) -> TradingDays:
+        """The part of the axis that lies in ``period``."""
+        return TradingDays(self.days[bisect_left(self.days, period.first) : bisect_right(self.days, period.last)])
 
     def as_array(self) -> Column:
         """The days as a constant array."""

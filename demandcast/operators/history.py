@@ -6,7 +6,7 @@ features that it was trained on.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import calendar_columns
+from demandcast.operators.grid import TradingDays
 from demandcast.operators.panel import LOGS, SERIES_COLUMNS, Panel, totals_by_promotion, totals_of
 from demandcast.operators.reshape import text_values
-from demandcast.periods import TWO_WEEK_BLOCKS, Blocks, Period
+from demandcast.periods import ALL_TIME, TWO_WEEK_BLOCKS, Blocks, Period
 from demandcast.sources.schemas import PAIR
 from demandcast.workspace import measured
 
@@ -75,6 +76,19 @@ class HistoryFeatures:
         """The columns that these features add."""
         return [*map(lag_name, self.lags), *(mean.name for mean in self.means)]
 
+    def without(self, names: Collection[str]) -> HistoryFeatures:
+        """These features, less the named ones."""
+        lags = tuple(lag for lag in self.lags if lag_name(lag) not in names)
+        return HistoryFeatures(lags, tuple(mean for mean in self.means if mean.name not in names))
+
+    def days_read(self, period: Period, anchor: date) -> Period:
+        """The days that a panel needs for the cells in ``period`` and for future rows."""
+        needed = [period, self._scoring_lags(anchor), Period.ending(period.first, max(self.lags, default=0) + 1)]
+        for blocks in (mean.blocks for mean in self.means):
+            needed.append(Period.ending(anchor, blocks.scoring_days))
+            needed += [blocks.history(anchor, block) for block in blocks.touching(anchor, period)]
+        return Period.covering(needed)
+
     def for_cells(self, panel: Panel, period: Period, anchor: date, cutoff: date | None = None) -> DataFrame:
         """The panel's cells in ``period`` with their calendar columns and these features.
 
@@ -89,25 +103,27 @@ class HistoryFeatures:
             return blocks.number(anchor) - blocks.touching(anchor, period).start
 
         tables = _MeanTables(panel, self.means, histories)
-        indices = self._indices(panel, cutoff, history_index)
+        indices = self._indices(panel, ALL_TIME.until(cutoff), history_index)
         cells = panel.unroll(tables.join_shared(tables.series()), panel.span(period), calendar_columns() | indices)
         return self._look_up(cells)
 
     def for_future(self, rows: DataFrame, panel: Panel, anchor: date) -> DataFrame:
-        """``rows`` to forecast with the same columns added. Means cover the last days up to ``anchor``."""
+        """``rows`` to forecast with the same columns added. Lags and means read the last days up to ``anchor``."""
         tables = _MeanTables(panel, self.means, lambda blocks: [Period.ending(anchor, blocks.scoring_days)])
         own = tables.series().select(*PAIR, LOGS, *(mean.name for mean in self.means if mean.per_series))
-        indices = self._indices(panel, anchor, lambda _: F.lit(0))
+        indices = self._indices(panel, self._scoring_lags(anchor), lambda _: F.lit(0))
         # The series are joined last, so that no shuffle carries a copy of them for every row.
         joined = tables.join_shared(rows).join(own, PAIR, "left")
         return self._look_up(joined.withColumns(calendar_columns() | indices))
 
-    def _indices(
-        self, panel: Panel, cutoff: date | None, history_index: Callable[[Blocks], Column]
-    ) -> dict[str, Column]:
+    def _scoring_lags(self, anchor: date) -> Period:
+        """The days that the lags of future rows may read, however long the panel is."""
+        return Period.ending(anchor, max((TWO_WEEK_BLOCKS.scoring_days, *self.lags)))
+
+    def _indices(self, panel: Panel, known: Period, history_index: Callable[[Blocks], Column]) -> dict[str, Column]:
         """Where in its array each feature is found, which depends on a row's date alone."""
-        known = panel.days.until(cutoff)
-        places = [known.position(F.date_sub("date", lag)) for lag in self.lags]
+        days, start = panel.days.within(known), panel.days.span(known)["start"]
+        places = [start + days.position(F.date_sub("date", lag)) for lag in self.lags]
         places += [history_index(mean.blocks) for mean in self.means]
         return dict(zip(map(_index_name, self.names), places))
 

@@ -1,9 +1,12 @@
 """Boosted trees on small tables whose signal is known."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 
-from demandcast.models.boosting import Boosting, fit_trees, until_no_gain
+from demandcast.models.boosting import Boosting, fit_trees
 from demandcast.models.tree_inputs import Inputs
 from demandcast.operators.folds import score_cells
 
@@ -24,11 +27,11 @@ def noisy(spark, seed):
 
 
 @pytest.mark.parametrize(
-    ("errors", "kept"),
-    [([3, 2, 1], 3), ([1, 1, 1, 0], 3), ([3, 4, 2, 2, 2, 0], 5), ([2, 3], 2), ([], 0)],
+    ("errors", "trained"), [([9, 8, 7, 6, 5, 4, 3], 6), ([1, 1, 1, 0], 3), ([3, 4, 2, 2, 2, 0], 5), ([2, 3, 4], 3)]
 )
-def test_boosting_stops_when_its_patience_runs_out(errors, kept):
-    assert until_no_gain(errors, patience=2) == tuple(errors[:kept])
+def test_boosting_stops_when_its_patience_or_its_rounds_run_out(errors, trained):
+    goes_on = [Boosting(rounds=6, patience=2).goes_on(errors[:count]) for count in range(trained + 1)]
+    assert goes_on == [True] * trained + [False]
 
 
 @pytest.mark.parametrize("inputs", [CATEGORY, INDICATORS])
@@ -55,15 +58,29 @@ def test_each_later_tree_closes_the_rate_of_the_remaining_error(spark):
     assert predictions(fit, train) == pytest.approx([0.9, 1.1, 10.9, 11.1])
 
 
-def test_early_stopping_keeps_the_best_round_with_or_without_a_trial(spark):
+@pytest.mark.parametrize("limit", [3, 30])
+def test_no_tree_is_trained_after_the_stop(spark, limit):
     train, validation = noisy(spark, 1), noisy(spark, 2)
-    settings = {"rounds": 14, "depth": 2, "rate": 1.0, "patience": 2, "min_leaf_rows": 0}
-    fit = fit_trees(train, CATEGORY, Boosting(**settings), validation)
-    assert 1 < fit.rounds == np.argmin(fit.errors) + 1 == len(fit.errors) - 2 < 10
+    settings = Boosting(rounds=limit, depth=2, rate=1.0, min_leaf_rows=0)
+    with patch.object(DecisionTreeRegressor, "fit", autospec=True, side_effect=DecisionTreeRegressor.fit) as grown:
+        fit = fit_trees(train, CATEGORY, settings, validation)
+    assert 1 < fit.rounds == np.argmin(fit.errors) + 1 < 15
+    assert grown.call_count == len(fit.errors) == min(fit.rounds + 10, limit)
     assert score_cells(fit.predict(validation)).first().error == pytest.approx(fit.error)
-    for trial_rounds in (2, 12):
-        tried = fit_trees(train, CATEGORY, Boosting(trial_rounds=trial_rounds, **settings), validation)
-        assert tried.errors == pytest.approx(fit.errors)
+
+
+def test_trees_grown_one_at_a_time_are_those_of_a_fixed_number_of_rounds(spark):
+    train, settings = noisy(spark, 1), Boosting(rounds=12, depth=2)
+    stepwise, at_once = (fit_trees(train, CATEGORY, settings, validation) for validation in (train, None))
+    assert stepwise.rounds == 12
+    assert stepwise.split_counts() == at_once.split_counts()
+    assert predictions(stepwise, noisy(spark, 3)) == pytest.approx(predictions(at_once, noisy(spark, 3)))
+
+
+@pytest.mark.parametrize(("n_each", "expected"), [(19, 5.0), (20, 10.0)])
+def test_a_leaf_needs_as_many_rows_in_a_tiny_table(spark, n_each, expected):
+    train = spark.createDataFrame([("a", 0.0, 10.0, 1.0), ("b", 0.0, 0.0, 1.0)] * n_each, SCHEMA)
+    assert predictions(fit_trees(train, CATEGORY, Boosting(rounds=1)), train)[0] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], 0.0), ([("a", 1.0, 2.5, 1.0)], 2.5)])

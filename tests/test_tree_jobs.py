@@ -1,22 +1,31 @@
 """The tree jobs, judged by their rows and by their accuracy on held-out days.
 
-Ensembles are cut to a few trees unless ``--all-trees`` is given. The accuracy required is the same.
+Most jobs are asked for only a few trees unless ``--all-trees`` is given. The accuracy required is the same.
 """
 
-from dataclasses import replace
+import inspect
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 
-from demandcast.models import boosting, cold_start, tree_models
+from demandcast.models import tree_models
+from demandcast.models.cold_start import COLD_START_BOOSTING
+from demandcast.models.stored_model import StoredModel
+from demandcast.models.workflow import SharedGrid
+from demandcast.periods import DEFAULT_SCHEDULE
 from demandcast.plans import trees
 from demandcast.plans.baselines_sql import FORECAST_MEAN_LOG, FORECAST_PROMO_MEAN_LOG
 from demandcast.plans.datasets_sql import SPLIT_KNOWN_UNKNOWN
-from demandcast.plans.features_sql import FEATURES_ATTRIBUTE_MODEL
+from demandcast.plans.features_sql import FEATURES_ATTRIBUTE_MODEL, HORIZON_FEATURES
+from demandcast.plans.neighbours import forecast_neighbours
 from demandcast.plans.sql_fragments import CATALOGUED, ERROR, LONG_FOLDS, SHORT_FOLDS, grid
 from demandcast.sources.forecast_files import read_forecast
 from demandcast.sources.stored_table import StoredTable
-from tests.support import assert_matches_sql, connect, rows_of
+from demandcast.sources.tables import Tables
+from demandcast.sources.versions import current_paths
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, connect, rows_of, write_tables
 
 FEW_TREES = 4
 SHARED_GRID = f"""
@@ -36,14 +45,17 @@ MODELLED = f"SELECT id, id IN (SELECT id FROM horizon {CATALOGUED}) AS modelled
 both_folders = pytest.mark.parametrize("tables", ["sample", "awkward"])
 
 
-@pytest.fixture(autouse=True)
-def ensemble_size(request, monkeypatch):
-    def fit_few(train, inputs, settings, validation=None):
-        return boosting.fit_trees(train, inputs, replace(settings, rounds=FEW_TREES), validation)
+@pytest.fixture
+def size(request):
+    return {} if request.config.getoption("--all-trees") else {"rounds": FEW_TREES}
 
-    if not request.config.getoption("--all-trees"):
-        for module in (tree_models, cold_start):
-            monkeypatch.setattr(module, "fit_trees", fit_few)
+
+def assert_written(result, path, decimals):
+    written = rows_of(read_forecast(result.sparkSession, str(path)))
+    expected = rows_of(result.select("id", "unit_sales"))
+    assert written == [(key, pytest.approx(units, abs=0.51 * 10**-decimals)) for key, units in expected]
+    lines = result.sparkSession.read.csv(current_paths(result.sparkSession, str(path)), header=True).collect()
+    assert {len(line.unit_sales.partition(".")[2]) for line in lines} == {decimals}
 
 
 def query(folder, sql, result):
@@ -62,11 +74,78 @@ def errors_of_the_training_mean(folder, cells):
     return np.ravel(connect(folder).sql(sql).fetchall())
 
 
+@pytest.mark.parametrize(
+    ("settings", "expected", "jobs"),
+    [
+        (tree_models.ATTRIBUTE_MODEL.boosting, (200, 5, 0.1, 10), [trees.backtest_trees_attributes]),
+        (tree_models.UNPROMOTED_MODEL.boosting, (100, 5, 0.1, 10), [trees.select_boosting_rounds]),
+        (tree_models.LAG_MODEL.boosting, (150, 5, 0.1, 10), [trees.backtest_trees_lags]),
+        (tree_models.FINAL_LAG_MODEL.boosting, (100, 5, 0.1, 10), [trees.forecast_trees_lags, trees.forecast_ensemble]),
+        (tree_models.ENCODED_MODEL.boosting, (150, 5, 0.1, 10), [trees.backtest_trees_encoded, FORECASTS[1]]),
+        (tree_models.ORDINAL_MODEL.boosting, (150, 6, 0.3, 10), [trees.backtest_trees_ordinal, FORECASTS[2]]),
+        (COLD_START_BOOSTING, (100, 5, 0.1, 10), [trees.forecast_cold_start]),
+    ],
+)
+def test_the_presets_have_their_rounds_depth_rate_and_patience(settings, expected, jobs):
+    assert astuple(settings)[:4] == expected
+    assert {inspect.signature(job).parameters["rounds"].default for job in jobs} == {settings.rounds}
+
+
+@pytest.mark.parametrize("model", [tree_models.FINAL_LAG_MODEL, tree_models.ENCODED_MODEL, tree_models.ORDINAL_MODEL])
+def test_a_refit_learns_from_the_whole_grid_and_scores_the_horizon_features(spark, awkward, model):
+    tables, schedule, names = Tables(spark, awkward), DEFAULT_SCHEDULE, model.history.names
+    whole, recent = (SharedGrid.load(tables, model, schedule, cells) for cells in (None, schedule.refit))
+    assert rows_of(recent.examples(schedule.refit)) == list(map(pytest.approx, rows_of(whole.examples(schedule.refit))))
+    columns = ", ".join(f"coalesce({name}, 0) AS {name}" if model.zero_filled else name for name in names)
+    for data in whole, recent:
+        scored = data.future_examples(tables["horizon"]).select("id", *names)
+        assert_matches_sql(scored, f"SELECT id, {columns} FROM ({HORIZON_FEATURES})", awkward)
+
+
+def test_a_job_leaves_out_the_named_features(spark, awkward):
+    left_out = ["city", "unit_sales_lag_13", "week1_mean_unit_sales_by_item_nbr"]
+    ranked = {row.feature for row in trees.feature_importance(spark, awkward, rounds=1, exclude=left_out).collect()}
+    assert len(ranked) == 17 and ranked.isdisjoint(left_out)
+    with pytest.raises(ValueError, match="left out"):
+        trees.feature_importance(spark, awkward, exclude=["colour"])
+
+
+def test_the_better_feature_list_is_refitted_with_its_median_rounds(spark, sample, tmp_path, size):
+    result = trees.tune_and_refit_trees(spark, sample, str(tmp_path), **size)
+    assert_written(result, tmp_path / "tune_and_refit_trees", decimals=4)
+    [found] = result.drop("id", "unit_sales", "modelled").distinct().collect()
+    full_is_better = round(np.mean(found.full_errors), 9) < round(np.mean(found.reduced_errors), 9)
+    assert found.feature_list == ("full" if full_is_better else "reduced")
+    assert found.rounds == sorted(found[f"{found.feature_list}_rounds"])[1]
+    exclude = () if full_is_better else tree_models.MINOR_ATTRIBUTES
+    direct = trees.forecast_trees_encoded(spark, sample, rounds=found.rounds, exclude=exclude)
+    assert rows_of(result[direct.columns]) == list(map(pytest.approx, rows_of(direct)))
+
+
+def test_a_stored_model_scores_like_the_fitted_one_under_each_plan(spark, awkward, tmp_path, size):
+    result = trees.rescore_saved_model(spark, awkward, str(tmp_path), **size)
+    assert_matches_sql(result.select("id", "modelled"), MODELLED, awkward)
+    for row in result.collect():
+        assert row.fitted_sales == row.unit_sales == (row.promoted_sales if row.onpromotion else row.regular_sales)
+    later = trees.forecast_saved_model(spark, awkward, str(tmp_path / "lag_model"))
+    assert rows_of(later) == rows_of(result[later.columns])
+
+
+def test_a_stored_model_keeps_its_settings_and_its_codes_as_the_catalogue_grows(spark, awkward, tmp_path):
+    model, tables = tree_models.ORDINAL_MODEL.adjusted(2, ["state"]), awkward_tables()
+    StoredModel.fit(Tables(spark, awkward), model, DEFAULT_SCHEDULE).save(str(tmp_path / "model"))
+    stored = StoredModel.load(spark, str(tmp_path / "model"))
+    assert stored.model == model
+    grown = write_tables(tmp_path / "grown", tables | {"products": [*tables["products"], (-777, "!first", 1, 0, 1.0)]})
+    before, after = (stored.history(Tables(spark, path), DEFAULT_SCHEDULE).dimensions[0] for path in (awkward, grown))
+    assert rows_of(after.where("item_nbr <> -777")) == rows_of(before)
+
+
 @both_folders
 @pytest.mark.parametrize("job", BACKTESTS)
-def test_a_backtest_predicts_every_validation_cell(spark, request, tmp_path, job, tables):
+def test_a_backtest_predicts_every_validation_cell(spark, request, tmp_path, size, job, tables):
     folder, (cells, share) = request.getfixturevalue(tables), BACKTESTS[job]
-    result = job(spark, folder, str(tmp_path))
+    result = job(spark, folder, str(tmp_path), **size)
     columns = ["fold", *tree_models.EXAMPLE_COLUMNS]
     assert_matches_sql(result[columns], f"SELECT {', '.join(columns)} FROM ({cells}) WHERE role = 'validation'", folder)
 
@@ -81,7 +160,7 @@ def test_a_backtest_predicts_every_validation_cell(spark, request, tmp_path, job
         assert (measured < share * errors_of_the_training_mean(folder, cells)).all()
 
 
-def test_the_chosen_round_is_the_first_with_the_lowest_error(spark, sample):
+def test_a_full_run_ends_ten_rounds_after_the_first_with_the_lowest_error(spark, sample):
     folds = trees.select_boosting_rounds(spark, sample).orderBy("fold").collect()
     sizes = connect(sample).sql(f"""
         SELECT fold, count(*) FILTER (role = 'train'), count(*) FILTER (role = 'validation')
@@ -89,12 +168,14 @@ def test_the_chosen_round_is_the_first_with_the_lowest_error(spark, sample):
     """)
     assert [fold[:3] for fold in folds] == sizes.fetchall()
     for fold, constant in zip(folds, errors_of_the_training_mean(sample, FEATURES_ATTRIBUTE_MODEL)):
-        assert fold.best_round == np.argmin(fold.errors) + 1 >= len(fold.errors) - 10
+        assert fold.best_round == np.argmin(fold.errors) + 1
+        assert len(fold.errors) == min(fold.best_round + 10, 100)
         assert fold.best_error == min(fold.errors) < constant
+    assert any(len(fold.errors) < 100 for fold in folds)
 
 
-def test_importance_ranks_all_twenty_features(spark, sample):
-    ranked = trees.feature_importance(spark, sample).orderBy("position").collect()
+def test_importance_ranks_all_twenty_features(spark, sample, size):
+    ranked = trees.feature_importance(spark, sample, **size).orderBy("position").collect()
     model, splits = tree_models.ENCODED_MODEL, {row.feature: row.splits for row in ranked}
     assert [row.position for row in ranked] == list(range(1, 21))
     assert list(splits) == sorted([*model.attributes, *model.history.names], key=lambda name: (-splits[name], name))
@@ -104,14 +185,13 @@ def test_importance_ranks_all_twenty_features(spark, sample):
 
 @both_folders
 @pytest.mark.parametrize("job", FORECASTS)
-def test_a_forecast_covers_the_horizon_and_follows_recent_levels(spark, request, tmp_path, job, tables):
+def test_a_forecast_covers_the_horizon_and_follows_recent_levels(spark, request, tmp_path, size, job, tables):
     folder = request.getfixturevalue(tables)
-    result = job(spark, folder, str(tmp_path))
+    result = job(spark, folder, str(tmp_path), **size)
     assert_matches_sql(result.select("id", "modelled"), MODELLED, folder)
     rows = rows_of(result)
     assert all(0 <= units < np.inf and (modelled or units == 0) for _, units, modelled in rows)
-    written = rows_of(read_forecast(spark, str(tmp_path / job.__name__)))
-    assert written == [(key, pytest.approx(units, abs=1e-4)) for key, units, _ in rows]
+    assert_written(result, tmp_path / job.__name__, decimals=4)
     if tables == "sample":
         levels = f"""
             SELECT ln(1 + result.unit_sales), ln(1 + level.unit_sales)
@@ -124,9 +204,10 @@ def test_a_forecast_covers_the_horizon_and_follows_recent_levels(spark, request,
 
 
 @both_folders
-def test_new_pairs_are_forecast_from_their_attributes(spark, request, tables):
+def test_new_pairs_are_forecast_from_their_attributes(spark, request, tmp_path, size, tables):
     folder = request.getfixturevalue(tables)
-    result = trees.forecast_cold_start(spark, folder)
+    result = trees.forecast_cold_start(spark, folder, str(tmp_path), **size)
+    assert_written(result, tmp_path / "forecast_cold_start", decimals=3)
     expected = f"""
         SELECT id, if(known, baseline.unit_sales, 0) AS unit_sales,
             CASE WHEN known THEN 'history' WHEN NOT known THEN 'model' ELSE 'unlisted' END AS source
@@ -145,17 +226,22 @@ def test_new_pairs_are_forecast_from_their_attributes(spark, request, tables):
     assert 0.5 < levels["model"] / levels["history"] < 2
 
 
-def test_the_ensemble_blends_its_stored_members(spark, awkward, tmp_path):
-    result = trees.forecast_ensemble(spark, awkward, str(tmp_path))
+def test_the_neighbour_forecast_is_written(spark, awkward, tmp_path):
+    assert_written(forecast_neighbours(spark, awkward, str(tmp_path)), tmp_path / "forecast_neighbours", decimals=4)
+
+
+def test_the_ensemble_blends_its_stored_members(spark, awkward, tmp_path, size):
+    result = trees.forecast_ensemble(spark, awkward, str(tmp_path), **size)
+    assert_written(result, tmp_path / "forecast_ensemble", decimals=3)
     assert_matches_sql(result.selectExpr("id", "baseline_sales AS unit_sales"), FORECAST_MEAN_LOG, awkward)
-    alone = rows_of(trees.forecast_trees_lags(spark, awkward))
+    alone = rows_of(trees.forecast_trees_lags(spark, awkward, **size))
     assert rows_of(result.select("id", "tree_sales")) == [(key, pytest.approx(units)) for key, units, _ in alone]
     assert rows_of(read_forecast(spark, str(tmp_path / "ensemble_trees"))) == rows_of(result.select("id", "tree_sales"))
     assert all(final == pytest.approx(0.4 * baseline + 0.6 * tree) for _, baseline, tree, final in result.collect())
 
 
-def test_the_blend_is_backtested_beside_its_members(spark, sample):
-    result = trees.backtest_ensemble(spark, sample)
+def test_the_blend_is_backtested_beside_its_members(spark, sample, size):
+    result = trees.backtest_ensemble(spark, sample, **size)
     baseline = f"""
         WITH cells AS (
             SELECT *, avg(log_sales) FILTER (date <= train_end) OVER (PARTITION BY fold, store_nbr, item_nbr) prediction
@@ -176,7 +262,14 @@ def test_folds_without_cells_have_no_blend(spark, empty):
 
 @pytest.mark.parametrize(
     "job",
-    [trees.backtest_trees_attributes, trees.backtest_trees_ordinal, trees.forecast_cold_start, trees.forecast_ensemble],
+    [
+        trees.backtest_trees_attributes,
+        trees.backtest_trees_ordinal,
+        trees.forecast_cold_start,
+        trees.forecast_ensemble,
+        trees.tune_and_refit_trees,
+        trees.rescore_saved_model,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty, job):
     assert job(spark, empty).isEmpty()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from demandcast.plans import (
     ingest,
     neighbours,
     profiles,
+    reissue,
     trees,
 )
 from demandcast.streaming import catch_up
@@ -34,13 +36,19 @@ _MODULES = (
     neighbours,
     trees,
     delivery,
+    reissue,
     catch_up,
 )
 
-# The public functions that a job module defines are its jobs.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that job modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*_MODULES)

@@ -50,6 +50,14 @@ def check_runs(runs: DataFrame, template: DataFrame) -> DataFrame:
     )
 
 
+def require_deliverable(forecast: DataFrame, template: DataFrame) -> None:
+    """Fail unless the forecast holds each id of ``template`` once and no other, none of them null or negative."""
+    found = check_runs(forecast.withColumn("run_name", F.lit("forecast")), template).drop("run_name", "n_ids").first()
+    flaws = found.asDict() if found else {"missing_ids": template.count()}
+    if any(flaws.values()):
+        raise ValueError(f"the forecast cannot be delivered: {flaws}")
+
+
 def within_reach(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The non-null sales in the id range of ``forecasts``, which a scan uses to skip most of the history."""
     lowest, highest = forecasts.agg(F.min("id"), F.max("id")).first()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.operators import pairs, profiling
 from demandcast.operators.ordering import leading_rows
 from demandcast.operators.reshape import stack
+from demandcast.operators.zero_runs import zero_runs
 from demandcast.sources.csv_files import write_csv
 from demandcast.sources.schemas import CELL
 from demandcast.sources.tables import Tables
@@ -69,6 +70,11 @@ def pair_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.pair_statistics(Tables(spark, data_dir).sales())
 
 
+def zero_sales_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every pair's runs of days without sales, to find the products that have stopped selling."""
+    return zero_runs(Tables(spark, data_dir).sales())
+
+
 def new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs that must be forecast but have no sales history."""
     return pairs.new_among(_coverage(Tables(spark, data_dir)))

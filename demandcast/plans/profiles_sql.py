@@ -81,3 +81,19 @@ FROM (
         (SELECT count(*) FROM horizon ANTI JOIN daily_sales USING (item_nbr, store_nbr)) AS unseen_rows
 )
 """
+
+ZERO_SALES_RUNS = """
+WITH days AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM daily_sales)),
+sold AS (
+    SELECT *, day - lag(day) OVER (PARTITION BY item_nbr, store_nbr ORDER BY day) - 1 AS gap
+    FROM (SELECT DISTINCT item_nbr, store_nbr, date FROM daily_sales WHERE unit_sales > 0) JOIN days USING (date)
+),
+runs AS (
+    SELECT item_nbr, store_nbr, min(date) AS first_sale, max(date) AS last_sale, count(day) AS selling_days,
+        coalesce(min(day) - 1, 0) AS leading_zeros, coalesce(sum(gap), 0)::BIGINT AS inner_zeros,
+        (SELECT count(*) FROM days) - coalesce(max(day), 0) AS trailing_zeros, coalesce(max(gap), 0) AS longest_gap
+    FROM (SELECT DISTINCT item_nbr, store_nbr FROM daily_sales) LEFT JOIN sold USING (item_nbr, store_nbr)
+    GROUP BY item_nbr, store_nbr
+)
+SELECT *, min(trailing_zeros) OVER (PARTITION BY item_nbr) AS item_trailing_zeros FROM runs
+"""

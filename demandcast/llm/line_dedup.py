@@ -22,7 +22,7 @@ _PLACE = [*KEY, "line_no"]
 # In UTF-32 a shingle is found by its offset; in a string it would be searched for from the line's start.
 _CHAR_BYTES = 4
 # Shingles hashed side by side in one row, so that the aggregate is updated once for them all.
-_STRIDE = 16
+_STRIDE = 32
 
 
 def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, banding: Banding = BANDING) -> DataFrame:
@@ -47,7 +47,7 @@ def _without_repeats(docs: DataFrame, shingle_chars: int, banding: Banding) -> D
         raise ValueError("a shingle needs at least one character")
     rows = keyed(docs)
     items = staged(_distinct_lines(rows, shingle_chars, banding), "lines")
-    components = similar_components(items, banding, partial(_fetch, rows), partial(_shingle_set, chars=shingle_chars))
+    components = similar_components(items, banding, partial(_fetch, rows), partial(_all_shingles, chars=shingle_chars))
     kept = _first_of_each(items, components).groupBy(KEY).agg(F.collect_list("line_no").alias("kept"))
 
     split = rows.drop("text").join(kept, KEY, "left").withColumn("lines", F.split("row.text", "\n"))
@@ -64,11 +64,14 @@ def _without_repeats(docs: DataFrame, shingle_chars: int, banding: Banding) -> D
     )
 
 
+def _lines(rows: DataFrame) -> DataFrame:
+    return rows.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
 def _distinct_lines(rows: DataFrame, chars: int, banding: Banding) -> DataFrame:
     """Each distinct line's ``item`` number, first place in the corpus and ``buckets``."""
-    lines = rows.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     digest = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
-    firsts = lines.where(F.col("line").rlike(WORD)).groupBy(*digest)
+    firsts = _lines(rows).where(F.col("line").rlike(WORD)).groupBy(*digest)
     firsts = firsts.agg(F.min(F.struct(*_PLACE)).alias("first"), _wide(F.first("line")).alias("wide"))
 
     # The lines stay partitioned by their digest, so their shingles are reduced without another shuffle.
@@ -99,9 +102,8 @@ def _masks(banding: Banding) -> list[list[int]]:
 
 def _fetch(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """The text of each candidate line, from the document in which it comes first."""
-    wanted = candidates.groupBy(KEY).agg(F.collect_list(F.struct("item", "line_no")).alias("wanted"))
-    found = rows.join(wanted, KEY).dropDuplicates(KEY).select(F.split("text", "\n").alias("lines"), "wanted")
-    return found.select("lines", F.inline("wanted")).select("item", F.col("lines")[F.col("line_no")].alias("content"))
+    found = _lines(rows).join(lookup(candidates.select("item", *_PLACE), "candidates"), _PLACE)
+    return found.select("item", F.col("line").alias("content")).dropDuplicates(["item"])
 
 
 def _first_of_each(items: DataFrame, components: DataFrame) -> DataFrame:
@@ -112,13 +114,13 @@ def _first_of_each(items: DataFrame, components: DataFrame) -> DataFrame:
     return items.join(nodes, "item", "left_anti").select(_PLACE).unionByName(firsts.select("first.*"))
 
 
-def _shingle_set(line: Column, chars: int) -> Column:
+def _all_shingles(line: Column, chars: int) -> Column:
     def shingles(wide: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(wide, chars), F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda at: _shingle(wide, at, chars))
 
     # As the argument of a lambda, the line is encoded once rather than for each shingle.
-    return F.array_distinct(F.transform(F.array(_wide(line)), shingles)[0])
+    return F.transform(F.array(_wide(line)), shingles)[0]
 
 
 def _wide(line: Column) -> Column:

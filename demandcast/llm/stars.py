@@ -61,7 +61,7 @@ def similar_components(
     """The connected components, as ``node`` and ``root``, of all links between items that share a bucket.
 
     ``items`` has a unique number ``item`` and an array ``buckets``. ``contents`` is given those of its rows
-    that are candidates, and returns their ``item`` and ``content``; ``shingles`` makes a set of a content.
+    that are candidates, and returns their ``item`` and ``content``; ``shingles`` lists a content's hashes.
     """
     spokes = _spokes(items)
     ends = spokes.select(F.explode(F.array("centre", "leaf")).alias("item"), "centre")
@@ -101,30 +101,33 @@ def _compare(
         .join(content.withColumnRenamed("item", "leaf"), "leaf")
         .join(centres, "centre")
         .withColumns({"own": shingles(F.col("content")), "central": shingles(F.col("centre_content"))})
-        .withColumn("difference", F.concat(F.array_except("own", "central"), F.array_except("central", "own")))
+        .withColumns({"extra": F.array_except("own", "central"), "missing": F.array_except("central", "own")})
+        .withColumn("centre_size", F.size(F.array_distinct("central")))
     )
     compared = sets.select(
         "centre",
         "leaf",
         "leaves",
-        F.size("central").alias("centre_size"),
-        F.size("own").alias("size"),
-        F.size("difference").alias("differing"),
-        F.when(F.col("leaves") > 1, F.col("difference")).alias("difference"),
+        "centre_size",
+        (F.col("centre_size") + F.size("extra") - F.size("missing")).alias("size"),
+        (F.size("extra") + F.size("missing")).alias("differing"),
+        F.when(F.col("leaves") > 1, F.concat("extra", "missing")).alias("difference"),
     )
     return staged(compared, "comparisons")
 
 
 def _stray_links(compared: DataFrame, components: DataFrame, banding: Banding) -> DataFrame:
     """Pairs of components that a link between two leaves of one star joins."""
-    placed = with_root(with_root(compared, components, "leaf", "component"), components, "centre", "home")
-    is_stray = F.col("component") != F.col("home")
-    placed = staged(placed.select("centre", "leaf", "component", "size", "difference", is_stray.alias("stray")), "leaves")
+    placed = with_root(compared.select("centre", "leaf"), components, "leaf", "component")
+    placed = with_root(placed, components, "centre", "home").withColumn("stray", F.col("component") != F.col("home"))
+    placed = staged(placed, "leaves")
     unsettled = placed.groupBy("centre").agg(
         F.ceil(F.count_if("stray") / TILE_SIDE).alias("rows"), F.ceil(F.count("*") / TILE_SIDE).alias("columns")
     )
     parities = {f"parity_{word}": _parity(F.col("difference"), word) for word in range(_PARITY_WORDS)}
-    leaves = placed.join(staged(unsettled.where("rows > 0"), "unsettled"), "centre").withColumns(parities)
+    leaves = placed.join(staged(unsettled.where("rows > 0"), "unsettled"), "centre")
+    leaves = leaves.join(compared.select("centre", "leaf", "size", "difference"), ["centre", "leaf"])
+    leaves = staged(leaves.withColumns(parities), "parities")
 
     def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1))

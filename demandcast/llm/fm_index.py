@@ -78,7 +78,9 @@ class FmIndex:
         sampled = opens_group & ~np.append(opens_group[1:], True)
         self._sampled, self._samples = BitVector(sampled), suffixes[sampled].astype(np.int32)
 
-    def matching_statistics(self, stream: np.ndarray, ends: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    def matching_statistics(
+        self, stream: np.ndarray, ends: np.ndarray, least: int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each of ``ends``, the longest run of ``stream`` before it that the text holds ``least`` times.
 
         Returns the lengths, which stop at the index's depth, and each match's first row among the sorted suffixes.

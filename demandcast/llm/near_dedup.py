@@ -64,9 +64,9 @@ def _classify(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     rooted = with_root(items.drop("buckets"), similar_components(items, banding, sets_of), "item", "root")
     rooted = staged(rooted, "roots")
     leaders = staged(rooted.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
-    led = signed.join(rooted.join(leaders, "root").select("digest", "leader"), "digest", "left")
+    led = signed.drop("buckets").join(rooted.join(leaders, "root").select("digest", "leader"), "digest", "left")
     leader = F.coalesce("leader", first)
-    return led.select(*KEY, "doc_id", "n_shingles", leader["doc_id"].alias("component_id"), (leader == first).alias("kept"))
+    return led.withColumns({"component_id": leader["doc_id"], "kept": leader == first}).drop("digest", "leader")
 
 
 @dataclass(frozen=True)
@@ -89,11 +89,12 @@ class MinHasher:
             buckets = np.arange(self.bands, dtype=np.uint64)
             for row in range(self.rows):
                 buckets = scramble(buckets + signatures[:, :, row])
+            offsets = np.arange(len(sets) + 1) * self.bands
             yield (
                 batch.drop_columns("text")
                 .append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
                 .append_column("digest", pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()))
-                .append_column("buckets", as_lists(buckets.ravel().view(np.int64), np.arange(len(sets) + 1) * self.bands))
+                .append_column("buckets", as_lists(buckets.ravel().view(np.int64), offsets))
             )
 
     def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,9 @@ from demandcast.llm.tokenizer import TextEncoder
 WINDOW_TOKENS = 4096
 # Credit is counted in whole units, this many to a token, so that all tasks agree exactly.
 TOKEN_COST = 1 << 16
-_PIECES = "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+)
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class RoundRobin:
         return ((token + 1) * TOKEN_COST - 1) // self.quanta[queue]
 
     def turns(self, queue: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut ranges of queued tokens where turns end: each cut's range, first token, length and place in the output."""
+        """Cut ranges of queued tokens where turns end: each cut's range, first token, length and output place."""
         first_round = self.round_of(queue, first)
         # A queue that earns less than a token a round skips rounds, and sends single tokens.
         owner, step = spread(np.minimum(self.round_of(queue, end - 1) - first_round + 1, end - first))
@@ -102,9 +104,14 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW_TOKENS, pad_id: i
         for batch in batches:
             for number, parts in zip(batch["sequence_id"], batch["parts"]):
                 ids = np.frombuffer(b"".join(parts.values.field("ids").to_pylist()), "<i4")
-                padded = np.pad(ids, (0, window - len(ids)), constant_values=pad_id)
-                offsets = parts.values.field("offset").to_numpy()
-                yield pa.record_batch({"sequence_id": [number], "ids": [padded], "n_tokens": [len(ids)], "offsets": [offsets]})
+                yield pa.record_batch(
+                    {
+                        "sequence_id": [number],
+                        "ids": [np.pad(ids, (0, window - len(ids)), constant_values=pad_id)],
+                        "n_tokens": [len(ids)],
+                        "offsets": [parts.values.field("offset").to_numpy()],
+                    }
+                )
 
     windows = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
     return windows.mapInArrow(concatenate, "sequence_id long, ids array<int>, n_tokens long, offsets array<long>")

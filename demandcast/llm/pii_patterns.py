@@ -65,7 +65,7 @@ def locate_matches(searches: DataFrame, context_chars: int = 0) -> DataFrame:
     ``before`` and ``after`` it, as far as the neighbouring matches.
     """
     # A match begins where all earlier matches and the gaps between them end.
-    found = searches.select(*KEY, "kind", F.regexp_extract_all("text", F.col("pattern"), 0).alias("matches"), "text", "pattern")
+    found = searches.withColumn("matches", F.regexp_extract_all("text", F.col("pattern"), 0))
     found = found.withColumn("gaps", F.when(F.size("matches") > 0, F.split("text", F.col("pattern"))))
     each = found.select(*KEY, "kind", "gaps", F.posexplode_outer("matches").alias("number", "match"))
     gap, following = F.get("gaps", F.col("number")), F.get("gaps", F.col("number") + 1)

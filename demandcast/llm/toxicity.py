@@ -35,7 +35,7 @@ class Features:
     """
 
     grams: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2))
-    stems: tuple[int, ...] = (4, 6)
+    stems: tuple[int, ...] = (3, 4, 5, 6, 7)
     bits: int = 22
     short_words: int = 100
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.batches import distinct
+from demandcast.llm.batches import as_lists, distinct, offsets_of, scramble
 
 SIGNATURE_SIZE = 256
 
@@ -20,12 +22,23 @@ def fingerprint_documents(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFr
 
 def fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
     """The ``size`` smallest hashes of the text's phrases, in ascending order; none for a null or empty text."""
+    return fingerprints(F.array(text), size)[0]
+
+
+def fingerprints(texts: Column, size: int = SIGNATURE_SIZE) -> Column:
+    """The ``fingerprint`` of each text in an array. Equal texts in one batch of rows are parsed once."""
 
-    @F.arrow_udf("array<int>")
-    def signatures(texts: pa.Array) -> pa.Array:
-        return pa.array([_signature(text.as_py() or "", size) for text in texts], pa.list_(pa.int32()))
+    @F.arrow_udf("array<array<int>>")
+    def signatures(rows: pa.Array) -> pa.Array:
+        known, found = {}, []
+        for text in rows.flatten():
+            text = text.as_py() or ""
+            if (digest := xxhash.xxh3_128_digest(text.encode())) not in known:
+                known[digest] = _signature(text, size)
+            found.append(known[digest])
+        return as_lists(pa.array(found, pa.list_(pa.int32())), offsets_of(rows.value_lengths().fill_null(0).to_numpy()))
 
-    return signatures(text)
+    return signatures(texts)
 
 
 def likeness(one: Column, other: Column, size: int = SIGNATURE_SIZE) -> Column:
@@ -51,5 +64,5 @@ def phrases(text: str) -> set[str]:
 
 
 def _signature(text: str, size: int) -> np.ndarray:
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, phrases(text))), np.uint32)
-    return distinct(hashes.view(np.int32))[:size].copy()
+    checksums = np.fromiter(map(zlib.crc32, map(str.encode, phrases(text))), np.uint64)
+    return distinct(scramble(checksums).astype(np.int32))[:size].copy()

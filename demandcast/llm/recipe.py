@@ -17,9 +17,10 @@ from demandcast.llm.mixing import Mixture
 from demandcast.llm.near_dedup import drop_near_duplicates
 from demandcast.llm.packing import pack_documents
 from demandcast.llm.queues import count_sources
+from demandcast.llm.staging import written
 from demandcast.llm.tokenizer import TextEncoder, tokenizer_path
 from demandcast.llm.toxicity import fit_toxicity
-from demandcast.sources.stored_table import store
+from demandcast.sources.versions import VersionedFolder
 from demandcast.workspace import output_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -70,8 +71,15 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def run_stages(
     spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]], output_dir: str | None = None
 ) -> DataFrame:
-    """Apply ``stages`` to the folder's ``documents``. Each result is stored as Parquet and read back for the next."""
+    """Apply ``stages`` to the folder's ``documents``. Each result is written as Parquet and read back for the next.
+
+    A stage's table is a versioned output under its name, so a rerun replaces it in one step.
+    """
     docs = read_table(spark, data_dir, "documents")
     for name, stage in stages:
-        docs = store(stage(spark, docs, data_dir), output_path(spark, output_dir, name))
+        output = VersionedFolder(spark, output_path(spark, output_dir, name))
+        previous = output.current()
+        folder = previous.next_folder()
+        docs = written(stage(spark, docs, data_dir), output.locate(folder))
+        output.commit(previous, [folder], {})
     return docs

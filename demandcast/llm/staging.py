@@ -11,13 +11,17 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to a new table in the shared folder and read them back.
+    """``rows`` as a new table in the shared folder, which outlives any executor and is joined at its true size."""
+    return written(rows, output_path(rows.sparkSession, None, name))
 
-    The table outlives any executor, and joins are planned on its true size. Nothing depends on the shuffles
-    that made it, so Spark is told to free their disk at once rather than at some later garbage collection.
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and read them back.
+
+    Nothing depends on the shuffles that made them any longer, so Spark is told to free their disk at once rather
+    than at some later garbage collection.
     """
     spark = rows.sparkSession
-    path = output_path(spark, None, name)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

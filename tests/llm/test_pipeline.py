@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from demandcast.llm import jobs
-from demandcast.sources.stored_table import StoredTable
+from demandcast.sources.versions import current_paths
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, token_ids
 
 FOOTER = prose(-1, 40)
@@ -37,7 +37,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     docs = write_corpus(spark, tmp_path, [*rows, copy, rewrapped, *odd, rows[2]], labels)
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")).collect()
-    tables = [StoredTable(spark, str(tmp_path / "stages" / name)).read() for name, _ in corpus_pipeline.STAGES[:-1]]
+    folders = [current_paths(spark, str(tmp_path / "stages" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    tables = [spark.read.parquet(*paths) for paths in folders]
     assert all(table.dtypes == docs.dtypes for table in tables)
     harmless, unrepeated, distinct, mixed = (table.collect() for table in tables)
 

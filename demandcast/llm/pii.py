@@ -108,13 +108,14 @@ class Sanitiser:
         scored = scored.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
         revealing = lookup(scored.where(F.col("disclosure") >= min(self.generalise_at, self.remove_at)), "revealing")
         disclosures = F.map_from_entries(F.collect_set(F.struct("term", "disclosure")))
-        return postings.join(revealing, "term").groupBy(KEY).agg(disclosures.alias("disclosures"))
+        return staged(postings.join(revealing, "term").groupBy(KEY).agg(disclosures.alias("disclosures")), "affected")
 
     def _term_spans(self, texts: DataFrame, revealing: DataFrame) -> DataFrame:
         """The span and ``mask`` of every occurrence of a revealing term, however it is capitalised."""
         forms = F.filter(_terms(F.col("text")), lambda form: F.map_contains_key("disclosures", F.lower(form)))
         pattern = F.format_string(f"(?<!{_LETTER})(?={_LETTER})(?:%s)(?!{_LETTER})", F.array_join(forms, "|"))
-        searches = texts.join(revealing, KEY).withColumns({"kind": F.lit(TERM_KIND), "pattern": pattern})
+        affected = texts.join(lookup(revealing.select(KEY), "keys"), KEY, "left_semi")
+        searches = affected.join(revealing, KEY).withColumns({"kind": F.lit(TERM_KIND), "pattern": pattern})
         searches = staged(searches.dropDuplicates(KEY), "searches")
         scores = searches.select(*KEY, F.explode("disclosures").alias("term", "disclosure"))
         found = locate_matches(searches).withColumn("term", F.lower("match")).join(scores, [*KEY, "term"])

@@ -13,13 +13,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from demandcast.llm.batches import Words, offsets_of, slices
+from demandcast.llm.batches import Words, as_lists, offsets_of, slices
 
 CACHED_WORDS = 1_500_000
 _SLICE_BYTES = 6 << 20
 _CALL_BYTES = 64 << 10
+_RUN_WORDS = 64
+_PLAIN_WORD = r"^\pL*(?:\pL|[A-Za-z][.,])$"
 _ID_LISTS = pa.list_(pa.uint32())
-_PROBE = "It's  one line,\nand\tanother ."
+_PROBE = "It's  one line,\nand\tanother."
+_PROBE_PARTS = ["It's", "one", "line", ",", "and", "another", "."]
 
 
 def tokenizer_path(name: str) -> str:
@@ -39,13 +42,13 @@ class TextEncoder:
     def load(cls, spark: SparkSession, path: str, end_id: int, *, by_word: bool = False) -> TextEncoder:
         """Read a vocabulary file on this machine and send it to the executors.
 
-        ``by_word`` is for vocabularies that drop white space and never merge across it. It gives the same ids
-        several times faster, as each worker encodes a word only when it has not met it lately.
+        ``by_word`` is for vocabularies that drop white space and part words there and at punctuation. It gives the
+        same ids several times faster, as each worker encodes a word only when it has not met it lately.
         """
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, words = (_encode(tokenizer, pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
+        whole, words = (_encode(tokenizer, pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE_PARTS))
         if by_word and not whole.equals(words):
             raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
         bits = max(1, end_id, *tokenizer.get_vocab().values()).bit_length()
@@ -57,11 +60,12 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # A worker keeps its copy of a broadcast value from task to task, and so the words that it has met.
         local = self.shared.value
+        if local["by_word"] and "cache" not in local:
+            local["cache"] = _WordCache(local["tokenizer"])
         for batch in slices(batches, size=_SLICE_BYTES):
             if local["by_word"]:
                 words = Words.of(batch["text"])
-                cache = local.setdefault("cache", _WordCache(local["tokenizer"]))
-                ids = cache.encode(words.vocabulary).take(words.codes)
+                ids = local["cache"].encode(words.vocabulary).take(words.codes)
                 offsets = ids.offsets.to_numpy()[words.offsets]
             else:
                 ids = _encode(local["tokenizer"], batch["text"])
@@ -75,6 +79,8 @@ class _WordCache:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._closing_ids = np.array([vocabulary[token] for token in vocabulary if suffix and token.endswith(suffix)])
 
     def encode(self, words: pa.Array) -> pa.Array:
         """The ids of each of the distinct ``words``."""
@@ -85,7 +91,7 @@ class _WordCache:
         entries[asked_at[hits]] = np.arange(len(hits))
         misses = np.flatnonzero(entries < 0)
         entries[misses] = len(hits) + np.arange(len(misses))
-        ids = pa.concat_arrays([self._ids.take(hits), _encode(self._tokenizer, words.take(misses))]).take(entries)
+        ids = pa.concat_arrays([self._ids.take(hits), self._encode_new(words.take(misses))]).take(entries)
 
         older = pa.array(asked_at < 0)
         self._words = pa.concat_arrays([words, self._words.filter(older)])
@@ -94,6 +100,25 @@ class _WordCache:
         self._words, self._ids = self._words[:room], self._ids[:room]
         return ids
 
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [self._encode_plain(words.filter(is_plain)), _encode(self._tokenizer, words.filter(~is_plain))]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Encode the words as running text, which is faster, and part them again at the tokens that close a word.
+
+        Letters give at least one such token and a mark after them another, so if the total is right, so is each count.
+        """
+        if len(words) and len(self._closing_ids):
+            runs = as_lists(words, np.append(np.arange(0, len(words), _RUN_WORDS), len(words)))
+            ids = _encode(self._tokenizer, pc.binary_join(runs, " ")).flatten()
+            cuts = np.append(0, np.flatnonzero(np.isin(ids, self._closing_ids)) + 1)
+            closed = offsets_of(1 + pc.match_substring_regex(words, "[.,]$").to_numpy(zero_copy_only=False))
+            if closed[-1] == len(cuts) - 1:
+                return as_lists(ids, cuts[closed])
+        return _encode(self._tokenizer, words)
+
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     parts = [pa.array([], _ID_LISTS)]

@@ -107,11 +107,14 @@ class HistoryFeatures:
         cells = panel.unroll(tables.join_shared(tables.series()), panel.span(period), calendar_columns() | indices)
         return self._look_up(cells)
 
-    def for_future(self, rows: DataFrame, panel: Panel, anchor: date) -> DataFrame:
-        """``rows`` to forecast with the same columns added. Lags and means read the last days up to ``anchor``."""
+    def for_future(self, rows: DataFrame, panel: Panel, anchor: date, lag_days: Period | None = None) -> DataFrame:
+        """``rows`` to forecast with the same columns added.
+
+        Means read the last days up to ``anchor``, and so do lags, unless they are given other ``lag_days``.
+        """
         tables = _MeanTables(panel, self.means, lambda blocks: [Period.ending(anchor, blocks.scoring_days)])
         own = tables.series().select(*PAIR, LOGS, *(mean.name for mean in self.means if mean.per_series))
-        indices = self._indices(panel, self._scoring_lags(anchor), lambda _: F.lit(0))
+        indices = self._indices(panel, lag_days or self._scoring_lags(anchor), lambda _: F.lit(0))
         # The series are joined last, so that no shuffle carries a copy of them for every row.
         joined = tables.join_shared(rows).join(own, PAIR, "left")
         return self._look_up(joined.withColumns(calendar_columns() | indices))

@@ -6,7 +6,9 @@ Jaccard similarity and unites them, and each component keeps the one line that c
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +21,38 @@ BANDING = Banding(percent=80, rows=4, miss_rate=0.01)
 SHINGLE_CHARS = 8
 
 _PLACE = [*KEY, "line_no"]
-# In UTF-32 a shingle is found by its offset; in a string it would be searched for from the line's start.
-_CHAR_BYTES = 4
-# Shingles hashed side by side in one row, so that the aggregate is updated once for them all.
+# Shingles hashed and sorted together in one row, so that the aggregate is updated once for them all.
 _STRIDE = 32
 
 
+@dataclass(frozen=True)
+class _Shingler:
+    """Hashes shingles in an encoding with ``width`` bytes a character, where each is found without scanning to it."""
+
+    chars: int
+    encoding: str
+    width: int
+
+    def encoded(self, line: Column) -> Column:
+        return F.encode(line, self.encoding)
+
+    def last_start(self, encoded: Column) -> Column:
+        return F.greatest(F.length(encoded) - self.chars * self.width, F.lit(0)) + 1
+
+    def at(self, encoded: Column, start: Column) -> Column:
+        return F.substring(encoded, start, self.chars * self.width)
+
+    def hashes(self, line: Column) -> Column:
+        """The 64-bit hash of each of a line's shingles."""
+
+        def each(encoded: Column) -> Column:
+            starts = F.sequence(F.lit(1), self.last_start(encoded), F.lit(self.width))
+            return F.transform(starts, lambda start: F.xxhash64(self.at(encoded, start)))
+
+        # As the argument of a lambda, the line is encoded once rather than for each shingle.
+        return F.transform(F.array(self.encoded(line)), each)[0]
+
+
 def dedup_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, banding: Banding = BANDING) -> DataFrame:
     """Per row: ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` without the removed lines.
 
@@ -46,12 +74,13 @@ def _without_repeats(docs: DataFrame, shingle_chars: int, banding: Banding) -> D
     if shingle_chars < 1:
         raise ValueError("a shingle needs at least one character")
     rows = keyed(docs)
-    items = staged(_distinct_lines(rows, shingle_chars, banding), "lines")
-    components = similar_components(items, banding, partial(_fetch, rows), partial(_all_shingles, chars=shingle_chars))
+    # Signatures only propose candidates, so they can use UTF-16, in which the rarest characters count as two.
+    items = staged(_distinct_lines(rows, _Shingler(shingle_chars, "UTF-16BE", 2), banding), "lines")
+    components = similar_components(items, banding, partial(_fetch, rows), _Shingler(shingle_chars, "UTF-32", 4).hashes)
     kept = _first_of_each(items, components).groupBy(KEY).agg(F.collect_list("line_no").alias("kept"))
 
     split = rows.drop("text").join(kept, KEY, "left").withColumn("lines", F.split("row.text", "\n"))
-    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number)))
+    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~_has_word(line), number)))
     split = split.withColumns({"blank": blank, "kept": F.coalesce("kept", F.array())})
     staying = F.transform(F.sort_array(F.concat("blank", "kept")), lambda number: F.col("lines")[number])
     n_lines = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0)).cast("long")
@@ -68,36 +97,43 @@ def _lines(rows: DataFrame) -> DataFrame:
     return rows.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _distinct_lines(rows: DataFrame, chars: int, banding: Banding) -> DataFrame:
+def _has_word(line: Column) -> Column:
+    return (F.ascii(line) > ord(" ")) | line.rlike(WORD)
+
+
+def _distinct_lines(rows: DataFrame, shingler: _Shingler, banding: Banding) -> DataFrame:
     """Each distinct line's ``item`` number, first place in the corpus and ``buckets``."""
     digest = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
-    firsts = _lines(rows).where(F.col("line").rlike(WORD)).groupBy(*digest)
-    firsts = firsts.agg(F.min(F.struct(*_PLACE)).alias("first"), _wide(F.first("line")).alias("wide"))
-
-    # The lines stay partitioned by their digest, so their shingles are reduced without another shuffle.
-    line = ["high", "low", *_PLACE]
-    firsts = firsts.select("high", "low", "first.*", "wide", _last_start(F.col("wide"), chars).alias("last"))
-    strides = firsts.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRIDE * _CHAR_BYTES))))
-    hashes = {
-        f"hash_{step}": _shingle(F.col("wide"), F.least(F.col("at") + step * _CHAR_BYTES, "last"), chars)
-        for step in range(_STRIDE)
-    }
-    buckets = [
-        F.xxhash64(*(F.min(F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes))) for mask in band))
-        for band in _masks(banding)
-    ]
-    signed = strides.withColumns(hashes).groupBy(line).agg(F.array(*buckets).alias("buckets"))
+    firsts = _lines(rows).where(_has_word(F.col("line"))).groupBy(*digest)
+    firsts = firsts.agg(F.min(F.struct(*_PLACE)).alias("first"), shingler.encoded(F.first("line")).alias("encoded"))
+    firsts = firsts.select("high", "low", "first.*", "encoded", shingler.last_start(F.col("encoded")).alias("last"))
+
+    strides = firsts.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRIDE * shingler.width))))
+    starts = (F.least(F.col("at") + step * shingler.width, "last") for step in range(_STRIDE))
+    hashes = F.sort_array(F.array(*(F.hash(shingler.at(F.col("encoded"), start)) for start in starts)))
+
+    # The hashes lie on a circle, and each row of the signature is the first one after one of some evenly spaced cuts.
+    count = banding.bands * banding.rows
+    minima = [F.min(_first_from("hashes", number * 2**32 // count - 2**31)) for number in range(count)]
+    # A band takes every second cut of one arc. Spread over the whole circle, the bands of a short line would all
+    # pick the same few shingles, and miss together.
+    signature = [F.coalesce(minimum, minima[0]) for minimum in minima[::2] + minima[1::2]]
+    buckets = F.array(*(F.xxhash64(F.lit(band), *own) for band, own in enumerate(batched(signature, banding.rows))))
+    # The lines are still partitioned by their digest, so their strides are reduced without another shuffle.
+    signed = strides.withColumn("hashes", hashes).groupBy("high", "low", *_PLACE).agg(buckets.alias("buckets"))
     return signed.select(F.monotonically_increasing_id().alias("item"), *_PLACE, "buckets")
 
 
-def _masks(banding: Banding) -> list[list[int]]:
-    """For each band, the masks whose exclusive or permutes the hashes.
+def _first_from(hashes: str, cut: int) -> Column:
+    """The first of a stride's sorted hashes that is at least ``cut``, by a binary search that compiles to branches."""
 
-    Each picks the hash nearest to it. They are spaced evenly, a band's own farthest apart, to pick different ones.
-    """
-    count = banding.bands * banding.rows
-    masks = [number * 2**64 // count - 2**63 for number in range(count)]
-    return [masks[band :: banding.bands] for band in range(banding.bands)]
+    def place(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"if({hashes}[{middle}] >= {cut}, {place(low, middle)}, {place(middle + 1, high)})"
+
+    return F.get(hashes, F.expr(place(0, _STRIDE)))
 
 
 def _fetch(rows: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -112,24 +148,3 @@ def _first_of_each(items: DataFrame, components: DataFrame) -> DataFrame:
     nodes = lookup(nodes, "linked")
     firsts = items.join(nodes, "item").groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first"))
     return items.join(nodes, "item", "left_anti").select(_PLACE).unionByName(firsts.select("first.*"))
-
-
-def _all_shingles(line: Column, chars: int) -> Column:
-    def shingles(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(wide, chars), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda at: _shingle(wide, at, chars))
-
-    # As the argument of a lambda, the line is encoded once rather than for each shingle.
-    return F.transform(F.array(_wide(line)), shingles)[0]
-
-
-def _wide(line: Column) -> Column:
-    return F.encode(line, "UTF-32")
-
-
-def _last_start(wide: Column, chars: int) -> Column:
-    return F.greatest(F.length(wide) - chars * _CHAR_BYTES, F.lit(0)) + 1
-
-
-def _shingle(wide: Column, at: Column, chars: int) -> Column:
-    return F.xxhash64(F.substring(wide, at, chars * _CHAR_BYTES))

@@ -23,6 +23,8 @@ from demandcast.llm.staging import lookup, staged
 
 TILE_SIDE = 512
 _PARITY_WORDS = 8
+# Comparing a leaf with this many strays outright costs less than making its bitmap.
+_FEW_STRAYS = 12
 
 
 @dataclass(frozen=True)
@@ -121,11 +123,15 @@ def _stray_links(compared: DataFrame, components: DataFrame, banding: Banding) -
     placed = with_root(compared.select("centre", "leaf"), components, "leaf", "component")
     placed = with_root(placed, components, "centre", "home").withColumn("stray", F.col("component") != F.col("home"))
     placed = staged(placed, "leaves")
+    strays, members = F.count_if("stray"), F.count("*")
     unsettled = placed.groupBy("centre").agg(
-        F.ceil(F.count_if("stray") / TILE_SIDE).alias("rows"), F.ceil(F.count("*") / TILE_SIDE).alias("columns")
+        strays.alias("strays"), F.ceil(strays / TILE_SIDE).alias("rows"), F.ceil(members / TILE_SIDE).alias("columns")
     )
-    parities = {f"parity_{word}": _parity(F.col("difference"), word) for word in range(_PARITY_WORDS)}
-    leaves = placed.join(staged(unsettled.where("rows > 0"), "unsettled"), "centre")
+    parities = {
+        f"parity_{word}": F.when(F.col("strays") > _FEW_STRAYS, _parity(F.col("difference"), word)).otherwise(0)
+        for word in range(_PARITY_WORDS)
+    }
+    leaves = placed.join(staged(unsettled.where("strays > 0"), "unsettled"), "centre")
     leaves = leaves.join(compared.select("centre", "leaf", "size", "difference"), ["centre", "leaf"])
     leaves = staged(leaves.withColumns(parities), "parities")
 
@@ -143,8 +149,8 @@ def _stray_links(compared: DataFrame, components: DataFrame, banding: Banding) -
     is_open = F.when(F.col("other.stray"), one < other).otherwise(True)
     is_link = F.when(is_open & banding.links(sizes, at_least), banding.links(sizes, exactly))
     same_tile = [one == other for one, other in map(both, ("centre", "row", "column"))]
-    strays = tiled(leaves.where("stray"), "row", "column").alias("one")
-    found = strays.join(tiled(leaves, "column", "row").alias("other").hint("merge"), [*same_tile, is_link])
+    by_row, by_column = tiled(leaves.where("stray"), "row", "column"), tiled(leaves, "column", "row")
+    found = by_row.alias("one").join(by_column.alias("other").hint("merge"), [*same_tile, is_link])
     return found.select(one.alias("one"), other.alias("other"))
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 from demandcast.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents, edited, first_linked, prose, words_of
@@ -35,12 +36,16 @@ def test_the_first_line_of_each_component_stays_without_any_python(spark, writte
 
 
 def test_nearly_all_pairs_right_at_the_threshold_are_found_and_none_below_it(spark):
-    # A line of 107 characters has 100 shingles; its first 87 characters have 80 of them.
-    lines = [prose(seed, 30)[:107] for seed in range(1000)]
-    rows = [(number, f"{line}\n{line[: 87 - number % 2]}") for number, line in enumerate(lines)]
+    # Each document is a line and its beginning, which has exactly 80% of its shingles or one fewer.
+    cases = list(product((10, 25, 200), (0, 1)))
+    rows = []
+    for number, (n_shingles, fewer) in enumerate(500 * cases):
+        line = prose(number, 50)[: n_shingles + 7]
+        rows.append((number, f"{line}\n{line[: n_shingles * 4 // 5 + 7 - fewer]}"))
     removed = [row[2] for row in rows_of(dedup_lines(documents(spark, rows)))]
-    assert sum(removed[::2]) >= 0.98 * 500
-    assert sum(removed[1::2]) == 0
+    for number, (_, fewer) in enumerate(cases):
+        found = sum(removed[number :: len(cases)])
+        assert found == 0 if fewer else found >= 0.98 * 500
 
 
 def test_repeated_rows_keep_their_lines_and_emptied_documents_go(spark):

@@ -59,7 +59,8 @@ class Sanitiser:
             F.sort_array(F.collect_list(F.struct("place", F.struct(*_SPAN).alias("span"))))["span"].alias("spans"),
             F.sort_array(F.collect_list(F.when(reaches_on, F.struct("start", "end", "covered", "mask")))).alias("edits"),
         )
-        return texts.join(staged(spans, "spans"), KEY, "left").select(
+        # Lists of spans compress so well that a small file is no proof that they are fit to broadcast.
+        return texts.join(staged(spans, "spans").hint("merge"), KEY, "left").select(
             "doc_id",
             F.coalesce("spans", F.array()).alias("spans"),
             F.when(F.col("edits").isNull(), F.col("text")).otherwise(_edited()).alias("text"),

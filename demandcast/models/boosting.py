@@ -14,12 +14,11 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.metrics import weighted_mean, weighted_rmse
+from demandcast.functions.metrics import weighted_mean
 from demandcast.models.tree_inputs import Inputs
 from demandcast.workspace import checkpoint
 
 LABEL = "log_sales"
-_RESIDUALS = ("features", f"{LABEL} - prediction AS {LABEL}", "weight")
 _MLLIB = "org.apache.spark.ml.regression"
 # MLlib has one setting for both: a category with more values than this also gives the numbers finer thresholds.
 _LEAST_BINS = 128
@@ -45,9 +44,9 @@ class Boosting:
         if min(self.rounds, self.patience) < 1:
             raise ValueError("rounds and patience must be at least 1")
 
-    def goes_on(self, errors: Sequence[float]) -> bool:
-        """Whether another round follows those with these validation errors. Only a strictly lower one is a gain."""
-        return not errors or len(errors) < min(best_round(errors) + self.patience, self.rounds)
+    def rounds_due(self, errors: Sequence[float]) -> int:
+        """How many more rounds are certain to follow those with these validation errors. A tie is no gain."""
+        return min((best_round(errors) if errors else 1) + self.patience, self.rounds) - len(errors)
 
 
 @dataclass(frozen=True)
@@ -113,7 +112,8 @@ def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation:
         # MLlib fits each tree to twice the residual, the gradient of its squared loss.
         learner = GBTRegressor(maxIter=boosting.rounds, stepSize=boosting.rate / 2, **growth)
         return FittedTrees(inputs, encoder, learner.fit(vectors))
-    held_out = _spread_over_tasks(encoder.transform(validation.withColumns(inputs.prepared())), inputs, n_held_out)
+    outcomes = validation.withColumns(inputs.prepared()).groupBy(*inputs.prepared(), LABEL)
+    held_out = _spread_over_tasks(encoder.transform(outcomes.agg(F.sum("weight").alias("weight"))), inputs, n_held_out)
     ensemble, errors = _fit_until_no_gain(DecisionTreeRegressor(**growth), vectors, held_out, boosting)
     return FittedTrees(inputs, encoder, ensemble, errors)
 
@@ -151,19 +151,25 @@ def _fit_until_no_gain(
     """The ensemble of the best round, and the error of every round up to the stop.
 
     MLlib's booster cannot wait out a patience, so its trees are grown here one at a time, each on the residuals
-    of those before. As there, the first has full weight.
+    of those before. As there, the first has full weight. The rounds that are due anyway are validated together.
     """
     weights = [1.0, *[boosting.rate] * (boosting.rounds - 1)]
-    trees, errors = [], []
-    saved, n_saved = (vectors, held_out), 0
-    while boosting.goes_on(errors):
-        if len(trees) - n_saved == _CHECKPOINT_ROUNDS:
-            saved, n_saved = (checkpoint(vectors), checkpoint(held_out)), len(trees)
-            vectors = saved[0]
-        trees.append(learner.fit(vectors))
-        latest = _ensemble(trees[n_saved:], weights[n_saved:])
-        vectors, held_out = (latest.transform(rows).selectExpr(*_RESIDUALS) for rows in saved)
-        errors.append(held_out.agg(weighted_rmse(F.col(LABEL), F.lit(0.0), F.col("weight"))).first()[0])
+    trees, errors, n_saved = [], [], 0
+
+    def residuals(rows: DataFrame, first: int) -> DataFrame:
+        if first == len(trees):
+            return rows
+        predicted = _ensemble(trees[first:], weights[first:]).transform(rows)
+        return predicted.selectExpr("features", f"{LABEL} - prediction AS {LABEL}", "weight")
+
+    while n_due := boosting.rounds_due(errors):
+        if len(trees) - n_saved >= _CHECKPOINT_ROUNDS:
+            vectors, held_out = (checkpoint(residuals(rows, n_saved)) for rows in (vectors, held_out))
+            n_saved = len(trees)
+        for _ in range(n_due):
+            trees.append(learner.fit(residuals(vectors, n_saved)))
+        losses = _ensemble(trees[n_saved:], weights[n_saved:]).evaluateEachIteration(held_out, "squared")
+        errors += map(math.sqrt, losses[-n_due:])
     return _ensemble(trees[: best_round(errors)], weights), tuple(errors)
 
 
@@ -173,7 +179,8 @@ def _ensemble(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[fl
     tree_class = getattr(jvm, f"{_MLLIB}.DecisionTreeRegressionModel")
     members = first._new_java_array([tree._java_obj for tree in trees], tree_class)
     factors = first._new_java_array([float(weight) for weight in weights[: len(trees)]], jvm.double)
-    return GBTRegressionModel(getattr(jvm, f"{_MLLIB}.GBTRegressionModel")(first.uid, members, factors))
+    model = getattr(jvm, f"{_MLLIB}.GBTRegressionModel")(first.uid, members, factors)
+    return GBTRegressionModel(model.set(model.labelCol(), LABEL).set(model.weightCol(), "weight"))
 
 
 def _one_unsold_cell(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -30,8 +30,9 @@ def noisy(spark, seed):
     ("errors", "trained"), [([9, 8, 7, 6, 5, 4, 3], 6), ([1, 1, 1, 0], 3), ([3, 4, 2, 2, 2, 0], 5), ([2, 3, 4], 3)]
 )
 def test_boosting_stops_when_its_patience_or_its_rounds_run_out(errors, trained):
-    goes_on = [Boosting(rounds=6, patience=2).goes_on(errors[:count]) for count in range(trained + 1)]
-    assert goes_on == [True] * trained + [False]
+    due = [Boosting(rounds=6, patience=2).rounds_due(errors[:count]) for count in range(trained + 1)]
+    assert all(0 < n_due <= trained - count for count, n_due in enumerate(due[:-1]))
+    assert due[-1] == 0
 
 
 @pytest.mark.parametrize("inputs", [CATEGORY, INDICATORS])

@@ -50,14 +50,16 @@ class Sanitiser:
         entities = mentions.select(*KEY, *_SPAN, F.format_string("[%s]", F.upper("kind")).alias("mask"))
         spans = entities.unionByName(self._term_spans(texts, self._revealing(texts, mentions)))
 
-        earlier = Window.partitionBy(KEY).orderBy("start", F.desc("end"), "place").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(KEY).orderBy("start", F.desc("end"), "place")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         place = F.array_position(F.lit([*(kind.name for kind in self.kinds), TERM_KIND]), F.col("kind"))
         spans = spans.withColumn("place", place).withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         reaches_on = F.col("end") > F.col("covered")
+        edit = F.when(reaches_on, F.struct("start", "end", "covered", "mask"))
         spans = spans.where(reaches_on | (F.col("kind") != TERM_KIND)).groupBy(KEY)
         spans = spans.agg(
             F.sort_array(F.collect_list(F.struct("place", F.struct(*_SPAN).alias("span"))))["span"].alias("spans"),
-            F.sort_array(F.collect_list(F.when(reaches_on, F.struct("start", "end", "covered", "mask")))).alias("edits"),
+            F.sort_array(F.collect_list(edit)).alias("edits"),
         )
         # Lists of spans compress so well that a small file is no proof that they are fit to broadcast.
         return texts.join(staged(spans, "spans").hint("merge"), KEY, "left").select(
@@ -88,7 +90,8 @@ class Sanitiser:
 
     def _revealing(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
         """For each document that has revealing terms, the map ``disclosures`` from them to their highest one."""
-        sightings = mentions.select(*KEY, "entity", F.xxhash64("context").alias("context"), _each_term(F.col("context")))
+        context = F.col("context")
+        sightings = mentions.select(*KEY, "entity", F.xxhash64(context).alias("context"), _each_term(context))
         pairs = sightings.groupBy("entity", "term").agg(
             F.count_distinct(*KEY).alias("together"), F.count_distinct("context").alias("contexts")
         )
@@ -143,7 +146,8 @@ def _edited() -> Column:
             return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
 
         def up_to(edit: Column) -> Column:
-            return F.when(edit["start"] >= edit["covered"], F.concat(between(edit["covered"], edit["start"]), edit["mask"]))
+            covered, start = edit["covered"], edit["start"]
+            return F.when(start >= covered, F.concat(between(covered, start), edit["mask"]))
 
         rest = between(F.element_at("edits", -1)["end"], F.length("text"))
         return F.concat(F.array_join(F.transform("edits", up_to), ""), rest)

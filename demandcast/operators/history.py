@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import calendar_columns
-from demandcast.operators.grid import TradingDays
 from demandcast.operators.panel import LOGS, SERIES_COLUMNS, Panel, totals_by_promotion, totals_of
 from demandcast.operators.reshape import text_values
 from demandcast.periods import ALL_TIME, TWO_WEEK_BLOCKS, Blocks, Period

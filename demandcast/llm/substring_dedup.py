@@ -5,7 +5,7 @@ Streaming each document past every shard's index would take quadratic time, so t
 1. A window's *anchor* is the smallest hash among its short word sequences (its minimizer), which equal windows
    share. Neighbouring windows with one anchor form a *passage*, and the anchor names the passage's shard.
 2. A passage whose anchor occurs once in the corpus can match nothing, and is not sent. Equal passages merge on
-   the way. Where an anchor is very common, its windows are sent singly, each to the shard of its own hash.
+   the way. Where an anchor still has very many, their windows go singly, each to the shard of its own hash.
 3. Each shard indexes its passages in corpus order and streams them through that index. Where the matching statistic
    reaches the window's length and the match starts earlier, it reports the interval.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from demandcast.llm.batches import Words, as_lists, gram_hashes, slices, spread
 from demandcast.llm.documents import KEY, WORD, keyed
 from demandcast.llm.fm_index import FmIndex
-from demandcast.llm.staging import staged
+from demandcast.llm.staging import lookup, staged
 
 _PLACE = [*KEY, "start"]
 _INTERVALS = "array<struct<first: int, end: int>>"
@@ -38,12 +38,12 @@ _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 class SubstringDedup:
     """Removes the words of each ``window`` of consecutive words that also starts earlier.
 
-    An index holds about ``shard_passages``, and an anchor in more than ``hot_passages`` is spread over all shards.
-    Neither changes the result.
+    An index holds about ``shard_passages`` distinct passages, and an anchor with more than ``hot_passages`` is spread
+    over all shards. Neither changes the result.
     """
 
     window: int = 20
-    shard_passages: int = 40_000
+    shard_passages: int = 20_000
     hot_passages: int = 2_000
 
     def __post_init__(self) -> None:
@@ -57,49 +57,64 @@ class SubstringDedup:
         words keep the white space after them. A null text is empty, and a text shorter than a window stays as it
         is. Repeated rows are one document, and remove nothing from each other.
         """
-        texts, window = keyed(docs).drop("row"), self.window
+        texts = keyed(docs).drop("row")
         passages = staged(self._shared_passages(texts), "passages")
-        n_shards = max(1, math.ceil(passages.count() / self.shard_passages))
-        shard = F.pmod(F.xxhash64(F.coalesce("anchor", F.xxhash64("passage"))), n_shards)
-        shards = staged(_first_copies(texts, passages), "distinct").withColumn("shard", shard).groupBy("shard")
-
-        def search(rows: pa.Table) -> pa.Table:
-            return _search(window, rows)
-
-        searched = shards.applyInArrow(search, f"doc_order long, doc_variant long, start int, found {_INTERVALS}")
-
-        # A passage that was merged into an earlier copy matches that copy whole.
-        whole = F.struct(F.col("start").alias("first"), (F.col("start") + F.col("length")).alias("end"))
-        found = passages.join(searched, _PLACE, "left").select(*KEY, F.inline(F.coalesce("found", F.array(whole))))
-        found = found.groupBy(KEY).agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
-        marked = texts.join(staged(found, "intervals"), KEY, "left").drop(*KEY)
+        distinct = staged(_first_copies(_with_words(texts, passages)), "distinct")
+        hot = lookup(distinct.groupBy("anchor").count().where(F.col("count") > self.hot_passages), "hot")
+        windows = self._single_windows(distinct.join(hot, "anchor", "left_semi"))
+        distinct_windows = staged(_first_copies(windows), "windows")
+
+        matched = self._search_shards(distinct.join(hot, "anchor", "left_anti").unionByName(distinct_windows))
+        found = matched.union(_later_copies(passages, distinct)).union(_later_copies(windows, distinct_windows))
+        found = staged(found.groupBy(KEY).agg(F.collect_set(F.struct("first", "end")).alias("found")), "intervals")
+        marked = texts.join(found, KEY, "left").select("doc_id", "text", "found.first", "found.end")
         return marked.mapInArrow(_cut, f"doc_id long, n_words long, n_removed long, removed {_INTERVALS}, text string")
 
     def _shared_passages(self, texts: DataFrame) -> DataFrame:
-        """The place, ``length`` and ``anchor`` of each passage that may match; single windows have no anchor."""
-        schema = "doc_order long, doc_variant long, start int, windows int, anchor long"
+        """The place, ``length`` and ``anchor`` of each passage whose anchor another one has too."""
+        schema = "doc_order long, doc_variant long, start int, length int, anchor long"
         passages = staged(texts.drop("doc_id").mapInArrow(partial(_find_passages, self.window), schema), "anchors")
-        shared = staged(passages.groupBy("anchor").count().where("count > 1"), "shared")
-        is_hot = F.col("count") > self.hot_passages
-        starts = F.sequence("start", F.col("start") + F.when(is_hot, F.col("windows") - 1).otherwise(0))
-        return passages.join(shared, "anchor").select(
-            *KEY,
-            F.explode(starts).alias("start"),
-            (F.when(is_hot, 1).otherwise(F.col("windows")) + self.window - 1).alias("length"),
-            F.when(~is_hot, F.col("anchor")).alias("anchor"),
-        )
+        shared = staged(passages.groupBy("anchor").count().where("count > 1").select("anchor"), "shared")
+        return passages.join(shared, "anchor", "left_semi")
+
+    def _single_windows(self, passages: DataFrame) -> DataFrame:
+        """Each window of the passages as a passage of its own, anchored by its hash."""
+        words = passages.withColumn("words", F.split("passage", " "))
+        steps = words.withColumn("step", F.explode(F.sequence(F.lit(0), F.size("words") - self.window)))
+        passage = F.array_join(F.slice("words", F.col("step") + 1, self.window), " ")
+        place = {"start": F.col("start") + F.col("step"), "length": F.lit(self.window)}
+        return steps.withColumns({**place, "passage": passage, "anchor": F.xxhash64(passage)})
+
+    def _search_shards(self, passages: DataFrame) -> DataFrame:
+        """The intervals of the passages that their shard's index finds earlier."""
+        window, n_shards = self.window, max(1, math.ceil(passages.count() / self.shard_passages))
+
+        def search(shard: pa.Table) -> pa.Table:
+            return _search(window, shard)
 
+        shards = passages.withColumn("shard", F.pmod(F.hash("anchor"), n_shards)).repartitionById(n_shards, "shard")
+        return shards.groupBy("shard").applyInArrow(search, "doc_order long, doc_variant long, first int, end int")
 
-def _first_copies(texts: DataFrame, passages: DataFrame) -> DataFrame:
-    """The words and first place of each distinct passage."""
+
+def _with_words(texts: DataFrame, passages: DataFrame) -> DataFrame:
     wanted = passages.groupBy(KEY).agg(F.collect_set(F.struct("start", "length", "anchor")).alias("wanted"))
     words = texts.join(wanted, KEY).withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
-    passage = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ").alias("passage")
-    copies = words.select(*KEY, "words", F.inline("wanted")).select("anchor", passage, *_PLACE)
-    firsts = copies.groupBy("anchor", "passage").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    passage = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ")
+    return words.select(*KEY, "words", F.inline("wanted")).withColumn("passage", passage)
+
+
+def _first_copies(passages: DataFrame) -> DataFrame:
+    """Each distinct passage with its first place."""
+    firsts = passages.groupBy("anchor", "passage").agg(F.min(F.struct(*_PLACE)).alias("first"))
     return firsts.select("anchor", "passage", "first.*")
 
 
+def _later_copies(passages: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The intervals of the passages that were merged into an earlier copy, which they match whole."""
+    later = passages.join(firsts, _PLACE, "left_anti")
+    return later.select(*KEY, F.col("start").alias("first"), (F.col("start") + F.col("length")).alias("end"))
+
+
 def _find_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     choices = min(max(window - _LEAST_ANCHOR_WORDS + 1, 1), _ANCHOR_CHOICES)
     for batch in slices(batches):
@@ -119,13 +134,13 @@ def _find_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             batch.select(KEY)
             .take(doc[opening])
             .append_column("start", pa.array(start[opening], pa.int32()))
-            .append_column("windows", pa.array(np.diff(opening, append=len(at)), pa.int32()))
+            .append_column("length", pa.array(np.diff(opening, append=len(at)) + window - 1, pa.int32()))
             .append_column("anchor", pa.array(grams[anchor_at[opening]].view(np.int64)))
         )
 
 
 def _search(window: int, shard: pa.Table) -> pa.Table:
-    """For each passage, the intervals of its document that it finds earlier in the shard."""
+    """The word intervals, by document, that the passages find earlier in the shard."""
     shard = shard.sort_by([(name, "ascending") for name in _PLACE])
     words = Words.of(shard["passage"].combine_chunks())
     by_frequency = np.argsort(np.argsort(-np.bincount(words.codes))).astype(np.int32) + 1
@@ -142,18 +157,15 @@ def _search(window: int, shard: pa.Table) -> pa.Table:
     starts = (shard["start"].to_numpy()[passage] + step).astype(np.int32)
     opening = repeats[np.diff(at[repeats], prepend=-2) > 1]
     closing = repeats[np.diff(at[repeats], append=len(text) + 1) > 1]
-    found = as_lists(
-        _intervals(starts[opening], starts[closing] + window),
-        np.searchsorted(passage[opening], np.arange(shard.num_rows + 1)),
-    )
-    return shard.select(_PLACE).append_column("found", found)
+    found = shard.select(KEY).take(passage[opening]).append_column("first", pa.array(starts[opening]))
+    return found.append_column("end", pa.array(starts[closing] + window))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        rows = zip(batch["text"].cast(pa.large_binary()).to_pylist(), batch["firsts"], batch["ends"])
+        rows = zip(batch["text"].cast(pa.large_binary()).to_pylist(), batch["first"], batch["end"])
         n_words, firsts, ends, texts = zip(*(_cut_text(*row) for row in rows))
-        removed = _intervals(np.concatenate(firsts), np.concatenate(ends))
+        removed = pa.StructArray.from_arrays([np.concatenate(firsts), np.concatenate(ends)], ["first", "end"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -177,7 +189,3 @@ def _cut_text(text: bytes, firsts: pa.ListScalar, ends: pa.ListScalar) -> tuple[
     edges = np.append(starts, len(text))
     kept = zip([0, *edges[ends]], [*edges[firsts], len(text)])
     return len(starts), firsts, ends, b"".join(text[first:end] for first, end in kept)
-
-
-def _intervals(firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.StructArray.from_arrays([firsts, ends], ["first", "end"])

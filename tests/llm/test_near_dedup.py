@@ -12,10 +12,15 @@ from demandcast.llm.jobs import near_duplicate_groups
 from demandcast.llm.jobs_sql import NEAR_DUPLICATE_GROUPS
 from demandcast.llm.near_dedup import MinHasher, drop_near_duplicates, near_duplicates
 from demandcast.llm.stars import Banding, similar_components
-from tests.llm.corpus import ODD_TEXTS, assert_equals_sql, documents, edited, first_linked, prose
+from tests.llm.corpus import ODD_TEXTS, assert_equals_sql, documents, edited, first_linked, prose, words_of
 from tests.support import rows_of
 
 
+def shingles(text):
+    words = words_of((text or "").encode().lower().decode())
+    return {tuple(words[start : start + 3]) for start in range(max(len(words) - 2, 1))} - {()}
+
+
 def test_the_job_matches_its_sql(spark, sample, sample_documents):
     assert_equals_sql(near_duplicate_groups(spark, sample), NEAR_DUPLICATE_GROUPS, sample_documents)
 
@@ -27,8 +32,10 @@ def test_chains_crowds_and_pairs_at_the_threshold_match_all_pairs(spark):
     # Of 20 shingles, 17 are exactly 85% and 16 are too few.
     at_the_threshold = [prose(4, 22), prose(4, 19), prose(5, 22), prose(5, 18)]
     texts = [*chain, *crowd, *at_the_threshold, *ODD_TEXTS, *ODD_TEXTS, "é a b", "É a b"]
-    docs = documents(spark, zip(chance.sample(range(-500, 500), len(texts)), texts))
-    assert_equals_sql(near_duplicates(docs, 3, 85), NEAR_DUPLICATE_GROUPS, docs)
+    chance.shuffle(texts)
+    sets = list(map(shingles, texts))
+    expected = [(key - 50, len(sets[key]), root - 50, key == root) for key, root in enumerate(first_linked(sets, 85))]
+    assert rows_of(near_duplicates(documents(spark, enumerate(texts, start=-50)), 3, 85)) == expected
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -16,6 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     so the number of passes is logarithmic, and a node with many links is only ever aggregated or joined.
     """
     edges = _edges(links, *map(F.col, links.columns), moved=F.lit(True))
+    parents = edges.select("node", F.col("root").alias("parent"))
     while not edges.where("moved").isEmpty():
         parents = staged(edges.groupBy("node").agg(F.min("root").alias("parent")), "parents")
         above_root = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("above", "root"),
             moved=~is_hook | F.col("above").isNotNull(),
         )
-    return edges.select("node", "root")
+    return parents.withColumnRenamed("parent", "root")
 
 
 def with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
@@ -37,6 +38,6 @@ def with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> D
 
 
 def _edges(rows: DataFrame, one: Column, other: Column, *, moved: Column) -> DataFrame:
-    """The distinct links, each pointing from its larger end to its smaller one."""
+    """The links, each pointing from its larger end to its smaller one. No pass adds to their number."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    return staged(rows.where(one != other).groupBy(*ends).agg(F.bool_or(moved).alias("moved")), "links")
+    return staged(rows.where(one != other).select(*ends, moved.alias("moved")), "links")

@@ -143,7 +143,8 @@ def _stray_links(compared: DataFrame, components: DataFrame, banding: Banding) -
         return F.col(f"one.{name}"), F.col(f"other.{name}")
 
     sizes = sum(both("size"))
-    at_least = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in map(both, parities))
+    flipped = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in map(both, parities))
+    at_least = F.greatest(flipped, F.abs(F.size("one.difference") - F.size("other.difference")))
     exactly = sum(map(F.size, both("difference"))) - 2 * F.size(F.array_intersect(*both("difference")))
     one, other = both("component")
     is_open = F.when(F.col("other.stray"), one < other).otherwise(True)
@@ -151,7 +152,7 @@ def _stray_links(compared: DataFrame, components: DataFrame, banding: Banding) -
     same_tile = [one == other for one, other in map(both, ("centre", "row", "column"))]
     by_row, by_column = tiled(leaves.where("stray"), "row", "column"), tiled(leaves, "column", "row")
     found = by_row.alias("one").join(by_column.alias("other").hint("merge"), [*same_tile, is_link])
-    return found.select(one.alias("one"), other.alias("other"))
+    return found.select(one.alias("one"), other.alias("other")).distinct()
 
 
 def _parity(hashes: Column, word: int) -> Column:

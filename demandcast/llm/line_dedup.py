@@ -21,32 +21,31 @@ BANDING = Banding(percent=80, rows=4, miss_rate=0.01)
 SHINGLE_CHARS = 8
 
 _PLACE = [*KEY, "line_no"]
+_CHAR_BYTES = 4
 # Shingles hashed and sorted together in one row, so that the aggregate is updated once for them all.
 _STRIDE = 32
 
 
 @dataclass(frozen=True)
 class _Shingler:
-    """Hashes shingles in an encoding with ``width`` bytes a character, where each is found without scanning to it."""
+    """Cuts shingles of ``chars`` characters from UTF-32, where each is found without scanning to it."""
 
     chars: int
-    encoding: str
-    width: int
 
     def encoded(self, line: Column) -> Column:
-        return F.encode(line, self.encoding)
+        return F.encode(line, "UTF-32")
 
     def last_start(self, encoded: Column) -> Column:
-        return F.greatest(F.length(encoded) - self.chars * self.width, F.lit(0)) + 1
+        return F.greatest(F.length(encoded) - self.chars * _CHAR_BYTES, F.lit(0)) + 1
 
     def at(self, encoded: Column, start: Column) -> Column:
-        return F.substring(encoded, start, self.chars * self.width)
+        return F.substring(encoded, start, self.chars * _CHAR_BYTES)
 
     def hashes(self, line: Column) -> Column:
         """The 64-bit hash of each of a line's shingles."""
 
         def each(encoded: Column) -> Column:
-            starts = F.sequence(F.lit(1), self.last_start(encoded), F.lit(self.width))
+            starts = F.sequence(F.lit(1), self.last_start(encoded), F.lit(_CHAR_BYTES))
             return F.transform(starts, lambda start: F.xxhash64(self.at(encoded, start)))
 
         # As the argument of a lambda, the line is encoded once rather than for each shingle.
@@ -73,10 +72,9 @@ def drop_repeated_lines(docs: DataFrame, shingle_chars: int = SHINGLE_CHARS, ban
 def _without_repeats(docs: DataFrame, shingle_chars: int, banding: Banding) -> DataFrame:
     if shingle_chars < 1:
         raise ValueError("a shingle needs at least one character")
-    rows = keyed(docs)
-    # Signatures only propose candidates, so they can use UTF-16, in which the rarest characters count as two.
-    items = staged(_distinct_lines(rows, _Shingler(shingle_chars, "UTF-16BE", 2), banding), "lines")
-    components = similar_components(items, banding, partial(_fetch, rows), _Shingler(shingle_chars, "UTF-32", 4).hashes)
+    rows, shingler = keyed(docs), _Shingler(shingle_chars)
+    items = staged(_distinct_lines(rows, shingler, banding), "lines")
+    components = similar_components(items, banding, partial(_fetch, rows), shingler.hashes)
     kept = _first_of_each(items, components).groupBy(KEY).agg(F.collect_list("line_no").alias("kept"))
 
     split = rows.drop("text").join(kept, KEY, "left").withColumn("lines", F.split("row.text", "\n"))
@@ -108,8 +106,8 @@ def _distinct_lines(rows: DataFrame, shingler: _Shingler, banding: Banding) -> D
     firsts = firsts.agg(F.min(F.struct(*_PLACE)).alias("first"), shingler.encoded(F.first("line")).alias("encoded"))
     firsts = firsts.select("high", "low", "first.*", "encoded", shingler.last_start(F.col("encoded")).alias("last"))
 
-    strides = firsts.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRIDE * shingler.width))))
-    starts = (F.least(F.col("at") + step * shingler.width, "last") for step in range(_STRIDE))
+    strides = firsts.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRIDE * _CHAR_BYTES))))
+    starts = (F.least(F.col("at") + step * _CHAR_BYTES, "last") for step in range(_STRIDE))
     hashes = F.sort_array(F.array(*(F.hash(shingler.at(F.col("encoded"), start)) for start in starts)))
 
     # The hashes lie on a circle, and each row of the signature is the first one after one of some evenly spaced cuts.

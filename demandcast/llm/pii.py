@@ -1,9 +1,9 @@
 """Information-theoretic sanitisation of personal data (Sánchez and Batet, 2016), in DataFrame operations only.
 
 Patterns find the protected entities. Masking them is not enough if another term gives them away, such as a surname
-that always stands beside one address. A term's *disclosure* is the share of an entity's information content that it
+that always comes with one address. A term's *disclosure* is the share of an entity's information content that it
 carries, ``PMI(entity; term) / -log p(entity)``, with the probabilities counted over all documents. It is 1 for a
-term that occurs only beside the entity, and such a term is masked wherever it occurs.
+term that occurs only in the entity's documents, and such a term is masked wherever it occurs.
 """
 
 from __future__ import annotations
@@ -23,14 +23,17 @@ _LETTER = r"[\p{L}\p{M}\p{N}]"
 _SPAN = ["kind", "start", "end"]
 _CHAR_BYTES = 4
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
+# The Jaccard similarity of their terms from which two documents may be copies of each other.
+_COPY_PERCENT = 80
 
 
 @dataclass(frozen=True)
 class Sanitiser:
     """Terms with a disclosure of ``generalise_at`` become their class, and from ``remove_at`` they are removed.
 
-    A term occurs with an entity if it is within ``context_chars`` of it. It must do so in ``min_contexts`` documents
-    and as many different surroundings, since a single sighting, however often it is copied, is no evidence.
+    A term occurs with an entity if one document holds both, however far apart. They must do so in ``min_contexts``
+    different contexts, since a single sighting, however often it is copied, is no evidence. Documents are one context
+    only if they agree in the ``context_chars`` on each side of the entity and in most of their terms.
     """
 
     kinds: Sequence[Kind] = BASE_KINDS
@@ -69,34 +72,49 @@ class Sanitiser:
         )
 
     def _mentions(self, texts: DataFrame) -> DataFrame:
-        """Each valid match with its ``entity`` and its lower-cased ``context``."""
+        """Each valid match with its ``entity``."""
 
         def by_kind(rule: Callable[[Kind], Callable[[Column], Column]]) -> Column:
             return F.coalesce(*(F.when(F.col("kind") == kind.name, rule(kind)(F.col("match"))) for kind in self.kinds))
 
         searches = [F.struct(F.lit(kind.name), F.lit(kind.pattern), F.lit(kind.marker)) for kind in self.kinds]
         searches = texts.select(*KEY, "text", F.inline(F.array(*searches)).alias("kind", "pattern", "marker"))
-        found = locate_matches(searches.where(F.contains("text", "marker")), self.context_chars + 1)
+        found = locate_matches(searches.where(F.contains("text", "marker")))
+        entity = F.xxhash64("kind", by_kind(lambda kind: kind.entity))
+        return found.where(by_kind(lambda kind: kind.valid)).select(*KEY, *_SPAN, entity.alias("entity"))
 
-        # The extra character shows whether the outermost term is cut short.
-        def whole_terms(side: str, outermost: str) -> Column:
-            is_cut = F.length(side) > self.context_chars
-            return F.when(is_cut, F.regexp_replace(side, outermost, "")).otherwise(F.col(side))
+    def _holders(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
+        """Each document with recurring entities: all of its ``terms``, and the surroundings of their ``mentions``."""
+        recurring = mentions.groupBy("entity").agg(F.count_distinct(*KEY).alias("documents"))
+        recurring = lookup(recurring.where(F.col("documents") >= self.min_contexts), "recurring")
+        places = mentions.join(recurring, "entity", "left_semi").groupBy(KEY)
+        places = staged(places.agg(F.collect_list(F.struct("entity", "start", "end")).alias("places")), "places")
 
-        context = F.concat_ws(" ", whole_terms("before", rf"\A{_LETTER}+"), whole_terms("after", rf"{_LETTER}+\z"))
-        entity = F.xxhash64("kind", by_kind(lambda kind: kind.entity))
-        valid = found.where(by_kind(lambda kind: kind.valid))
-        return valid.select(*KEY, *_SPAN, entity.alias("entity"), F.lower(context).alias("context"))
+        def surrounded(wide: Column) -> Column:
+            def each(place: Column) -> Column:
+                around = _surroundings(wide, place["start"], place["end"], self.context_chars)
+                return F.struct(place["entity"].alias("entity"), F.xxhash64(around).alias("around"))
+
+            return F.transform("places", each)
+
+        holders = texts.join(lookup(places.select(KEY), "keys"), KEY, "left_semi").dropDuplicates(KEY)
+        holders = holders.join(places.hint("merge"), KEY)
+        terms = F.sort_array(_terms(F.lower("text"))).alias("terms")
+        return staged(holders.select(*KEY, terms, _on_wide_text(surrounded).alias("mentions")), "holders")
 
     def _revealing(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
         """For each document that has revealing terms, the map ``disclosures`` from them to their highest one."""
-        context = F.col("context")
-        sightings = mentions.select(*KEY, "entity", F.xxhash64(context).alias("context"), _each_term(context))
-        pairs = sightings.groupBy("entity", "term").agg(
-            F.count_distinct(*KEY).alias("together"), F.count_distinct("context").alias("contexts")
-        )
-        pairs = staged(pairs.where(F.least("together", "contexts") >= self.min_contexts), "pairs")
-        suspects = lookup(pairs.select("term").distinct(), "suspects")
+        holders = self._holders(texts, mentions)
+        sightings = _sightings(holders)
+        is_evidence = (F.count_distinct("context") >= self.min_contexts).alias("is_evidence")
+        entities = sightings.groupBy("entity").agg(F.count("*").alias("with_entity"), is_evidence)
+        entities = lookup(entities.where("is_evidence").drop("is_evidence"), "entities")
+        sightings = staged(sightings.join(entities, "entity"), "evidence")
+
+        held = holders.join(lookup(sightings.select(KEY).distinct(), "keys"), KEY, "left_semi")
+        held = held.select(*KEY, F.explode("terms").alias("term"))
+        suspects = held.groupBy("term").count().where(F.col("count") >= self.min_contexts)
+        suspects = lookup(suspects.select("term"), "suspects")
         postings = texts.select(*KEY, _each_term(F.lower("text"))).join(suspects, "term", "left_semi")
         postings = staged(postings, "postings")
 
@@ -104,13 +122,20 @@ class Sanitiser:
         copies = staged(texts.groupBy(KEY).count(), "copies")
         weighed = postings.join(lookup(copies.where("count > 1"), "repeated"), KEY, "left")
         with_term = weighed.groupBy("term").agg(F.round(F.sum(1 / F.coalesce("count", F.lit(1)))).alias("with_term"))
-        with_entity = mentions.groupBy("entity").agg(F.count_distinct(*KEY).alias("with_entity"))
-
         information = -F.log(F.col("with_entity") / max(copies.count(), 1))
-        mutual = information + F.log(F.least(F.col("together") / F.col("with_term"), F.lit(1.0)))
-        scored = pairs.join(staged(with_term, "terms"), "term").join(staged(with_entity, "entities"), "entity")
-        scored = scored.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
-        revealing = lookup(scored.where(F.col("disclosure") >= min(self.generalise_at, self.remove_at)), "revealing")
+        threshold = min(self.generalise_at, self.remove_at)
+
+        def disclosure(together: str) -> Column:
+            mutual = information + F.log(F.least(F.col(together) / F.col("with_term"), F.lit(1.0)))
+            return F.try_divide(mutual, information)
+
+        # A term that would be too common even if all of the entity's documents held it cannot reach the threshold.
+        held = staged(held.join(lookup(with_term, "terms"), "term"), "held")
+        pairs = held.join(sightings, KEY).where(disclosure("with_entity") >= threshold)
+        pairs = pairs.groupBy("entity", "with_entity", "term", "with_term")
+        pairs = pairs.agg(F.count("*").alias("together"), is_evidence).where("is_evidence")
+        scored = pairs.groupBy("term").agg(F.max(disclosure("together")).alias("disclosure"))
+        revealing = lookup(scored.where(F.col("disclosure") >= threshold), "revealing")
         disclosures = F.map_from_entries(F.collect_set(F.struct("term", "disclosure")))
         return staged(postings.join(revealing, "term").groupBy(KEY).agg(disclosures.alias("disclosures")), "affected")
 
@@ -129,6 +154,39 @@ class Sanitiser:
         return found.select(*KEY, *_SPAN, mask.alias("mask"))
 
 
+def _sightings(holders: DataFrame) -> DataFrame:
+    """One row for each document and ``entity``, with a ``context`` that copies share.
+
+    Equal surroundings alone make no copy, as different letters end in one signature. So each document is compared
+    with the first that has its surroundings, and unless it resembles that one, its terms are part of its context.
+    """
+    seen = holders.select(*KEY, F.inline("mentions")).groupBy(*KEY, "entity")
+    seen = staged(seen.agg(F.xxhash64(F.sort_array(F.collect_set("around"))).alias("around")), "seen")
+    firsts = seen.groupBy("entity", "around").agg(F.min(F.struct(*KEY)).alias("first"))
+    seen = staged(seen.join(lookup(firsts, "firsts"), ["entity", "around"]), "followers")
+
+    later = seen.where(F.struct(*KEY) != F.col("first")).select(*KEY, "first").distinct()
+    originals = holders.select(F.struct(*KEY).alias("first"), F.col("terms").alias("original"))
+    compared = holders.join(lookup(later, "later"), KEY).join(originals.hint("merge"), "first")
+    shared, either = (F.size(both("terms", "original")).cast("long") for both in (F.array_intersect, F.array_union))
+    own = F.when(100 * shared < _COPY_PERCENT * either, F.xxhash64("terms"))
+    compared = lookup(compared.select(*KEY, "first", own.alias("own")), "compared")
+    seen = seen.join(compared, [*KEY, "first"], "left")
+    return staged(seen.select(*KEY, "entity", F.xxhash64("around", "own").alias("context")), "sightings")
+
+
+def _surroundings(wide: Column, start: Column, end: Column, chars: int) -> Column:
+    """The lower-cased text within ``chars`` of a span, without terms that are cut short."""
+
+    # The extra character shows whether the outermost term is cut short.
+    def whole_terms(side: Column, outermost: str) -> Column:
+        return F.when(F.length(side) > chars, F.regexp_replace(side, outermost, "")).otherwise(side)
+
+    before = whole_terms(_between(wide, F.greatest(start - chars - 1, F.lit(0)), start), rf"\A{_LETTER}+")
+    after = whole_terms(_between(wide, end, end + chars + 1), rf"{_LETTER}+\z")
+    return F.lower(F.concat_ws(" ", before, after))
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_LETTER}+"), 0))
 
@@ -137,20 +195,26 @@ def _each_term(text: Column) -> Column:
     return F.explode(_terms(text)).alias("term")
 
 
+def _on_wide_text(use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of the ``text`` in UTF-32, where a place is found without scanning to it."""
+    # As the argument of a lambda, the text is encoded once rather than for each cut.
+    return F.transform(F.array(F.encode("text", "UTF-32")), use)[0]
+
+
+def _between(wide: Column, first: Column, end: Column) -> Column:
+    piece = F.substring(wide, first * _CHAR_BYTES + 1, (end - first) * _CHAR_BYTES)
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
+
+
 def _edited() -> Column:
-    """The ``text`` with its ``edits`` made. It is cut in UTF-32, where a place is found without scanning to it."""
+    """The ``text`` with its ``edits`` made."""
 
     def rebuild(wide: Column) -> Column:
-        def between(first: Column, end: Column) -> Column:
-            piece = F.substring(wide, first * _CHAR_BYTES + 1, (end - first) * _CHAR_BYTES)
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
-
         def up_to(edit: Column) -> Column:
             covered, start = edit["covered"], edit["start"]
-            return F.when(start >= covered, F.concat(between(covered, start), edit["mask"]))
+            return F.when(start >= covered, F.concat(_between(wide, covered, start), edit["mask"]))
 
-        rest = between(F.element_at("edits", -1)["end"], F.length("text"))
+        rest = _between(wide, F.element_at("edits", -1)["end"], F.length("text"))
         return F.concat(F.array_join(F.transform("edits", up_to), ""), rest)
 
-    # As the argument of a lambda, the text is encoded once rather than for each edit.
-    return F.transform(F.array(F.encode("text", "UTF-32")), rebuild)[0]
+    return _on_wide_text(rebuild)

@@ -58,26 +58,17 @@ PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", _is_phone, _digits)
 BASE_KINDS = (EMAIL, IP, CARD, PHONE)
 
 
-def locate_matches(searches: DataFrame, context_chars: int = 0) -> DataFrame:
+def locate_matches(searches: DataFrame) -> DataFrame:
     """The leftmost non-overlapping matches, for rows with the document ``KEY``, ``text``, ``kind`` and ``pattern``.
 
-    Each has its ``match``, its ``start`` and ``end`` in code points, and up to ``context_chars`` of the text
-    ``before`` and ``after`` it, as far as the neighbouring matches.
+    Each has its ``match``, and its ``start`` and ``end`` in code points.
     """
     # A match begins where all earlier matches and the gaps between them end.
     found = searches.withColumn("matches", F.regexp_extract_all("text", F.col("pattern"), 0))
     found = found.withColumn("gaps", F.when(F.size("matches") > 0, F.split("text", F.col("pattern"))))
     each = found.select(*KEY, "kind", "gaps", F.posexplode_outer("matches").alias("number", "match"))
-    gap, following = F.get("gaps", F.col("number")), F.get("gaps", F.col("number") + 1)
-    each = each.where(F.col("match").isNotNull()).select(
-        *KEY,
-        "kind",
-        "number",
-        "match",
-        F.length(gap).alias("skipped"),
-        F.right(gap, F.lit(context_chars)).alias("before"),
-        F.left(following, F.lit(context_chars)).alias("after"),
-    )
+    skipped = F.length(F.get("gaps", F.col("number")))
+    each = each.where(F.col("match").isNotNull()).select(*KEY, "kind", "number", "match", skipped.alias("skipped"))
     end = F.sum(F.col("skipped") + F.length("match")).over(Window.partitionBy(*KEY, "kind").orderBy("number"))
     placed = each.distinct().withColumns({"start": (end - F.length("match")).cast("int"), "end": end.cast("int")})
     return placed.drop("number", "skipped")

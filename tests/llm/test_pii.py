@@ -10,7 +10,7 @@ import re
 from demandcast.llm.jobs import personal_data
 from demandcast.llm.pii import Sanitiser
 from demandcast.llm.pii_patterns import Kind
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import plan_of, rows_of
 
 
@@ -99,6 +99,39 @@ def test_terms_that_give_an_entity_away_are_masked_everywhere_without_any_python
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join([*written_plans, plan_of(result)]))
 
 
+def sanitised_among_others(spark, texts):
+    ordinary = [f"From the desk of, regards card 12 34 {prose(-n, 5)}" for n in range(1000, 1300)]
+    result = Sanitiser().apply(documents(spark, enumerate([*texts, *ordinary])))
+    return [text for _, _, text in rows_of(result)][: len(texts)]
+
+
+def test_terms_count_anywhere_in_the_documents_of_an_entity(spark):
+    signature = "the desk of " * 10
+    cases = {}
+    for n in range(10):
+        far, mixed, signed = (prose(100 * group + n, 40, vocabulary=10**12) for group in range(3))
+        beside = "Brandt" if n < 4 else ""
+        cases |= {
+            f"From Quillon\n{far}\nq@example.org": f"From [NAME]\n{far}\n[EMAIL]",
+            f"From Brandt\n{mixed}\n{beside} b@example.org": f"From \n{mixed}\n [EMAIL]",
+            f"From Vexley\n{signed}\n{signature}v@example.org": f"From \n{signed}\n{signature}[EMAIL]",
+        }
+    cases["regards QUILLON"] = "regards [NAME]"
+    assert sanitised_among_others(spark, list(cases)) == list(cases.values())
+
+
+def test_matches_that_fail_validation_do_not_end_a_context(spark):
+    form = "From the desk of, regards {} {} 12 card {}, 34"
+    texts = [form.format(mark, "Quillon", "4111 1111 1111 1111") for mark in "xy"]
+    assert sanitised_among_others(spark, texts) == [form.format(mark, "", "[CARD]") for mark in "xy"]
+
+
+def test_copies_and_near_copies_of_a_document_that_names_an_entity_twice_are_no_evidence(spark):
+    text = f"Quillon q@example.org {prose(1, 80)} Quillon q@example.org"
+    texts = [text, text, text.upper(), edited(text, [40])]
+    assert sanitised_among_others(spark, texts) == [masked(text, base_spans(text)) for text in texts]
+
+
 def test_further_kinds_can_be_protected(spark):
     sanitiser = Sanitiser(kinds=[Kind("patient", "PAT-[0-9]+")])
     docs = documents(spark, [(1, "see PAT-17 or a@b.c")])

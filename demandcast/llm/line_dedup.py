@@ -17,7 +17,7 @@ from demandcast.llm.documents import KEY, WORD, keyed
 from demandcast.llm.staging import lookup, staged
 from demandcast.llm.stars import Banding, similar_components
 
-BANDING = Banding(percent=80, rows=4, miss_rate=0.01)
+BANDING = Banding(percent=80, rows=4, miss_rate=1e-4)
 SHINGLE_CHARS = 8
 
 _PLACE = [*KEY, "line_no"]

@@ -48,6 +48,13 @@ def test_nearly_all_pairs_right_at_the_threshold_are_found_and_none_below_it(spa
         assert found == 0 if fewer else found >= 0.98 * 500
 
 
+def test_at_most_one_in_thousands_of_pairs_at_the_threshold_is_missed(spark):
+    # Each document is a line of 100 shingles and its beginning, which has 80 of them.
+    lines = [prose(number, 20)[:107] for number in range(3000)]
+    result = dedup_lines(documents(spark, enumerate(f"{line}\n{line[:87]}" for line in lines)))
+    assert result.where("n_removed = 1").count() >= len(lines) - 1
+
+
 def test_repeated_rows_keep_their_lines_and_emptied_documents_go(spark):
     rows = [(2, "a\nb\na"), (2, "a\nb\na"), (None, "b\nc"), (3, "b\n\na"), (4, None), (5, " "), (1, "d"), (1, "e")]
     docs = documents(spark, rows)

@@ -1,32 +1,28 @@
-"""Gradient-boosted regression trees on MLlib, with row weights and early stopping."""
+"""Gradient-boosted regression trees with row weights and early stopping.
+
+Each level of a tree is one Spark aggregation over all rows: the sums of weights and residuals by node, feature and
+bin. Only those sums reach the driver, which picks the splits. The rows are binned once for all rounds.
+"""
 
 from __future__ import annotations
 
-import math
-import re
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 
-from pyspark import SparkContext
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.metrics import weighted_mean
-from demandcast.models.tree_inputs import Inputs
-from demandcast.workspace import checkpoint
+from demandcast.models.tree_inputs import Bins, Inputs, find_bins
+from demandcast.models.tree_rows import LABEL, Residuals, summed
+from demandcast.models.tree_tasks import Splits, Tree, predicted
 
-LABEL = "log_sales"
-_MLLIB = "org.apache.spark.ml.regression"
-# MLlib has one setting for both: a category with more values than this also gives the numbers finer thresholds.
-_LEAST_BINS = 128
-# A tree level is one short job, so tasks must be worth starting, yet small enough to be cached.
-_MIN_ROWS_PER_TASK = 25_000
-_MAX_ROWS_PER_TASK = 2_000_000
-# Residuals are computed from the trees since their last checkpoint, so this bounds the cost of a round.
-_CHECKPOINT_ROUNDS = 10
+# Differences below these are rounding: between means or gains, and between the weights of a bin.
+_NEGLIGIBLE = 1e-9
+_NEGLIGIBLE_WEIGHT = 1e-11
 
 
 @dataclass(frozen=True)
@@ -54,14 +50,14 @@ class FittedTrees:
     """A trained ensemble. ``errors`` is the validation error after each round, up to the stop."""
 
     inputs: Inputs
-    encoder: PipelineModel
-    ensemble: GBTRegressionModel
+    bins: Bins
+    ensemble: Sequence[Tree]
     errors: tuple[float, ...] = ()
 
     @property
     def rounds(self) -> int:
         """The number of trees kept."""
-        return self.ensemble.getNumTrees
+        return len(self.ensemble)
 
     @property
     def error(self) -> float | None:
@@ -70,14 +66,14 @@ class FittedTrees:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the log-scale ``prediction``."""
-        encoded = self.encoder.transform(rows.withColumns(self.inputs.prepared()))
-        return self.ensemble.transform(encoded).select(*rows.columns, "prediction")
+        bins, ensemble = self.bins, self.ensemble
+        score = F.arrow_udf(lambda *features: pa.array(predicted(bins.encode(features), ensemble)), "double")
+        return rows.withColumn("prediction", score(*self.inputs.prepared()))
 
     def split_counts(self) -> dict[str, int]:
         """For each feature, the number of nodes that split on it."""
-        slots = self.inputs.slots(self.encoder)
-        splits = Counter(slots[int(slot)] for slot in re.findall(r"If \(feature (\d+) ", self.ensemble.toDebugString))
-        return {name: splits[name] for name in self.inputs.names}
+        counts = Counter(feature for splits, _ in self.ensemble for feature, _ in splits.values())
+        return {name: counts[feature] for feature, name in enumerate(self.inputs.names)}
 
 
 def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation: DataFrame | None = None) -> FittedTrees:
@@ -86,36 +82,33 @@ def fit_trees(train: DataFrame, inputs: Inputs, boosting: Boosting, validation:
     With ``validation`` rows, boosting stops after ``patience`` rounds without a lower error on them,
     and the ensemble is that of the best round. Without training rows it predicts no sales.
     """
-    examples = _merge_equal_rows(train, inputs)
-    n_examples, n_rows = examples.agg(F.count("*"), F.sum("n_rows")).first()
-    if not n_examples:
-        return fit_trees(_one_unsold_cell(train.sparkSession, inputs), inputs, replace(boosting, rounds=1), validation)
-    encoder = inputs.encoder().fit(examples)
-    # Each category has one more value, for what training never saw.
-    widest = max(inputs.sizes(encoder).values(), default=0) + 1
-    if n_examples < widest:
-        # MLlib wants a row per category value. Doubling every row changes no split and no leaf.
-        examples = examples.unionByName(examples)
-    # A merged row stands for many, so the smallest leaf is stated as a share of the weight. MLlib takes only shares
-    # below a half; with more than that no split is possible.
-    leaf_share = boosting.min_leaf_rows / n_rows
-    growth = {
-        "labelCol": LABEL,
-        "weightCol": "weight",
-        "maxDepth": boosting.depth if leaf_share <= 0.5 else 0,
-        "maxBins": max(_LEAST_BINS, widest),
-        "minWeightFractionPerNode": min(leaf_share, math.nextafter(0.5, 0)),
-        "seed": boosting.seed,
-    }
-    vectors = _spread_over_tasks(encoder.transform(examples), inputs, n_examples)
-    if validation is None or not (n_held_out := validation.count()):
-        # MLlib fits each tree to twice the residual, the gradient of its squared loss.
-        learner = GBTRegressor(maxIter=boosting.rounds, stepSize=boosting.rate / 2, **growth)
-        return FittedTrees(inputs, encoder, learner.fit(vectors))
-    outcomes = validation.withColumns(inputs.prepared()).groupBy(*inputs.prepared(), LABEL)
-    held_out = _spread_over_tasks(encoder.transform(outcomes.agg(F.sum("weight").alias("weight"))), inputs, n_held_out)
-    ensemble, errors = _fit_until_no_gain(DecisionTreeRegressor(**growth), vectors, held_out, boosting)
-    return FittedTrees(inputs, encoder, ensemble, errors)
+    examples = summed(train, inputs)
+    bins = find_bins(examples, inputs, boosting.seed)
+    with closing(Residuals(examples, inputs, bins)) as residuals:
+        if not residuals.n_rows:
+            unsold = _one_unsold_cell(train.sparkSession, inputs)
+            return fit_trees(unsold, inputs, replace(boosting, rounds=1), validation)
+        # A merged row stands for many, so the smallest leaf is stated as a weight.
+        leaf_weight = boosting.min_leaf_rows * residuals.weight / residuals.n_rows
+        learner, trees, errors = TreeLearner(inputs, bins.sizes, boosting.depth, leaf_weight), [], []
+
+        def grow(n_rounds: int) -> list[Tree]:
+            for _ in range(n_rounds):
+                trees.append(learner.fit(residuals, boosting.rate if trees else 1.0))
+                residuals.subtract(trees[-1:])
+            return trees[-n_rounds:]
+
+        if validation is None:
+            return FittedTrees(inputs, bins, grow(boosting.rounds))
+        with closing(Residuals(summed(validation, inputs), inputs, bins)) as held_out:
+            if not held_out.n_rows:
+                return FittedTrees(inputs, bins, grow(boosting.rounds))
+            # The rounds that are due anyway are validated together.
+            while n_due := boosting.rounds_due(errors):
+                grown = grow(n_due)
+                errors += held_out.errors(grown)
+                held_out.subtract(grown)
+    return FittedTrees(inputs, bins, trees[: best_round(errors)], tuple(errors))
 
 
 def best_round(errors: Sequence[float]) -> int:
@@ -123,66 +116,76 @@ def best_round(errors: Sequence[float]) -> int:
     return errors.index(min(errors)) + 1
 
 
-def _merge_equal_rows(train: DataFrame, inputs: Inputs) -> DataFrame:
-    """One row per distinct feature vector, with the total weight and the weighted mean label.
-
-    Under squared loss this changes no split's gain and no leaf's value. Every level of every tree
-    rereads these rows, and for a model of attributes alone their number no longer grows with sales.
-    """
-    prepared = inputs.prepared()
-    by_vector = train.withColumns(prepared).groupBy(*prepared)
-    label = weighted_mean(F.col(LABEL), F.col("weight"))
-    return checkpoint(by_vector.agg(label.alias(LABEL), F.sum("weight").alias("weight"), F.count("*").alias("n_rows")))
-
-
-def _spread_over_tasks(encoded: DataFrame, inputs: Inputs, n_rows: int) -> DataFrame:
-    """The vectors in evenly sized partitions, in an order that does not depend on the input's."""
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 2)
-    keys = list(inputs.prepared())
-    # The means come last and decide most splits. Rows sorted by them take like paths through a tree.
-    spread = encoded.repartition(n_tasks, *keys).sortWithinPartitions(keys[::-1])
-    return checkpoint(spread.select("features", LABEL, "weight"))
-
-
-def _fit_until_no_gain(
-    learner: DecisionTreeRegressor, vectors: DataFrame, held_out: DataFrame, boosting: Boosting
-) -> tuple[GBTRegressionModel, tuple[float, ...]]:
-    """The ensemble of the best round, and the error of every round up to the stop.
+@dataclass(frozen=True)
+class TreeLearner:
+    """Grows a tree level by level. ``sizes`` are the numbers of bins, and no leaf is lighter than ``leaf_weight``."""
 
-    MLlib's booster cannot wait out a patience, so its trees are grown here one at a time, each on the residuals
-    of those before. As there, the first has full weight. The rounds that are due anyway are validated together.
-    """
-    weights = [1.0, *[boosting.rate] * (boosting.rounds - 1)]
-    trees, errors, n_saved = [], [], 0
-
-    def residuals(rows: DataFrame, first: int) -> DataFrame:
-        if first == len(trees):
-            return rows
-        predicted = _ensemble(trees[first:], weights[first:]).transform(rows)
-        return predicted.selectExpr("features", f"{LABEL} - prediction AS {LABEL}", "weight")
-
-    while n_due := boosting.rounds_due(errors):
-        if len(trees) - n_saved >= _CHECKPOINT_ROUNDS:
-            vectors, held_out = (checkpoint(residuals(rows, n_saved)) for rows in (vectors, held_out))
-            n_saved = len(trees)
-        for _ in range(n_due):
-            trees.append(learner.fit(residuals(vectors, n_saved)))
-        losses = _ensemble(trees[n_saved:], weights[n_saved:]).evaluateEachIteration(held_out, "squared")
-        errors += map(math.sqrt, losses[-n_due:])
-    return _ensemble(trees[: best_round(errors)], weights), tuple(errors)
-
-
-def _ensemble(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
-    """The trees under their leading ``weights``, through a public constructor that PySpark does not wrap."""
-    first, jvm = trees[0], SparkContext._jvm
-    tree_class = getattr(jvm, f"{_MLLIB}.DecisionTreeRegressionModel")
-    members = first._new_java_array([tree._java_obj for tree in trees], tree_class)
-    factors = first._new_java_array([float(weight) for weight in weights[: len(trees)]], jvm.double)
-    model = getattr(jvm, f"{_MLLIB}.GBTRegressionModel")(first.uid, members, factors)
-    return GBTRegressionModel(model.set(model.labelCol(), LABEL).set(model.weightCol(), "weight"))
+    inputs: Inputs
+    sizes: Sequence[int]
+    depth: int
+    leaf_weight: float
+
+    def fit(self, residuals: Residuals, rate: float) -> Tree:
+        """The tree whose leaves hold ``rate`` times their mean residual.
+
+        Only the lighter child of a split is added up. The other has what is left of its parent's sums.
+        """
+        [root] = residuals.histograms({}, [1])
+        splits, level, totals = {}, {1: root}, {1: root[: self.sizes[0]].sum()}
+        for levels_below in reversed(range(self.depth)):
+            found, children = self._best_splits(level)
+            splits, totals = splits | found, totals | children
+            if not found or not levels_below:
+                break
+            lighter = [min(2 * node, 2 * node + 1, key=lambda child: totals[child].real) for node in found]
+            parents, level = level, dict(zip(lighter, residuals.histograms(splits, lighter)))
+            for node in lighter:
+                rest = parents[node // 2] - level[node]
+                level[node ^ 1] = np.where(rest.real > _NEGLIGIBLE_WEIGHT * root.real, rest, 0)
+        values = np.zeros(max(totals) + 1)
+        values[list(totals)] = rate * _means(np.array(list(totals.values())))
+        return splits, values
+
+    def _best_splits(self, level: dict[int, np.ndarray]) -> tuple[Splits, dict[int, complex]]:
+        """The best split of each node that gains by one, and its children's sums. Ties go to the first feature."""
+        starts = np.cumsum([0, *self.sizes[:-1]])
+        by_feature = np.hsplit(np.array(list(level.values())), starts[1:])
+        orders, left, right = map(np.hstack, zip(*map(self._candidates, self.inputs.names, by_feature)))
+        gap, lighter = np.abs(_means(left) - _means(right)), np.minimum(left.real, right.real)
+        weight = left.real + right.real
+        allowed = (lighter > _NEGLIGIBLE_WEIGHT * weight) & (lighter >= self.leaf_weight * (1 - _NEGLIGIBLE))
+        gains = np.where(allowed & (gap > _NEGLIGIBLE), left.real * right.real / weight * gap * gap, 0)
+        splits, children = {}, {}
+        for row, (node, gain) in enumerate(zip(level, gains)):
+            best = np.argmax(gain >= gain.max() * (1 - _NEGLIGIBLE))
+            if gain[best] > 0:
+                feature = int(np.searchsorted(starts, best, "right")) - 1
+                splits[node] = feature, self._left_side(feature, orders[row, starts[feature] : best + 1])
+                children |= {2 * node: left[row, best], 2 * node + 1: right[row, best]}
+        return splits, children
+
+    def _candidates(self, name: str, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each node, a feature's bins in the order that they are tried in, and the sums on each side of a cut."""
+        order = np.broadcast_to(np.arange(sums.shape[1]), sums.shape)
+        if name in self.inputs.categories:
+            # The best subset is a run of the values in order of their means. Those without rows go right.
+            order = np.argsort(np.where(sums.real > 0, _means(sums), np.inf), axis=1, kind="stable")
+            sums = np.take_along_axis(sums, order, axis=1)
+        running = sums.cumsum(axis=1)
+        left = sums if name in self.inputs.indicators else running
+        return order, left, running[:, -1:] - left
+
+    def _left_side(self, feature: int, tried: np.ndarray) -> int | np.ndarray:
+        name = self.inputs.names[feature]
+        if name in self.inputs.numbers:
+            return int(tried[-1])
+        return np.isin(np.arange(self.sizes[feature]), tried if name in self.inputs.categories else tried[-1])
+
+
+def _means(sums: np.ndarray) -> np.ndarray:
+    return np.divide(sums.imag, sums.real, out=np.zeros(sums.shape), where=sums.real > 0)
 
 
 def _one_unsold_cell(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    unknown = dict.fromkeys(inputs.names, F.lit(None))
+    unknown = dict.fromkeys(inputs.names, F.lit(None).cast("double"))
     return spark.range(1).withColumns({**unknown, LABEL: F.lit(0.0), "weight": F.lit(1.0)})

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.models.boosting import Boosting, FittedTrees
+from demandcast.models.tree_inputs import Bins, Inputs
 from demandcast.models.tree_models import TreeModel
 from demandcast.models.workflow import SharedGrid
 from demandcast.operators.history import HistoryFeatures, MeanEncoding
+from demandcast.operators.reshape import small_table
 from demandcast.periods import Blocks, Schedule
 from demandcast.sources.tables import Tables
 from demandcast.sources.versions import VersionedFolder
@@ -45,17 +47,16 @@ class StoredModel:
         if not version.number:
             raise FileNotFoundError(f"no model has been saved to {path}")
         folder, model = output.locate(*version.folders), _from_settings(version.notes)
-        encoder = PipelineModel.load(posixpath.join(folder, "encoder"))
-        trees = FittedTrees(model.inputs, encoder, GBTRegressionModel.load(posixpath.join(folder, "ensemble")))
+        trees = _from_json(model.inputs, spark.read.text(posixpath.join(folder, "trees")).first().value)
         return cls(model, trees, tuple(spark.read.parquet(posixpath.join(folder, name)) for name in _CATALOGUE))
 
     def save(self, path: str) -> None:
         """Replace the model at ``path`` in one step."""
-        output = VersionedFolder(self.catalogue[0].sparkSession, path)
+        spark = self.catalogue[0].sparkSession
+        output = VersionedFolder(spark, path)
         previous = output.current()
         folder = previous.next_folder()
-        self.trees.encoder.save(output.locate(f"{folder}/encoder"))
-        self.trees.ensemble.save(output.locate(f"{folder}/ensemble"))
+        small_table(spark, [[_as_json(self.trees)]], "value string").write.text(output.locate(f"{folder}/trees"))
         for name, table in zip(_CATALOGUE, self.catalogue):
             table.write.parquet(output.locate(f"{folder}/{name}"))
         output.commit(previous, [folder], asdict(self.model))
@@ -65,6 +66,22 @@ class StoredModel:
         return SharedGrid.load(tables, self.model, schedule, schedule.recent, coded_like=self.catalogue)
 
 
+def _as_json(trees: FittedTrees) -> str:
+    return json.dumps({"bins": asdict(trees.bins), "ensemble": trees.ensemble}, default=np.ndarray.tolist)
+
+
+def _from_json(inputs: Inputs, text: str) -> FittedTrees:
+    def split(feature: int, left: int | list[bool]) -> tuple:
+        return feature, left if isinstance(left, int) else np.array(left)
+
+    saved = json.loads(text)
+    ensemble = [
+        ({int(node): split(*rule) for node, rule in splits.items()}, np.array(values))
+        for splits, values in saved["ensemble"]
+    ]
+    return FittedTrees(inputs, Bins(**saved["bins"]), ensemble)
+
+
 def _from_settings(settings: dict) -> TreeModel:
     history = settings["history"]
     means = tuple(MeanEncoding(tuple(mean["keys"]), Blocks(**mean["blocks"])) for mean in history["means"])

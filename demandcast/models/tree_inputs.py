@@ -1,17 +1,27 @@
-"""Turning feature columns into the vectors that MLlib's trees take."""
+"""Turning feature columns into the numbered bins that trees split on."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# MLlib takes no nulls. Lags and means are at least 0, so a tree can tell this value apart.
+# This code travels with the job, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Lags and means are at least 0, so a tree can tell this value apart.
 _MISSING_NUMBER = -1.0
+# Numbers get this many bins, or as many as the widest category has.
+_LEAST_BINS = 128
+# About this many rows place the thresholds between bins. The trees learn from all rows.
+_THRESHOLD_ROWS = 100_000
+_DRAWS = 2**40
 
 
 @dataclass(frozen=True)
@@ -29,53 +39,91 @@ class Inputs:
     @property
     def names(self) -> tuple[str, ...]:
         """All feature columns."""
-        return self._texts + self.numbers
+        return self.unordered + self.numbers
 
     @property
-    def _texts(self) -> tuple[str, ...]:
+    def unordered(self) -> tuple[str, ...]:
+        """The columns that have a bin for each value."""
         return self.categories + self.indicators
 
-    def prepared(self) -> dict[str, Column]:
-        """Each feature without nulls, as text or as a double."""
-        values = [*map(_as_text, self._texts), *map(_as_number, self.numbers)]
-        return dict(zip(_suffixed(self.names, "input"), values))
-
-    def encoder(self) -> Pipeline:
-        """The stages that turn the prepared features into the vector ``features``."""
+    def prepared(self) -> list[Column]:
+        """The features in the order of ``names``, with the numbers as doubles without nulls."""
+        return [*map(F.col, self.unordered), *map(_as_number, self.numbers)]
 
-        def step(names: Sequence[str], source: str, target: str) -> dict[str, list[str]]:
-            return {"inputCols": _suffixed(names, source), "outputCols": _suffixed(names, target)}
 
-        stages = []
-        if self._texts:
-            stages.append(StringIndexer(**step(self._texts, "input", "index"), handleInvalid="keep"))
-        if self.indicators:
-            stages.append(OneHotEncoder(**step(self.indicators, "index", "flags")))
-        parts = [
-            *_suffixed(self.categories, "index"),
-            *_suffixed(self.indicators, "flags"),
-            *_suffixed(self.numbers, "input"),
-        ]
-        return Pipeline(stages=[*stages, VectorAssembler(inputCols=parts, outputCol="features")])
-
-    def sizes(self, encoder: PipelineModel) -> dict[str, int]:
-        """How many values of each category and indicator column the fitted ``encoder`` has seen."""
-        return dict(zip(self._texts, map(len, encoder.stages[0].labelsArray))) if self._texts else {}
+@dataclass(frozen=True)
+class Bins:
+    """The ``levels`` of each unordered feature, as text, and the ``thresholds`` of each number.
 
-    def slots(self, encoder: PipelineModel) -> list[str]:
-        """The feature that each entry of the fitted ``encoder``'s vector comes from."""
-        sizes = self.sizes(encoder)
-        return [*self.categories, *(name for name in self.indicators for _ in range(sizes[name])), *self.numbers]
+    The bin after the last level is for what training never saw.
+    """
 
+    levels: list[list[str | None]]
+    thresholds: list[list[float]]
 
-def _as_text(name: str) -> Column:
-    """Real values get a prefix, so that none of them can equal the text that stands for null."""
-    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("null"))
+    @property
+    def sizes(self) -> list[int]:
+        """The number of bins of each feature."""
+        return [len(marks) + 1 for marks in (*self.levels, *self.thresholds)]
+
+    def encode(self, features: Sequence[pa.Array]) -> list[np.ndarray]:
+        """The bin of each value of the prepared ``features``, in the narrowest type."""
+        codes = []
+        for column, levels in zip(features, self.levels):
+            known = {level: code for code, level in enumerate(levels)}
+            seen = column.dictionary_encode(null_encoding="encode")
+            found = [known.get(_as_text(value), len(levels)) for value in seen.dictionary.to_pylist()]
+            codes.append(np.take(found, seen.indices.to_numpy()))
+        codes += map(np.searchsorted, self.thresholds, features[len(self.levels) :])
+        return [code.astype(np.min_scalar_type(size - 1)) for code, size in zip(codes, self.sizes)]
+
+
+def find_bins(rows: DataFrame, inputs: Inputs, seed: int) -> Bins:
+    """A bin for each value of the unordered features, and bins of about equal ``weight`` for the numbers."""
+    # Within a struct, a null is collected too.
+    values = (F.collect_set(F.struct(name)) for name in inputs.unordered)
+    n_rows, *seen = rows.groupBy(*inputs.unordered).agg(F.count("*").alias("_n")).agg(F.sum("_n"), *values).first()
+    levels = [sorted({_as_text(value) for (value,) in column}, key=repr) for column in seen]
+    if not n_rows or not inputs.numbers:
+        return Bins(levels, [[] for _ in inputs.numbers])
+    n_bins = max([_LEAST_BINS, *Bins(levels, []).sizes])
+    *numbers, weight = (column.to_numpy() for column in _drawn_numbers(rows, inputs, n_rows, seed).columns)
+    return Bins(levels, [_thresholds(values, weight, n_bins) for values in numbers])
+
+
+def _drawn_numbers(rows: DataFrame, inputs: Inputs, n_rows: int, seed: int) -> pa.Table:
+    """The numbers and weights of a bounded draw of rows, which does not depend on their order."""
+    # The last bits of a mean depend on the order of its sum.
+    content = (F.col(name).cast("float") if data_type == "double" else name for name, data_type in rows.dtypes)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(_DRAWS))
+    numbers = rows.select(draw.alias("_draw"), *map(_as_number, inputs.numbers), "_weight")
+    share = _THRESHOLD_ROWS / n_rows
+    while True:
+        merged = numbers.where(F.col("_draw") < share * _DRAWS).groupBy("_draw", *inputs.numbers).sum("_weight")
+        drawn = merged.toArrow().sort_by("_draw").drop_columns("_draw")
+        if share >= 1 or 4 * drawn.num_rows >= _THRESHOLD_ROWS:
+            return drawn
+        # Equal rows are drawn together, so a table of many copies needs a larger share.
+        share *= 4
+
+
+def _thresholds(values: np.ndarray, weight: np.ndarray, n_bins: int) -> list[float]:
+    """Midpoints between neighbouring values: all of them, or those nearest to even shares of the weight."""
+    distinct, places = np.unique(values, return_inverse=True)
+    midpoints = ((distinct[:-1] + distinct[1:]) / 2).tolist()
+    if len(distinct) <= n_bins:
+        return midpoints
+    below, chosen = np.bincount(places, weight).cumsum().tolist(), []
+    for midpoint, before, after in zip(midpoints, below, below[1:]):
+        target = (len(chosen) + 1) * below[-1] / n_bins
+        if abs(before - target) < abs(after - target):
+            chosen.append(midpoint)
+    return chosen
+
+
+def _as_text(value: object) -> str | None:
+    return None if value is None else str(value)
 
 
 def _as_number(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("double"), F.lit(_MISSING_NUMBER))
-
-
-def _suffixed(names: Sequence[str], suffix: str) -> list[str]:
-    return [f"{name}_{suffix}" for name in names]
+    return F.coalesce(F.col(name).cast("double"), F.lit(_MISSING_NUMBER)).alias(name)

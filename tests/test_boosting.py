@@ -4,9 +4,12 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 
-from demandcast.models.boosting import Boosting, fit_trees
+from demandcast.models import tree_inputs, tree_rows
+from demandcast.models.boosting import Boosting, TreeLearner, fit_trees
 from demandcast.models.tree_inputs import Inputs
 from demandcast.operators.folds import score_cells
 
@@ -63,7 +66,7 @@ def test_each_later_tree_closes_the_rate_of_the_remaining_error(spark):
 def test_no_tree_is_trained_after_the_stop(spark, limit):
     train, validation = noisy(spark, 1), noisy(spark, 2)
     settings = Boosting(rounds=limit, depth=2, rate=1.0, min_leaf_rows=0)
-    with patch.object(DecisionTreeRegressor, "fit", autospec=True, side_effect=DecisionTreeRegressor.fit) as grown:
+    with patch.object(TreeLearner, "fit", autospec=True, side_effect=TreeLearner.fit) as grown:
         fit = fit_trees(train, CATEGORY, settings, validation)
     assert 1 < fit.rounds == np.argmin(fit.errors) + 1 < 15
     assert grown.call_count == len(fit.errors) == min(fit.rounds + 10, limit)
@@ -90,3 +93,48 @@ def test_one_row_or_none_is_enough_to_train_on(spark, rows, expected):
     for inputs in (CATEGORY, INDICATORS):
         fit = fit_trees(train, inputs, Boosting(rounds=2), validation=train)
         assert predictions(fit, other) == pytest.approx([expected])
+
+
+@pytest.mark.parametrize("as_on_large_tables", [False, True])
+def test_the_trees_are_those_that_mllib_grows(spark, monkeypatch, as_on_large_tables):
+    if as_on_large_tables:
+        monkeypatch.setattr(tree_rows, "_ROWS_PER_JOINT_BIN", 0.01)
+        monkeypatch.setattr(tree_rows, "_MAX_COLLECTED_TASKS", 1)
+        monkeypatch.setattr(tree_rows, "_CACHES_PER_CHECKPOINT", 1)
+    train, other = noisy(spark, 1), noisy(spark, 3)
+    stages = [
+        StringIndexer(inputCol="kind", outputCol="code", handleInvalid="keep"),
+        VectorAssembler(inputCols=["code", "size"], outputCol="features"),
+        # MLlib fits each tree to twice the residual.
+        GBTRegressor(labelCol="log_sales", weightCol="weight", maxIter=7, maxDepth=3, maxBins=128, stepSize=0.05),
+    ]
+    stages[-1].setMinWeightFractionPerNode(20 / 300)
+    expected = [row.prediction for row in Pipeline(stages=stages).fit(train).transform(other).collect()]
+    assert predictions(fit_trees(train, CATEGORY, Boosting(rounds=7, depth=3)), other) == pytest.approx(expected)
+
+
+def test_a_further_round_costs_one_job_per_level_and_leaves_no_cache(spark):
+    context, train = spark.sparkContext, noisy(spark, 1)
+    cached = set(context._jsc.getPersistentRDDs())
+
+    def n_jobs(rounds):
+        context.setLocalProperty("spark.jobGroup.id", f"{rounds} rounds")
+        fit_trees(train, CATEGORY, Boosting(rounds=rounds, depth=2), validation=train)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(f"{rounds} rounds"))
+
+    assert n_jobs(6) - n_jobs(1) == 5 * 2
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_copies_hide_no_value_from_the_thresholds(spark, monkeypatch):
+    monkeypatch.setattr(tree_inputs, "_THRESHOLD_ROWS", 40)
+    rows = [("a", float(size), float(size), 1.0) for size in range(4)]
+    fit = fit_trees(spark.createDataFrame(rows * 200, SCHEMA), CATEGORY, Boosting(rounds=1))
+    assert predictions(fit, spark.createDataFrame(rows, SCHEMA)) == pytest.approx([0, 1, 2, 3])
+
+
+def test_a_category_may_have_more_values_than_fit_a_byte(spark):
+    train = spark.createDataFrame([(str(kind), 0.0, float(kind % 2), 1.0) for kind in range(600)], SCHEMA)
+    assert predictions(fit_trees(train, CATEGORY, Boosting(rounds=1, depth=1)), train) == pytest.approx([0, 1] * 300)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import date_of_index, day_index, month_start
+from demandcast.operators.reshape import small_table
 from demandcast.periods import Period
 from demandcast.sources.schemas import CELL, PAIR, SALES_COLUMNS
 from demandcast.sources.stored_table import StoredTable
-from demandcast.workspace import broadcast_if_small
+from demandcast.workspace import broadcast_if_small, rows_per_task
 
 _STORED_CELL = ["day_index", *PAIR]
 # The feed line that a row came from, most significant part first; null for rows loaded in bulk.
@@ -31,7 +34,8 @@ class SalesTable:
     def replace(self, sales: DataFrame) -> None:
         """Make raw ``sales`` the whole table: repeats count once, and no promotion means false."""
         no_line = {name: F.lit(None).cast(data_type) for name, data_type in _ARRIVAL.items()}
-        self._table.replace(_stored_form(sales.dropDuplicates(CELL).withColumns(no_line)))
+        cells = _sliced_by_month(sales.select(SALES_COLUMNS)).dropDuplicates(["slice", *CELL])
+        self._table.replace(_stored_form(cells.withColumns(no_line)), rebalance=False)
 
     def upsert(self, lines: DataFrame) -> None:
         """Merge parsed feed lines, rewriting only the months that they change.
@@ -65,6 +69,18 @@ class SalesTable:
         return self._table.read().where(F.col("month").isin(months))
 
 
+def _sliced_by_month(sales: DataFrame) -> DataFrame:
+    """Give each task one ``slice`` of one month, so that a single shuffle both unites repeats and evens out files."""
+    spark, month = sales.sparkSession, month_start("date")
+    sizes = dict(sales.groupBy(month).count().collect())
+    slice_rows = rows_per_task(spark, sum(sizes.values()))
+    counts = [math.ceil(size / slice_rows) for size in sizes.values()]
+    months = small_table(spark, zip(sizes, accumulate(counts, initial=0), counts), "month date, start int, slices int")
+    own = (F.col("start") + F.pmod(F.hash(*PAIR), "slices")).alias("slice")
+    sliced = sales.join(F.broadcast(months), month.eqNullSafe(F.col("month"))).select(*sales.columns, own)
+    return sliced.repartitionById(max(sum(counts), 1), "slice")
+
+
 def _latest(rows: DataFrame, *ties: str) -> DataFrame:
     """Each cell's row that arrived last, and of those the first by ``ties``."""
     latest_first = Window.partitionBy(_STORED_CELL).orderBy(*map(F.desc_nulls_last, _ARRIVAL), *ties)

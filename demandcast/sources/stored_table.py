@@ -53,10 +53,10 @@ class StoredTable:
         """``rows`` together with the table's own, if it has been written."""
         return rows.unionByName(self.read()) if self.exists() else rows
 
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, *, rebalance: bool = True, **notes) -> None:
+        """Make ``rows`` the whole table. They need no ``rebalance`` if they are divided by partition already."""
         previous = self.version()
-        self._commit(previous, self._write(previous, rows), rows, notes)
+        self._commit(previous, self._write(previous, rows, rebalance), rows, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows``. Once many appends have piled up, the table is rewritten as one, to keep its files few."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import tempfile
 import uuid
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_JOBS = 4
+MAX_ROWS_PER_TASK = 1_000_000
+_MIN_ROWS_PER_TASK = 100_000
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -72,6 +75,19 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
+def rows_per_task(spark: SparkSession, n_rows: int) -> int:
+    """How many of ``n_rows`` narrow rows a task should get, to keep all cores busy and to hold them in memory."""
+    return min(max(math.ceil(n_rows / spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+
+
+def partitioned(rows: DataFrame, keys: Iterable[str], n_rows: int) -> DataFrame:
+    """Divide ``rows`` by ``keys`` over as many tasks as ``n_rows`` need, ahead of grouping by keys that seldom repeat.
+
+    Grouped directly, each task would first hold all keys of its input split, which can be tens of millions.
+    """
+    return rows.repartition(max(math.ceil(n_rows / rows_per_task(rows.sparkSession, n_rows)), 1), *keys)
+
+
 def map_concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Call ``work`` on each item, submitting their Spark jobs side by side. Results keep their order.
 

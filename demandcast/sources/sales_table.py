@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from demandcast.operators.reshape import small_table
 from demandcast.periods import Period
 from demandcast.sources.schemas import CELL, PAIR, SALES_COLUMNS
 from demandcast.sources.stored_table import StoredTable
-from demandcast.workspace import broadcast_if_small, rows_per_task
+from demandcast.workspace import MAX_BROADCAST_ROWS, measured, rows_per_task
 
 _STORED_CELL = ["day_index", *PAIR]
 # The feed line that a row came from, most significant part first; null for rows loaded in bulk.
@@ -47,12 +48,15 @@ class SalesTable:
         if not self.exists():
             self._table.replace(incoming)
             return
-        incoming = broadcast_if_small(incoming)
-        named = self._in_months_of(incoming).join(incoming, _STORED_CELL, "left_semi")
+        incoming, stored = measured(incoming), self._table.read()
+        # A row loaded in bulk loses to any line with an arrival, so it need not be looked up.
+        has_arrival = F.col("received_at").isNotNull() | F.col("line_id").isNotNull()
+        rivals = stored.where(has_arrival) if incoming.where(~has_arrival).isEmpty() else stored
+        named = _join_in_months_of(rivals, incoming, "left_semi")
         contest = named.withColumn("new", F.lit(False)).unionByName(incoming.withColumn("new", F.lit(True)))
-        changes = broadcast_if_small(_latest(contest, "new").where("new").drop("new"))
+        changes = measured(_latest(contest, "new").where("new").drop("new"))
         if not changes.isEmpty():
-            untouched = self._in_months_of(changes).join(changes, _STORED_CELL, "left_anti")
+            untouched = _join_in_months_of(stored, changes, "left_anti")
             self._table.replace_partitions(changes.hint("rebalance", "month").unionByName(untouched), rebalance=False)
 
     def read(self, period: Period | None = None, folders: Sequence[str] | None = None) -> DataFrame:
@@ -64,10 +68,6 @@ class SalesTable:
             rows = rows.where(F.col("day_index").between(day_index(first), day_index(last)))
         return rows.withColumn("date", date_of_index("day_index")).select(*SALES_COLUMNS, "day_index", *_ARRIVAL)
 
-    def _in_months_of(self, rows: DataFrame) -> DataFrame:
-        months = [row.month for row in rows.select("month").distinct().collect()]
-        return self._table.read().where(F.col("month").isin(months))
-
 
 def _sliced_by_month(sales: DataFrame) -> DataFrame:
     """Give each task one ``slice`` of one month, so that a single shuffle both unites repeats and evens out files."""
@@ -81,6 +81,19 @@ def _sliced_by_month(sales: DataFrame) -> DataFrame:
     return sliced.repartitionById(max(sum(counts), 1), "slice")
 
 
+def _join_in_months_of(stored: DataFrame, lines: DataFrame, how: str) -> DataFrame:
+    """Join by cell, within the months that ``lines`` name. Only months with too many to broadcast are shuffled."""
+    sizes = dict(sorted(lines.groupBy("month").count().collect(), key=lambda month: month["count"]))
+    few = [month for month, total in zip(sizes, accumulate(sizes.values())) if total <= MAX_BROADCAST_ROWS]
+    by_method = {"broadcast": few} | ({"merge": list(sizes)[len(few) :]} if len(few) < len(sizes) else {})
+
+    def joined(method: str) -> DataFrame:
+        within = F.col("month").isin(by_method[method])
+        return stored.where(within).join(lines.where(within).hint(method), _STORED_CELL, how)
+
+    return reduce(DataFrame.unionByName, map(joined, by_method))
+
+
 def _latest(rows: DataFrame, *ties: str) -> DataFrame:
     """Each cell's row that arrived last, and of those the first by ``ties``."""
     latest_first = Window.partitionBy(_STORED_CELL).orderBy(*map(F.desc_nulls_last, _ARRIVAL), *ties)

@@ -31,3 +31,10 @@ def test_sales_are_stored_after_one_shuffle_in_files_of_bounded_size(spark, samp
     [plan] = written_plans
     assert len(re.findall(r"\bExchange", plan)) == 1
     assert max(spark.read.parquet(file).count() for file in table.read().inputFiles()) < 2000
+
+
+def test_only_months_with_many_corrections_are_shuffled(spark, sample, monkeypatch, written_plans):
+    monkeypatch.setattr(sales_table, "MAX_BROADCAST_ROWS", 100)
+    assert_matches_sql(JOBS["upsert_sales_feed"](spark, sample), ingest_sql.UPSERT_SALES_FEED, sample)
+    [rewrite] = [plan for plan in written_plans if "LeftAnti" in plan]
+    assert re.findall(r"(\w+Join) .*LeftAnti", rewrite) == ["BroadcastHashJoin", "SortMergeJoin"]

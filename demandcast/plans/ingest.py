@@ -15,7 +15,7 @@ from demandcast.sources.sales_table import SalesTable
 from demandcast.sources.schemas import HORIZON, PLAIN_TABLE_KEYS, SALES, SALES_COLUMNS, TABLES
 from demandcast.sources.stored_table import StoredTable, store
 from demandcast.sources.tables import Tables
-from demandcast.workspace import output_path
+from demandcast.workspace import MAX_ROWS_PER_TASK, output_path
 
 
 def load_sales_files(
@@ -68,9 +68,9 @@ def load_forecast_files(
 
 
 def prepare_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Deliver the raw sales as CSV files, and load those into the processed sales table."""
+    """Deliver the raw sales as gzip CSV files, and load those into the processed sales table."""
     files = output_path(spark, output_dir, "sales_files")
-    write_csv(Tables(spark, data_dir).sales(), files)
+    write_csv(Tables(spark, data_dir).sales(), files, compressed=True, rows_per_file=MAX_ROWS_PER_TASK)
     return load_sales_files(spark, files, output_dir)
 
 

@@ -28,13 +28,24 @@ _TEXT_OPTIONS = {"multiLine": True, "nullValue": "\x00\uffff"}
 
 
 def write_csv(
-    rows: DataFrame, path: str, *, compressed: bool = False, partition_by: Sequence[str] = (), **notes
+    rows: DataFrame,
+    path: str,
+    *,
+    compressed: bool = False,
+    partition_by: Sequence[str] = (),
+    rows_per_file: int | None = None,
+    **notes,
 ) -> None:
-    """Publish ``rows`` at ``path`` as CSV files with a header, in place of the earlier version."""
+    """Publish ``rows`` at ``path`` as CSV files with a header, in place of the earlier version.
+
+    A compressed file is read by one task, whose work ``rows_per_file`` can bound.
+    """
     output = VersionedFolder(rows.sparkSession, path)
     previous = output.current()
     folder = previous.next_folder()
     writer = rows.write.options(header=True, compression="gzip" if compressed else "none", **_DIALECT)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.partitionBy(*partition_by).csv(output.locate(folder))
     output.commit(previous, [folder], notes)
 

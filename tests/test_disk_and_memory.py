@@ -38,3 +38,8 @@ def test_only_months_with_many_corrections_are_shuffled(spark, sample, monkeypat
     assert_matches_sql(JOBS["upsert_sales_feed"](spark, sample), ingest_sql.UPSERT_SALES_FEED, sample)
     [rewrite] = [plan for plan in written_plans if "LeftAnti" in plan]
     assert re.findall(r"(\w+Join) .*LeftAnti", rewrite) == ["BroadcastHashJoin", "SortMergeJoin"]
+
+
+def test_the_sales_files_are_compressed(spark, awkward, tmp_path):
+    assert_matches_sql(JOBS["prepare_sales"](spark, awkward, str(tmp_path)), ingest_sql.PREPARE_SALES, awkward)
+    assert {file.suffix for file in (tmp_path / "sales_files").rglob("part-*")} == {".gz"}

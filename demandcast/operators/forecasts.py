@@ -14,6 +14,10 @@ from demandcast.functions.metrics import weighted_log_error, weighted_mean
 from demandcast.functions.target import non_negative
 from demandcast.operators.attributes import add_weights
 from demandcast.operators.running import RunningAggregate
+from demandcast.sources.schemas import CELL
+from demandcast.workspace import measured, partitioned
+
+_RUN_ROW = ["run_name", "id"]
 
 
 def deliverable(units: Column) -> Column:
@@ -64,13 +68,24 @@ def within_reach(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     return sales.where(F.col("id").between(lowest or 0, highest or 0) & F.col("unit_sales").isNotNull())
 
 
+def align_by_id(runs: DataFrame, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The non-null rows of ``runs`` and of ``sales`` in each other's id range, without repeats.
+
+    Copies of a row share its id, so one shuffle into parts of bounded size serves to drop them and to join the two.
+    """
+    runs, sales = within_reach(runs, sales), within_reach(sales, runs).select("id", *CELL, "unit_sales")
+    n_rows = runs.count() + sales.count()
+    runs, sales = (partitioned(rows, ["id"], n_rows) for rows in (runs, sales))
+    return runs.dropDuplicates(_RUN_ROW), sales.dropDuplicates(["id", *CELL])
+
+
 def match_actuals(forecasts: DataFrame, cells: DataFrame, products: DataFrame) -> DataFrame:
     """Give forecast rows the ``date``, ``actual`` units and item ``weight`` of the cell with their id.
 
     Rows without a cell of a known item drop out.
     """
-    actuals = add_weights(cells, products).select("id", "date", F.col("unit_sales").alias("actual"), "weight")
-    return actuals.join(forecasts, "id")
+    actuals = cells.select("id", "date", "item_nbr", F.col("unit_sales").alias("actual"))
+    return add_weights(actuals.join(forecasts, "id"), products).drop("item_nbr")
 
 
 def score_runs(runs: DataFrame, cells: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,7 +109,7 @@ def pool_scores(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class RunningErrors(RunningAggregate):
-    """The scores of forecast ``runs`` by sales date, in ``<path>/errors``."""
+    """The scores of forecast ``runs`` by sales date, in ``<path>/errors``. The runs may repeat rows."""
 
     _KEYS = ("run_name", "date")
 
@@ -103,8 +118,15 @@ class RunningErrors(RunningAggregate):
         self._runs = runs
         self._products = products
 
+    def merge(self, batch: DataFrame) -> None:
+        """Find each cell's forecasts first, so that cells without any are shuffled once and never reach the ledger."""
+        runs, cells = align_by_id(self._runs, batch)
+        matched = cells.join(runs.select("id", F.struct("run_name", "unit_sales").alias("forecast")), "id")
+        super().merge(measured(matched.groupBy(cells.columns).agg(F.collect_list("forecast").alias("forecasts"))))
+
     def summarise(self, cells: DataFrame) -> DataFrame:
-        return score_runs(self._runs, cells, self._products, self._KEYS)
+        runs = cells.select("id", F.inline("forecasts")).repartition("id").dropDuplicates(_RUN_ROW)
+        return score_runs(runs, cells, self._products, self._KEYS)
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return pool_scores(summaries, self._KEYS)

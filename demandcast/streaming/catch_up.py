@@ -58,5 +58,5 @@ def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str |
     tables = Tables(spark, data_dir)
     folder = StreamFolder(spark, output_path(spark, output_dir, "stream_forecast_error"))
     sales = table_arrivals(tables, "daily_sales", folder)
-    errors = live_tables.keep_forecast_errors(sales, tables.forecasts(), tables["products"], folder).final()
+    errors = live_tables.keep_forecast_errors(sales, tables["stored_forecasts"], tables["products"], folder).final()
     return errors.drop("total_weight")

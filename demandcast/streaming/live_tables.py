@@ -26,7 +26,6 @@ from demandcast.sources.sales_table import SalesTable
 from demandcast.sources.schemas import PAIR
 from demandcast.sources.stored_table import StoredTable
 from demandcast.streaming.runner import StreamFolder, computed_once, first_arrivals
-from demandcast.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,6 @@ def keep_family_totals(sales: DataFrame, products: DataFrame, folder: StreamFold
 
 def keep_forecast_errors(sales: DataFrame, runs: DataFrame, products: DataFrame, folder: StreamFolder) -> LiveTable:
     """Score each new cell against all ``runs``, and keep their errors by sales date in ``errors``."""
-    runs = checkpoint(runs)
     return _keep_aggregate(within_reach(sales, runs), RunningErrors(folder.path, runs, products), folder)
 
 

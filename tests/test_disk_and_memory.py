@@ -33,6 +33,19 @@ def test_sales_are_stored_after_one_shuffle_in_files_of_bounded_size(spark, samp
     assert max(spark.read.parquet(file).count() for file in table.read().inputFiles()) < 2000
 
 
+def test_only_cells_with_a_forecast_reach_the_ledger(spark, tmp_path):
+    tables = {
+        "daily_sales": [(store, august(1), store, 7, 3.0, False) for store in (1, 1, 2, 3)],
+        "stored_forecasts": [(1, "a", 3.0), (1, "a", 3.0), (3, "a", 3.0), (3, "b", 3.0)],
+        "products": [(7, "Bread", 1, 0, 1.0)],
+    }
+    (tmp_path / "in").mkdir()
+    result = JOBS["stream_forecast_error"](spark, write_tables(tmp_path / "in", tables), str(tmp_path))
+    assert rows_of(result) == [("a", august(1), 2, 0.0), ("b", august(1), 1, 0.0)]
+    ledger = StoredTable(spark, str(tmp_path / "stream_forecast_error" / "counted_cells"))
+    assert rows_of(ledger.read().select("store_nbr")) == [(1,), (3,)]
+
+
 def test_only_months_with_many_corrections_are_shuffled(spark, sample, monkeypatch, written_plans):
     monkeypatch.setattr(sales_table, "MAX_BROADCAST_ROWS", 100)
     assert_matches_sql(JOBS["upsert_sales_feed"](spark, sample), ingest_sql.UPSERT_SALES_FEED, sample)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandcast.models import blend
 from demandcast.operators.correlation import correlate_series
-from demandcast.operators.forecasts import check_runs, complete, deliverable, match_actuals, score_runs, within_reach
+from demandcast.operators.forecasts import align_by_id, check_runs, complete, deliverable, match_actuals, score_runs, within_reach
 from demandcast.operators.ordering import number_as_stored
 from demandcast.operators.reshape import small_table
 from demandcast.sources import forecast_files
@@ -47,8 +47,8 @@ def forecast_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_blend_weight(spark: SparkSession, data_dir: str, runs: tuple[str, str] = ("trial_1", "trial_2")) -> DataFrame:
     """Find the share of the first run, to a thousandth, at which a blend best fits the recorded sales."""
     tables = Tables(spark, data_dir)
-    paired = checkpoint(blend.side_by_side(*map(tables.forecast, runs)).where("both"))
-    cells = within_reach(tables.sales(), paired).dropDuplicates(CELL)
+    members, cells = align_by_id(tables["stored_forecasts"].where(F.col("run_name").isin(*runs)), tables.sales())
+    paired = blend.side_by_side(*(members.where(F.col("run_name") == run) for run in runs)).where("both")
     fit = blend.fit_share(match_actuals(paired, cells, tables["products"]))
     schema = "n_rows bigint, default_error double, best_share double, best_error double"
     return small_table(spark, [astuple(fit)], schema)

@@ -53,6 +53,12 @@ def test_only_months_with_many_corrections_are_shuffled(spark, sample, monkeypat
     assert re.findall(r"(\w+Join) .*LeftAnti", rewrite) == ["BroadcastHashJoin", "SortMergeJoin"]
 
 
+def test_a_blend_is_fitted_without_uncompressed_copies(spark, awkward):
+    with without_checkpoints(spark):
+        fit = JOBS["fit_blend_weight"](spark, awkward).first()
+    assert fit.n_rows and fit.best_error <= fit.default_error
+
+
 def test_the_sales_files_are_compressed(spark, awkward, tmp_path):
     assert_matches_sql(JOBS["prepare_sales"](spark, awkward, str(tmp_path)), ingest_sql.PREPARE_SALES, awkward)
     assert {file.suffix for file in (tmp_path / "sales_files").rglob("part-*")} == {".gz"}

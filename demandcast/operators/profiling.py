@@ -11,6 +11,7 @@ from demandcast.functions.dates import month_start
 from demandcast.operators.ordering import number_rows
 from demandcast.operators.reshape import stack, text_values
 from demandcast.sources.schemas import CELL, PAIR
+from demandcast.workspace import partitioned, rows_per_task
 
 # 2**14 registers give a sketch a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -22,13 +23,22 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """Rows, nulls and exact distinct values of every column, and the span of the date columns.
 
     Each column is scanned by itself. Several distinct counts in one aggregate would copy every row
-    once per column, at the full width of the table.
+    once per column, at the full width of the table. A column with more values than a task should hold is
+    divided before it is counted; a rough estimate decides that, and nothing else.
     """
+    n_rows = table.count()
+    limit, estimates = rows_per_task(table.sparkSession, n_rows), {}
+    if n_rows > limit:
+        rough = (F.approx_count_distinct(name, rsd=0.2).alias(name) for name in table.columns)
+        estimates = table.agg(*rough).first().asDict()
 
     def profile(name: str, data_type: str) -> DataFrame:
         value, rows = F.col("value"), F.col("count")
         day = value if data_type == "date" else F.lit(None).cast("date")
-        frequencies = table.groupBy(F.col(name).alias("value")).count()
+        values = table.select(F.col(name).alias("value"))
+        if estimates.get(name, 0) > limit:
+            values = partitioned(values, ["value"], n_rows)
+        frequencies = values.groupBy("value").count()
         return frequencies.agg(
             F.zeroifnull(F.sum(rows)).alias("n_rows"),
             F.zeroifnull(F.sum(F.when(value.isNull(), rows))).alias("n_null"),

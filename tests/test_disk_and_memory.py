@@ -59,6 +59,12 @@ def test_a_blend_is_fitted_without_uncompressed_copies(spark, awkward):
     assert fit.n_rows and fit.best_error <= fit.default_error
 
 
+def test_only_a_column_of_many_values_is_divided_before_it_is_counted(spark):
+    profile = profile_columns(spark.range(6000).selectExpr("nullif(id, 0) AS many", "id % 3 AS few"))
+    assert [row[:4] for row in rows_of(profile)] == [("few", 6000, 0, 3), ("many", 6000, 1, 5999)]
+    assert re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_of(profile)) == ["4"]
+
+
 def test_the_sales_files_are_compressed(spark, awkward, tmp_path):
     assert_matches_sql(JOBS["prepare_sales"](spark, awkward, str(tmp_path)), ingest_sql.PREPARE_SALES, awkward)
     assert {file.suffix for file in (tmp_path / "sales_files").rglob("part-*")} == {".gz"}

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from demandcast.models import blend
 from demandcast.operators.correlation import correlate_series
-from demandcast.operators.forecasts import align_by_id, check_runs, complete, deliverable, match_actuals, score_runs, within_reach
+from demandcast.operators.forecasts import align_by_id, check_runs, complete, deliverable, match_actuals, score_runs
 from demandcast.operators.ordering import number_as_stored
 from demandcast.operators.reshape import small_table
 from demandcast.sources import forecast_files
 from demandcast.sources.csv_files import write_csv
-from demandcast.sources.schemas import CELL
 from demandcast.sources.tables import Tables
 from demandcast.workspace import checkpoint, map_concurrently, output_path
 
@@ -34,8 +33,8 @@ def complete_forecast(spark: SparkSession, data_dir: str, run: str = "gamma") ->
 def score_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each stored forecast against the recorded sales with the weighted log error."""
     tables = Tables(spark, data_dir)
-    cells = within_reach(tables.sales(), tables["stored_forecasts"]).dropDuplicates(CELL)
-    return score_runs(tables.forecasts(), cells, tables["products"], ["run_name"])
+    runs, cells = align_by_id(tables["stored_forecasts"], tables.sales())
+    return score_runs(runs, cells, tables["products"], ["run_name"])
 
 
 def forecast_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

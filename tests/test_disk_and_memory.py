@@ -68,3 +68,10 @@ def test_only_a_column_of_many_values_is_divided_before_it_is_counted(spark):
 def test_the_sales_files_are_compressed(spark, awkward, tmp_path):
     assert_matches_sql(JOBS["prepare_sales"](spark, awkward, str(tmp_path)), ingest_sql.PREPARE_SALES, awkward)
     assert {file.suffix for file in (tmp_path / "sales_files").rglob("part-*")} == {".gz"}
+
+
+def test_forecasts_and_sales_are_shuffled_by_id_alone(spark, sample):
+    result = JOBS["score_stored_forecasts"](spark, sample)
+    assert_matches_sql(result, delivery_sql.SCORE_STORED_FORECASTS, sample)
+    plan = plan_of(result)
+    assert re.findall(r"hashpartitioning\([^)]*\b(?:id|date)#[^)]*\), (\w+)", plan) == ["REPARTITION_BY_NUM"] * 2

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.periods import TRAIN, VALIDATION
-from demandcast.workspace import broadcast_if_small, checkpoint
+from demandcast.workspace import broadcast_if_small, checkpoint, partitioned
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
@@ -51,12 +51,12 @@ def leading_rows(rows: DataFrame, key: Sequence[str], count: int, *, descending:
     """The first ``count`` rows by a non-null ``key``, one per key, each with its ``position``.
 
     They must lie within the first ``count`` values of the key's first column, so only those rows
-    are deduplicated and sorted.
+    are deduplicated, in parts of bounded size, and sorted.
     """
     direction = F.desc if descending else F.asc
     first_values = rows.select(key[0]).distinct().orderBy(direction(key[0])).limit(count).collect()
-    near_end = rows.where(F.col(key[0]).isin([row[0] for row in first_values])).dropDuplicates(list(key))
-    top = near_end.orderBy(*map(direction, key)).limit(count)
+    near_end = rows.where(F.col(key[0]).isin([row[0] for row in first_values]))
+    top = partitioned(near_end, key, near_end.count()).dropDuplicates(list(key)).orderBy(*map(direction, key)).limit(count)
     record = F.struct(*key, *(name for name in rows.columns if name not in key))
     ordered = top.agg(F.sort_array(F.collect_list(record), asc=not descending).alias("records"))
     numbered = ordered.select(F.posexplode("records").alias("offset", "record"))

@@ -75,3 +75,10 @@ def test_forecasts_and_sales_are_shuffled_by_id_alone(spark, sample):
     assert_matches_sql(result, delivery_sql.SCORE_STORED_FORECASTS, sample)
     plan = plan_of(result)
     assert re.findall(r"hashpartitioning\([^)]*\b(?:id|date)#[^)]*\), (\w+)", plan) == ["REPARTITION_BY_NUM"] * 2
+
+
+def test_the_ends_of_the_history_are_divided_before_repeats_are_dropped(spark, sample, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_ROWS_PER_TASK", 100)
+    result = JOBS["first_last_rows"](spark, sample)
+    assert_matches_sql(result, profiles_sql.FIRST_LAST_ROWS, sample)
+    assert re.findall(r"hashpartitioning\([^)]*\), (\w+)", plan_of(result)) == ["REPARTITION_BY_NUM"] * 2

@@ -22,7 +22,7 @@ SHINGLE_CHARS = 8
 
 _PLACE = [*KEY, "line_no"]
 _CHAR_BYTES = 4
-# Shingles hashed and sorted together in one row, so that the aggregate is updated once for them all.
+# Shingles hashed and sorted together in one row, so that the aggregate is updated once for them all. A power of two.
 _STRIDE = 32
 
 
@@ -123,15 +123,14 @@ def _distinct_lines(rows: DataFrame, shingler: _Shingler, banding: Banding) -> D
 
 
 def _first_from(hashes: str, cut: int) -> Column:
-    """The first of a stride's sorted hashes that is at least ``cut``, by a binary search that compiles to branches."""
+    """The first of a stride's sorted hashes that is at least ``cut``, by a binary search for its place, bit by bit.
 
-    def place(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"if({hashes}[{middle}] >= {cut}, {place(low, middle)}, {place(middle + 1, high)})"
-
-    return F.get(hashes, F.expr(place(0, _STRIDE)))
+    Spark compiles each step once. A branch for each place would make megabytes of code for the session to compile.
+    """
+    place, step = "0", _STRIDE
+    while step := step // 2:
+        place = f"({place} | if({hashes}[{place} | {step - 1}] < {cut}, {step}, 0))"
+    return F.get(hashes, F.expr(f"{place} | if({hashes}[{_STRIDE - 1}] < {cut}, {_STRIDE}, 0)"))
 
 
 def _fetch(rows: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ import random
 import re
 from itertools import product
 
-from demandcast.llm.line_dedup import dedup_lines, drop_repeated_lines
+from demandcast.llm.documents import keyed
+from demandcast.llm.line_dedup import BANDING, _distinct_lines, _Shingler, dedup_lines, drop_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents, edited, first_linked, prose, words_of
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, session_settings
 
 
 def shingles(line):
@@ -62,3 +63,9 @@ def test_repeated_rows_keep_their_lines_and_emptied_documents_go(spark):
     assert kept.columns == docs.columns
     expected = [(None, "c"), (1, "d"), (1, "e"), (2, "a\nb"), (2, "a\nb"), (4, None), (5, " ")]
     assert [row[:2] for row in rows_of(kept)] == expected
+
+
+def test_the_signatures_compile_to_little_code(spark, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        _distinct_lines(keyed(documents(spark, [(1, prose(1, 20))])), _Shingler(8), BANDING).explain("codegen")
+    assert 100_000 < len(capsys.readouterr().out) < 2_000_000

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.components import connected_components, with_root
 from demandcast.llm.staging import lookup, staged
+from demandcast.workspace import partitioned
 
 TILE_SIDE = 512
 _PARITY_WORDS = 8
@@ -65,7 +66,7 @@ def similar_components(
     ``items`` has a unique number ``item`` and an array ``buckets``. ``contents`` is given those of its rows
     that are candidates, and returns their ``item`` and ``content``; ``shingles`` lists a content's hashes.
     """
-    spokes = _spokes(items)
+    spokes = _spokes(items, banding.bands)
     ends = spokes.select(F.explode(F.array("centre", "leaf")).alias("item"), "centre")
     degrees = lookup(ends.groupBy("item").agg(F.count_if(F.col("item") == F.col("centre")).alias("leaves")), "degrees")
     content = staged(contents(items.join(degrees, "item", "left_semi")), "contents")
@@ -80,10 +81,12 @@ def similar_components(
     return staged(moved.unionByName(by_strays), "components")
 
 
-def _spokes(items: DataFrame) -> DataFrame:
+def _spokes(items: DataFrame, bands: int) -> DataFrame:
     """The distinct pairs of a bucket's ``centre`` and another ``leaf`` of that bucket."""
-    entries = items.select("item", F.explode("buckets").alias("bucket"))
-    shared = lookup(entries.groupBy("bucket").count().where("count > 1"), "buckets")
+    entries = items.select("item", F.explode("buckets").alias("bucket")).where("bucket IS NOT NULL")
+    # The count and the join read the same columns, and so share one shuffle of the entries.
+    entries = partitioned(entries, ["bucket"], items.count() * bands)
+    shared = entries.groupBy("bucket").agg(F.count("item").alias("count")).where("count > 1").hint("shuffle_hash")
     # The original of many variants is in the fullest buckets, and tends to be the centre of them all.
     own = Window.partitionBy("item")
     standing = F.struct(F.sum("count").over(own).alias("reach"), F.bit_xor("bucket").over(own).alias("draw"), "item")

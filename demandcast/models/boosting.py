@@ -7,7 +7,7 @@ bin. Only those sums reach the driver, which picks the splits. The rows are binn
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.models.tree_inputs import Bins, Inputs, find_bins
-from demandcast.models.tree_rows import LABEL, Residuals, summed
-from demandcast.models.tree_tasks import Splits, Tree, predicted
+from demandcast.models.tree_rows import BLOCK_ROWS, LABEL, Residuals, summed
+from demandcast.models.tree_tasks import Splits, Tree, predicted, runs
 
 # Differences below these are rounding: between means or gains, and between the weights of a bin.
 _NEGLIGIBLE = 1e-9
@@ -67,8 +67,12 @@ class FittedTrees:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the log-scale ``prediction``."""
         bins, ensemble = self.bins, self.ensemble
-        score = F.arrow_udf(lambda *features: pa.array(predicted(bins.encode(features), ensemble)), "double")
-        return rows.withColumn("prediction", score(*self.inputs.prepared()))
+
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for run in runs(batches, BLOCK_ROWS):
+                yield pa.array(predicted(bins.encode(pa.concat_arrays(run).flatten()), ensemble))
+
+        return rows.withColumn("prediction", F.arrow_udf(score, "double")(F.struct(*self.inputs.prepared())))
 
     def split_counts(self) -> dict[str, int]:
         """For each feature, the number of nodes that split on it."""

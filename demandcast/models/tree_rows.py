@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +12,39 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.arrays import array_literal
 from demandcast.models.tree_inputs import Bins, Inputs
-from demandcast.models.tree_tasks import Splits, Tree, after, as_block, as_keys, histograms, squared_errors
-from demandcast.workspace import measured
+from demandcast.models.tree_tasks import (
+    Group,
+    Splits,
+    Tree,
+    after,
+    as_block,
+    histograms,
+    joint_size,
+    merge_equal,
+    runs,
+    squared_errors,
+)
+from demandcast.workspace import checkpoint, measured
 
 LABEL = "log_sales"
 _SUMS = ("_rows", "_weight", "_total", "_squares")
-# A tree level is one short job, so tasks must be worth starting, yet small enough to be sorted and cached.
+# A tree level is one short job, so tasks must be worth starting, yet small enough to be cached.
 _MIN_ROWS_PER_TASK = 400_000
 _MAX_ROWS_PER_TASK = 4_000_000
 # A block's columns fit the processor's cache.
-_BLOCK_ROWS = 60_000
+BLOCK_ROWS = 60_000
+# A task holds this many binned rows at a time, to merge the equal ones among them.
+_MERGED_ROWS = 1_000_000
+_PACKED = (
+    "codes array<binary>, weights binary, labels binary, "
+    "start bigint, size bigint, n_rows bigint, weight double, within double"
+)
 _MAX_JOINT_BINS = 2**14
-_ROWS_PER_JOINT_BIN = 64
+_ROWS_PER_JOINT_BIN = 16
+# Blocks are bytes to the JVM already. Cached as serialized, they would be decompressed and copied for every level.
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 # Residuals are computed from the trees since they were last cached, so this bounds the cost of a round.
 _CACHE_ROUNDS = 3
 # Bounds the lineage of the cache, and so what a lost executor costs.
@@ -38,24 +59,28 @@ def summed(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """
     weight, label = F.col("weight").cast("double"), F.col(LABEL)
     terms = rows.withColumns(dict(zip(_SUMS, (F.lit(1), weight, weight * label, weight * label * label))))
-    return terms if inputs.numbers else _merged(terms, inputs.names)
+    if inputs.numbers:
+        return terms
+    return measured(terms.groupBy(*inputs.names).agg(*(F.sum(name).alias(name) for name in _SUMS)))
 
 
 class Residuals:
     """The ``summed`` rows of a table, less the trees that were subtracted so far. Close it to free its cache.
 
-    Rows that share all their bins are merged. Under squared loss this changes no split's gain and no leaf's value.
+    A task merges its rows that share all their bins. Under squared loss this changes no gain and no leaf's value.
     """
 
     def __init__(self, rows: DataFrame, inputs: Inputs, bins: Bins):
-        key = F.arrow_udf(lambda *features: as_keys(bins.encode(features)), "binary")(*inputs.prepared())
-        merged = _merged(rows.select(key.alias("key"), *_SUMS), ["key"]).where("_weight > 0")
-        within = F.greatest(F.expr("_squares - _total * _total / _weight"), F.lit(0.0))
-        totals = merged.agg(F.count("*"), F.sum("_rows"), F.sum("_weight"), F.sum(within))
-        n_merged, self.n_rows, self.weight, self._error_within = totals.first()
-        self.n_tasks = _task_count(n_merged, rows.sparkSession.sparkContext.defaultParallelism)
+        packed = checkpoint(_packed(rows, inputs, bins))
+        totals = [F.count("*"), *map(F.sum, ("size", "n_rows", "weight", "within"))]
+        parts = sorted(packed.groupBy("part").agg(*totals).collect())
+        overall = (sum(part[column + 1] for part in parts) for column in range(len(totals)))
+        n_blocks, n_merged, self.n_rows, self.weight, self._error_within = overall
+        # A task without a block would only hold up every level.
+        self.n_tasks = min(_task_count(n_merged, rows.sparkSession.sparkContext.defaultParallelism), max(n_blocks, 1))
         self._groups = _joint_groups(bins.sizes, min(n_merged / self.n_tasks / _ROWS_PER_JOINT_BIN, _MAX_JOINT_BINS))
-        self._blocks = _blocks(merged, bins.sizes, self.n_tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        sizes = {part: size for part, _, size, *_ in parts}
+        self._blocks = _blocks(packed, sizes, self._groups, self.n_tasks).persist(_STORAGE)
         self._pending, self._outdated, self._n_caches = [], [], 0
 
     def histograms(self, splits: Splits, nodes: list[int]) -> np.ndarray:
@@ -65,16 +90,17 @@ class Residuals:
 
     def errors(self, trees: Sequence[Tree]) -> list[float]:
         """The weighted root mean squared error after each of some further ``trees``."""
-        pending = [*self._pending, *trees]
-        between = self._add_up(lambda blocks: squared_errors(blocks, pending))[len(self._pending) :]
+        pending, groups = [*self._pending, *trees], self._groups
+        between = self._add_up(lambda blocks: squared_errors(blocks, pending, groups))[len(self._pending) :]
         return np.sqrt((between + self._error_within) / self.weight).tolist()
 
     def subtract(self, trees: Sequence[Tree]) -> None:
         """Take the predictions of ``trees`` off the residuals."""
         self._pending = pending = [*self._pending, *trees]
         if len(pending) >= _CACHE_ROUNDS:
+            groups = self._groups
             self._outdated.append(self._blocks)
-            self._blocks = self._blocks.map(lambda block: after(block, pending)).persist(StorageLevel.MEMORY_AND_DISK)
+            self._blocks = self._blocks.map(lambda block: after(block, pending, groups)).persist(_STORAGE)
             self._pending, self._n_caches = [], self._n_caches + 1
             if self._n_caches % _CACHES_PER_CHECKPOINT == 0:
                 self._blocks.checkpoint()
@@ -95,38 +121,63 @@ class Residuals:
             self._outdated.pop().unpersist()
 
 
-def _merged(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return measured(rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS)))
-
-
 def _task_count(n_rows: int, cores: int) -> int:
     whole_waves = cores * math.ceil(n_rows / _MAX_ROWS_PER_TASK / cores)
     return max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), whole_waves), 2)
 
 
-def _joint_groups(sizes: Sequence[int], max_bins: float) -> list[dict[int, int]]:
+def _joint_groups(sizes: Sequence[int], max_bins: float) -> list[Group]:
     """The features' sizes, in runs whose joint table has at most ``max_bins``."""
     groups = []
     for feature, size in enumerate(sizes):
-        if not groups or math.prod(groups[-1].values()) * size > max_bins:
+        if not groups or joint_size([*groups[-1].values(), size]) > max_bins:
             groups.append({})
         groups[-1][feature] = size
     return groups
 
 
-def _blocks(merged: DataFrame, sizes: Sequence[int], n_tasks: int) -> RDD:
-    """The rows as blocks in evenly sized partitions, in an order that does not depend on the input's."""
+def _packed(rows: DataFrame, inputs: Inputs, bins: Bins) -> DataFrame:
+    """One row per block, made in the task that computes its features, so that no single row is shuffled.
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first in batches:
-            run = [first]
-            while sum(map(len, run)) < _BLOCK_ROWS and (batch := next(batches, None)) is not None:
-                run.append(batch)
-            keys, weights, labels = (column.to_numpy() for column in pa.Table.from_batches(run).columns)
-            fields = {"keys": b"".join(keys), "weights": weights.tobytes(), "labels": labels.tobytes()}
-            yield pa.RecordBatch.from_pylist([fields])
+    A block has ``size`` merged rows from ``start`` of its ``part``. ``within`` is the squared error that merging hides.
+    """
 
-    rows = merged.selectExpr("key", "_weight", "_total / _weight AS label")
-    spread = rows.repartition(n_tasks, "key").sortWithinPartitions("key")
-    packed = spread.mapInArrow(joined, "keys binary, weights binary, labels binary")
-    return packed.rdd.map(lambda fields: as_block(*fields, sizes))
+    def binned(batches: list[pa.RecordBatch]) -> list[np.ndarray]:
+        *unordered, doubles = (column.combine_chunks() for column in pa.Table.from_batches(batches).columns)
+        numbers, terms = np.split(doubles.flatten().fill_null(0).to_numpy().reshape(len(doubles), -1).T, [-len(_SUMS)])
+        return [*bins.encode([*unordered, *numbers]), *terms.copy()]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = 0
+        for run in runs(map(binned, runs(batches, BLOCK_ROWS)), _MERGED_ROWS, lambda columns: len(columns[0])):
+            columns = [np.concatenate(pieces) for pieces in zip(*run)]
+            codes, sums = merge_equal(columns[: -len(_SUMS)], columns[-len(_SUMS) :])
+            weighted = np.flatnonzero(sums[_SUMS.index("_weight")] > 0)
+            for first in range(0, len(weighted), BLOCK_ROWS):
+                own = weighted[first : first + BLOCK_ROWS]
+                n_rows, weight, total, squares = (column.take(own) for column in sums)
+                fields = {
+                    "codes": [code.take(own).tobytes() for code in codes],
+                    "weights": weight.tobytes(),
+                    "labels": (total / weight).tobytes(),
+                    "start": start,
+                    "size": len(own),
+                    "n_rows": int(n_rows.sum()),
+                    "weight": weight.sum(),
+                    "within": np.maximum(squares - total * total / weight, 0).sum(),
+                }
+                yield pa.RecordBatch.from_pylist([fields])
+                start += len(own)
+
+    # One array reaches Python faster than a column for each of its values.
+    doubles = F.array(*inputs.prepared()[len(inputs.unordered) :], *_SUMS).alias("_doubles")
+    blocks = rows.select(*inputs.unordered, doubles).mapInArrow(pack, _PACKED)
+    return blocks.withColumn("part", F.spark_partition_id())
+
+
+def _blocks(packed: DataFrame, sizes: dict[int, int], groups: Sequence[Group], n_tasks: int) -> RDD:
+    """The blocks in evenly sized partitions, given the ``sizes`` of the parts that they come from."""
+    *starts, n_rows = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0)
+    middle = F.get(array_literal(starts, "bigint"), "part") + F.col("start") + F.col("size") / 2
+    spread = packed.repartitionById(n_tasks, (middle * n_tasks / max(n_rows, 1)).cast("int"))
+    return spread.select("codes", "weights", "labels").rdd.map(lambda fields: as_block(*fields, groups))

@@ -7,12 +7,12 @@ so that one pass over the rows adds up both.
 from __future__ import annotations
 
 import gc
-import math
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, reduce
+from operator import or_, xor
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 
 # This code travels with the job, so executors need no installed copy of the package.
@@ -23,92 +23,181 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Splits = dict[int, tuple[int, int | np.ndarray]]
 # The splits, and what each node adds to a prediction if it is a leaf.
 Tree = tuple[Splits, np.ndarray]
-# Some rows: their bins feature by feature, their weights and their residuals.
+# The sizes of some features. Their bins share the bits of one number, and are added up in one pass as a joint table.
+Group = dict[int, int]
+# Some rows: their joint bins group by group, their weights and their residuals.
 Block = tuple[list[np.ndarray], np.ndarray, np.ndarray]
+# Gives the leaves of some splits, each with a bit for every row that says whether it ends there.
+Router = Callable[[Splits], dict[int, np.ndarray]]
 
+_MIXER = 0x9E3779B97F4A7C15
+# Up to this many comparisons cost less than looking up the side of each row's bin.
+_MAX_COMPARISONS = 20
+_MAX_TRACKED_OBJECTS = 30_000
 
-def as_keys(codes: Sequence[np.ndarray]) -> pa.Array:
-    """Each row's bins as one string of bytes.
 
-    The means come last and decide most splits. They lead here, so that sorted rows take like paths through a tree.
+def runs(parts: Iterable, n_rows: int, size: Callable = len) -> Iterator[list]:
+    """Successive ``parts`` in lists that just reach ``n_rows``, and then the rest."""
+    run, total = [], 0
+    for part in parts:
+        run.append(part)
+        total += size(part)
+        if total >= n_rows:
+            yield run
+            run, total = [], 0
+    if total:
+        yield run
+
+
+def merge_equal(codes: Sequence[np.ndarray], terms: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The bins of rows, and the sums of their ``terms``, after uniting the equal rows that a hash brings together.
+
+    The means come last and decide most splits. They lead the order, so that close rows take like paths through a tree.
     """
-    keys = np.rec.fromarrays(codes[::-1])
-    fixed = pa.Array.from_buffers(pa.binary(keys.itemsize), len(keys), [None, pa.py_buffer(keys.tobytes())])
-    return fixed.cast(pa.binary())
+    hashes = np.zeros(len(codes[0]), np.uint64)
+    for code in codes:
+        hashes += code
+        hashes *= _MIXER
+    order = np.argsort(codes[-1].astype(np.uint64) << 48 | hashes >> 16)
+    codes = [code.take(order) for code in codes]
+    starts = np.flatnonzero(np.append(True, reduce(or_, (code[1:] != code[:-1] for code in codes))))
+    return [code.take(starts) for code in codes], [np.add.reduceat(term.take(order), starts) for term in terms]
 
 
-def as_block(keys: bytes, weights: bytes, labels: bytes, sizes: Sequence[int]) -> Block:
-    """The block of some rows' joined keys, weights and labels."""
-    records = np.frombuffer(keys, [("", np.min_scalar_type(size - 1)) for size in sizes[::-1]])
-    weight = np.frombuffer(weights)
-    narrow = weight.astype(np.float32)
-    codes = [records[name].copy() for name in records.dtype.names[::-1]]
-    return codes, narrow if (narrow == weight).all() else weight, np.frombuffer(labels)
+def joint_size(sizes: Iterable[int]) -> int:
+    """The number of joint bins of features with these ``sizes``."""
+    return 1 << sum(map(_width, sizes))
 
 
-def nodes_of(codes: Sequence[np.ndarray], splits: Splits) -> np.ndarray:
-    """The node in which each row ends."""
-    nodes = np.ones(len(codes[0]), np.min_scalar_type(2 * max(splits, default=0) + 1))
-    for node, (feature, left) in splits.items():
-        here = nodes == node
-        if here.any():
-            goes_left = codes[feature] <= left if isinstance(left, int) else left.take(codes[feature])
-            nodes += here.view(np.uint8) * (nodes.dtype.type(node + 1) - goes_left.view(np.uint8))
-    return nodes
+def as_block(codes: Sequence[bytes], weights: bytes, labels: bytes, groups: Sequence[Group]) -> Block:
+    """The block of some rows' bins, weights and labels."""
+    weight = np.frombuffer(weights)
+    narrow = weight.astype(np.float32)
+    joint = [np.zeros(len(weight), np.min_scalar_type(joint_size(group.values()) - 1)) for group in groups]
+    for cells, group in zip(joint, groups):
+        for feature, size in group.items():
+            cells <<= _width(size)
+            cells |= np.frombuffer(codes[feature], np.min_scalar_type(size - 1))
+    return joint, narrow if (narrow == weight).all() else weight, np.frombuffer(labels)
 
 
 def predicted(codes: Sequence[np.ndarray], trees: Iterable[Tree]) -> np.ndarray:
-    """What the trees add up to for each row."""
-    return sum(values.take(nodes_of(codes, splits)) for splits, values in trees)
+    """What the trees add up to for each row, given the bins feature by feature."""
+    return sum(_leaf_values(codes.__getitem__, len(codes[0]), trees))
 
 
-def after(block: Block, trees: Sequence[Tree]) -> Block:
+def after(block: Block, trees: Sequence[Tree], groups: Sequence[Group]) -> Block:
     """The block with the residuals that ``trees`` leave."""
-    codes, weight, residual = block
-    return (codes, weight, residual - predicted(codes, trees)) if trees else block
+    if not trees:
+        return block
+    joint, weight, residual = block
+    return joint, weight, residual - reduce(np.add, _leaf_values(_unpacker(joint, groups), len(weight), trees))
 
 
-def squared_errors(blocks: Iterable[Block], trees: Sequence[Tree]) -> np.ndarray:
+def squared_errors(blocks: Iterable[Block], trees: Sequence[Tree], groups: Sequence[Group]) -> np.ndarray:
     """The weighted sum of squared residuals after each of ``trees``."""
     sums = np.zeros(len(trees))
-    for block in blocks:
-        for number, tree in enumerate(trees):
-            _, weight, residual = block = after(block, [tree])
+    for joint, weight, residual in blocks:
+        for number, values in enumerate(_leaf_values(_unpacker(joint, groups), len(weight), trees)):
+            residual = residual - values
             sums[number] += (weight * residual * residual).sum()
     return sums
 
 
 def histograms(
-    blocks: Iterable[Block], trees: Sequence[Tree], splits: Splits, wanted: list[int], groups: list[dict[int, int]]
+    blocks: Iterable[Block], trees: Sequence[Tree], splits: Splits, wanted: list[int], groups: Sequence[Group]
 ) -> np.ndarray:
-    """The sums that ``trees`` leave, with a row for each ``wanted`` node and a column for each bin of each feature.
-
-    Each of ``groups`` has the sizes of some features, which are added up in one pass as a joint table.
-    """
+    """The sums that ``trees`` leave, with a row for each ``wanted`` node and a column for each bin of each feature."""
     # A reused worker collects garbage after each task, which takes as long as this one unless its imports are exempt.
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > _MAX_TRACKED_OBJECTS:
         gc.collect()
         gc.freeze()
-    tables = [np.zeros(len(wanted) * math.prod(group.values()), complex) for group in groups]
-    slots = np.zeros(max(wanted) + 1, np.uint32)
-    slots[wanted] = range(len(wanted))
-    for codes, weight, residual in blocks:
-        nodes = nodes_of(codes, splits)
+    tables = [np.zeros((len(wanted), joint_size(group.values())), complex) for group in groups]
+    for joint, weight, residual in blocks:
+        ends = [len(weight)]
         if splits:
-            rows = np.flatnonzero(np.any([nodes == node for node in wanted], axis=0))
-            nodes, weight, residual, *codes = (column.take(rows) for column in (nodes, weight, residual, *codes))
-        sums, slot = np.empty(len(nodes), complex), slots.take(nodes)
-        sums.real, sums.imag = weight, weight * (residual - predicted(codes, trees))
-        for table, group in zip(tables, groups):
-            cells = slot.copy()
-            for feature, size in group.items():
-                cells *= size
-                cells += codes[feature]
-            np.add.at(table, cells.astype(np.intp), sums)
+            leaves = _router(_unpacker(joint, groups), len(weight))(splits)
+            by_node = [_places(leaves.get(node), len(weight)) for node in wanted]
+            rows, ends = np.concatenate(by_node), np.cumsum([*map(len, by_node)]).tolist()
+            if not len(rows):
+                continue
+            weight, residual, *joint = (column.take(rows) for column in (weight, residual, *joint))
+        *_, residual = after((joint, weight, residual), trees, groups)
+        sums = np.empty(len(weight), complex)
+        sums.real, sums.imag = weight, weight * residual
+        for table, cells in zip(tables, joint):
+            cells = cells.astype(np.intp)
+            for own, start, end in zip(table, [0, *ends], ends):
+                if start < end:
+                    np.add.at(own, cells[start:end], sums[start:end])
     margins = []
     for table, group in zip(tables, groups):
         for size in group.values():
-            table = table.reshape(len(wanted), size, -1)
-            margins.append(table.sum(axis=2))
-            table = table.sum(axis=1)
+            table = table.reshape(len(wanted), joint_size([size]), -1)
+            margins.append(table[:, :size].sum(axis=2))
+            table = table[:, :size].sum(axis=1)
     return np.hstack(margins)
+
+
+def _width(size: int) -> int:
+    return (size - 1).bit_length()
+
+
+def _unpacker(joint: Sequence[np.ndarray], groups: Sequence[Group]) -> Callable[[int], np.ndarray]:
+    """Gives the bins of a feature, which are cut out of its group's when they are first needed."""
+
+    @cache
+    def bins_of(feature: int) -> np.ndarray:
+        cells, group = next((cells, group) for cells, group in zip(joint, groups) if feature in group)
+        if len(group) == 1:
+            return cells
+        shift = sum(_width(size) for other, size in group.items() if other > feature)
+        mask = joint_size([group[feature]]) - 1
+        return (cells >> shift if shift else cells).astype(np.min_scalar_type(mask)) & mask
+
+    return bins_of
+
+
+def _router(bins_of: Callable[[int], np.ndarray], n_rows: int) -> Router:
+    """Sends rows through trees as sets of bits. A comparison is made once for all nodes that ask for it."""
+    nobody = np.zeros(-(-n_rows // 8), np.uint8)
+    everybody = ~nobody
+
+    @cache
+    def above(feature: int, last: int) -> np.ndarray:
+        return np.packbits(bins_of(feature) > last)
+
+    def goes_right(feature: int, left: int | np.ndarray) -> np.ndarray:
+        if isinstance(left, int):
+            return above(feature, left)
+        [changes] = (left[:-1] != left[1:]).nonzero()
+        if len(changes) > _MAX_COMPARISONS:
+            return ~np.packbits(left.take(bins_of(feature)))
+        return reduce(xor, (above(feature, last) for last in changes.tolist()), nobody if left[0] else everybody)
+
+    def leaves_of(splits: Splits) -> dict[int, np.ndarray]:
+        leaves = {1: everybody}
+        for node, rule in splits.items():
+            if node in leaves and np.count_nonzero(here := leaves.pop(node)):
+                right = here & goes_right(*rule)
+                leaves[2 * node], leaves[2 * node + 1] = here ^ right, right
+        return leaves
+
+    return leaves_of
+
+
+def _places(members: np.ndarray | None, n_rows: int) -> np.ndarray:
+    return np.empty(0, np.intp) if members is None else np.flatnonzero(np.unpackbits(members, count=n_rows).view(bool))
+
+
+def _leaf_values(bins_of: Callable[[int], np.ndarray], n_rows: int, trees: Iterable[Tree]) -> Iterator[np.ndarray]:
+    """For each tree, the value of the leaf in which each row ends."""
+    leaves_of = _router(bins_of, n_rows)
+    for splits, values in trees:
+        leaves = leaves_of(splits)
+        nodes = np.zeros(n_rows, np.min_scalar_type(len(values)))
+        for bit in reversed(range(max(leaves, default=1).bit_length())):
+            nodes += nodes
+            if with_bit := [members for leaf, members in leaves.items() if leaf >> bit & 1]:
+                nodes += np.unpackbits(reduce(or_, with_bit), count=n_rows)
+        yield values.take(nodes)

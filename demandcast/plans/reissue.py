@@ -15,7 +15,7 @@ from demandcast.sources.forecast_files import write_forecast
 from demandcast.sources.sales_table import SalesTable
 from demandcast.sources.stored_table import StoredTable
 from demandcast.sources.tables import Tables
-from demandcast.workspace import checkpoint, output_path
+from demandcast.workspace import measured, output_path
 
 _NEGLIGIBLE_UNITS = 1e-6
 
@@ -33,9 +33,9 @@ def reissue_forecast(
 
     def deliver() -> DataFrame:
         baseline = forecast_baseline(promo_mean_log, sales.read(schedule.recent), tables["horizon"])
-        forecast = checkpoint(complete(tables["forecast_template"], baseline.select("id", "unit_sales")))
+        forecast = measured(complete(tables["forecast_template"], baseline.select("id", "unit_sales")))
         require_deliverable(forecast, tables["forecast_template"])
-        return write_forecast(forecast, posixpath.join(folder, "forecast"))
+        return write_forecast(forecast, posixpath.join(folder, "forecast"), kept=True)
 
     if not first.exists():
         sales.replace(tables.sales())

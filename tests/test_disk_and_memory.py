@@ -8,7 +8,7 @@ import pytest
 from demandcast import workspace
 from demandcast.jobs import JOBS
 from demandcast.operators.profiling import profile_columns
-from demandcast.plans import delivery_sql, ingest_sql, profiles_sql
+from demandcast.plans import delivery_sql, ingest_sql, profiles_sql, reissue_sql
 from demandcast.sources import sales_table
 from demandcast.sources.stored_table import StoredTable
 from tests.support import assert_matches_sql, august, plan_of, rows_of, session_settings, write_tables
@@ -82,3 +82,8 @@ def test_the_ends_of_the_history_are_divided_before_repeats_are_dropped(spark, s
     result = JOBS["first_last_rows"](spark, sample)
     assert_matches_sql(result, profiles_sql.FIRST_LAST_ROWS, sample)
     assert re.findall(r"hashpartitioning\([^)]*\), (\w+)", plan_of(result)) == ["REPARTITION_BY_NUM"] * 2
+
+
+def test_a_forecast_is_reissued_without_uncompressed_copies(spark, awkward):
+    with without_checkpoints(spark):
+        assert_matches_sql(JOBS["reissue_forecast"](spark, awkward), reissue_sql.REISSUE_FORECAST, awkward)

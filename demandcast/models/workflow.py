@@ -19,7 +19,7 @@ from demandcast.operators.forecasts import complete
 from demandcast.operators.panel import UNITS, Panel
 from demandcast.periods import TRAIN, VALIDATION, Fold, Period, Schedule, span_of
 from demandcast.sources.tables import Tables
-from demandcast.workspace import checkpoint, map_concurrently, measured
+from demandcast.workspace import broadcast_if_small, checkpoint, map_concurrently, measured
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,17 @@ class FoldFit:
     def predictions(self) -> DataFrame:
         """Each validation cell with its ``prediction``, and the fold's best ``rounds`` and ``error``."""
         outcome = {"rounds": F.lit(self.trees.rounds), "error": F.lit(self.trees.error).cast("double")}
-        return self.trees.predict(self.validation).select(*EXAMPLE_COLUMNS, "prediction").withColumns(outcome)
+        return self._predicted().select(*EXAMPLE_COLUMNS, "prediction").withColumns(outcome)
+
+    def _predicted(self) -> DataFrame:
+        """Without numbers, the trees score each combination of features once, however many cells share it."""
+        inputs = self.trees.inputs
+        if inputs.numbers:
+            return self.trees.predict(self.validation)
+        # Within a struct, nulls are equal.
+        features = F.struct(*inputs.names).alias("_features")
+        scores = self.trees.predict(self.validation.select(*inputs.names).distinct()).select(features, "prediction")
+        return self.validation.select("*", features).join(broadcast_if_small(scores), "_features")
 
 
 @dataclass(frozen=True)

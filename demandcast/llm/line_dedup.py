@@ -7,7 +7,7 @@ Jaccard similarity and unites them, and each component keeps the one line that c
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,9 @@ SHINGLE_CHARS = 8
 
 _PLACE = [*KEY, "line_no"]
 _CHAR_BYTES = 4
-# Shingles hashed and sorted together in one row, so that the aggregate is updated once for them all. A power of two.
+# Shingles hashed and sorted together in one row, so that the aggregate is updated once for them all.
 _STRIDE = 32
+_CUTS_PER_WORD = 63
 
 
 @dataclass(frozen=True)
@@ -109,28 +110,48 @@ def _distinct_lines(rows: DataFrame, shingler: _Shingler, banding: Banding) -> D
     strides = firsts.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRIDE * _CHAR_BYTES))))
     starts = (F.least(F.col("at") + step * _CHAR_BYTES, "last") for step in range(_STRIDE))
     hashes = F.sort_array(F.array(*(F.hash(shingler.at(F.col("encoded"), start)) for start in starts)))
+    strides = _in_new_method(strides.select("high", "low", *_PLACE, hashes.alias("hashes")))
 
     # The hashes lie on a circle, and each row of the signature is the first one after one of some evenly spaced cuts.
-    count = banding.bands * banding.rows
-    minima = [F.min(_first_from("hashes", number * 2**32 // count - 2**31)) for number in range(count)]
+    strides, places = _places_of_cuts(strides, banding.bands * banding.rows)
+    minima = [F.min(F.get("hashes", place)) for place in places]
     # A band takes every second cut of one arc. Spread over the whole circle, the bands of a short line would all
     # pick the same few shingles, and miss together.
     signature = [F.coalesce(minimum, minima[0]) for minimum in minima[::2] + minima[1::2]]
     buckets = F.array(*(F.xxhash64(F.lit(band), *own) for band, own in enumerate(batched(signature, banding.rows))))
     # The lines are still partitioned by their digest, so their strides are reduced without another shuffle.
-    signed = strides.withColumn("hashes", hashes).groupBy("high", "low", *_PLACE).agg(buckets.alias("buckets"))
+    signed = strides.groupBy("high", "low", *_PLACE).agg(buckets.alias("buckets"))
     return signed.select(F.monotonically_increasing_id().alias("item"), *_PLACE, "buckets")
 
 
-def _first_from(hashes: str, cut: int) -> Column:
-    """The first of a stride's sorted hashes that is at least ``cut``, by a binary search for its place, bit by bit.
+def _places_of_cuts(strides: DataFrame, n_cuts: int) -> tuple[DataFrame, list[Column]]:
+    """The strides with some helper columns, and from these how many of the sorted ``hashes`` lie below each cut.
 
-    Spark compiles each step once. A branch for each place would make megabytes of code for the session to compile.
+    All cuts are counted at once, each in one bit of a word. A hash has the bits of the cuts above it, and as in
+    any binary counter every hash flips their first digit, every second hash their second digit, and so on.
     """
-    place, step = "0", _STRIDE
-    while step := step // 2:
-        place = f"({place} | if({hashes}[{place} | {step - 1}] < {cut}, {step}, 0))"
-    return F.get(hashes, F.expr(f"{place} | if({hashes}[{_STRIDE - 1}] < {cut}, {_STRIDE}, 0)"))
+    # The last cut that is not above each hash, cut n being at n * 2**32 // n_cuts - 2**31.
+    offset = n_cuts * (2**31 + 1) - 1
+    arcs = [f"int(shiftright(hashes[{at}] * {n_cuts}L + {offset}L, 32))" for at in range(_STRIDE)]
+    counters, places = {}, []
+    for cuts in batched(range(n_cuts), _CUTS_PER_WORD):
+        above = (sum(1 << bit for bit, cut in enumerate(cuts) if cut > arc) for arc in range(n_cuts))
+        by_arc = f"array({', '.join(f'{bits}L' for bits in above)})"
+        digits = {digit: f"digit_{cuts[0]}_{digit}" for digit in range(_STRIDE.bit_length())}
+        for digit, name in digits.items():
+            counters[name] = F.expr(" ^ ".join(f"{by_arc}[{arc}]" for arc in arcs[2**digit - 1 :: 2**digit]))
+        for bit in range(len(cuts)):
+            terms = (f"shiftleft(shiftright({name}, {bit}) & 1, {digit})" for digit, name in digits.items())
+            places.append(F.expr(f"int({' | '.join(terms)})"))
+    return strides.withColumns(counters), places
+
+
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """The same rows, after a one-row generator that reads all columns, for which Spark starts a new method.
+
+    Successive projections would otherwise share one method, and the JVM only interprets a long one.
+    """
+    return rows.withColumn("whole", F.explode(F.array(F.struct("*")))).drop("whole")
 
 
 def _fetch(rows: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 import random
 import re
+from bisect import bisect_left
 from itertools import product
 
+import pytest
+
+from demandcast.llm import line_dedup
 from demandcast.llm.documents import keyed
 from demandcast.llm.line_dedup import BANDING, _distinct_lines, _Shingler, dedup_lines, drop_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents, edited, first_linked, prose, words_of
@@ -69,3 +73,13 @@ def test_the_signatures_compile_to_little_code(spark, capsys):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         _distinct_lines(keyed(documents(spark, [(1, prose(1, 20))])), _Shingler(8), BANDING).explain("codegen")
     assert 100_000 < len(capsys.readouterr().out) < 2_000_000
+
+
+@pytest.mark.parametrize("n_cuts", [1, 63, 72, 130])
+def test_counting_all_cuts_at_once_gives_the_places_of_a_search(spark, n_cuts):
+    chance, cuts = random.Random(n_cuts), [number * 2**32 // n_cuts - 2**31 for number in range(n_cuts)]
+    edges = [max(cut + gap, -(2**31)) for cut in cuts for gap in (-1, 0, 1)] + [2**31 - 1]
+    rows = [sorted(chance.choices(edges, k=32)) for _ in range(50)] + [[edge] * 32 for edge in edges]
+    strides, places = line_dedup._places_of_cuts(spark.createDataFrame(zip(rows), "hashes array<int>"), n_cuts)
+    for hashes, *found in strides.select("hashes", *places).collect():
+        assert found == [bisect_left(hashes, cut) for cut in cuts]

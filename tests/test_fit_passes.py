@@ -31,3 +31,19 @@ def test_reading_the_tables_of_a_fold_computes_no_mean_again(spark, awkward):
         data.fit_folds([fold])
     for table, role in zip(fit.call_args.args, (TRAIN, VALIDATION), strict=True):
         assert_only_unrolled(table, data.fold_examples(fold, role))
+
+
+def columns_beside_the_scores(scored):
+    steps = [scored._jdf.queryExecution().sparkPlan()]
+    while (step := steps.pop()).nodeName() != "ArrowEvalPython":
+        steps += map(step.children().apply, range(step.children().size()))
+    return list(step.child().schema().fieldNames())
+
+
+def test_no_cell_waits_for_its_score_with_a_copy_of_its_series(spark, awkward):
+    model = LAG_MODEL.adjusted(rounds=1)
+    cells = grid_of(spark, awkward, model).examples(DEFAULT_SCHEDULE.refit)
+    scored = model.fit(cells).predict(cells)
+    assert LOGS not in columns_beside_the_scores(scored)
+    assert scored.columns == [*cells.columns, "prediction"]
+    assert [row[:-1] for row in rows_of(scored)] == rows_of(cells)

@@ -47,3 +47,10 @@ def test_no_cell_waits_for_its_score_with_a_copy_of_its_series(spark, awkward):
     assert LOGS not in columns_beside_the_scores(scored)
     assert scored.columns == [*cells.columns, "prediction"]
     assert [row[:-1] for row in rows_of(scored)] == rows_of(cells)
+
+
+def test_reading_the_table_of_a_refit_computes_no_mean_again(spark, awkward):
+    data = grid_of(spark, awkward, ENCODED_MODEL)
+    with patch.object(TreeModel, "fit") as fit:
+        data.refit()
+    assert_only_unrolled(*fit.call_args.args, data.examples(DEFAULT_SCHEDULE.refit))

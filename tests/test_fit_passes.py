@@ -54,3 +54,8 @@ def test_reading_the_table_of_a_refit_computes_no_mean_again(spark, awkward):
     with patch.object(TreeModel, "fit") as fit:
         data.refit()
     assert_only_unrolled(*fit.call_args.args, data.examples(DEFAULT_SCHEDULE.refit))
+
+
+def test_no_horizon_row_waits_for_its_score_with_a_copy_of_its_series(spark, awkward):
+    data = grid_of(spark, awkward, ORDINAL_MODEL.adjusted(rounds=1))
+    assert LOGS not in columns_beside_the_scores(data.forecast(data.refit(), Tables(spark, awkward)["horizon"]))

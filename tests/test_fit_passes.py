@@ -59,3 +59,14 @@ def test_reading_the_table_of_a_refit_computes_no_mean_again(spark, awkward):
 def test_no_horizon_row_waits_for_its_score_with_a_copy_of_its_series(spark, awkward):
     data = grid_of(spark, awkward, ORDINAL_MODEL.adjusted(rounds=1))
     assert LOGS not in columns_beside_the_scores(data.forecast(data.refit(), Tables(spark, awkward)["horizon"]))
+
+
+def test_both_feature_lists_learn_from_one_build_of_each_fold(spark, awkward):
+    with (
+        patch.object(SharedGrid, "fold_tables", autospec=True, side_effect=SharedGrid.fold_tables) as built,
+        patch.object(TreeModel, "fit", autospec=True, side_effect=TreeModel.fit) as fitted,
+    ):
+        tune_and_refit_trees(spark, awkward, rounds=1)
+    assert sorted(call.args[1].number for call in built.call_args_list) == [1, 2, 3]
+    *backtests, _ = (call.args for call in fitted.call_args_list)
+    assert sorted(len(model.inputs.names) for model, _, _ in backtests) == [16] * 3 + [20] * 3

@@ -24,7 +24,8 @@ _PLACE = [*KEY, "line_no"]
 _CHAR_BYTES = 4
 # Shingles hashed and sorted together in one row, so that the aggregate is updated once for them all.
 _STRIDE = 32
-_CUTS_PER_WORD = 63
+_DIGITS = _STRIDE.bit_length()
+_CUTS_PER_WORD = 63 // _DIGITS * _DIGITS
 
 
 @dataclass(frozen=True)
@@ -129,21 +130,34 @@ def _places_of_cuts(strides: DataFrame, n_cuts: int) -> tuple[DataFrame, list[Co
 
     All cuts are counted at once, each in one bit of a word. A hash has the bits of the cuts above it, and as in
     any binary counter every hash flips their first digit, every second hash their second digit, and so on.
+    The digits are then regrouped into words in which those of a cut lie side by side, to be read with one shift.
     """
     # The last cut that is not above each hash, cut n being at n * 2**32 // n_cuts - 2**31.
     offset = n_cuts * (2**31 + 1) - 1
     arcs = [f"int(shiftright(hashes[{at}] * {n_cuts}L + {offset}L, 32))" for at in range(_STRIDE)]
-    counters, places = {}, []
+    counters, counts, places = {}, {}, []
     for cuts in batched(range(n_cuts), _CUTS_PER_WORD):
-        above = (sum(1 << bit for bit, cut in enumerate(cuts) if cut > arc) for arc in range(n_cuts))
-        by_arc = f"array({', '.join(f'{bits}L' for bits in above)})"
-        digits = {digit: f"digit_{cuts[0]}_{digit}" for digit in range(_STRIDE.bit_length())}
+        above = [_cuts_above(arc, cuts, n_cuts) for arc in arcs]
+        digits = {digit: f"digit_{cuts[0]}_{digit}" for digit in range(_DIGITS)}
         for digit, name in digits.items():
-            counters[name] = F.expr(" ^ ".join(f"{by_arc}[{arc}]" for arc in arcs[2**digit - 1 :: 2**digit]))
+            counters[name] = F.expr(" ^ ".join(above[2**digit - 1 :: 2**digit]))
+        spaced = sum(1 << bit for bit in range(0, len(cuts), _DIGITS))
+        for lane in range(_DIGITS):
+            terms = (f"shiftleft(shiftright({name}, {lane}) & {spaced}L, {digit})" for digit, name in digits.items())
+            counts[f"counts_{cuts[0]}_{lane}"] = F.expr(" | ".join(terms))
         for bit in range(len(cuts)):
-            terms = (f"shiftleft(shiftright({name}, {bit}) & 1, {digit})" for digit, name in digits.items())
-            places.append(F.expr(f"int({' | '.join(terms)})"))
-    return strides.withColumns(counters), places
+            lane = bit % _DIGITS
+            places.append(F.expr(f"int(shiftright(counts_{cuts[0]}_{lane}, {bit - lane}) & {2**_DIGITS - 1})"))
+    return _in_new_method(strides.withColumns(counters)).withColumns(counts), places
+
+
+def _cuts_above(arc: str, cuts: tuple[int, ...], n_cuts: int) -> str:
+    """A word whose low bits tell which of some successive ``cuts`` come after the cut numbered ``arc``."""
+    if cuts[-1] < n_cuts - 1:
+        arc = f"least({arc}, {cuts[-1]})"
+    if not cuts[0]:
+        return f"shiftleft(-2L, {arc})"
+    return f"shiftleft(-1L, greatest({arc} - {cuts[0] - 1}, 0))"
 
 
 def _in_new_method(rows: DataFrame) -> DataFrame:

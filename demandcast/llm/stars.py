@@ -99,15 +99,26 @@ def _spokes(items: DataFrame, bands: int) -> DataFrame:
 def _compare(
     spokes: DataFrame, content: DataFrame, degrees: DataFrame, shingles: Callable[[Column], Column]
 ) -> DataFrame:
-    """The sizes of each spoke's sets and of their difference, and that difference if the star has more leaves."""
-    centres = content.select(F.col("item").alias("centre"), F.col("content").alias("centre_content"))
+    """The sizes of each spoke's sets and of their difference, and that difference if the star has more leaves.
+
+    A centre's set is made once for each tile of its leaves, after the shuffle, which so carries only contents.
+    """
+    stars = degrees.where("leaves > 0").withColumnRenamed("item", "centre")
+    n_tiles, tile = F.ceil(F.col("leaves") / TILE_SIDE), ["centre", "tile"]
+    centres = (
+        content.withColumnRenamed("item", "centre")
+        .join(stars, "centre")
+        .select("centre", "content", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"))
+        .repartition(*tile)
+        .select(*tile, F.array_distinct(shingles(F.col("content"))).alias("central"))
+    )
     sets = (
-        spokes.join(degrees.withColumnRenamed("item", "centre"), "centre")
+        spokes.join(stars, "centre")
         .join(content.withColumnRenamed("item", "leaf"), "leaf")
-        .join(centres, "centre")
-        .withColumns({"own": shingles(F.col("content")), "central": shingles(F.col("centre_content"))})
+        .withColumn("tile", F.pmod(F.xxhash64("leaf"), n_tiles))
+        .join(centres.hint("merge"), tile)
+        .withColumns({"own": shingles(F.col("content")), "centre_size": F.size("central")})
         .withColumns({"extra": F.array_except("own", "central"), "missing": F.array_except("central", "own")})
-        .withColumn("centre_size", F.size(F.array_distinct("central")))
     )
     compared = sets.select(
         "centre",

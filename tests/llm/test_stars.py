@@ -2,6 +2,9 @@
 
 from unittest.mock import patch
 
+import pytest
+from pyspark.sql import functions as F
+
 from demandcast.llm import stars
 from demandcast.llm.staging import staged
 from tests.support import plan_of, rows_of
@@ -15,3 +18,16 @@ def test_the_entries_of_all_buckets_are_shuffled_once(spark):
     members = plan_of(written.call_args_list[0].args[0])
     assert members.count("Generate explode") == 1
     assert "ReusedExchange" in members and "Broadcast" not in members
+
+
+@pytest.mark.parametrize(("tile_side", "n_tiles"), [(512, 1), (10, 3)])
+def test_the_set_of_a_centre_is_made_once_for_a_tile_of_leaves(spark, monkeypatch, tile_side, n_tiles):
+    monkeypatch.setattr(stars, "TILE_SIDE", tile_side)
+    n_made = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda hashes: n_made.add(1) or hashes, "array<long>").asNondeterministic()
+    spokes = spark.range(1, 31).selectExpr("0L AS centre", "id AS leaf")
+    content = spark.range(31).selectExpr("id AS item", "array(-1L, -1L, -2L, id) AS content")
+    degrees = spark.range(31).selectExpr("id AS item", "if(id = 0, 30, 0) AS leaves")
+    compared = stars._compare(*(staged(table, "stars") for table in (spokes, content, degrees)), counted)
+    assert sorted(map(tuple, compared.collect())) == [(0, leaf, 30, 3, 3, 2, [leaf, 0]) for leaf in range(1, 31)]
+    assert n_made.value == 30 + n_tiles
